@@ -1,6 +1,7 @@
 """Fleet-wide figures from fixed-size sketches, which take one pass and shuffle no readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named, present
 from plumeworks.functions.readings import IS_ALARMING
@@ -74,10 +75,9 @@ def frequent_alarm_assets(raw: DataFrame, min_share: float = 0.0015) -> DataFram
             )
         )
     )
-    whole = partial.selectExpr(
-        "sum(n) AS total_alarms",
-        f"approx_top_k_combine(sketch, {_FREQUENT_ITEM_COUNTERS}) AS sketch",
-    )
+    # Grouped by a constant because Spark cannot combine zero sketches.
+    combined = f"approx_top_k_combine(sketch, {_FREQUENT_ITEM_COUNTERS})"
+    whole = partial.groupBy(F.lit(True)).agg(*named(total_alarms="sum(n)", sketch=combined))
     counters = f"inline(approx_top_k_estimate(sketch, {_FREQUENT_ITEM_COUNTERS}))"
     return whole.selectExpr(f"{counters} AS (asset_id, estimated_alarms)", "total_alarms").where(
         f"estimated_alarms >= {min_share} * total_alarms"

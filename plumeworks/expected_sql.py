@@ -18,3 +18,8 @@ def expected_sql(name: str) -> str:
     """The complete statement, over views that are named after the feeds."""
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{expected_sql(used[1])})", text)
+
+
+def has_expected_sql(name: str) -> bool:
+    """Whether a statement of that name exists. Sketches and learned models have none."""
+    return name in _files()

@@ -31,7 +31,7 @@ def interval_totals(
     """
     widths = [length] if length else _block_widths(intervals)
     all_widths = f"array({', '.join(f'{width}L' for width in widths)})"
-    values = {f"_{name}": aggregate.of for name, aggregate in totals.items()}
+    values = {f"_of_{name}": aggregate.of for name, aggregate in totals.items()}
     marks = events.where(present(key, time)).select(
         key, *named(_at=f"unix_micros({time})", _width=f"explode({all_widths})", **values)
     )
@@ -41,7 +41,7 @@ def interval_totals(
     probes = _probes(intervals, key, identity, all_widths)
     timeline = marks.unionByName(probes, allowMissingColumns=True)
     series = Series.of(timeline, [key, "_width", "_block"], ["_at", "_place", *values, "_interval"])
-    over_values = {name: type(aggregate)(f"_{name}") for name, aggregate in totals.items()}
+    over_values = {name: type(aggregate)(f"_of_{name}") for name, aggregate in totals.items()}
     answered = series.running(
         timeline,
         so_far={f"_head_{name}": aggregate for name, aggregate in over_values.items()},

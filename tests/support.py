@@ -2,13 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +21,7 @@ from plumeworks.expected_sql import expected_sql
 from plumeworks.functions.columns import report_frame
 from plumeworks.sources import feeds
 from plumeworks.sources.feeds import Feed
+from plumeworks.storage.tables import Table
 
 SNAPSHOT_FEEDS = [
     feed for feed in vars(feeds).values() if isinstance(feed, Feed) and not feed.hand_kept
@@ -109,3 +114,23 @@ def assert_matches_sql(spark: SparkSession, job, folder: str) -> None:
     expected = duckdb_result(folder, expected_sql(job.__name__))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+@contextmanager
+def _crash(table_name: str, published: bool) -> Iterator[None]:
+    """The block must die at the moment when it publishes the named table."""
+    publish = Table.publish
+
+    def dying(self, *arguments, **options):
+        if self.spec.name != table_name:
+            return publish(self, *arguments, **options)
+        if published:
+            publish(self, *arguments, **options)
+        raise OSError("simulated crash")
+
+    with patch.object(Table, "publish", dying), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
+crash_before_publishing = partial(_crash, published=False)
+crash_after_publishing = partial(_crash, published=True)
