@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import named, present, union_all
+from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import METHANE_LIMIT, TOLERANCE
 from plumeworks.functions.utc import month_start, utc_date
+from plumeworks.operators.joins import join_null_safe
 from plumeworks.plans.gold import DAILY, DAILY_KEY
 from plumeworks.sources import feeds
 
@@ -15,17 +16,18 @@ REGULATED_LEVELS = {"METHANE": "avg_methane_level", "CO2": "avg_co2_level", "NOX
 def exceedances(daily: DataFrame, regulations: DataFrame) -> DataFrame:
     """One row for each row of the daily asset table and each regulation in force that it broke."""
     levels = ", ".join(f"'{pollutant}', {level}" for pollutant, level in REGULATED_LEVELS.items())
-    judged = daily.where(present("date", "asset_id")).selectExpr(
-        *DAILY_KEY, f"stack({len(REGULATED_LEVELS)}, {levels}) AS (pollutant, daily_level)"
-    )
+    # A row looks up the rules for its own type, and those for all types, which have none.
+    judged = extend(
+        daily.where(present("date", "asset_id")),
+        day=utc_date("date"),
+        regulated_type="explode(array_distinct(array(asset_type, NULL)))",
+    ).selectExpr("*", f"stack({len(REGULATED_LEVELS)}, {levels}) AS (pollutant, daily_level)")
     rules = regulations.distinct().withColumnRenamed("asset_type", "regulated_type")
     return (
-        judged.withColumn("day", utc_date("date"))
-        .join(rules, "pollutant")
+        join_null_safe(judged, rules, ["pollutant", "regulated_type"])
         .where(
-            f"""(regulated_type IS NULL OR regulated_type = asset_type)
-                AND day BETWEEN coalesce(effective_from, day) AND coalesce(effective_to, day)
-                AND daily_level - daily_limit > {TOLERANCE}"""
+            f"""daily_level - daily_limit > {TOLERANCE}
+                AND day BETWEEN coalesce(effective_from, day) AND coalesce(effective_to, day)"""
         )
         .select(*DAILY_KEY, "regulation_id", "pollutant", "daily_limit", "daily_level")
     )

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.analytics.methane import methane_points
+from plumeworks.analytics.methane import measured_methane, methane_points
 from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import METHANE_LIMIT
 from plumeworks.functions.utc import DAY, HOUR, SECOND, utc_date
 from plumeworks.operators.aggregates import Max, Sum
 from plumeworks.operators.runs import find_runs
+from plumeworks.operators.series import Series
 from plumeworks.sources.feeds import READINGS
 
 EPISODE_GAP = 2 * HOUR
@@ -34,9 +35,12 @@ def time_weighted_days(raw: DataFrame, limit: float = METHANE_LIMIT) -> DataFram
     A level holds until the next reading, for an hour at most, so dense bursts do not outweigh
     sparse stretches. A hold that crosses midnight is shared between the two days.
     """
-    series, points = methane_points(raw)
+    measured = measured_methane(raw)
+    # Of several readings at one time the highest comes last, so the others hold for no time.
+    series = Series.of(measured, ["asset_id"], ["timestamp", "methane_level"])
     holds = extend(
-        series.reversed().previous(points, next_at="timestamp"),
+        series.following(measured, next_at=("timestamp", 1)),
+        level="methane_level",
         held=f"least(unix_micros(next_at) - unix_micros(timestamp), {LONGEST_HOLD})",
         left_today=f"{DAY} - pmod(unix_micros(timestamp), {DAY})",
         today=utc_date("timestamp"),

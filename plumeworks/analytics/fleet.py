@@ -82,14 +82,14 @@ def drill_down(monthly_totals: DataFrame) -> DataFrame:
 
 def top_emitters_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the three assets with the most methane at each site in each month."""
-    return top_emitters(cleaned_snapshot(spark, data_dir, through="methane_level"))
+    return top_emitters(cleaned_snapshot(spark, data_dir, "methane_level", status=False))
 
 
 def super_emitter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole fleet by methane load and mark the few assets behind half of it."""
-    return rank_by_load(cleaned_snapshot(spark, data_dir, through="flow_rate"))
+    return rank_by_load(cleaned_snapshot(spark, data_dir, status=False))
 
 
 def emissions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly emissions for drilling down from the fleet through location and site to asset."""
-    return drill_down(snapshot_totals(spark, data_dir, month_start))
+    return drill_down(snapshot_totals(spark, data_dir, month_start, through="nox_level"))

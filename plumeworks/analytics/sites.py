@@ -95,7 +95,7 @@ def shift_emissions(raw: DataFrame, roster: DataFrame) -> DataFrame:
 
 def site_emission_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each site's monthly methane load to the gas that it produced."""
-    cleaned = cleaned_snapshot(spark, data_dir, through="flow_rate")
+    cleaned = cleaned_snapshot(spark, data_dir, status=False)
     return emission_intensity(cleaned, PRODUCTION.read(spark, data_dir))
 
 

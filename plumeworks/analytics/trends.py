@@ -99,7 +99,8 @@ def hourly_methane_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find assets whose methane rose for three or more days running, the mark of a growing leak."""
-    return rising_streaks(snapshot_totals(spark, data_dir, day_start, through="methane_level"))
+    totals = snapshot_totals(spark, data_dir, day_start, through="methane_level", status=False)
+    return rising_streaks(totals)
 
 
 def site_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

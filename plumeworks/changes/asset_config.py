@@ -41,10 +41,10 @@ def config_versions(changes: DataFrame) -> DataFrame:
     states = extend(points, settings=f"if({IS_DELETE}, NULL, struct({', '.join(SETTINGS)}))")
     opening = {"opening": Min("struct(changed_at, config_id)")}
     periods = find_runs(series, states, state=["settings"], totals=opening)
-    starts = series.settled(periods.select("asset_id", "opening.*", "settings"))
-    ended = series.settled(series.reversed().previous(starts, valid_to="changed_at"))
-    versions = series.running(ended.where("settings IS NOT NULL"), so_far={"version": Sum("1")})
-    return versions.selectExpr(
+    series, starts = series.derived(periods.select("asset_id", "opening.*", "settings"))
+    numbered = series.running(starts, so_far={"version": Sum("int(settings IS NOT NULL)")})
+    ended = series.following(numbered, valid_to=("changed_at", 1))
+    return ended.where("settings IS NOT NULL").selectExpr(
         "asset_id",
         "int(version) AS version",
         "config_id",

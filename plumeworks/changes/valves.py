@@ -55,10 +55,10 @@ def noncompliance_periods(changes: DataFrame) -> DataFrame:
             "max_leak_rate": Max("leak_rate"),
         },
     )
-    starts = runs.select("valve_id", "opening.*", "failing", "n_findings", "max_leak_rate")
-    ended = series.reversed().previous(
-        series.settled(starts), ended_at="changed_at", by_removal="removed"
+    series, starts = series.derived(
+        runs.select("valve_id", "opening.*", "failing", "n_findings", "max_leak_rate")
     )
+    ended = series.following(starts, ended_at=("changed_at", 1), by_removal=("removed", 1))
     return ended.where("failing").selectExpr(
         "valve_id",
         "changed_at AS started_at",

@@ -11,8 +11,6 @@ _WHOLE_NUMBER = "[+-]?[0-9]++"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
-_FRACTION = r"(?:\.[0-9]{1,9})?"
-_ZONE = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 _SHAPES = {
     "int": _WHOLE_NUMBER,
@@ -24,36 +22,12 @@ _SHAPES = {
 }
 
 
-def _has_shape(text: str, shape: str) -> str:
-    return rf"{text} RLIKE r'\A *+{shape} *+\z'"
-
-
-def _as_utc(text: str) -> str:
-    return f"try_cast(concat(trim({text}), 'Z') AS timestamp)"
-
-
 def parse(text: str, data_type: str) -> Column:
     """Read a text column as a SQL type. Timestamps are `yyyy-MM-dd HH:mm:ss` in UTC."""
     if data_type == "string":
         return F.expr(text)
     shape = _SHAPES[data_type.partition("(")[0]]
-    value = _as_utc(text) if data_type == "timestamp" else f"try_cast({text} AS {data_type})"
-    return F.expr(f"CASE WHEN {_has_shape(text, shape)} THEN {value} END")
-
-
-def parse_exported(text: str, data_type: str) -> Column:
-    """Read text written by a program, which may use any ISO 8601 time and any double.
-
-    A time without a zone is UTC, and a bare date is its midnight.
-    """
-    if data_type == "double":
-        return F.expr(f"try_cast({text} AS double)")
-    if data_type != "timestamp":
-        return parse(text, data_type)
-    local = _DATE + _TIME + _FRACTION
-    midnight = f"concat(trim({text}), ' 00:00:00')"
+    exact = f"concat(trim({text}), 'Z')" if data_type == "timestamp" else text
     return F.expr(
-        f"""CASE WHEN {_has_shape(text, local + _ZONE)} THEN try_cast({text} AS timestamp)
-                 WHEN {_has_shape(text, local)} THEN {_as_utc(text)}
-                 WHEN {_has_shape(text, _DATE)} THEN {_as_utc(midnight)} END"""
+        rf"CASE WHEN {text} RLIKE r'\A *+{shape} *+\z' THEN try_cast({exact} AS {data_type}) END"
     )

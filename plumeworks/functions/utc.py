@@ -68,6 +68,11 @@ def midnight(date: str) -> Column:
     return F.expr(f"timestamp_micros(unix_date({date}) * {DAY})")
 
 
+def later(instant: str, micros: int | str) -> str:
+    """SQL for the instant that many microseconds on. Adding an interval would follow summer time."""
+    return f"timestamp_micros(unix_micros({instant}) + {micros})"
+
+
 def elapsed(start: str, end: str, unit: int = SECOND) -> Column:
     """Time from one instant to another in units of `unit` microseconds, fractions kept."""
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) / {unit}")

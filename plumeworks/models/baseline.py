@@ -6,12 +6,13 @@ large for that stays spread over the cluster and takes one aggregation per round
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import TOLERANCE
-from plumeworks.operators.salting import join_salted, split_by_size
+from plumeworks.operators.salting import LargeKeys, split_by_size
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.scratch import materialize
+from plumeworks.storage.scratch import materialize_measured, stored
 
 CLIP_SIGMAS = 3
 MAX_CLIPS = 20
@@ -68,7 +69,7 @@ def _clip_in_arrays(values: DataFrame) -> DataFrame:
 
 def _clip_by_aggregation(values: DataFrame) -> list[DataFrame]:
     """What is kept is always a range of values, so its two ends are all that has to be carried."""
-    values = materialize(values)
+    values = stored(values)
     spread = named(
         n_kept="count(*)",
         mean="avg(level)",
@@ -80,12 +81,13 @@ def _clip_by_aggregation(values: DataFrame) -> list[DataFrame]:
     state = extend(values.groupBy("asset_id").agg(*spread), n_values="n_kept", n_rounds="0")
     finished = []
     while True:
-        state = materialize(state)
+        state, n_unsettled = materialize_measured(state, F.expr(f"count_if(NOT ({settled}))"))
         finished.append(state.where(settled))
-        if (unsettled := state.where(f"NOT ({settled})")).isEmpty():
+        if not n_unsettled:
             return finished
         state = (
-            join_salted(values, unsettled, "asset_id")
+            LargeKeys(state.where(f"NOT ({settled})"), n_unsettled)
+            .join_to(values, "asset_id")
             .where(f"level BETWEEN lowest AND highest AND {_is_inlier('level')}")
             .groupBy("asset_id", "n_values", *named(n_rounds="n_rounds + 1"))
             .agg(*spread)

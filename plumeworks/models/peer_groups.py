@@ -50,4 +50,4 @@ def cluster_profiles(profiles: DataFrame, groups: int = 6) -> DataFrame:
 
 def asset_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the assets into six peer groups by their operating and emission profiles."""
-    return cluster_profiles(asset_profiles(cleaned_snapshot(spark, data_dir, through="flow_rate")))
+    return cluster_profiles(asset_profiles(cleaned_snapshot(spark, data_dir, status=False)))

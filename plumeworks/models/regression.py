@@ -44,6 +44,6 @@ def fit_by_asset_type(enriched: DataFrame) -> DataFrame:
 
 def methane_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, for each asset type, how methane depends on temperature, pressure and flow."""
-    cleaned = cleaned_snapshot(spark, data_dir, through="flow_rate")
+    cleaned = cleaned_snapshot(spark, data_dir, status=False)
     registers = ASSETS.read(spark, data_dir), SITES.read(spark, data_dir)
     return fit_by_asset_type(enrich(cleaned, *registers))

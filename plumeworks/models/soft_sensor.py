@@ -1,7 +1,7 @@
 """Estimating methane from an asset's other channels, to stand in for a failed probe.
 
-Each asset's six measures are modelled as jointly normal. A reading's estimate is the mean of
-methane given whichever channels it has, so gaps in them need neither filling nor separate models.
+Each asset gets a ridge regression of its own, solved from one aggregation. A channel without a
+usable value counts as that asset's mean, in training and in use, so no reading is left out.
 """
 
 from datetime import date
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named, present
-from plumeworks.functions.readings import METHANE_LIMIT, typed_readings
+from plumeworks.functions.readings import METHANE_LIMIT, TOLERANCE, typed_readings
 from plumeworks.models.holdout import TEST_FROM, start_of
-from plumeworks.operators.covariance import cell, pairs
+from plumeworks.operators.covariance import cell, pairs, sweep
 from plumeworks.operators.joins import join_summary
 from plumeworks.sources.feeds import READINGS
 
@@ -28,40 +28,20 @@ _VARIABLES = (*CHANNEL_RANGES, "methane_level")
 
 
 def fit_assets(training: DataFrame) -> DataFrame:
-    """Per asset, the means and covariances of its measures.
+    """Per asset, the mean of each measure and the `slope_<channel>` of methane on each channel.
 
-    A missing value counts as its channel's mean. Channel variances are inflated, the more so the
-    fewer rows there are, which pulls a poorly known asset's estimates towards its mean.
+    Channel variances are inflated, the more so the fewer rows there are, which pulls a poorly known
+    asset's estimates towards its mean. A channel that never varies gets no slope.
     """
-    model = {f"mean_{name}": f"avg({name})" for name in _VARIABLES}
-    for a, b in pairs(_VARIABLES):
-        inflation = "(1.01D + 2 / count(*))" if a == b else "1"
-        covariance = f"coalesce(covar_pop({a}, {b}), 0) * count({a} + {b}) / count(*)"
-        model[cell(a, b)] = f"{covariance} * {inflation}"
-    return training.groupBy("asset_id").agg(*named(**model))
-
-
-def _condition_on_channels(rows: DataFrame) -> DataFrame:
-    """Update the means and covariances in each row by one of its channels after another."""
-    for position, channel in enumerate(CHANNEL_RANGES):
-        later = _VARIABLES[position + 1 :]
-        variance = cell(channel, channel)
-        informative = f"{channel} IS NOT NULL AND {variance} > 1e-12"
-        rows = extend(
-            rows,
-            _precision=f"if({informative}, try_divide(1, {variance}), 0)",
-            _surprise=f"coalesce({channel} - mean_{channel}, 0)",
-        )
-        means = {
-            f"mean_{name}": f"mean_{name} + {cell(name, channel)} * _precision * _surprise"
-            for name in later
-        }
-        covariances = {
-            cell(a, b): f"{cell(a, b)} - {cell(a, channel)} * {cell(b, channel)} * _precision"
-            for a, b in pairs(later)
-        }
-        rows = extend(rows, **means, **covariances)
-    return rows
+    means = {f"mean_{name}": f"avg({name})" for name in _VARIABLES}
+    products = {cell(a, b): f"coalesce(regr_sxy({a}, {b}), 0)" for a, b in pairs(_VARIABLES)}
+    for name in CHANNEL_RANGES:
+        spread = f"coalesce(regr_sxx({name}, {name}), 0)"
+        products[cell(name, name)] = f"{spread} * (1.01D + 2 / count(*)) + {TOLERANCE} * count(*)"
+    fitted = training.groupBy("asset_id").agg(*named(**means, **products))
+    slopes = {f"slope_{name}": cell(name, "methane_level") for name in CHANNEL_RANGES}
+    solved = sweep(fitted, _VARIABLES, list(CHANNEL_RANGES))
+    return solved.select("asset_id", *means, *named(**slopes))
 
 
 def estimate_methane(raw: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
@@ -84,9 +64,11 @@ def estimate_methane(raw: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     # Rounding leaves the exact median at most 1,001 distinct values to keep count of.
     (fleet_median,) = training.selectExpr("median(rint(methane_level * 10)) / 10").collect()[0]
     modelled = join_summary(readings, fit_assets(training), ["asset_id"], "left")
-    estimate = F.coalesce("mean_methane_level", F.lit(fleet_median))
+    effects = (f"coalesce(slope_{name} * ({name} - mean_{name}), 0)" for name in CHANNEL_RANGES)
+    own = F.expr(" + ".join(["mean_methane_level", *effects]))
+    estimate = F.coalesce(own, F.lit(fleet_median))
     in_range = F.when(estimate < 0, 0).when(estimate > METHANE_LIMIT, METHANE_LIMIT)
-    return _condition_on_channels(modelled).select(
+    return modelled.select(
         "emission_id",
         "asset_id",
         "timestamp",

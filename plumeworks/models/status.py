@@ -1,77 +1,94 @@
-"""Suggesting an alert status where a device sent none, or one that is not listed."""
+"""Suggesting an alert status where a device sent none, or one that is not listed.
 
+A device raises its status when any one measure crosses a threshold. So each measure votes by
+itself, for the status most typical of its value, and the most confident vote wins (the max rule
+of Kittler et al., 1998). The votes are counted in one pass over all labelled readings, which makes
+the model independent of how they are ordered or split.
+"""
+
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeworks.functions.columns import extend
+from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import MEASURES, typed_readings
 from plumeworks.models.holdout import TEST_FROM, start_of
-from plumeworks.operators.slicing import shuffle_partitions
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.scratch import materialize
 
 STATUSES = ("NORMAL", "WARNING", "CRITICAL")
-_STATUS_ARRAY = f"array{STATUSES}"
 
-# Far below any reading, so that the tree can give a missing measure a branch of its own.
-_MISSING = -1e9
+# Values fall into bands about 3% wide, on either side of zero up to about a million. Band 0 is for
+# a missing measure. The number of bands is fixed, and with it the size of the model.
+_BANDS_PER_E_FOLD = 32
+_BANDS_PER_SIGN = 14 * _BANDS_PER_E_FOLD
+_N_BANDS = 2 * _BANDS_PER_SIGN + 2
+
+# Every band starts with this many readings of each status, so a barely seen one is not confident.
+_PRIOR_READINGS = 0.5
 
+# For each measure, the confidence in each status (columns) for a value in each band (rows).
+StatusModel = Mapping[str, np.ndarray]
 
-def _with_features(typed: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce({name}, {_MISSING})" for name in MEASURES)
-    size = {"ml_attr": {"num_attrs": len(MEASURES)}}
-    features = array_to_vector(F.expr(f"array({values})"))
-    return typed.select("*", features.alias("features", metadata=size))
 
+def _band(measure: str) -> str:
+    steps = f"least(floor(log1p(abs({measure})) * {_BANDS_PER_E_FOLD}), {_BANDS_PER_SIGN})"
+    return f"if({measure} IS NULL, 0, int(signum({measure}) * {steps}) + {_BANDS_PER_SIGN + 1})"
 
-def fit_status_tree(labelled: DataFrame) -> DecisionTreeClassificationModel | None:
-    """A tree for `label`, since devices set their status by thresholds. None without any rows.
+
+def fit_statuses(labelled: DataFrame) -> StatusModel | None:
+    """Learn from typed readings that have a listed status; None if there are none.
 
     Each status weighs the same in total, or the rare critical one would be ignored.
     """
-    # MLlib picks thresholds from a sample of each partition. A layout that depends only on the
-    # rows' values makes the tree the same however they were stored.
-    columns = (*MEASURES, "label")
-    counted = labelled.groupBy(*columns).count()
-    spread = counted.repartition(shuffle_partitions(labelled.sparkSession), *columns)
-    examples = materialize(spread.sortWithinPartitions(*columns))
-    sizes = dict(examples.groupBy("label").sum("count").collect())
-    if not sizes:
-        return None
-    rarity = " ".join(f"WHEN {label} THEN {sum(sizes.values()) / n}D" for label, n in sizes.items())
-    tree = DecisionTreeClassifier(
-        weightCol="weight", maxDepth=5, maxBins=256, minWeightFractionPerNode=0.002, seed=0
+    bands = ", ".join(map(_band, MEASURES))
+    cells = labelled.selectExpr(
+        f"posexplode(array({bands})) AS (measure, band)",
+        f"int(array_position(array{STATUSES}, alert_status)) - 1 AS status",
     )
-    model = tree.fit(_with_features(extend(examples, weight=f"count * CASE label {rarity} END")))
-    return model.setProbabilityCol("").setRawPredictionCol("")
+    counts = np.zeros((len(MEASURES), _N_BANDS, len(STATUSES)))
+    for measure, band, status, n in cells.groupBy("measure", "band", "status").count().collect():
+        counts[measure, band, status] = n
+    sizes = counts[0].sum(axis=0)
+    if not sizes.any():
+        return None
+    seen = sizes > 0
+    balanced = (counts * sizes[seen].min() / np.maximum(sizes, 1) + _PRIOR_READINGS) * seen
+    return dict(zip(MEASURES, balanced / balanced.sum(axis=2, keepdims=True), strict=True))
+
+
+def predicted_status(model: StatusModel | None) -> Column:
+    """The status that a typed reading's most telling measure points to."""
+    if model is None:
+        return F.lit(None).cast("string")
+    votes = []
+    for measure, confidence in model.items():
+        # One number orders the votes by confidence and carries the status in its last digit.
+        ballots = np.rint(confidence.max(axis=1) * 1e6) * 10 + confidence.argmax(axis=1)
+        listed = ",".join(map(str, ballots.astype(int)))
+        votes.append(f"from_json('[{listed}]', 'array<int>')[{_band(measure)}]")
+    return F.expr(f"array{STATUSES}[greatest({', '.join(votes)}) % 10]")
 
 
 def suggest_statuses(raw: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """A status for every reading, learned from the measures of labelled ones before `test_from`."""
     readings = extend(
         typed_readings(raw),
-        label=f"array_position({_STATUS_ARRAY}, alert_status) - 1",
         role=f"""CASE WHEN (alert_status IN {STATUSES}) IS NOT TRUE OR timestamp IS NULL
                           THEN 'UNLABELLED'
                       WHEN timestamp < {start_of(test_from)} THEN 'TRAIN'
                       ELSE 'TEST' END""",
     )
-    tree = fit_status_tree(readings.where("role = 'TRAIN'"))
-    if tree is None:
-        predicted = extend(readings, prediction="NULL")
-    else:
-        predicted = tree.transform(_with_features(readings))
-    return predicted.selectExpr(
+    model = fit_statuses(readings.where("role = 'TRAIN'"))
+    return readings.select(
         "emission_id",
         "asset_id",
         "timestamp",
         "alert_status",
         "role",
-        f"get({_STATUS_ARRAY}, int(prediction)) AS predicted_status",
+        *named(predicted_status=predicted_status(model)),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.operators.slicing import shuffle_partitions
+from plumeworks.operators.slicing import hot_key_rows, shuffle_partitions
 
 COPIES = "_copies"
 COPY_NUMBER = "_copy_number"
@@ -17,8 +17,9 @@ def fold_copies(rows: DataFrame, keep: int = 1) -> DataFrame:
     return extend(numbered, **{COPIES: copies}).drop("_total")
 
 
-def unfold_copies(rows: DataFrame, lot_rows: int) -> DataFrame:
-    """Bring the copies back, in lots of `lot_rows` that are spread over the cluster."""
+def unfold_copies(rows: DataFrame) -> DataFrame:
+    """Bring the copies back, in lots that are spread over the cluster."""
+    lot_rows = hot_key_rows(rows.sparkSession)
     lots = extend(rows, _done=f"explode(sequence(0L, {COPIES} - 1, {lot_rows}L))")
     spread = lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
     size = f"int(least({COPIES} - _done, {lot_rows}))"

@@ -4,9 +4,10 @@ A graph is a frame of links with non-null `source` and `target` ids.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named
-from plumeworks.storage.scratch import materialize
+from plumeworks.storage.scratch import materialize, materialize_counted, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     both_ways = "inline(array(struct(source, target), struct(target AS source, source AS target)))"
     edges = links.selectExpr(both_ways)
     steps: list[DataFrame] = []
-    while not (edges := materialize(edges.where("source != target").distinct())).isEmpty():
+    while True:
+        edges, n_edges = materialize_counted(edges.where("source != target").distinct())
+        if not n_edges:
+            break
         own, other = (
             f"struct(xxhash64({node}, {len(steps)}) AS lot, {node} AS id)"
             for node in ("source", "target")
@@ -48,14 +52,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     node and level above it, however many nodes hang below any one parent.
     """
     direct = links.where("source != target").selectExpr("source", "target", "1 AS hops")
-    paths, covered = materialize(direct.distinct()), 1
-    while not (longest := paths.where(f"hops = {covered}")).isEmpty():
+    candidates, covered = direct, 1
+    while True:
+        shortest = candidates.groupBy("source", "target").agg(*named(hops="min(hops)"))
+        paths, longest = materialize_measured(shortest, F.max("hops"))
+        if longest != covered:
+            return paths
         extended = (
-            longest.selectExpr("source AS origin", "target AS source")
+            paths.where(f"hops = {covered}")
+            .selectExpr("source AS origin", "target AS source")
             .join(paths, "source")
             .selectExpr("origin AS source", "target", f"hops + {covered} AS hops")
             .where("source != target")
         )
-        candidates = paths.unionByName(extended).groupBy("source", "target")
-        paths, covered = materialize(candidates.agg(*named(hops="min(hops)"))), 2 * covered
-    return paths
+        candidates, covered = paths.unionByName(extended), 2 * covered

@@ -1,25 +1,35 @@
-"""Spreading the rows of large keys over many tasks in joins."""
+"""Handling the few keys that are too large to collect into an array."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend
-from plumeworks.operators.slicing import min_slice_rows, shuffle_partitions
-from plumeworks.storage.scratch import materialize
+from plumeworks.operators.slicing import hot_key_rows, shuffle_partitions
+from plumeworks.storage.scratch import materialize_counted
 
-# A key may be collected into one array while it is no larger than this many smallest slices.
-_SLICES_PER_ARRAY = 5
 
+@dataclass(frozen=True)
+class LargeKeys:
+    """A row of a few fixed-width columns for each of at most `size` large keys."""
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a short list of large keys, keeping each key as spread out as its input is.
+    rows: DataFrame
+    size: int
 
-    The salt is the input partition, which a retried task reproduces and which also separates
-    identical rows. `lookup` is repeated for every salt.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = extend(rows, _salt=f"pmod(spark_partition_id(), {salts})")
-    repeated = extend(lookup, _salt=f"explode(sequence(0, {salts - 1}))")
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join `rows` to these, keeping each key as spread out as its input is.
+
+        A short list is broadcast. A long one is repeated for every salt, the salt being the input
+        partition: a retried task reproduces it, and it also separates identical rows.
+        """
+        spark = rows.sparkSession
+        if self.size <= hot_key_rows(spark):
+            return rows.join(F.broadcast(self.rows), key, how)
+        salts = shuffle_partitions(spark)
+        salted = extend(rows, _salt=f"pmod(spark_partition_id(), {salts})")
+        repeated = extend(self.rows, _salt=f"explode(sequence(0, {salts - 1}))")
+        return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -27,9 +37,9 @@ def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
 
     The key must not be null.
     """
-    limit = _SLICES_PER_ARRAY * min_slice_rows(rows.sparkSession)
-    large = rows.groupBy(key).count().where(f"count > {limit}").select(key)
-    if large.isEmpty():
+    limit = hot_key_rows(rows.sparkSession)
+    sizes = rows.groupBy(key).count()
+    large = LargeKeys(*materialize_counted(sizes.where(f"count > {limit}").select(key)))
+    if not large.size:
         return rows, None
-    large = materialize(large)
-    return join_salted(rows, large, key, "left_anti"), join_salted(rows, large, key, "left_semi")
+    return large.join_to(rows, key, "left_anti"), large.join_to(rows, key, "left_semi")

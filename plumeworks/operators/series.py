@@ -1,21 +1,21 @@
 """Ordered windows that stay parallel when one key holds much of the data.
 
 Without hot keys every method is a plain Spark window. With them, the window runs on each slice of
-a key, and the little that a slice needs to know about its neighbours is worked out on the side:
-their last few rows, or their totals. Each row is still shuffled only once.
+a key, which is given the little that it needs to know about its neighbours: the rows of the seam
+between them, or their totals. Each row is still shuffled only once.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeworks.functions.columns import Expression, as_column, extend, named
+from plumeworks.functions.columns import Expression, extend, named, union_all
 from plumeworks.operators.aggregates import Aggregate
 from plumeworks.operators.copies import COPIES, COPY_NUMBER, fold_copies, unfold_copies
 from plumeworks.operators.joins import join_null_safe
-from plumeworks.operators.slicing import SLICE, Cuts, find_cuts, min_slice_rows
+from plumeworks.operators.slicing import LENT, SEAM_ROWS, SLICE, Cuts, find_cuts
 from plumeworks.storage.scratch import materialize
 
 Aggregates = Mapping[str, Aggregate]
@@ -25,20 +25,34 @@ Aggregates = Mapping[str, Aggregate]
 class Series:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
 
-    The methods accept any frame that has these columns, so cuts found on a raw table also serve
-    for what is derived from it. Rows that tie on the order should be exact copies.
+    Rows that tie on the order should be exact copies. The methods accept any frame with these
+    columns, so cuts found on a raw table also serve for what is derived from it. Only `preceding`
+    and `following` ask for more: that none of the rows the series was measured on is missing.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
-    descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Measure the keys of `rows` and prepare to split the hot ones."""
         return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order))
 
+    def derived(
+        self, rows: DataFrame, order: Sequence[str] | None = None
+    ) -> tuple["Series", DataFrame]:
+        """The series, perhaps in a new order, of costly rows that were made from this one's.
+
+        Such rows can only have a hot key if this series has one. Only then are they computed
+        ahead and measured again.
+        """
+        order = tuple(order or self.order)
+        if self.cuts is None:
+            return Series(self.keys, order), rows
+        rows = materialize(rows.drop(SLICE))
+        return Series.of(rows, self.keys, order), rows
+
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that identify the rows that one task sees together."""
@@ -48,22 +62,10 @@ class Series:
     def _heavy_ties(self) -> bool:
         return self.cuts is not None and self.cuts.heavy_ties
 
-    def reversed(self) -> "Series":
-        """The same series from its end, so that looking back looks ahead."""
-        return replace(self, descending=not self.descending)
-
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> "Series":
-        """The same keys in another order. `rows` are measured only if a key is known to be hot."""
-        return Series.of(rows, self.keys, order) if self.cuts else Series(self.keys, tuple(order))
-
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with all the columns of `partition`."""
         return self.cuts.assign(rows) if self.cuts and SLICE not in rows.columns else rows
 
-    def settled(self, rows: DataFrame) -> DataFrame:
-        """Prepare costly rows for another window, which reads hot keys twice."""
-        return materialize(rows) if self.cuts else rows
-
     def points(self, rows: DataFrame, **aggregates: Expression) -> DataFrame:
         """Reduce rows to one per key and position, partitioned as the next window needs them."""
         rows = self.sliced(rows)
@@ -71,26 +73,13 @@ class Series:
             rows = rows.repartition(*self.partition)
         return rows.groupBy(*self.partition, *self.order).agg(*named(**aggregates))
 
-    def previous(self, rows: DataFrame, **values: Expression) -> DataFrame:
-        """Add the values that the row before has; null for a key's first row."""
+    def preceding(self, rows: DataFrame, **values: tuple[str, int]) -> DataFrame:
+        """Add values of earlier rows, null if there is none: `before=("level", 1)`."""
+        return self._neighbours(rows, values, ahead=False)
 
-        def lagged(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lag(as_column(value)).over(window) for name, value in values.items()}
-
-        return self.look_back(rows, 1, lagged)
-
-    def look_back(
-        self, rows: DataFrame, depth: int, columns: Callable[[WindowSpec], dict[str, Column]]
-    ) -> DataFrame:
-        """Add `columns(window)`, which may depend on at most `depth` preceding rows."""
-        if self.cuts is None:
-            return rows.withColumns(columns(self._window(self.keys, self.order)))
-        if not self._heavy_ties:
-            return self._look_back_across_slices(rows, self.order, depth, columns)
-        # Every copy beyond the first `depth` sees only copies, so one can stand for them all.
-        folded = materialize(fold_copies(rows, depth + 1))
-        done = self._look_back_across_slices(folded, (*self.order, COPY_NUMBER), depth, columns)
-        return unfold_copies(done, min_slice_rows(rows.sparkSession))
+    def following(self, rows: DataFrame, **values: tuple[str, int]) -> DataFrame:
+        """Add values of later rows, null if there is none: `after=("level", 1)`."""
+        return self._neighbours(rows, values, ahead=True)
 
     def running(
         self,
@@ -107,74 +96,80 @@ class Series:
         copies = COPIES if self._heavy_ties else None
         rows = self.sliced(materialize(fold_copies(rows)) if copies else rows)
         frames = (
-            (so_far, self._window(self.partition, self.order)),
-            (overall, Window.partitionBy(*self.partition)),
-            (from_here, self.reversed()._window(self.partition, self.order)),
+            (so_far, _over(self.partition, self.order)),
+            (overall, _over(self.partition)),
+            (from_here, _over(self.partition, self.order, descending=True)),
         )
-        within = rows.withColumns(
-            {
-                name: F.expr(aggregate.sql(copies)).over(frame)
+        within = extend(
+            rows,
+            **{
+                name: f"{aggregate.sql(copies)} {frame}"
                 for aggregates, frame in frames
                 for name, aggregate in aggregates.items()
-            }
+            },
         )
         if self.cuts is None:
             return within
 
         every = {**so_far, **from_here, **overall}
-        slice_totals = (
-            rows.where(self.cuts.is_hot)
-            .groupBy(*self.partition)
-            .agg(*named(**{name: aggregate.sql(copies) for name, aggregate in every.items()}))
-        )
-        before = self._totals_of_earlier_slices({**so_far, **overall}, "_before")
-        after = self.reversed()._totals_of_earlier_slices({**from_here, **overall}, "_after")
-        carried = {**before, **after}
-        # At most two rows for each cut, and the number of cuts is bounded.
-        neighbours = F.broadcast(slice_totals.select(*self.partition, *named(**carried)))
-        joined = join_null_safe(within, neighbours, self.partition, "left")
+        carried = {
+            **self._from_other_slices({**so_far, **overall}, "_before", descending=False),
+            **self._from_other_slices({**from_here, **overall}, "_after", descending=True),
+        }
+        totals = self._slice_totals(rows, every, copies)
+        # At most two rows for each seam, and the number of seams is bounded.
+        neighbours = F.broadcast(totals.select(*self.partition, *named(**carried)))
         whole = {name: name for name in every}
         for name, aggregate in every.items():
             for part in (f"_before_{name}", f"_after_{name}"):
                 if part in carried:
                     whole[name] = aggregate.combine(whole[name], part)
+        joined = join_null_safe(within, neighbours, self.partition, "left")
         done = extend(joined, **whole).drop(SLICE, *carried)
-        return unfold_copies(done, min_slice_rows(rows.sparkSession)) if copies else done
-
-    def _window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self.descending else F.asc
-        return Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return unfold_copies(done) if copies else done
 
-    def _totals_of_earlier_slices(self, aggregates: Aggregates, prefix: str) -> dict[str, Column]:
-        earlier = self._window(self.keys, [SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+    def _neighbours(
+        self, rows: DataFrame, values: Mapping[str, tuple[str, int]], ahead: bool
+    ) -> DataFrame:
+        reach = max(distance for _, distance in values.values())
+        if reach > SEAM_ROWS:
+            raise ValueError(f"a series cannot look further than {SEAM_ROWS} rows")
+        order = self.order
+        if self._heavy_ties:
+            # Every copy beyond the first few sees only copies, so one can stand for them all.
+            rows = fold_copies(rows, reach + 1)
+            order = (*order, f"-{COPY_NUMBER}" if ahead else COPY_NUMBER)
+        if self.cuts is not None:
+            rows = self.cuts.overlap(rows, ahead)
+        shift, window = "lead" if ahead else "lag", _over(self.partition, order)
+        done = rows.selectExpr(
+            "*", *(f"{shift}({value}, {by}) {window} AS {name}" for name, (value, by) in values.items())
+        )
+        if self.cuts is not None:
+            done = done.where(f"NOT {LENT}").drop(LENT, SLICE)
+        return unfold_copies(done) if self._heavy_ties else done
+
+    def _slice_totals(self, rows: DataFrame, every: Aggregates, copies: str | None) -> DataFrame:
+        """One row for each slice of a key that is cut, even if it has nothing to add."""
+        adds = " OR ".join(f"({aggregate.of}) IS NOT NULL" for aggregate in every.values())
+        partial = rows.where(self.cuts.is_hot).where(adds).groupBy(*self.partition)
+        totals = partial.agg(*named(**{name: each.sql(copies) for name, each in every.items()}))
+        listed = union_all([totals, self.cuts.slices(rows.sparkSession)]).groupBy(*self.partition)
+        return listed.agg(*named(**{name: each.merge(name) for name, each in every.items()}))
+
+    def _from_other_slices(
+        self, aggregates: Aggregates, prefix: str, descending: bool
+    ) -> dict[str, str]:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        others = _over(self.keys, [SLICE], descending, frame)
         return {
-            f"{prefix}_{name}": F.expr(aggregate.merge(name)).over(earlier)
+            f"{prefix}_{name}": f"{aggregate.merge(name)} {others}"
             for name, aggregate in aggregates.items()
         }
 
-    def _look_back_across_slices(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        depth: int,
-        columns: Callable[[WindowSpec], dict[str, Column]],
-    ) -> DataFrame:
-        """Lend the last rows of each slice to the slices after it, and drop them afterwards."""
-        rows = self.sliced(rows)
-        # Spark applies this limit before the shuffle as well, so only a few rows per slice move.
-        from_end = F.row_number().over(self.reversed()._window(self.partition, order))
-        tails = (
-            rows.where(self.cuts.is_hot)
-            .withColumn("_from_end", from_end)
-            .where(f"_from_end <= {depth}")
-            .drop("_from_end")
-        )
-        next_rows = self._window(self.keys, order).rowsBetween(1, depth)
-        lent = (
-            tails.withColumn("_readers", F.collect_set(SLICE).over(next_rows))
-            .withColumn(SLICE, F.expr(f"explode(array_remove(_readers, {SLICE}))"))
-            .drop("_readers")
-        )
-        together = extend(rows, _lent="false").unionByName(extend(lent, _lent="true"))
-        done = together.withColumns(columns(self._window(self.partition, order)))
-        return done.where("NOT _lent").drop("_lent", SLICE)
+
+def _over(
+    partition: Sequence[str], order: Sequence[str] = (), descending: bool = False, frame: str = ""
+) -> str:
+    sort = ", ".join(f"{name} DESC" if descending else name for name in order)
+    return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {sort}' if sort else ''} {frame})"

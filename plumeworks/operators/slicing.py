@@ -1,58 +1,90 @@
 """Cutting a hot key into consecutive slices of about equal size.
 
 Spark runs a window partition in one task, and adaptive execution does not split it. One pass over
-the key columns therefore tells whether any key outweighs an average shuffle partition. If so, a
-sample gives cut points along the full sort order, so a key is split evenly even when its rows
-share one hour, one instant or no time at all. The cuts only decide who does the work: any cuts
-give the same results.
+the key columns therefore tells whether any key would hold up its task. If so, a sample gives cut
+points along the sort order, so a key is split evenly even when its rows share one hour, one
+instant or no time at all. The cuts only decide who does the work: any cuts give the same results.
+
+Each cut is a seam, not a line: a short stretch between two sampled rows, with enough sampled rows
+inside it to be sure that it is at least `SEAM_ROWS` long. Giving a seam to the slices on both its
+sides lets a window look that far back or ahead without asking another task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from plumeworks.functions.columns import extend, named
 
 SLICE = "_slice"
+LENT = "_lent"
+SEAM_ROWS = 3
 
-MIN_SLICE_ROWS_SETTING = "spark.plumeworks.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.plumeworks.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
 
-_SLICES_PER_PARTITION = 4
+_TOLERATED_LOAD = 1.5
+_SLICES_PER_PARTITION = 16
+_SLICES_PER_HOT_KEY = 4
 _MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 64
+# Time and id usually tell rows apart, so the sample first tries to leave other columns unread.
+_LEADING_COLUMNS = 2
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where hot keys are cut. There are at most `_MAX_SLICES` cuts, whatever the input's size."""
+    """Where hot keys are cut. There are at most `_MAX_SLICES` seams, whatever the input's size."""
 
+    keys: tuple[str, ...]
+    # A row's keys and leading sort columns, as a struct.
     position: Column
-    points: Column
-    count: int
+    # The positions at which the seams begin and end, in order.
+    bounds: Column
+    n_bounds: int
     is_hot: Column
-    slice_rows: int
     # Whole slices' worth of rows are equal in key and order, so no cut can fall between them.
     heavy_ties: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, by a binary search that stays in generated code."""
-        rows = extend(rows, _position=F.when(self.is_hot, self.position), **{SLICE: "0"})
-        position, found = F.col("_position"), F.col(SLICE)
-        for power in reversed(range(self.count.bit_length())):
-            further = found + 2**power
-            passed = position >= F.try_element_at(self.points, further)
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(found))
+        """Add each row's slice. A seam belongs to the slice before it."""
+        return extend(self._with_bounds_passed(rows), **{SLICE: "int(_passed div 2)"}).drop("_passed")
+
+    def overlap(self, rows: DataFrame, ahead: bool) -> DataFrame:
+        """Like `assign`, but a seam's rows go to both its slices, marked as lent in one of them.
+
+        They are lent to the later slice, or to the earlier one for windows that look `ahead`.
+        """
+        both = "explode(sequence(int(_passed div 2), int((_passed + 1) div 2)))"
+        own = "(_passed + 1) div 2" if ahead else "_passed div 2"
+        doubled = extend(self._with_bounds_passed(rows), **{SLICE: both})
+        return extend(doubled, **{LENT: f"{SLICE} != {own}"}).drop("_passed")
+
+    def slices(self, spark: SparkSession) -> DataFrame:
+        """The keys and number of every slice of a key that is cut, some of them twice."""
+        listed = spark.range(1, numPartitions=1).select(F.posexplode(self.bounds))
+        return listed.selectExpr(
+            *(f"col.{key}" for key in self.keys), f"int((pos + 1) div 2) AS {SLICE}"
+        )
+
+    def _with_bounds_passed(self, rows: DataFrame) -> DataFrame:
+        """Count the bounds up to each row, by a binary search that stays in generated code."""
+        rows = extend(rows, _position=F.when(self.is_hot, self.position), _passed="0")
+        position, passed = F.col("_position"), F.col("_passed")
+        for power in reversed(range(self.n_bounds.bit_length())):
+            further = passed + 2**power
+            reached = position >= F.try_element_at(self.bounds, further)
+            rows = rows.withColumn("_passed", F.when(reached, further).otherwise(passed))
         return rows.drop("_position")
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The size below which splitting a key costs more than it saves."""
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def hot_key_rows(spark: SparkSession) -> int:
+    """The size up to which splitting a key costs more than it saves."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -62,38 +94,73 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Cuts for the keys that are too large for one task, or None if there are no such keys."""
+    """Cuts for the keys that are too large for one task, or None if there are no such keys.
+
+    Cutting is worth it once the fullest shuffle partition would be half again the average.
+    """
     spark = rows.sparkSession
+    partitions, harmless = shuffle_partitions(spark), hot_key_rows(spark)
     sizes = rows.groupBy(*keys).count()
-    total, largest = sizes.selectExpr("sum(count)", "max(count)").collect()[0]
-    partitions, smallest = shuffle_partitions(spark), min_slice_rows(spark)
-    if not total or largest <= max(smallest, total // partitions):
+    by_partition = sizes.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {partitions})"))
+    loads = by_partition.agg(*named(n_rows="sum(count)", largest_key="max(count)")).collect()
+    total = sum(load.n_rows for load in loads)
+    overfull = (load for load in loads if load.n_rows > _TOLERATED_LOAD * total / partitions)
+    if all(load.largest_key <= harmless for load in overfull):
         return None
 
-    slice_rows = max(smallest, total // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    position = F.struct(*keys, *order)
-    key_hash = F.expr(f"xxhash64({', '.join([*keys, '0'])})")
-    sample = rows.select(*named(position=position, key_hash=key_hash))
-    sample = sample.sample(fraction=stride / slice_rows, seed=0)
-    rank = F.row_number().over(Window.partitionBy("key_hash").orderBy("position"))
-    cuts = (
-        sample.withColumn("rank", rank)
-        .where(f"rank % {stride} = 0")
-        .orderBy("position")
-        .limit(_MAX_SLICES)
-        .select("key_hash", F.to_json("position", _JSON_OPTIONS).alias("point"))
-        .collect()
+    slice_rows = max(
+        total // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES),
+        harmless // _SLICES_PER_HOT_KEY,
+        SEAM_ROWS + 1,
     )
-    if not cuts:
+    samples = min(_SAMPLES_PER_SLICE, slice_rows)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    for columns in dict.fromkeys([tuple(order[:_LEADING_COLUMNS]), tuple(order)]):
+        position = F.struct(*keys, *columns)
+        positions = rows.select(*keys, *named(_position=position, _key_hash=key_hash))
+        slices = _full_slices(positions.sample(samples / slice_rows, seed=0), keys, samples)
+        heavy_ties = any(found.n_samples > 2 * samples for found in slices)
+        if not heavy_ties:
+            break
+
+    seams = [found for found in slices if found.seam_end is not None]
+    if not seams and not heavy_ties:
         return None
-    points = list(dict.fromkeys(cut.point for cut in cuts))
-    point_list = ArrayType(sample.schema["position"].dataType)
+    bounds = [bound for found in seams for bound in (found.seam_start, found.seam_end)]
+    list_type = ArrayType(positions.schema["_position"].dataType)
     return Cuts(
+        keys=tuple(keys),
         position=position,
-        points=F.from_json(F.lit(f"[{','.join(points)}]"), point_list, _JSON_OPTIONS),
-        count=len(points),
-        is_hot=key_hash.isin(sorted({cut.key_hash for cut in cuts})),
-        slice_rows=slice_rows,
-        heavy_ties=len(points) < len(cuts),
+        bounds=F.from_json(F.lit(f"[{','.join(bounds)}]"), list_type, _JSON_OPTIONS),
+        n_bounds=len(bounds),
+        is_hot=key_hash.isin(sorted({found.key_hash for found in seams})),
+        heavy_ties=heavy_ties,
+    )
+
+
+def _full_slices(sample: DataFrame, keys: Sequence[str], size: int) -> list[Row]:
+    """Group each key's sample into slices of `size` distinct positions, each ending in a seam.
+
+    Only slices with at least `size` sampled rows are returned, which bounds their number.
+    """
+    rank = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _position) - 1"
+
+    def position_at(place: int) -> Column:
+        return F.to_json(F.expr(f"max(if(_rank % {size} = {place}, _position, NULL))"), _JSON_OPTIONS)
+
+    return (
+        extend(sample, _rank=rank)
+        .groupBy(*keys, *named(_number=f"_rank div {size}"))
+        .agg(
+            *named(
+                key_hash="max(_key_hash)",
+                n_samples="count(*)",
+                seam_start=position_at(size - 1 - SEAM_ROWS),
+                seam_end=position_at(size - 1),
+            )
+        )
+        .where(f"n_samples >= {size}")
+        .orderBy(*keys, "_number")
+        .select("key_hash", "n_samples", "seam_start", "seam_end")
+        .take(2 * _MAX_SLICES)
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from plumeworks.functions.columns import named
+from plumeworks.functions.utc import later
 from plumeworks.operators.asof import join_as_of
 from plumeworks.operators.salting import split_by_size
 from plumeworks.storage.scratch import materialize
@@ -32,9 +33,7 @@ def _walk(rows: DataFrame, key: str, time: str, wait: int) -> DataFrame:
 def _leap(rows: DataFrame, key: str, time: str, wait: int) -> DataFrame:
     """Point each row at the one that would pass next, then double the pointers' reach in turn."""
     instants = materialize(rows.select(key, time))
-    waiting = instants.selectExpr(
-        "*", f"timestamp_micros(unix_micros({time}) + {wait - 1}) AS _blocked_until"
-    )
+    waiting = instants.selectExpr("*", f"{later(time, wait - 1)} AS _blocked_until")
     pointed = join_as_of(waiting, instants, [key], "_blocked_until", time, upcoming="_next")
     leaps = pointed.where("_next IS NOT NULL").selectExpr(key, time, f"_next.{time} AS _lands_at")
     passed = materialize(instants.groupBy(key).agg(*named(**{time: f"min({time})"})))

@@ -4,7 +4,7 @@ Each is a function of enriched totals at its own grain (see `plans.totals`). Nul
 any other, so no reading goes missing from a report.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,10 @@ OVER_WEEK = (
 )
 
 
-def daily_asset_emissions(daily_totals: DataFrame) -> DataFrame:
+def daily_asset_emissions(daily_totals: DataFrame, gases: Sequence[str] = GASES) -> DataFrame:
     """Levels, data quality and alert counts per day and asset."""
     levels = {}
-    for gas in GASES:
+    for gas in gases:
         levels[f"avg_{gas}"] = mean_of(gas)
         levels[f"max_{gas}"] = f"max(max_{gas})"
     figures = named(
@@ -139,6 +139,9 @@ class GoldTable:
     spec: TableSpec
     period: Period
     summarize: Callable[[DataFrame], DataFrame]
+    # The last measure that the report needs, and whether it needs the status.
+    through: str = "flow_rate"
+    status: bool = True
 
     def load(self, enriched: DataFrame) -> Load:
         """The table's contents for these enriched readings."""
@@ -146,7 +149,8 @@ class GoldTable:
 
     def from_snapshot(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows straight from raw snapshots, storing nothing on the way."""
-        return self.summarize(snapshot_totals(spark, data_dir, self.period))
+        totals = snapshot_totals(spark, data_dir, self.period, self.through, self.status)
+        return self.summarize(totals)
 
 
 def _spec(name: str, comment: str, reset_allowed: str = "false") -> TableSpec:
@@ -157,6 +161,7 @@ DAILY = GoldTable(
     _spec("gold_daily_asset_emissions", "Levels, data quality and alerts per asset and day"),
     day_start,
     daily_asset_emissions,
+    through="nox_level",
 )
 MONTHLY = GoldTable(
     _spec("gold_monthly_site_emissions", "Levels, compliance and conditions per site and month"),
@@ -167,6 +172,8 @@ TRENDS = GoldTable(
     _spec("gold_asset_emissions_trends", "Hourly asset levels against their rolling means", "true"),
     hour_start,
     asset_emissions_trends,
+    through="nox_level",
+    status=False,
 )
 GOLD_TABLES = (DAILY, MONTHLY, TRENDS)
 

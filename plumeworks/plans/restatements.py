@@ -9,7 +9,7 @@ from plumeworks.functions.columns import named
 from plumeworks.functions.readings import TOLERANCE
 from plumeworks.operators.versions import pair_snapshots
 from plumeworks.plans.enriched import enrich
-from plumeworks.plans.gold import DAILY, DAILY_KEY
+from plumeworks.plans.gold import DAILY, DAILY_KEY, daily_asset_emissions
 from plumeworks.plans.silver import clean_readings, leading_columns, reading_series
 from plumeworks.plans.totals import reading_totals
 from plumeworks.sources.arrivals import RUN_DEADLINES, received_between
@@ -24,14 +24,16 @@ def daily_restatements(
     """Asset days before `deadline` that are new or different since it, with both sets of figures."""
     # Fills only look back, and undated readings sort first, so later days cannot matter.
     relevant = raw.where(F.col("timestamp").isNull() | (F.col("timestamp") < deadline))
-    series = reading_series(leading_columns(relevant))
+    now = leading_columns(relevant, through="methane_level")
+    then = leading_columns(received_between(relevant, end=deadline), through="methane_level")
+    series = reading_series(then)
 
     def report(readings: DataFrame) -> DataFrame:
-        cleaned = clean_readings(leading_columns(readings), series).where("timestamp IS NOT NULL")
-        return DAILY.summarize(enrich(reading_totals(cleaned, DAILY.period), assets, sites))
+        cleaned = clean_readings(readings, series).where("timestamp IS NOT NULL")
+        totals = enrich(reading_totals(cleaned, DAILY.period), assets, sites)
+        return daily_asset_emissions(totals, gases=["methane_level"])
 
-    reported = report(received_between(relevant, end=deadline))
-    changed = pair_snapshots(reported, report(relevant), DAILY_KEY, _FIGURES).where(
+    changed = pair_snapshots(report(then), report(now), DAILY_KEY, _FIGURES).where(
         f"""old IS NULL
             OR old.measurement_count != new.measurement_count
             OR old.critical_alerts != new.critical_alerts

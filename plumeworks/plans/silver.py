@@ -1,8 +1,8 @@
 """Silver: readings that are typed, gap-filled, labelled and scored."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend
@@ -41,14 +41,14 @@ RULES = {
 }
 
 
-def leading_columns(raw: DataFrame, through: str = "alert_status") -> DataFrame:
-    """The raw columns in table order, up to and including one.
+def leading_columns(raw: DataFrame, through: str = "flow_rate", status: bool = True) -> DataFrame:
+    """The raw columns in table order up to the measure `through`, and perhaps the status.
 
-    Ties in time are broken in table order, so later columns cannot change how earlier ones are
-    filled. A job that needs only methane can therefore leave the rest unread.
+    Ties in time are broken in table order, so later measures cannot change which values fill the
+    gaps in earlier ones. A report that needs only methane can therefore leave the rest unread.
     """
     names = list(READINGS.columns)
-    return raw.select(*names[: names.index(through) + 1])
+    return raw.select(*names[: names.index(through) + 1], *(["alert_status"] if status else []))
 
 
 def reading_order(raw: DataFrame, first: Sequence[str]) -> list[str]:
@@ -74,11 +74,20 @@ def with_estimates(raw: DataFrame, series: Series | None = None) -> DataFrame:
         raw = raw.withColumn("_flow_rate", parse("flow_rate", "double"))
         values["flow_rate"] = "_flow_rate"
 
-    def estimates(window: WindowSpec) -> dict[str, Column]:
-        preceding = window.rowsBetween(-FILL_DEPTH, -1)
-        return {f"{name}_estimate": F.avg(value).over(preceding) for name, value in values.items()}
+    earlier = {
+        measure: {f"_{measure}_back_{n}": (value, n) for n in range(FILL_DEPTH, 0, -1)}
+        for measure, value in values.items()
+    }
+    lags = {name: lag for of_measure in earlier.values() for name, lag in of_measure.items()}
+    estimates = {f"{measure}_estimate": _mean_of_known(names) for measure, names in earlier.items()}
+    return extend(series.preceding(raw, **lags), **estimates, **values).drop(*lags, "_flow_rate")
 
-    return extend(series.look_back(raw, FILL_DEPTH, estimates), **values).drop("_flow_rate")
+
+def _mean_of_known(columns: Collection[str]) -> str:
+    """SQL for the mean of the non-null columns: faster than `avg` over a sliding frame."""
+    total = " + ".join(f"coalesce({name}, 0)" for name in columns)
+    count = " + ".join(f"int({name} IS NOT NULL)" for name in columns)
+    return f"try_divide({total}, {count})"
 
 
 def fill_and_score(estimated: DataFrame) -> DataFrame:
@@ -107,10 +116,10 @@ def silver_load(raw: DataFrame) -> Load:
 
 
 def cleaned_snapshot(
-    spark: SparkSession, data_dir: str, through: str = "alert_status"
+    spark: SparkSession, data_dir: str, through: str = "flow_rate", status: bool = True
 ) -> DataFrame:
-    """A snapshot's cleaned readings, not stored, with the columns up to `through`."""
-    return clean_readings(leading_columns(READINGS.read(spark, data_dir), through))
+    """A snapshot's cleaned readings, not stored, with the columns that `leading_columns` keeps."""
+    return clean_readings(leading_columns(READINGS.read(spark, data_dir), through, status))
 
 
 def silver_sensor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def mean_of(measure: str, over: str = "") -> str:
 
 
 def snapshot_totals(
-    spark: SparkSession, data_dir: str, period: Period, through: str = "alert_status"
+    spark: SparkSession, data_dir: str, period: Period, through: str, status: bool = True
 ) -> DataFrame:
-    """The enriched totals of a snapshot's cleaned readings, with the columns up to `through`."""
-    totals = reading_totals(cleaned_snapshot(spark, data_dir, through), period)
+    """The enriched totals of a snapshot's cleaned readings, for the measures up to `through`."""
+    totals = reading_totals(cleaned_snapshot(spark, data_dir, through, status), period)
     return enrich(totals, ASSETS.read(spark, data_dir), SITES.read(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import named
+from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import MEASURES, typed_readings
 from plumeworks.functions.utc import elapsed, utc_date
 from plumeworks.operators.aggregates import Max
@@ -32,29 +32,31 @@ def lateness_by_asset(raw: DataFrame) -> DataFrame:
         "n_out_of_order": "count_if(overtaken)",
     }
     percents = {"median_delay": 50, "p95_delay": 95}
-    delays = by_arrival.settled(delays)
-    by_delay = by_arrival.reordered(delays, ["delay", "overtaken"])
+    by_delay, delays = by_arrival.derived(delays, ["delay", "overtaken"])
     profile = exact_percentiles(by_delay, delays, percents, **counts, max_delay="max(delay)")
     return profile.select("asset_id", *counts, *percents, "max_delay")
 
 
 def measure_profile(raw: DataFrame) -> DataFrame:
     """Per day of arrival and measure: exact counts and range, sketched variety and median."""
-    values = (
-        typed_readings(raw)
-        .select(utc_date("received_at").alias("received_day"), *MEASURES)
-        .unpivot("received_day", list(MEASURES), "measure", "value")
+    # The measures share a group until the end: Spark sorts all rows if a task has many sketches.
+    profiles = ", ".join(
+        f"""struct(
+            '{name}' AS measure,
+            count(*) AS n_rows,
+            count(*) - count({name}) AS n_null,
+            min({name}) AS min_value,
+            max({name}) AS max_value,
+            hll_sketch_estimate(hll_sketch_agg(_hash_of_{name}, {_SKETCH_BITS})) AS approx_distinct,
+            percentile_approx({name}, 0.5, {_MEDIAN_ACCURACY}) AS approx_median)"""
+        for name in MEASURES
     )
-    sketch = f"hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), {_SKETCH_BITS})"
-    return values.groupBy("received_day", "measure").agg(
-        *named(
-            n_rows="count(*)",
-            n_null="count_if(value IS NULL)",
-            min_value="min(value)",
-            max_value="max(value)",
-            approx_distinct=f"hll_sketch_estimate({sketch})",
-            approx_median=f"percentile_approx(value, 0.5, {_MEDIAN_ACCURACY})",
-        )
+    hashes = {f"_hash_of_{name}": f"if({name} IS NULL, NULL, xxhash64({name}))" for name in MEASURES}
+    return (
+        extend(typed_readings(raw), **hashes)
+        .groupBy(*named(received_day=utc_date("received_at")))
+        .agg(*named(profiles=f"array({profiles})"))
+        .selectExpr("received_day", "inline(profiles)")
     )
 
 

@@ -20,7 +20,7 @@ def fill_accuracy(raw: DataFrame) -> DataFrame:
         for name in MEASURES
     )
     per_measure = (
-        with_estimates(leading_columns(raw, through="flow_rate"))
+        with_estimates(leading_columns(raw, status=False))
         .groupBy("asset_id")
         .agg(*named(results=f"array({results})"))
         .selectExpr("asset_id", "inline(results)")

@@ -35,7 +35,8 @@ def rule_breakers(raw: DataFrame) -> DataFrame:
 
 def silver_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cleaned readings that pass, fail or leave undecided each warning rule."""
-    return expectation_report(cleaned_snapshot(spark, data_dir), SILVER.name, list(RULES.values()))
+    cleaned = cleaned_snapshot(spark, data_dir, through="pressure")
+    return expectation_report(cleaned, SILVER.name, list(RULES.values()))
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Building and borrowing Spark sessions."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,14 +13,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Without this, Spark leaves a skewed join alone when the next step could reuse its partitioning.
-ALWAYS_SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
-# These only affect speed and display: every job returns the same rows without them.
+# The settings in this module only affect speed and display: every job returns the same rows
+# without them.
+WRITE_SETTINGS = {
+    # Otherwise Spark leaves a skewed join alone when the next step could reuse its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default, INT96, is slower to write and has no statistics to skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 RECOMMENDED_SETTINGS = {
-    **ALWAYS_SPLIT_SKEWED_JOINS,
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,20 +42,30 @@ def build_session(app_name: str = "plumeworks") -> SparkSession:
     return spark
 
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session does not make itself.
+
+    Blocks in several threads may overlap; the last to end leaves the session as it was found.
+    """
+    with _borrowers_lock:
+        ours = [k for k in settings if _borrowers[spark, k] or spark.conf.get(k, None) is None]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _borrowers_lock:
+            for key in ours:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_concurrently(

@@ -7,22 +7,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named, quoted
-from plumeworks.functions.parsing import parse, parse_exported
-from plumeworks.session import run_concurrently
+from plumeworks.functions.parsing import parse
+from plumeworks.session import default_settings, run_concurrently
 from plumeworks.sources.feeds import Feed
 from plumeworks.sources.landed import header_names, read_landed_files, text_records
 from plumeworks.storage.files import Files
 from plumeworks.storage.scratch import scratch_folder
 
-# RFC 4180, with text left exactly as it is.
+# RFC 4180, with text left exactly as it is. A time without a zone is UTC.
 _DIALECT = {
     "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
 }
 
+# Left to itself, Spark would also accept a bare year, or a time of day as one of today.
+_ISO_TIMES = "yyyy-MM-dd['T'][ ][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]"
+
+# Spark otherwise takes the pattern for a folder that a stream wrote, and logs a long warning.
+_PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 # A file whose fields may span lines cannot be split, so size is what keeps reads parallel.
 _RECORDS_PER_FILE = 500_000
 
@@ -39,10 +46,10 @@ class CsvFolders:
         return f"{self.base_path.rstrip('/')}/{feed.name}"
 
     def records(self, feed: Feed) -> DataFrame:
-        """A feed's `*.csv` files as text columns: the known ones, then any others they have.
+        """A feed's `*.csv` files: its known columns, then any others that they have.
 
-        Empty fields and absent columns are null. A missing folder is an error, and so is an
-        exported file whose header differs from the others'.
+        Empty fields and absent columns are null, and a missing folder is an error. Hand-kept files
+        come as text, to be typed once their ids have been checked; exported ones come typed.
         """
         files = Files(self.spark)
         if not files.exists(self.folder(feed)):
@@ -50,56 +57,79 @@ class CsvFolders:
         pattern = f"{self.folder(feed)}/*.csv"
         if not files.matches(pattern):
             return _known_columns_first(self.spark.range(0).select(), feed)
-        if feed.hand_kept:
+        with default_settings(self.spark, _PLAIN_FILES):
+            if not feed.hand_kept:
+                return _known_columns_first(self._read_export(pattern, feed), feed)
             whole = self.spark.read.text(pattern, wholetext=True)
-            landed = whole.selectExpr("_metadata.file_path", "value AS content")
-            return _text_by_header(landed, feed)
-        reader = self.spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false")
-        return _known_columns_first(reader.csv(pattern), feed)
+        return _text_by_header(whole.selectExpr("_metadata.file_path", "value AS content"), feed)
 
     def typed(self, records: DataFrame, feed: Feed) -> DataFrame:
-        """Give the known columns their types; other columns stay text."""
-        convert = parse if feed.hand_kept else parse_exported
-        return records.withColumns({name: convert(name, to) for name, to in feed.columns.items()})
+        """Give the known columns their types. A value that does not fit becomes null."""
+        if not feed.hand_kept:
+            return records
+        return records.withColumns({name: parse(name, to) for name, to in feed.columns.items()})
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Create a feed's folder. Reading it back changes nothing but empty text, to null."""
         rows.write.options(
             **_DIALECT,
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            timeZone="UTC",
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
             maxRecordsPerFile=_RECORDS_PER_FILE,
         ).csv(self.folder(feed))
 
+    def _read_export(self, pattern: str, feed: Feed) -> DataFrame:
+        """Known columns get their declared types; only unknown ones cost a pass to infer theirs.
+
+        Spark binds fields by position, so a file whose header differs from the others' is refused.
+        """
+
+        def read(**options: str | bool) -> DataFrame:
+            reader = self.spark.read.options(**_DIALECT, timestampFormat=_ISO_TIMES)
+            return reader.csv(pattern, multiLine=True, enforceSchema=False, **options)
+
+        found = read().dtypes
+        if any(_tidy(name) not in feed.columns for name, _ in found):
+            found = read(inferSchema=True).dtypes
+        columns = [f"{quoted(name)} {feed.columns.get(_tidy(name), kind)}" for name, kind in found]
+        return read(schema=", ".join(columns)) if columns else self.spark.range(0).select()
+
 
 def export_feeds(
     spark: SparkSession, data_dir: str, feeds: Iterable[Feed], base_path: str | None = None
 ) -> CsvFolders:
     """Deliver snapshots, with all their columns, as folders of several CSV files each."""
     folders = CsvFolders(spark, base_path or scratch_folder(spark, "feeds"))
+    cores = max(spark.sparkContext.defaultParallelism, 2)
 
     def export(feed: Feed) -> None:
         if feed.hand_kept:
             rows = _text_by_header(read_landed_files(spark, data_dir, feed), feed)
         else:
             rows = spark.read.parquet(feed.snapshot_path(data_dir))
-            cores = max(spark.sparkContext.defaultParallelism, 2)
-            if rows.rdd.getNumPartitions() < cores:
-                rows = rows.repartition(cores)
+            # CSV is much larger than Parquet, so a snapshot with few splits is spread out first.
+            if (splits := rows.rdd.getNumPartitions()) < cores:
+                rows = rows.repartition(cores if splits > 1 else 2)
         folders.write(rows, feed)
 
     run_concurrently(spark, export, {feed.name: feed for feed in feeds}.values())
     return folders
 
 
+def _tidy(name: str) -> str:
+    return name.strip().lower()
+
+
 def _text_by_header(files: DataFrame, feed: Feed) -> DataFrame:
     extra = [name for name in header_names(files) if name not in feed.columns]
     return text_records(files, [*feed.columns, *extra]).select("text.*")
 
 
-def _known_columns_first(text: DataFrame, feed: Feed) -> DataFrame:
-    absent = dict.fromkeys(feed.columns, "string(NULL)")
+def _known_columns_first(rows: DataFrame, feed: Feed) -> DataFrame:
+    absent = {
+        name: f"CAST(NULL AS {'string' if feed.hand_kept else data_type})"
+        for name, data_type in feed.columns.items()
+    }
     found: dict[str, Column] = {}
-    for name in text.columns:
-        found.setdefault(name.strip().lower(), F.col(quoted(name)))
-    return text.select(*named(**{**absent, **found}))
+    for name in rows.columns:
+        found.setdefault(_tidy(name), F.col(quoted(name)))
+    return rows.select(*named(**{**absent, **found}))

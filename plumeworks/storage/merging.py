@@ -6,10 +6,11 @@ Each function does nothing for a batch that the table has already taken in.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumeworks.operators.joins import join_null_safe
-from plumeworks.storage.scratch import materialize
-from plumeworks.storage.tables import Table
+from plumeworks.storage.scratch import materialize_measured
+from plumeworks.storage.tables import Table, partition_name
 
 
 def merge(
@@ -21,9 +22,9 @@ def merge(
     """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
     if batch <= table.last_batch():
         return
-    if table.spec.partitioning is not None:
-        changes = materialize(changes)
-    touched = table.partitions_of(changes)
+    touched = None
+    if partitioning := table.spec.partitioning:
+        changes, touched = materialize_measured(changes, F.collect_set(partition_name(partitioning)))
     table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
 
 

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from plumeworks.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,8 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, also giving a small aggregate of the rows at no extra pass."""
+    observation = Observation()
+    kept = materialize(rows.observe(observation, measure.alias("value")))
+    return kept, observation.get["value"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, also giving the number of rows."""
+    return materialize_measured(rows, F.count("*"))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: slower to write, yet Spark then knows the true size."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    write_parquet(rows, folder, short_lived=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,8 +8,10 @@ point is simply run again. A table has one writer at a time, and nothing is ever
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from pyspark.sql.types import StructType
 
 from plumeworks.functions.utc import utc_date
 from plumeworks.storage.files import Files
+from plumeworks.storage.parquet import write_parquet
 
 _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_UNPARTITIONED = ""
+_UNPARTITIONED = "all"
 
 Partitioning = Callable[[], Column]
 
@@ -45,6 +48,11 @@ def by_value(expression: str) -> Partitioning:
     return lambda: F.expr(expression)
 
 
+def partition_name(partitioning: Partitioning) -> Column:
+    """The name of the partition that a row falls into."""
+    return F.coalesce(partitioning().cast("string"), F.lit(_NULL_PARTITION))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How a table is named, described and split. A partition is the unit that gets rewritten."""
@@ -86,6 +94,10 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _new_folder() -> str:
+    return f"data/{uuid.uuid4().hex}"
+
+
 class Table:
     """A table stored under `folder`. The object holds no state: storage is the only record."""
 
@@ -97,12 +109,11 @@ class Table:
 
     def latest(self) -> Version | None:
         """The current version, if anything has been published."""
-        names = self._files.names(f"{self.folder}/versions")
-        return self._load(names[-1]) if names else None
+        return next(self._newest_first(), None)
 
     def history(self) -> list[Version]:
         """Every version, oldest first."""
-        return [self._load(name) for name in self._files.names(f"{self.folder}/versions")]
+        return list(self._newest_first())[::-1]
 
     def last_batch(self) -> int:
         """The number of the last batch taken in, or -1. Batch numbers only go up."""
@@ -118,6 +129,10 @@ class Table:
             for folder in folders
         ]
 
+    def is_one_folder(self, version: Version) -> bool:
+        """Whether a version is unpartitioned and was written in one go."""
+        return len(version.folders.get(_UNPARTITIONED, ())) == 1
+
     def read(
         self,
         partitions: Collection[str] | None = None,
@@ -134,11 +149,10 @@ class Table:
 
     def written_after(self, batch: int) -> Version:
         """The current version, cut down to the folders that later batches wrote."""
-        names = self._files.names(f"{self.folder}/versions")
-        newest_first = map(self._load, reversed(names))
-        then = next((v for v in newest_first if v.batch is not None and v.batch <= batch), None)
+        now = self.latest()
+        batched = (version for version in self._newest_first() if version.batch is not None)
+        then = next((version for version in batched if version.batch <= batch), None)
         known = {folder for folders in then.folders.values() for folder in folders} if then else ()
-        now = self._load(names[-1])
         new = {name: [f for f in folders if f not in known] for name, folders in now.folders.items()}
         return replace(now, folders={name: folders for name, folders in new.items() if folders})
 
@@ -151,20 +165,19 @@ class Table:
         """The partitions that the rows fall into."""
         if self.spec.partitioning is None:
             return {_UNPARTITIONED}
-        values = rows.select(self.spec.partitioning().alias(_PARTITION)).distinct()
-        names = values.selectExpr(f"coalesce(string({_PARTITION}), '{_NULL_PARTITION}')")
+        names = rows.select(partition_name(self.spec.partitioning)).distinct()
         return {name for (name,) in names.collect()}
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write rows to a fresh folder that readers do not know about."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = _new_folder()
         path = f"{self.folder}/{folder}"
         if self.spec.partitioning is None:
-            rows.write.parquet(path)
+            write_parquet(rows, path)
             return Staged(rows.schema, {_UNPARTITIONED: folder})
         # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
         placed = rows.withColumn(_PARTITION, self.spec.partitioning())
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        write_parquet(placed.hint("rebalance", _PARTITION), path, _PARTITION)
         prefix = f"{_PARTITION}="
         written = [name for name in self._files.names(path) if name.startswith(prefix)]
         return Staged(rows.schema, {n.removeprefix(prefix): f"{folder}/{n}" for n in written})
@@ -193,11 +206,7 @@ class Table:
             folders=folders,
             notes=dict(notes or {}),
         )
-        draft = f"{self.folder}/draft-{uuid.uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(asdict(version)))
-        self._files.make_folder(f"{self.folder}/versions")
-        self._files.rename(draft, f"{self.folder}/versions/{version.number:010d}.json")
-        return version
+        return self._commit(version)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
@@ -210,11 +219,41 @@ class Table:
         if batch > self.last_batch():
             self.publish(self.stage(rows), (), batch)
 
+    def compact(self) -> int:
+        """Rewrite each partition that appends have scattered over folders; returns how many."""
+        latest = self.latest()
+        scattered = [name for name, folders in latest.folders.items() if len(folders) > 1]
+        written = {}
+        for partition in scattered:
+            folder = _new_folder()
+            rows = self.read({partition}, latest).hint("rebalance")
+            write_parquet(rows, f"{self.folder}/{folder}")
+            written[partition] = [folder]
+        if written:
+            self._commit(replace(latest, number=latest.number + 1, folders=latest.folders | written))
+        return len(written)
+
+    def _commit(self, version: Version) -> Version:
+        draft = f"{self.folder}/draft-{uuid.uuid4().hex}.json"
+        self._files.write_text(draft, json.dumps(asdict(version)))
+        self._files.make_folder(f"{self.folder}/versions")
+        self._files.rename(draft, self._version_path(version.number))
+        return version
+
     def _scan(self, version: Version, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._files.read_text(f"{self.folder}/versions/{name}")))
+    def _version_path(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010d}.json"
+
+    def _newest_first(self) -> Iterator[Version]:
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_path(number))
+
+        # A stream publishes too many versions to list, but they are numbered without gaps.
+        limit = next(2**power for power in count() if is_free(2**power))
+        for number in range(bisect_left(range(1, limit), True, key=is_free), 0, -1):
+            yield Version(**json.loads(self._files.read_text(self._version_path(number))))

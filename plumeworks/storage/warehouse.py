@@ -43,9 +43,10 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
 
     def tables(self) -> list[Table]:
-        """Every table that has a folder here, for reading."""
+        """Every table that has been published here, for reading or compacting."""
         names = Files(self.spark).names(f"{self.root}/tables")
-        return [self.table(TableSpec(name, comment="")) for name in names]
+        found = (self.table(TableSpec(name, comment="")) for name in names)
+        return [table for table in found if table.latest()]
 
     def qualified(self, name: str) -> str:
         """The name of a table or view as SQL refers to it."""
@@ -61,28 +62,35 @@ class Warehouse:
     def attach(self) -> None:
         """List every published table in this session's catalog."""
         for table in self.tables():
-            if version := table.latest():
-                self.register(table, version)
+            self.register(table, table.latest())
 
     def register(self, table: Table, version: Version) -> None:
-        """Point the catalog at a version: one folder as an external table, several as a view."""
+        """Point an external table in the catalog at a version's folders.
+
+        A table of several folders gets two more columns, `_partition` and `_load`, that say where a
+        row lies. Filtering on them skips the other folders.
+        """
         name = self.qualified(table.spec.name)
         schema = StructType.fromJson(version.schema)
-        types = {quoted(column.name): column.dataType.simpleString() for column in schema}
-        paths = table.paths(version)
+        columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
+        create = f"CREATE TABLE {name} ({columns}) USING parquet"
+        description = _description(version.comment, version.properties)
         self._create_schema()
         self._unregister(name)
-        if len(paths) == 1:
-            columns = ", ".join(f"{column} {data_type}" for column, data_type in types.items())
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(paths[0])} "
-                + _description(version.comment, version.properties)
-            )
+        if table.is_one_folder(version):
+            self.spark.sql(f"{create} LOCATION {_literal(table.paths(version)[0])} {description}")
             return
-        shape = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
-        scans = [f"SELECT {', '.join(types)} FROM parquet.{quoted(path)}" for path in paths]
-        query = " UNION ALL ".join([f"SELECT {shape} WHERE false", *scans])
-        self.create_view(TableSpec(table.spec.name, version.comment, version.properties), query)
+        self.spark.sql(
+            f"{create} PARTITIONED BY (_partition string, _load int) "
+            f"LOCATION {_literal(table.folder)} {description}"
+        )
+        folders = [
+            f"PARTITION (_partition = {_literal(partition)}, _load = {load}) LOCATION {_literal(path)}"
+            for partition in version.folders
+            for load, path in enumerate(table.paths(version, {partition}))
+        ]
+        if folders:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(folders)}")
 
     def create_view(self, spec: TableSpec, query: str) -> DataFrame:
         """Give a query a name in the catalog, storing no rows."""

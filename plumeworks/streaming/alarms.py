@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import IS_ALARMING, IS_CRITICAL
-from plumeworks.functions.utc import HOUR, MINUTE, period_number
+from plumeworks.functions.utc import HOUR, MINUTE, later, period_number
 from plumeworks.operators.aggregates import Max, Sum
 from plumeworks.operators.intervals import interval_totals
 from plumeworks.operators.throttle import throttle
@@ -168,8 +168,7 @@ def start_alert_confirmation(
 
 def _span_ends(rows: DataFrame, time: str, shift: int, name: str) -> DataFrame:
     """Each row's asset with its time, and with that time moved by `shift` microseconds."""
-    moved = f"timestamp_micros(unix_micros({time}) + {shift})"
-    return rows.selectExpr("asset_id", f"explode(array({time}, {moved})) AS {name}")
+    return rows.selectExpr("asset_id", f"explode(array({time}, {later(time, shift)})) AS {name}")
 
 
 def _reading_backlog(spark: SparkSession, data_dir: str, *ids: str) -> Backlog:

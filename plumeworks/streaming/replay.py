@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.storage.files import Files
+from plumeworks.storage.parquet import write_parquet
 from plumeworks.storage.scratch import scratch_folder
 from plumeworks.storage.warehouse import Warehouse
 from plumeworks.streaming.sinks import StreamSink
@@ -27,7 +28,7 @@ class Backlog:
         (ends,) = rows.select(F.percentile_approx(F.expr(micros), shares, 100)).collect()[0]
         number = " + ".join(["0", *(f"if({micros} > {end}, 1, 0)" for end in ends or ())])
         numbered = rows.withColumn("delivery", F.expr(number))
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        write_parquet(numbered, f"{self._folder}/waiting", "delivery", short_lived=True)
         self._files.make_folder(f"{self._folder}/inbox")
 
     def stream(self) -> DataFrame:
@@ -42,7 +43,7 @@ class Backlog:
         if self._files.exists(waiting):
             self._files.rename(waiting, arrived)
         else:
-            self._rows.limit(0).write.parquet(arrived)
+            write_parquet(self._rows.limit(0), arrived)
 
 
 def replay(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> Warehouse:

@@ -3,7 +3,7 @@ import uuid
 import pytest
 from pyspark.sql import SparkSession
 
-from plumeworks.operators.slicing import MIN_SLICE_ROWS_SETTING
+from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
 from plumeworks.storage.warehouse import Warehouse
 from tests.awkward import awkward_records
 from tests.support import write_snapshot
@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 def splitting_spark(spark):
     """A session that treats small data as a cluster treats large: keys split, nothing broadcast."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -69,6 +69,32 @@ def test_only_csv_files_are_read_and_extra_columns_pass_through(warehouse, deliv
     assert tuples(stored) == [(1, None, None, "North, upper", "Ada"), (2, None, None, None, None)]
 
 
+def test_unknown_columns_of_an_export_get_inferred_types(deliver):
+    files = {"a.csv": "site_id,wells,opened\n1,4,2024-02-01\n", "b.csv": "site_id,wells,opened\n2,,\n"}
+    records = deliver(feeds.SITES, files).records(feeds.SITES)
+    assert records.dtypes == [*feeds.SITES.columns.items(), ("wells", "int"), ("opened", "date")]
+
+
+def test_exported_times_may_have_fractions_and_zones(deliver):
+    cases = {
+        "2024-02-01T06:00:00.000001Z": at(hours=6, microseconds=1),
+        "2024-02-01T06:00:00+02:00": at(hours=4),
+        "2024-02-01 06:00:00.5": at(hours=6, milliseconds=500),
+        "2024-02-01": at(),
+        "2024-02-30 06:00:00": None,
+        "06:00:00": None,
+    }
+    lines = [f"{number},{text}" for number, text in enumerate(cases)]
+    source = deliver(feeds.ALERTS, {"a.csv": "\n".join(["alert_id,raised_at", *lines])})
+    loaded = tuples(source.records(feeds.ALERTS), "alert_id", "raised_at")
+    assert loaded == list(enumerate(cases.values()))
+
+
+def test_an_export_of_empty_files_has_no_rows(warehouse, deliver):
+    stored = bronze.SITE_INFO.load(deliver(feeds.SITES, {"a.csv": ""})).save(warehouse)
+    assert (stored.dtypes, stored.count()) == (list(feeds.SITES.columns.items()), 0)
+
+
 def test_an_export_with_a_drifting_header_is_refused_not_misread(warehouse, deliver):
     files = {"a.csv": "site_id,site_name\n1,A\n", "b.csv": "site_name,site_id\nB,2\n"}
     with pytest.raises(Exception, match="FAILED_READ_FILE|does not conform"):

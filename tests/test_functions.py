@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from plumeworks.functions import utc
-from plumeworks.functions.parsing import parse, parse_exported
+from plumeworks.functions.parsing import parse
 from plumeworks.functions.readings import quality_score, status_or_unknown
 from plumeworks.functions.trends import percent_change, trend_label
 from plumeworks.functions.units import distance_km, register_sql_functions
@@ -16,11 +16,6 @@ def evaluate(spark, schema, rows, column):
     return [row["v"] for row in records(table(spark, schema, rows).select(column.alias("v")))]
 
 
-def assert_parses(spark, convert, data_type, cases):
-    texts = [(text,) for text in cases]
-    assert evaluate(spark, "t string", texts, convert("t", data_type)) == list(cases.values())
-
-
 @pytest.mark.parametrize(
     ("data_type", "readable", "unreadable"),
     [
@@ -41,18 +36,9 @@ def assert_parses(spark, convert, data_type, cases):
     ],
 )
 def test_only_well_formed_text_is_parsed(spark, data_type, readable, unreadable):
-    assert_parses(spark, parse, data_type, readable | dict.fromkeys(unreadable))
-
-
-def test_exported_times_may_have_fractions_and_zones(spark):
-    cases = {
-        "2024-02-01T06:00:00.000001Z": at(hours=6, microseconds=1),
-        "2024-02-01T06:00:00+02:00": at(hours=4),
-        "2024-02-01 06:00:00.5": at(hours=6, milliseconds=500),
-        "2024-02-01": at(),
-        "06:00:00": None,
-    }
-    assert_parses(spark, parse_exported, "timestamp", cases)
+    cases = readable | dict.fromkeys(unreadable)
+    parsed = evaluate(spark, "t string", [(text,) for text in cases], parse("t", data_type))
+    assert parsed == list(cases.values())
 
 
 def test_calendar_is_utc_also_before_the_epoch(spark):

@@ -54,23 +54,39 @@ def test_a_third_of_all_rows_under_one_key_is_cut_evenly(splitting_spark, time):
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 16
 
 
-def test_look_back(either_spark, rows):
+@pytest.mark.parametrize("direction", ["preceding", "following"])
+def test_neighbouring_rows(either_spark, rows, direction):
     frame = table(either_spark, SCHEMA, rows)
-    result = Series.of(frame, ["k"], ["t", "v"]).look_back(
-        frame, 3, lambda window: {"s": F.sum("v").over(window.rowsBetween(-3, -1))}
-    )
-    expected = [
-        (*row, total(sum, group[max(i - 3, 0) : i]))
-        for group in by_key(rows)
-        for i, row in enumerate(group)
-    ]
+    look = getattr(Series.of(frame, ["k"], ["t", "v"]), direction)
+    result = look(frame, near=("v", 1), far=("t", 3))
+    expected = []
+    for group in by_key(rows):
+        padded = [(None, None, None)] * 3 + (group if direction == "preceding" else group[::-1])
+        for i in range(3, len(padded)):
+            expected.append((*padded[i], padded[i - 1][2], padded[i - 3][1]))
     assert_same_rows(tuples(result), expected)
 
 
-def test_looking_ahead_reaches_over_emptied_slices(splitting_spark, rows):
+def test_seams_from_a_sparse_sample_are_wide_enough(splitting_spark):
+    numbers = splitting_spark.range(90_000).selectExpr("id % 3 = 0 AS k", "id div 2 AS t", "id")
+    series = Series.of(numbers, ["k"], ["t", "id"])
+    assert series.cuts.n_bounds > 100
+    back = series.preceding(numbers, other=("id", 3)).where("k")
+    ahead = series.following(numbers, other=("id", 3)).where("k")
+    assert tuples(back.where("other IS DISTINCT FROM id - 9"), "id") == [(0,), (3,), (6,)]
+    assert ahead.where("other = id + 9").count() == 30_000 - 3
+
+
+def test_a_series_refuses_to_look_beyond_its_seams(spark, rows):
+    with pytest.raises(ValueError, match="further than 3 rows"):
+        Series(("k",), ("t",)).preceding(table(spark, SCHEMA, rows), v4=("v", 4))
+
+
+def test_looking_ahead_in_derived_rows_reaches_over_emptied_slices(splitting_spark, rows):
     series = Series.of(table(splitting_spark, SCHEMA, rows), ["k"], ["t", "v"])
     few = [(1, 0, 1), (1, 19, 2), (1, 39, 3), (2, 5, 4)]
-    result = series.reversed().previous(table(splitting_spark, SCHEMA, few), next_v="v")
+    series, derived = series.derived(table(splitting_spark, SCHEMA, few))
+    result = series.following(derived, next_v=("v", 1))
     assert tuples(result, "v", "next_v") == [(1, 2), (2, 3), (3, None), (4, None)]
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from plumeworks.operators.versions import snapshot_changes
+from plumeworks.session import WRITE_SETTINGS, run_concurrently
 from plumeworks.storage.merging import upsert
 from plumeworks.storage.scratch import scratch_folder, shared_folder
 from plumeworks.storage.tables import TableSpec, UnpublishedTableError, by_value
@@ -53,6 +54,28 @@ def test_a_batch_is_appended_once(warehouse, rows):
     assert tuples(stored.read(version=stored.written_after(0)), "k") == [(1,)]
 
 
+def test_the_latest_of_many_versions_is_found(warehouse, rows):
+    stored = warehouse.table(WHOLE)
+    staged = stored.stage(rows((1, 1, "a")))
+    for batch in range(18):
+        stored.publish(staged, batch=batch)
+        assert (stored.latest().number, stored.last_batch()) == (batch + 1, batch)
+    assert [version.number for version in stored.history()] == list(range(1, 19))
+
+
+def test_compacting_keeps_rows_properties_and_progress(warehouse, rows):
+    stored = warehouse.table(SPLIT)
+    stored.append(rows((1, 1, "a"), (None, 2, "b"), (2, 3, "c")), batch=0)
+    stored.append(rows((1, 4, "d"), (None, 5, "e")), batch=1)
+    before, untouched = tuples(stored.read()), stored.latest().folders["2"]
+    (found,) = warehouse.tables()
+    assert (found.compact(), found.compact()) == (2, 0)
+    latest = stored.latest()
+    assert tuples(stored.read()) == before
+    assert (latest.batch, latest.properties, latest.folders["2"]) == (1, SPLIT.properties, untouched)
+    assert len(stored.paths(latest)) == 3
+
+
 def test_upsert_matches_nulls_and_rewrites_only_touched_partitions(warehouse, rows):
     stored = warehouse.table(SPLIT)
     upsert(stored, rows((1, 1, "a"), (None, None, "b"), (None, 2, "c")), ["p", "k"], batch=0)
@@ -84,11 +107,30 @@ def test_a_new_catalog_finds_tables_with_comment_and_properties(spark, warehouse
     other.attach()
     for spec in (WHOLE, SPLIT):
         name = other.qualified(spec.name)
-        assert tuples(spark.sql(f"SELECT * FROM {name}")) == [(1, 1, "a"), (2, 2, "b")]
+        assert tuples(spark.sql(f"SELECT p, k, v FROM {name}")) == [(1, 1, "a"), (2, 2, "b")]
         assert spark.catalog.getTable(name).description == spec.comment
         assert spec.properties.items() <= set(tuples(spark.sql(f"SHOW TBLPROPERTIES {name}")))
 
 
+@pytest.mark.parametrize("spec", [WHOLE, SPLIT], ids=lambda spec: spec.name)
+def test_sql_sees_every_published_folder_and_no_other(spark, warehouse, rows, spec):
+    stored = warehouse.table(spec)
+    stored.replace(rows((1, 0, "replaced")))
+    stored.replace(rows())
+    warehouse.attach()
+    assert spark.table(warehouse.qualified(spec.name)).count() == 0
+    stored.append(rows((1, 1, "a"), (None, 2, "b")), batch=0)
+    stored.append(rows((1, 3, "c")), batch=1)
+    stored.stage(rows((1, 4, "unpublished")))
+    warehouse.attach()
+    assert tuples(spark.table(warehouse.qualified(spec.name)), "v") == [("a",), ("b",), ("c",)]
+
+
+def test_writing_leaves_the_sessions_settings_as_they_were(spark, warehouse, rows):
+    run_concurrently(spark, lambda n: warehouse.save(TableSpec(f"t{n}", ""), rows()), range(4))
+    assert [spark.conf.get(key, None) for key in WRITE_SETTINGS] == [None] * len(WRITE_SETTINGS)
+
+
 def test_someone_elses_managed_table_is_never_dropped(spark, warehouse, rows):
     spark.sql(f"CREATE SCHEMA {warehouse.schema}")
     rows((9, 9, "theirs")).write.saveAsTable(warehouse.qualified("whole"))
