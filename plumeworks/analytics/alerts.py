@@ -2,16 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeworks.analytics.exposure import episodes_above
 from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.readings import IS_CRITICAL
-from plumeworks.functions.utc import MINUTE, elapsed, month_start
+from plumeworks.functions.utc import DAY, HOUR, MINUTE, elapsed, later, month_start
 from plumeworks.operators.asof import join_as_of
 from plumeworks.operators.quantiles import exact_percentiles
 from plumeworks.operators.series import Series
-from plumeworks.sources.feeds import ALERTS, READINGS
+from plumeworks.sources.feeds import ALERTS, MAINTENANCE, READINGS
+from plumeworks.storage.scratch import materialize
 
+# For how long after the last high reading an alert, or a repair, still counts as the response.
+ALERT_GRACE = 15 * MINUTE
+REPAIR_GRACE = 7 * DAY
 
-def unalerted_readings(raw: DataFrame, alerts: DataFrame, grace: int = 15 * MINUTE) -> DataFrame:
+
+def unalerted_readings(raw: DataFrame, alerts: DataFrame, grace: int = ALERT_GRACE) -> DataFrame:
     """Critical readings with no alert on their asset within `grace` microseconds either way."""
     critical = raw.where(f"{IS_CRITICAL} AND {present('asset_id', 'timestamp')}").select(
         "emission_id", "asset_id", "site_id", "timestamp", "methane_level"
@@ -50,6 +56,37 @@ def resolution_times(alerts: DataFrame) -> DataFrame:
     )
 
 
+def response_times(episodes: DataFrame, alerts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per episode, the first alert and the first repair on its asset from its start on."""
+    repairs = jobs.where("maintenance_type = 'CORRECTIVE'")
+    responses = alerts.selectExpr("asset_id", "'alert' AS kind", "raised_at AS at").unionByName(
+        repairs.selectExpr("asset_id", "'repair' AS kind", "started_at AS at")
+    )
+    episode = ("asset_id", "started_at", "ended_at", "peak_level")
+    waiting = materialize(episodes).selectExpr(
+        *episode, "explode(array('alert', 'repair')) AS kind", f"{later('started_at', -1)} AS since"
+    )
+    matched = join_as_of(waiting, responses, ["asset_id", "kind"], "since", "at", upcoming="next")
+
+    def first(kind: str, grace: int) -> str:
+        return f"max(next.at) FILTER (WHERE kind = '{kind}' AND next.at <= {later('ended_at', grace)})"
+
+    firsts = named(
+        alerted_at=first("alert", ALERT_GRACE), repair_started_at=first("repair", REPAIR_GRACE)
+    )
+    return extend(
+        matched.groupBy(*episode).agg(*firsts),
+        minutes_to_alert=elapsed("started_at", "alerted_at", MINUTE),
+        hours_to_repair=elapsed("started_at", "repair_started_at", HOUR),
+    )
+
+
+def episode_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each emission episode ran before an alert and a repair followed."""
+    episodes = episodes_above(READINGS.read(spark, data_dir))
+    return response_times(episodes, ALERTS.read(spark, data_dir), MAINTENANCE.read(spark, data_dir))
+
+
 def unalerted_critical_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find critical readings for which no alert was raised in time."""
     return unalerted_readings(READINGS.read(spark, data_dir), ALERTS.read(spark, data_dir))

@@ -6,6 +6,7 @@ from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import METHANE_LIMIT, TOLERANCE
 from plumeworks.functions.utc import month_start, utc_date
 from plumeworks.operators.joins import join_null_safe
+from plumeworks.plans.enriched import home_sites
 from plumeworks.plans.gold import DAILY, DAILY_KEY
 from plumeworks.sources import feeds
 
@@ -72,7 +73,6 @@ def scorecard(
             ),
         ]
     )
-    homes = assets.where("site_id IS NOT NULL").groupBy("asset_id").min("site_id")
     by_site = monthly(
         readings,
         "timestamp",
@@ -80,7 +80,7 @@ def scorecard(
         n_readings="count(*)",
         n_over_limit=f"count_if(methane_level > {METHANE_LIMIT})",
     )
-    stacked = union_all([by_site, by_asset.join(homes.toDF("asset_id", "site_id"), "asset_id")])
+    stacked = union_all([by_site, by_asset.join(home_sites(assets), "asset_id")])
 
     def totals(*names: str) -> dict[str, str]:
         return {name: f"coalesce(sum({name}), 0)" for name in names}

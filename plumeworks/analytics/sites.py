@@ -1,21 +1,16 @@
-"""A site's methane in relation to what it produced, its weather and who was on duty."""
+"""A site's methane in relation to what it produced and to its weather."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.analytics.fleet import HAS_LOAD, MEAN_LOAD
-from plumeworks.functions.columns import extend, named, present
-from plumeworks.functions.readings import IS_CRITICAL, TOLERANCE
+from plumeworks.functions.columns import named, present
+from plumeworks.functions.readings import TOLERANCE
 from plumeworks.functions.utc import midnight, utc_date
-from plumeworks.operators.aggregates import Sum
-from plumeworks.operators.intervals import interval_totals
 from plumeworks.operators.versions import latest_per_key
 from plumeworks.plans.silver import cleaned_snapshot
-from plumeworks.sources.feeds import PRODUCTION, READINGS, SHIFTS, WEATHER
-from plumeworks.sources.landed import read_landed_files, typed_records
-from plumeworks.storage.scratch import materialize
+from plumeworks.sources.feeds import PRODUCTION, READINGS, WEATHER
 
 WEATHER_FACTORS = ("wind_speed", "air_temperature", "precipitation")
-SHIFT_KEY = ("shift_id", "site_id", "starts_at", "ends_at", "crew")
 
 
 def emission_intensity(cleaned: DataFrame, production: DataFrame) -> DataFrame:
@@ -71,28 +66,6 @@ def weather_correlation(raw: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def shift_emissions(raw: DataFrame, roster: DataFrame) -> DataFrame:
-    """The readings taken at a site during each of its shifts. Overlapping shifts both get them."""
-    valid = roster.select(*SHIFT_KEY).where("site_id IS NOT NULL AND starts_at < ends_at")
-    shifts = extend(
-        materialize(valid.distinct()),
-        first_micros="unix_micros(starts_at)",
-        last_micros="unix_micros(ends_at) - 1",
-    )
-    totals = {
-        "n_readings": Sum("1"),
-        "n_critical": Sum(f"int({IS_CRITICAL})"),
-        "n_measured": Sum("int(methane_level IS NOT NULL)"),
-        "methane_sum": Sum("methane_level"),
-    }
-    return interval_totals(shifts, raw, "site_id", "timestamp", totals).selectExpr(
-        *SHIFT_KEY,
-        "coalesce(n_readings, 0) AS n_readings",
-        "coalesce(n_critical, 0) AS n_critical",
-        "try_divide(methane_sum, n_measured) AS avg_methane_level",
-    )
-
-
 def site_emission_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each site's monthly methane load to the gas that it produced."""
     cleaned = cleaned_snapshot(spark, data_dir, status=False)
@@ -102,9 +75,3 @@ def site_emission_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_methane_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each site's daily methane moves with wind, temperature and precipitation."""
     return weather_correlation(READINGS.read(spark, data_dir), WEATHER.read(spark, data_dir))
-
-
-def emissions_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute readings and critical statuses to the shift and crew on duty."""
-    roster = typed_records(read_landed_files(spark, data_dir, SHIFTS), SHIFTS)
-    return shift_emissions(READINGS.read(spark, data_dir), roster)

@@ -1,0 +1,34 @@
+"""What changed between the versions of a table that is marked as a change feed."""
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+
+from plumeworks.functions.columns import extend, named, quoted, union_all
+from plumeworks.plans.datasets import CHANGE_FEED
+from plumeworks.storage.tables import Table
+
+
+def read_change_feed(table: Table, starting_version: int = 1) -> DataFrame:
+    """The rows that each version from `starting_version` on inserted or deleted.
+
+    Raw rows have no reliable key, so they are compared whole: an edited row is a delete and an
+    insert, and `_n_rows` says how many equal rows came or went. Folders that two versions share are
+    not read. For tables with a key, `operators.versions.snapshot_changes` gives update images.
+    """
+    history = table.history()
+    if not history or history[-1].properties.get(CHANGE_FEED) != "true":
+        raise ValueError(f"{table.spec.name} is not published as a change feed")
+    signed = [extend(table.read().limit(0), _commit_version="0", _gain="0")]
+    for old, new in pairwise([None, *history]):
+        if new.number >= starting_version:
+            sides = [(new.without(old), 1), *([(old.without(new), -1)] if old else [])]
+            signed += [
+                extend(table.read(version=side), _commit_version=f"{new.number}", _gain=f"{gain}")
+                for side, gain in sides
+            ]
+    rows = union_all(signed)
+    identity = [quoted(name) for name in rows.columns if name != "_gain"]
+    net = rows.groupBy(*identity).agg(*named(_gain="sum(_gain)")).where("_gain != 0")
+    change_type = "if(_gain > 0, 'insert', 'delete')"
+    return net.select(*identity, *named(_change_type=change_type, _n_rows="abs(_gain)"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from plumeworks.changes.current_state import IS_DELETE, ChangeFeed
 from plumeworks.changes.net_changes import net_changes
-from plumeworks.functions.columns import extend
-from plumeworks.functions.utc import utc_date
+from plumeworks.functions.columns import extend, named
+from plumeworks.functions.utc import DAY, HOUR, elapsed, later, month_start, utc_date
 from plumeworks.operators.aggregates import Max, Min, Sum
 from plumeworks.operators.runs import find_runs
 from plumeworks.plans.datasets import CHANGE_FEED
-from plumeworks.sources.feeds import VALVE_CHANGES
+from plumeworks.plans.enriched import home_sites
+from plumeworks.sources.feeds import ASSETS, VALVE_CHANGES
 from plumeworks.storage.tables import TableSpec, by_value
 from plumeworks.storage.warehouse import Warehouse
 
@@ -72,6 +73,34 @@ def noncompliance_periods(changes: DataFrame) -> DataFrame:
     )
 
 
+def repair_deadlines(changes: DataFrame, assets: DataFrame, deadline: int = 15 * DAY) -> DataFrame:
+    """Per site and month of finding: the leaks that ended within `deadline` microseconds or did not.
+
+    An open leak is measured up to the feed's newest change. `max_leaked_kg` supposes that each
+    leak ran at its highest recorded rate throughout.
+    """
+    newest = changes.where(VALVES.usable).selectExpr("max(changed_at)").scalar()
+    leaks = extend(
+        noncompliance_periods(changes).withColumn("until", F.coalesce("ended_at", newest)),
+        hours=elapsed("started_at", "until", HOUR),
+        past_due=f"until > {later('started_at', deadline)}",
+    )
+    figures = {
+        "n_leaks": "count(*)",
+        "n_ended_in_time": "count_if(ended_at IS NOT NULL AND NOT past_due)",
+        "n_ended_late": "count_if(ended_at IS NOT NULL AND past_due)",
+        "n_overdue": "count_if(ended_at IS NULL AND past_due)",
+        "max_leaked_kg": "sum(greatest(max_leak_rate, 0) * hours) / 1000",
+    }
+    return (
+        leaks.groupBy(*named(month=month_start("started_at")), "asset_id")
+        .agg(*named(**figures))
+        .join(home_sites(assets), "asset_id", "left")
+        .groupBy("month", "site_id")
+        .agg(*named(**{name: f"sum({name})" for name in figures}))
+    )
+
+
 def valve_compliance_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's net valve changes, with before and after images."""
     table = Warehouse.scratch(spark).table(FEED)
@@ -82,3 +111,8 @@ def valve_compliance_change_feed(spark: SparkSession, data_dir: str) -> DataFram
 def valve_noncompliance_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period that a valve spent out of compliance."""
     return noncompliance_periods(VALVE_CHANGES.read(spark, data_dir))
+
+
+def valve_repair_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how each site keeps the fifteen-day deadline for repairing a leaking valve."""
+    return repair_deadlines(VALVE_CHANGES.read(spark, data_dir), ASSETS.read(spark, data_dir))

@@ -13,6 +13,10 @@ MEASURES = GASES + CONDITIONS
 METHANE_LIMIT = 100
 PRESSURE_LIMIT = 1000
 
+# What a faulty device sends in place of any measure, and what a saturated methane probe sends.
+ERROR_CODE = -999
+METHANE_ERROR_CODE = 999.9
+
 # Quality score of a reading by the status its device reported.
 QUALITY_SCORES = {"NORMAL": 1.0, "WARNING": 0.7, "CRITICAL": 0.3}
 OTHER_STATUS_SCORE = 0.5

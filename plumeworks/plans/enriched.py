@@ -6,6 +6,7 @@ readings; `quality.registers.dimension_key_audit` shows where that happens.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeworks.functions.columns import named
 from plumeworks.plans import bronze
 from plumeworks.plans.silver import SILVER, silver_load
 from plumeworks.session import run_concurrently
@@ -14,6 +15,7 @@ from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
 
 ENRICHED = TableSpec("enriched_sensor_emissions", "Cleaned readings with asset and site attributes")
+ENRICHED_INPUTS = (SILVER, bronze.ASSET_INFO.spec, bronze.SITE_INFO.spec)
 
 ASSET_ATTRIBUTES = ("asset_name", "asset_type", "operational_status")
 SITE_ATTRIBUTES = ("site_name", "site_type", "location")
@@ -32,6 +34,12 @@ def enrich(rows: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
     return with_both.select("site_id", "asset_id", *own, *ASSET_ATTRIBUTES, *SITE_ATTRIBUTES)
 
 
+def home_sites(assets: DataFrame) -> DataFrame:
+    """One site per asset, for feeds that name no site: the smallest id that the register gives."""
+    placed = assets.where("site_id IS NOT NULL")
+    return placed.groupBy("asset_id").agg(*named(site_id="min(site_id)"))
+
+
 def create_enriched_view(warehouse: Warehouse) -> DataFrame:
     """Define the view over the published silver table and registers."""
     assets = warehouse.qualified(bronze.ASSET_INFO.spec.name)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeworks.analytics.methane import measured_methane
 from plumeworks.functions.columns import named
 from plumeworks.functions.utc import utc_date
 from plumeworks.operators.asof import join_as_of
@@ -26,6 +27,25 @@ def with_calibration(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
     )
 
 
+def lapses(raw: DataFrame, calibrations: DataFrame) -> DataFrame:
+    """Each calibration that ran out while its probe went on measuring, until the next one."""
+    tests = calibrations.where(IS_USABLE).drop("inspector_id")
+    matched = join_as_of(
+        measured_methane(raw), tests, ["asset_id"], "timestamp", "calibrated_at", "test", "next_test"
+    )
+    lapse = named(
+        calibration_id="test.calibration_id",
+        lapsed_at="test.valid_until",
+        recalibrated_at="next_test.calibrated_at",
+    )
+    figures = named(
+        n_readings="count(*)",
+        last_reading_at="max(timestamp)",
+        peak_methane_level="max(methane_level)",
+    )
+    return matched.where("timestamp > test.valid_until").groupBy("asset_id", *lapse).agg(*figures)
+
+
 def inspector_audit(calibrations: DataFrame, inspectors: DataFrame) -> DataFrame:
     """Per inspector who made calibrations, how many no certificate covers."""
     certificates = (
@@ -62,6 +82,11 @@ def calibration_corrected_readings(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def calibration_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which a probe measured on an expired calibration."""
+    return lapses(READINGS.read(spark, data_dir), CALIBRATIONS.read(spark, data_dir))
+
+
 def inspector_calibration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find inspectors who calibrated probes while unlisted or after their certificate ran out."""
     inspectors = typed_records(read_landed_files(spark, data_dir, INSPECTORS), INSPECTORS)

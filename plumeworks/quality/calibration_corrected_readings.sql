@@ -1,14 +1,5 @@
-WITH tests AS (
-    SELECT * FROM calibration_records
-    WHERE asset_id IS NOT NULL AND calibrated_at IS NOT NULL AND reference_value > 0 AND measured_value > 0
-    QUALIFY row_number() OVER (
-        PARTITION BY asset_id, calibrated_at
-        ORDER BY calibration_id DESC NULLS LAST, valid_until DESC NULLS LAST, reference_value DESC, measured_value DESC) = 1
-), periods AS (
-    SELECT *, lead(calibrated_at, 1, 'infinity') OVER (PARTITION BY asset_id ORDER BY calibrated_at) AS replaced_at FROM tests
-)
 SELECT r.emission_id, r.asset_id, r."timestamp", r.methane_level, c.calibration_id,
        CASE WHEN c.asset_id IS NULL THEN 'NONE' WHEN r."timestamp" > c.valid_until THEN 'EXPIRED' ELSE 'VALID' END AS calibration_state,
        r.methane_level * c.reference_value / c.measured_value AS corrected_methane_level
 FROM sensor_emissions r
-LEFT JOIN periods c ON c.asset_id = r.asset_id AND c.calibrated_at <= r."timestamp" AND r."timestamp" < c.replaced_at
+LEFT JOIN {{calibration_periods}} c ON c.asset_id = r.asset_id AND c.calibrated_at <= r."timestamp" AND r."timestamp" < c.replaced_at

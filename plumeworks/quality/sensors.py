@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.analytics.methane import methane_points
 from plumeworks.functions.columns import extend, named, present
-from plumeworks.functions.utc import DAY, HOUR, elapsed, period_number
+from plumeworks.functions.readings import ERROR_CODE, MEASURES, METHANE_ERROR_CODE, typed_readings
+from plumeworks.functions.utc import DAY, HOUR, elapsed, hour_start, month_start, period_number
 from plumeworks.operators.aggregates import Sum
 from plumeworks.operators.runs import find_runs
 from plumeworks.sources.feeds import READINGS
@@ -49,6 +50,33 @@ def stuck_runs(raw: DataFrame, min_points: int = 4) -> DataFrame:
     )
 
 
+def data_availability(raw: DataFrame, target_percent: int = 90) -> DataFrame:
+    """Per month, asset and measure: the share of its reporting hours that have a real value.
+
+    Filled values and error codes do not count, since the point is to show what was measured.
+    """
+    is_real = {name: f"{name} != {ERROR_CODE}" for name in MEASURES}
+    is_real["methane_level"] += f" AND methane_level != {METHANE_ERROR_CODE}D"
+    return (
+        typed_readings(raw.where(present("asset_id", "timestamp")))
+        .groupBy("asset_id", *named(hour=hour_start("timestamp")))
+        .agg(*named(**{name: f"bool_or({is_real[name]})" for name in MEASURES}))
+        .groupBy(*named(month=month_start("hour")), "asset_id")
+        .agg(*named(n_hours="count(*)", **{name: f"count_if({name})" for name in MEASURES}))
+        .unpivot(["month", "asset_id", "n_hours"], list(MEASURES), "measure", "n_covered_hours")
+        .selectExpr(
+            "*",
+            "n_covered_hours / n_hours AS availability",
+            f"n_covered_hours * 100 >= n_hours * {target_percent} AS meets_target",
+        )
+    )
+
+
+def sensor_data_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which sensor channels measured in too few hours for a month's figures to be trusted."""
+    return data_availability(READINGS.read(spark, data_dir))
+
+
 def sensor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods of more than a day in which an asset sent nothing."""
     return silences(READINGS.read(spark, data_dir))

@@ -23,9 +23,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-
-# Left to itself, Spark would also accept a bare year, or a time of day as one of today.
-_ISO_TIMES = "yyyy-MM-dd['T'][ ][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]"
+_READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    # Left to itself, Spark would also accept a bare year, or a time of day as one of today.
+    "timestampFormat": "yyyy-MM-dd['T'][ ][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]",
+}
 
 # Spark otherwise takes the pattern for a folder that a stream wrote, and logs a long warning.
 _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
@@ -63,6 +67,23 @@ class CsvFolders:
             whole = self.spark.read.text(pattern, wholetext=True)
         return _text_by_header(whole.selectExpr("_metadata.file_path", "value AS content"), feed)
 
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed's `*.csv` files as they land; each must appear whole, as by a rename.
+
+        An exported feed gives typed rows and must have exactly its known columns. A hand-kept one
+        gives a row per file, as `sources.landed` takes them.
+        """
+        pattern = f"{self.folder(feed)}/*.csv"
+        with default_settings(self.spark, _PLAIN_FILES):
+            if not feed.hand_kept:
+                return self.spark.readStream.options(**_READ_OPTIONS).csv(pattern, feed.schema)
+            whole = self.spark.readStream.text(pattern, wholetext=True)
+        return whole.selectExpr(
+            f"concat('{feed.name}/', _metadata.file_name) AS file_path",
+            "_metadata.file_modification_time AS received_at",
+            "value AS content",
+        )
+
     def typed(self, records: DataFrame, feed: Feed) -> DataFrame:
         """Give the known columns their types. A value that does not fit becomes null."""
         if not feed.hand_kept:
@@ -84,8 +105,7 @@ class CsvFolders:
         """
 
         def read(**options: str | bool) -> DataFrame:
-            reader = self.spark.read.options(**_DIALECT, timestampFormat=_ISO_TIMES)
-            return reader.csv(pattern, multiLine=True, enforceSchema=False, **options)
+            return self.spark.read.options(**_READ_OPTIONS).csv(pattern, **options)
 
         found = read().dtypes
         if any(_tidy(name) not in feed.columns for name, _ in found):

@@ -83,6 +83,12 @@ class Version:
     folders: dict[str, list[str]]
     notes: dict
 
+    def without(self, other: "Version | None") -> "Version":
+        """This version, cut down to the folders that the other does not have."""
+        shared = {folder for folders in other.folders.values() for folder in folders} if other else ()
+        own = {name: [f for f in folders if f not in shared] for name, folders in self.folders.items()}
+        return replace(self, folders={name: folders for name, folders in own.items() if folders})
+
 
 class UnpublishedTableError(LookupError):
     """A table was read before anything was published to it."""
@@ -149,12 +155,8 @@ class Table:
 
     def written_after(self, batch: int) -> Version:
         """The current version, cut down to the folders that later batches wrote."""
-        now = self.latest()
         batched = (version for version in self._newest_first() if version.batch is not None)
-        then = next((version for version in batched if version.batch <= batch), None)
-        known = {folder for folders in then.folders.values() for folder in folders} if then else ()
-        new = {name: [f for f in folders if f not in known] for name, folders in now.folders.items()}
-        return replace(now, folders={name: folders for name, folders in new.items() if folders})
+        return self.latest().without(next((v for v in batched if v.batch <= batch), None))
 
     def partitions(self) -> set[str]:
         """The partitions that hold published rows."""
