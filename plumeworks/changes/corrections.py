@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.functions.columns import extend
 from plumeworks.operators.versions import latest_per_key
+from plumeworks.session import run_together
 from plumeworks.sources.arrivals import runs_with_retry
 from plumeworks.sources.feeds import READINGS
 from plumeworks.storage.merging import absorb
@@ -34,8 +35,12 @@ def upsert_readings(warehouse: Warehouse, arrivals: DataFrame, run: int) -> None
     def sent_again(stored: DataFrame) -> DataFrame:
         return stored.join(identified.select("emission_id").distinct(), "emission_id", "left_semi")
 
-    warehouse.table(UNIDENTIFIED_READINGS).append(arrivals.where("emission_id IS NULL"), run)
-    absorb(warehouse.table(LATEST_READINGS), identified, sent_again, _latest_deliveries, run)
+    latest, quarantine = warehouse.table(LATEST_READINGS), warehouse.table(UNIDENTIFIED_READINGS)
+    run_together(
+        warehouse.spark,
+        lambda: absorb(latest, identified, sent_again, _latest_deliveries, run),
+        lambda: quarantine.append(arrivals.where("emission_id IS NULL"), run),
+    )
 
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

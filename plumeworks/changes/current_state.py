@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from plumeworks.functions.columns import present
 from plumeworks.operators.series import Series
 from plumeworks.operators.versions import latest_per_key
-from plumeworks.session import run_concurrently
+from plumeworks.session import run_together
 from plumeworks.sources.feeds import Feed
 from plumeworks.storage.merging import accumulate
 from plumeworks.storage.tables import Table, TableSpec, by_hash
@@ -68,11 +68,11 @@ class ChangeFeed:
     def apply(self, warehouse: Warehouse, changes: DataFrame, batch: int) -> None:
         """Merge one batch of changes into the stored state; a repeated batch has no effect."""
         state, quarantine = self.state_table(warehouse), self.quarantine_table(warehouse)
-        writes = (
+        run_together(
+            warehouse.spark,
             lambda: accumulate(state, self.last_changes(changes), self.last_changes, batch),
             lambda: quarantine.append(changes.where(f"NOT ({self.usable})"), batch),
         )
-        run_concurrently(warehouse.spark, lambda write: write(), writes)
 
     def stored_state(self, warehouse: Warehouse) -> DataFrame:
         """The stored last change of each key that still exists."""

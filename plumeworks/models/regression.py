@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import named, present
+from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.readings import CONDITIONS, TOLERANCE
-from plumeworks.operators.covariance import cell, moments, sweep
-from plumeworks.plans.enriched import enrich
+from plumeworks.operators.covariance import cell, moments, pool, sweep
 from plumeworks.plans.silver import RULES, cleaned_snapshot
+from plumeworks.plans.totals import enrich_totals
 from plumeworks.sources.feeds import ASSETS, SITES
+from plumeworks.storage.scratch import materialize
 
 MIN_ROWS = 30
 
@@ -15,17 +16,21 @@ MIN_ROWS = 30
 _COLLINEAR = 1e-11
 
 
-def fit_by_asset_type(enriched: DataFrame) -> DataFrame:
-    """Least squares of methane on temperature, pressure and flow; nulls if it is not unique."""
+def fit_by_asset_type(cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
+    """Least squares of methane on temperature, pressure and flow; nulls if it is not unique.
+
+    Readings shrink to their moments per asset and site before these are enriched and pooled.
+    """
     variables = (*CONDITIONS, "methane_level")
     valid = (RULES["methane_level"].condition, RULES["pressure"].condition, present(*CONDITIONS))
-    variances = {f"variance_{name}": f"covar_pop({name}, {name})" for name in CONDITIONS}
-    matrices = (
-        enriched.where(" AND ".join(valid))
-        .groupBy("asset_type")
-        .agg(*named(n_rows="count(*)", **variances, **moments(variables)))
-        .where(f"n_rows >= {MIN_ROWS}")
+    parts = (
+        cleaned.where(" AND ".join(valid))
+        .groupBy("asset_id", "site_id")
+        .agg(*named(n_rows="count(*)", **moments(variables)))
     )
+    pooled = pool(materialize(enrich_totals(parts, assets, sites)), "asset_type", variables, "n_rows")
+    variances = {f"variance_{name}": cell(name, name) for name in CONDITIONS}
+    matrices = extend(pooled.where(f"n_rows >= {MIN_ROWS}"), **variances)
     unique = " AND ".join(
         f"pivot_{name} > {_COLLINEAR} * variance_{name} + pow({TOLERANCE} * mean_{name}, 2)"
         for name in CONDITIONS
@@ -46,4 +51,4 @@ def methane_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, for each asset type, how methane depends on temperature, pressure and flow."""
     cleaned = cleaned_snapshot(spark, data_dir, status=False)
     registers = ASSETS.read(spark, data_dir), SITES.read(spark, data_dir)
-    return fit_by_asset_type(enrich(cleaned, *registers))
+    return fit_by_asset_type(cleaned, *registers)

@@ -9,7 +9,9 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from plumeworks.functions.columns import extend
+from plumeworks.functions.columns import extend, named
+from plumeworks.operators.joins import join_null_safe
+from plumeworks.storage.scratch import stored
 
 
 def cell(first: str, second: str) -> str:
@@ -28,6 +30,24 @@ def moments(variables: Sequence[str]) -> dict[str, str]:
     return means | {cell(a, b): f"covar_pop({a}, {b})" for a, b in pairs(variables)}
 
 
+def pool(parts: DataFrame, key: str, variables: Sequence[str], size: str) -> DataFrame:
+    """The `moments` and `size` of each key, from those of the parts that make it up.
+
+    The spread between parts is taken around the key's means, so no large squares are subtracted.
+    `parts` is read twice.
+    """
+
+    def weighted(value: str) -> str:
+        return f"sum({size} * ({value})) / sum({size})"
+
+    centres = {f"_centre_{name}": weighted(f"mean_{name}") for name in variables}
+    centred = join_null_safe(parts, stored(parts.groupBy(key).agg(*named(**centres))), [key])
+    apart = {name: f"(mean_{name} - _centre_{name})" for name in variables}
+    means = {f"mean_{name}": f"max(_centre_{name})" for name in variables}
+    cells = {cell(a, b): weighted(f"{cell(a, b)} + {apart[a]} * {apart[b]}") for a, b in pairs(variables)}
+    return centred.groupBy(key).agg(*named(**{size: f"sum({size})"}, **means, **cells))
+
+
 def sweep(matrices: DataFrame, variables: Sequence[str], pivots: Sequence[str]) -> DataFrame:
     """Apply the sweep operator (Goodnight, 1979) for each of `pivots`.
 

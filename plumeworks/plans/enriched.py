@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeworks.functions.columns import named
 from plumeworks.plans import bronze
 from plumeworks.plans.silver import SILVER, silver_load
-from plumeworks.session import run_concurrently
+from plumeworks.session import run_together
 from plumeworks.sources.feeds import READINGS, Snapshots
 from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
@@ -22,16 +22,9 @@ SITE_ATTRIBUTES = ("site_name", "site_type", "location")
 
 
 def enrich(rows: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the attributes to readings, or to totals of readings.
-
-    The registers grow with the fleet, so Spark is left to broadcast them only while they are small.
-    Sites come first: their join is the skewed one, and adaptive execution may split it only if the
-    next step does not rely on its partitioning.
-    """
-    with_site = rows.join(sites.select("site_id", *SITE_ATTRIBUTES), "site_id", "left")
-    with_both = with_site.join(assets.select("asset_id", *ASSET_ATTRIBUTES), "asset_id", "left")
-    own = [name for name in rows.columns if name not in ("site_id", "asset_id")]
-    return with_both.select("site_id", "asset_id", *own, *ASSET_ATTRIBUTES, *SITE_ATTRIBUTES)
+    """Add the attributes to readings. Reports enrich totals instead: see `plans.totals`."""
+    with_asset = rows.join(assets.select("asset_id", *ASSET_ATTRIBUTES), "asset_id", "left")
+    return with_asset.join(sites.select("site_id", *SITE_ATTRIBUTES), "site_id", "left")
 
 
 def home_sites(assets: DataFrame) -> DataFrame:
@@ -42,12 +35,11 @@ def home_sites(assets: DataFrame) -> DataFrame:
 
 def create_enriched_view(warehouse: Warehouse) -> DataFrame:
     """Define the view over the published silver table and registers."""
-    assets = warehouse.qualified(bronze.ASSET_INFO.spec.name)
-    sites = warehouse.qualified(bronze.SITE_INFO.spec.name)
+    silver, assets, sites = (warehouse.qualified(spec.name) for spec in ENRICHED_INPUTS)
     return warehouse.create_view(
         ENRICHED,
         f"""SELECT *
-            FROM {warehouse.qualified(SILVER.name)}
+            FROM {silver}
             LEFT JOIN (SELECT asset_id, {", ".join(ASSET_ATTRIBUTES)} FROM {assets})
                 USING (asset_id)
             LEFT JOIN (SELECT site_id, {", ".join(SITE_ATTRIBUTES)} FROM {sites})
@@ -58,10 +50,10 @@ def create_enriched_view(warehouse: Warehouse) -> DataFrame:
 def enriched_sensor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver and the two registers, and read them through the enriched view."""
     warehouse, source = Warehouse.scratch(spark), Snapshots(spark, data_dir)
-    loads = (
-        lambda: silver_load(source.records(READINGS)),
-        lambda: bronze.ASSET_INFO.load(source),
-        lambda: bronze.SITE_INFO.load(source),
+    run_together(
+        spark,
+        lambda: silver_load(source.records(READINGS)).publish(warehouse),
+        lambda: bronze.ASSET_INFO.load(source).publish(warehouse),
+        lambda: bronze.SITE_INFO.load(source).publish(warehouse),
     )
-    run_concurrently(spark, lambda load: load().publish(warehouse), loads)
     return create_enriched_view(warehouse).drop("processed_timestamp")

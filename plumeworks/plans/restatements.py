@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from plumeworks.functions.columns import named
 from plumeworks.functions.readings import TOLERANCE
 from plumeworks.operators.versions import pair_snapshots
-from plumeworks.plans.enriched import enrich
 from plumeworks.plans.gold import DAILY, DAILY_KEY, daily_asset_emissions
 from plumeworks.plans.silver import clean_readings, leading_columns, reading_series
-from plumeworks.plans.totals import reading_totals
+from plumeworks.plans.totals import enrich_totals, reading_totals
 from plumeworks.sources.arrivals import RUN_DEADLINES, received_between
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 
@@ -30,7 +29,7 @@ def daily_restatements(
 
     def report(readings: DataFrame) -> DataFrame:
         cleaned = clean_readings(readings, series).where("timestamp IS NOT NULL")
-        totals = enrich(reading_totals(cleaned, DAILY.period), assets, sites)
+        totals = enrich_totals(reading_totals(cleaned, DAILY.period), assets, sites)
         return daily_asset_emissions(totals, gases=["methane_level"])
 
     changed = pair_snapshots(report(then), report(now), DAILY_KEY, _FIGURES).where(

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from plumeworks.functions.columns import named
+from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import (
     GASES,
     HIGH_QUALITY_SCORE,
@@ -17,12 +17,13 @@ from plumeworks.functions.readings import (
     IS_WARNING,
     MEASURES,
 )
-from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES, enrich
+from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES
 from plumeworks.plans.silver import cleaned_snapshot
 from plumeworks.sources.feeds import ASSETS, SITES
 
 Period = Callable[[str], Column]
 
+_ADDITIVE = ("n_", "sum_")
 _STATUS_TOTALS = {
     "n_critical": f"count_if({IS_CRITICAL})",
     "n_warning": f"count_if({IS_WARNING})",
@@ -45,12 +46,31 @@ def reading_totals(readings: DataFrame, period: Period) -> DataFrame:
     return readings.groupBy(*groups).agg(*named(**totals))
 
 
+def enrich_totals(totals: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add asset and site attributes to totals, with the figures that enriched readings would give.
+
+    Identical register rows are joined once and multiply the `n_` and `sum_` columns instead.
+    """
+
+    def listings(register: DataFrame, kind: str, attributes: Sequence[str]) -> DataFrame:
+        rows = register.groupBy(f"{kind}_id", *attributes)
+        return rows.agg(*named(**{f"_{kind}_copies": "count(*)"}))
+
+    # The registers grow with the fleet, so Spark is left to broadcast them only while they are small.
+    joined = totals.join(listings(sites, "site", SITE_ATTRIBUTES), "site_id", "left").join(
+        listings(assets, "asset", ASSET_ATTRIBUTES), "asset_id", "left"
+    )
+    copies = "coalesce(_site_copies, 1) * coalesce(_asset_copies, 1)"
+    scaled = {name: f"{name} * ({copies})" for name in totals.columns if name.startswith(_ADDITIVE)}
+    return extend(joined, **scaled).drop("_site_copies", "_asset_copies")
+
+
 def combine_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals over coarser groups, or over several batches of the same groups."""
     merged = {
-        name: f"{'max' if name.startswith('max_') else 'sum'}({name})"
+        name: f"{'sum' if name.startswith(_ADDITIVE) else 'max'}({name})"
         for name in totals.columns
-        if name.startswith(("n_", "sum_", "max_"))
+        if name.startswith((*_ADDITIVE, "max_"))
     }
     return totals.groupBy(*keys).agg(*named(**merged))
 
@@ -65,4 +85,4 @@ def snapshot_totals(
 ) -> DataFrame:
     """The enriched totals of a snapshot's cleaned readings, for the measures up to `through`."""
     totals = reading_totals(cleaned_snapshot(spark, data_dir, through, status), period)
-    return enrich(totals, ASSETS.read(spark, data_dir), SITES.read(spark, data_dir))
+    return enrich_totals(totals, ASSETS.read(spark, data_dir), SITES.read(spark, data_dir))

@@ -68,6 +68,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(key)
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Like `run_concurrently`, for jobs that are all different."""
+    return run_concurrently(spark, lambda job: job(), jobs)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -60,4 +60,4 @@ def absorb(
         return
     touched = table.partitions_of(affected(table.read())) if table.partitions() else set()
     merged = reduce(table.read(touched, initially=changes).unionByName(changes))
-    table.publish(table.stage(merged), replacing=touched, batch=batch)
+    table.replace(merged, touched, batch)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 
 from plumeworks.session import WRITE_SETTINGS, default_settings
 
+# Files that are read once or twice are not worth dictionary encoding, and small row groups let
+# many tasks share the reading of a few of them.
+_SHORT_LIVED = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
+
 
 def write_parquet(
     rows: DataFrame, folder: str, partition_by: str | None = None, short_lived: bool = False
 ) -> None:
-    """Create a new folder of Parquet files. An existing one is an error, never overwritten.
-
-    `short_lived` files are read once or twice, so they are not worth dictionary encoding.
-    """
-    writer = rows.write.option("parquet.enable.dictionary", not short_lived)
+    """Create a new folder of Parquet files. An existing one is an error, never overwritten."""
+    writer = rows.write.options(**(_SHORT_LIVED if short_lived else {}))
     with default_settings(rows.sparkSession, WRITE_SETTINGS):
         writer.parquet(folder, partitionBy=partition_by)

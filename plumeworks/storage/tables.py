@@ -24,6 +24,7 @@ from plumeworks.storage.parquet import write_parquet
 _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNPARTITIONED = "all"
+_FEW_PARTITIONS = 16
 
 Partitioning = Callable[[], Column]
 
@@ -153,10 +154,14 @@ class Table:
             return initially.limit(0)
         return self._scan(version, self.paths(version, partitions))
 
-    def written_after(self, batch: int) -> Version:
-        """The current version, cut down to the folders that later batches wrote."""
+    def as_of(self, batch: int) -> Version | None:
+        """The last version that no batch after this one went into."""
         batched = (version for version in self._newest_first() if version.batch is not None)
-        return self.latest().without(next((v for v in batched if v.batch <= batch), None))
+        return next((version for version in batched if version.batch <= batch), None)
+
+    def written_after(self, batch: int) -> Version:
+        """The current version, cut down to the folders that were written after a batch."""
+        return self.latest().without(self.as_of(batch))
 
     def partitions(self) -> set[str]:
         """The partitions that hold published rows."""
@@ -170,16 +175,21 @@ class Table:
         names = rows.select(partition_name(self.spec.partitioning)).distinct()
         return {name for (name,) in names.collect()}
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows to a fresh folder that readers do not know about."""
+    def stage(self, rows: DataFrame, expected: Collection[str] | None = None) -> Staged:
+        """Write rows to a fresh folder that readers do not know about.
+
+        Each task writes a file per partition that it has rows of. Unless the rows are `expected`
+        to fall into only a few, they are shuffled first, which still splits a large partition.
+        """
         folder = _new_folder()
         path = f"{self.folder}/{folder}"
         if self.spec.partitioning is None:
             write_parquet(rows, path)
             return Staged(rows.schema, {_UNPARTITIONED: folder})
-        # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
         placed = rows.withColumn(_PARTITION, self.spec.partitioning())
-        write_parquet(placed.hint("rebalance", _PARTITION), path, _PARTITION)
+        if expected is None or len(expected) > _FEW_PARTITIONS:
+            placed = placed.hint("rebalance", _PARTITION)
+        write_parquet(placed, path, _PARTITION)
         prefix = f"{_PARTITION}="
         written = [name for name in self._files.names(path) if name.startswith(prefix)]
         return Staged(rows.schema, {n.removeprefix(prefix): f"{folder}/{n}" for n in written})
@@ -213,13 +223,13 @@ class Table:
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
     ) -> Version:
-        """Make `rows` the whole table, or the whole of the given partitions."""
-        return self.publish(self.stage(rows), partitions, batch)
+        """Make `rows` the whole table, or put them in place of the given partitions."""
+        return self.publish(self.stage(rows, partitions), partitions, batch)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of rows, unless the table has it already."""
+        """Add a batch of rows, which should span a short time, unless the table has it already."""
         if batch > self.last_batch():
-            self.publish(self.stage(rows), (), batch)
+            self.publish(self.stage(rows, expected=()), replacing=(), batch=batch)
 
     def compact(self) -> int:
         """Rewrite each partition that appends have scattered over folders; returns how many."""

@@ -5,6 +5,7 @@ never has to be revised. Those arrivals are kept in a table and put in front of
 which lets a busy asset be split over tasks just as in the batch job.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -13,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.functions.columns import extend
 from plumeworks.plans.datasets import QUALITY
-from plumeworks.plans.enriched import enrich
 from plumeworks.plans.gold import MONTHLY, MONTHLY_KEY
 from plumeworks.plans.silver import FILL_DEPTH, clean_readings, reading_order, reading_series
-from plumeworks.plans.totals import combine_totals, reading_totals
+from plumeworks.plans.totals import combine_totals, enrich_totals, reading_totals
+from plumeworks.session import run_together
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from plumeworks.storage.merging import accumulate
 from plumeworks.storage.tables import TableSpec, by_month
@@ -39,23 +40,29 @@ MONTHLY_TOTALS = TableSpec(
 )
 
 
-class ArrivalCleaner:
-    """Cleans one batch after another. Call `remember` once a batch's output is safely stored."""
+def _cleaning_handler(
+    warehouse: Warehouse, job: str, store: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that passes `store` one cleaned row for each arrival."""
+    spec = TableSpec(f"{job}_last_arrivals", "Each asset's last raw readings, for filling gaps")
+    recent = warehouse.table(spec)
 
-    def __init__(self, warehouse: Warehouse, job: str):
-        spec = TableSpec(f"{job}_last_arrivals", "Each asset's last raw readings, for filling gaps")
-        self._recent = warehouse.table(spec)
-
-    def clean(self, arrivals: DataFrame) -> DataFrame:
-        """One cleaned row for each arrival."""
-        recent = extend(self._recent.read(initially=arrivals), _is_new="false")
-        together = recent.unionByName(extend(arrivals, _is_new="true"))
+    def clean(arrivals: DataFrame, batch: int) -> DataFrame:
+        # Read as of the batch before, so that a replayed batch does not see itself.
+        version = recent.as_of(batch - 1)
+        earlier = recent.read(version=version) if version else arrivals.limit(0)
+        together = extend(earlier, _is_new="false").unionByName(extend(arrivals, _is_new="true"))
         cleaned = clean_readings(together, reading_series(together, ARRIVAL_ORDER))
         return cleaned.where("_is_new").drop("_is_new")
 
-    def remember(self, arrivals: DataFrame, batch: int) -> None:
-        """Move each asset's last arrivals on past this batch."""
-        accumulate(self._recent, arrivals, _last_arrivals, batch)
+    def handle(arrivals: DataFrame, batch: int) -> None:
+        run_together(
+            warehouse.spark,
+            lambda: store(clean(arrivals, batch), batch),
+            lambda: accumulate(recent, arrivals, _last_arrivals, batch),
+        )
+
+    return handle
 
 
 def _last_arrivals(raw: DataFrame) -> DataFrame:
@@ -67,13 +74,11 @@ def _last_arrivals(raw: DataFrame) -> DataFrame:
 def start_silver_cleaning(readings: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Append cleaned readings to the live silver table."""
     table = sink.warehouse.table(LIVE_SILVER)
-    cleaner = ArrivalCleaner(sink.warehouse, LIVE_SILVER.name)
 
-    def handle(arrivals: DataFrame, batch: int) -> None:
-        cleaned = cleaner.clean(arrivals)
+    def store(cleaned: DataFrame, batch: int) -> None:
         table.append(cleaned.selectExpr("* EXCEPT (received_at)", "received_at"), batch)
-        cleaner.remember(arrivals, batch)
 
+    handle = _cleaning_handler(sink.warehouse, LIVE_SILVER.name, store)
     return sink.start(LIVE_SILVER.name, readings, handle)
 
 
@@ -82,17 +87,16 @@ def start_monthly_site(
 ) -> StreamingQuery:
     """Clean, enrich and add each batch to the monthly site table, however late its readings are."""
     totals, report = sink.warehouse.table(MONTHLY_TOTALS), sink.warehouse.table(LIVE_MONTHLY)
-    cleaner = ArrivalCleaner(sink.warehouse, LIVE_MONTHLY.name)
     by_site = partial(combine_totals, keys=["timestamp", *MONTHLY_KEY[1:]])
 
-    def handle(arrivals: DataFrame, batch: int) -> None:
-        added = enrich(reading_totals(cleaner.clean(arrivals), MONTHLY.period), assets, sites)
+    def store(cleaned: DataFrame, batch: int) -> None:
+        added = enrich_totals(reading_totals(cleaned, MONTHLY.period), assets, sites)
         accumulate(totals, by_site(added), by_site, batch)
         if batch > report.last_batch():
             months = set(totals.written_after(report.last_batch()).folders)
             report.replace(MONTHLY.summarize(totals.read(months)), months, batch)
-        cleaner.remember(arrivals, batch)
 
+    handle = _cleaning_handler(sink.warehouse, LIVE_MONTHLY.name, store)
     return sink.start(LIVE_MONTHLY.name, readings, handle)
 
 

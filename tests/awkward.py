@@ -22,8 +22,9 @@ TEXTS = ["plain", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf\r", "c:
 
 
 class _Maker:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, flood: bool):
         self.random = random.Random(seed)
+        self.flood = flood
 
     def pick(self, *values):
         return self.random.choice(values)
@@ -45,7 +46,8 @@ class _Maker:
 
     def rows(self, count: int, make) -> list[dict]:
         made = [make(number) for number in range(count)]
-        made += self.random.choices(made, k=count // 10) + [self.pick(*made)] * (count // 2)
+        if self.flood:
+            made += self.random.choices(made, k=count // 10) + [self.pick(*made)] * (count // 2)
         self.random.shuffle(made)
         return made
 
@@ -206,9 +208,9 @@ class _Maker:
         ]
 
 
-def awkward_records(seed: int) -> dict[str, list[dict]]:
-    """The records of every feed."""
-    make = _Maker(seed)
+def awkward_records(seed: int, flood: bool = True) -> dict[str, list[dict]]:
+    """The records of every feed, with or without the repeated rows."""
+    make = _Maker(seed, flood)
     # A loop (1, 2, 3), two parents (4), an asset that feeds itself (6) and an unlisted parent.
     assets = [
         (1, "Hub", "Compressor", "ACTIVE", 10, 2),

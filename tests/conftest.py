@@ -55,6 +55,12 @@ def awkward_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_records(seed=1))
 
 
+@pytest.fixture(scope="session")
+def hot_dir(tmp_path_factory):
+    """Awkward data with a hot key in each feed, but no flood of identical rows."""
+    return write_snapshot(tmp_path_factory.mktemp("hot"), awkward_records(seed=2, flood=False))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})

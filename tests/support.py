@@ -1,9 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -99,6 +100,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert all(same), f"got {got}\nnot {wanted}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would start with, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def duckdb_result(folder: str, sql: str) -> pa.Table:
     """Run SQL over a snapshot's tables in DuckDB."""
     with duckdb.connect() as connection:

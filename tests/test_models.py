@@ -17,7 +17,7 @@ from plumeworks.models.regression import fit_by_asset_type, methane_driver_regre
 from plumeworks.models.repair_risk import corrective_maintenance_risk, repair_risk
 from plumeworks.models.soft_sensor import estimate_methane, methane_soft_sensor
 from plumeworks.models.status import alert_status_classifier, suggest_statuses
-from plumeworks.sources.feeds import MAINTENANCE, READINGS
+from plumeworks.sources.feeds import ASSETS, MAINTENANCE, READINGS, SITES
 from tests.support import (
     assert_same_rows,
     at,
@@ -117,11 +117,14 @@ def test_regression_matches_least_squares(spark, folder):
 
 
 def test_regression_without_a_unique_fit_gives_nulls(spark):
-    rows = [("constant", n % 7 * 1.0, 0.1, n * 3.0, n % 5 * 1.0) for n in range(30)]
-    rows += [("collinear", n % 7 * 1.0, n * 0.1, n * 0.3 + 9, n % 5 * 1.0) for n in range(30)]
-    rows += [("few", n % 7 * 1.0, n % 3 * 1.0, n * 3.0, n % 5 * 1.0) for n in range(29)]
+    types = ["constant", "collinear", "few"]
+    rows = [(n % 2, n % 7 * 1.0, 0.1, n * 3.0, n % 5 * 1.0) for n in range(30)]
+    rows += [(2 + n % 2, n % 7 * 1.0, n * 0.1, n * 0.3 + 9, n % 5 * 1.0) for n in range(30)]
+    rows += [(4 + n % 2, n % 7 * 1.0, n % 3 * 1.0, n * 3.0, n % 5 * 1.0) for n in range(29)]
     columns = "methane_level double, temperature double, pressure double, flow_rate double"
-    fits = fit_by_asset_type(table(spark, f"asset_type string, {columns}", rows))
+    cleaned = table(spark, f"asset_id bigint, {columns}", rows).withColumn("site_id", F.lit(1))
+    assets = frame(spark, ASSETS, [{"asset_id": n, "asset_type": types[n // 2]} for n in range(6)])
+    fits = fit_by_asset_type(cleaned, assets, frame(spark, SITES))
     assert tuples(fits) == [(name, 30, *[None] * 5) for name in ("collinear", "constant")]
 
 

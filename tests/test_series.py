@@ -12,9 +12,10 @@ from plumeworks.operators.asof import join_as_of
 from plumeworks.operators.intervals import interval_totals
 from plumeworks.operators.quantiles import exact_percentiles
 from plumeworks.operators.runs import find_runs
+from plumeworks.operators.salting import LargeKeys
 from plumeworks.operators.series import Series
 from plumeworks.operators.throttle import throttle
-from tests.support import assert_same_rows, at, in_order, table, tuples
+from tests.support import assert_same_rows, at, in_order, physical_plan, table, tuples
 
 SCHEMA = "k int, t int, v int"
 
@@ -174,6 +175,16 @@ def test_a_wild_value_does_not_disturb_later_intervals(spark):
     assert tuples(interval_totals(span, timed, "k", "t", {"s": Sum("v")})) == [(1, 0.75)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_a_long_list_of_large_keys_is_salted_not_broadcast(splitting_spark, how):
+    rows = splitting_spark.range(90, numPartitions=5).selectExpr("id % 9 AS k", "id")
+    keys = LargeKeys(splitting_spark.range(6).toDF("k"), size=6)
+    joined = keys.join_to(rows, "k", how)
+    expected = [(n % 9, n) for n in range(90) if (n % 9 < 6) != (how == "left_anti")]
+    assert tuples(joined) == sorted(expected)
+    assert "Broadcast" not in physical_plan(joined)
+
+
 def test_throttle(either_spark):
     generator = random.Random(2)
     minutes = {1: generator.sample(range(400), 150), 2: [0, 9, 10], 3: [7]}

@@ -4,10 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from plumeworks.plans.enriched import enrich
 from plumeworks.plans.gold import DAILY, MONTHLY, TRENDS
 from plumeworks.plans.silver import SILVER, clean_readings, silver_load
-from plumeworks.plans.totals import reading_totals
+from plumeworks.plans.totals import enrich_totals, reading_totals
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from tests.support import at, frame, reading, tuples
 
@@ -17,7 +16,7 @@ def report(spark):
     def build(gold, readings, assets=(), sites=()):
         totals = reading_totals(clean_readings(frame(spark, READINGS, readings)), gold.period)
         registers = frame(spark, ASSETS, assets), frame(spark, SITES, sites)
-        return gold.summarize(enrich(totals, *registers))
+        return gold.summarize(enrich_totals(totals, *registers))
 
     return build
 
