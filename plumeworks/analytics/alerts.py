@@ -69,7 +69,8 @@ def response_times(episodes: DataFrame, alerts: DataFrame, jobs: DataFrame) -> D
     matched = join_as_of(waiting, responses, ["asset_id", "kind"], "since", "at", upcoming="next")
 
     def first(kind: str, grace: int) -> str:
-        return f"max(next.at) FILTER (WHERE kind = '{kind}' AND next.at <= {later('ended_at', grace)})"
+        deadline = later("ended_at", grace)
+        return f"max(next.at) FILTER (WHERE kind = '{kind}' AND next.at <= {deadline})"
 
     firsts = named(
         alerted_at=first("alert", ALERT_GRACE), repair_started_at=first("repair", REPAIR_GRACE)

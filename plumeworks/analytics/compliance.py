@@ -1,18 +1,28 @@
-"""Emissions against the rules: regulatory limits and the monthly site scorecard."""
+"""Emissions against the rules: regulatory limits, idle equipment and the site scorecard."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeworks.analytics.fleet import MEAN_LOAD
+from plumeworks.changes.asset_config import config_versions, with_config_as_of
 from plumeworks.functions.columns import extend, named, present, union_all
-from plumeworks.functions.readings import METHANE_LIMIT, TOLERANCE
+from plumeworks.functions.readings import (
+    METHANE_ERROR_CODE,
+    METHANE_LIMIT,
+    TOLERANCE,
+    typed_readings,
+)
 from plumeworks.functions.utc import month_start, utc_date
 from plumeworks.operators.joins import join_null_safe
 from plumeworks.plans.enriched import home_sites
 from plumeworks.plans.gold import DAILY, DAILY_KEY
 from plumeworks.sources import feeds
+from plumeworks.storage.scratch import materialize
 
 # The column of the daily table that each regulated pollutant is judged by.
 REGULATED_LEVELS = {"METHANE": "avg_methane_level", "CO2": "avg_co2_level", "NOX": "avg_nox_level"}
 
+OUT_OF_SERVICE = ("STANDBY", "RETIRED")
+
 
 def exceedances(daily: DataFrame, regulations: DataFrame) -> DataFrame:
     """One row for each row of the daily asset table and each regulation in force that it broke."""
@@ -95,6 +105,37 @@ def scorecard(
     )
 
 
+def venting_while_idle(raw: DataFrame, config_changes: DataFrame) -> DataFrame:
+    """The settings under which an asset was stood down or retired, yet still vented methane.
+
+    Venting takes both a flow and a real methane level. It points to a passing valve, or to settings
+    that no longer match the field.
+    """
+    columns = ("asset_id", "timestamp", "methane_level", "flow_rate")
+    venting = typed_readings(raw.select(*columns)).where(
+        f"flow_rate > 0 AND methane_level > 0 AND methane_level != {METHANE_ERROR_CODE}D"
+    )
+    figures = named(
+        first_seen_at="min(timestamp)",
+        last_seen_at="max(timestamp)",
+        n_readings="count(*)",
+        n_over_limit="count_if(over_limit)",
+        methane_load=MEAN_LOAD,
+    )
+    return (
+        with_config_as_of(venting, materialize(config_versions(config_changes)))
+        .where(f"operational_status IN {OUT_OF_SERVICE}")
+        .groupBy("asset_id", "config_id", "operational_status")
+        .agg(*figures)
+    )
+
+
+def out_of_service_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find assets that went on venting methane while they were on standby or retired."""
+    changes = feeds.CONFIG_CHANGES.read(spark, data_dir)
+    return venting_while_idle(feeds.READINGS.read(spark, data_dir), changes)
+
+
 def regulation_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the asset days whose mean methane, CO2 or NOx broke a regulation."""
     daily = DAILY.from_snapshot(spark, data_dir)

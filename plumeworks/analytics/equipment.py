@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import named, present, union_all
+from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import IS_CRITICAL
 from plumeworks.functions.utc import MINUTE, period_number
 from plumeworks.operators.graphs import connected_components, shortest_paths
@@ -56,11 +56,8 @@ def group_incidents(alerts: DataFrame, assets: DataFrame, reach: int = 15 * MINU
     columns = ("alert_id", "asset_id", "raised_at")
     raised = alerts.where(present(*columns)).select(*columns)
     components = connected_components(_alert_links(raised, assets, reach))
-    labelled = materialize(
-        raised.join(components.withColumnRenamed("node", "alert_id"), "alert_id", "left").selectExpr(
-            *columns, "coalesce(component, alert_id) AS component"
-        )
-    )
+    matched = raised.join(components.withColumnRenamed("node", "alert_id"), "alert_id", "left")
+    labelled = materialize(extend(matched, component="coalesce(component, alert_id)"))
     incidents = labelled.groupBy("component").agg(
         *named(
             incident_id="min(alert_id)",

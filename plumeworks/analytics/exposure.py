@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeworks.analytics.methane import measured_methane, methane_points
 from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import METHANE_LIMIT
-from plumeworks.functions.utc import DAY, HOUR, SECOND, utc_date
+from plumeworks.functions.utc import DAY, HOUR, SECOND, period_number, utc_date
 from plumeworks.operators.aggregates import Max, Sum
+from plumeworks.operators.joins import join_summary
 from plumeworks.operators.runs import find_runs
 from plumeworks.operators.series import Series
 from plumeworks.sources.feeds import READINGS
+from plumeworks.storage.scratch import materialize
 
 EPISODE_GAP = 2 * HOUR
 LONGEST_HOLD = HOUR
@@ -17,7 +19,7 @@ LONGEST_HOLD = HOUR
 
 def episodes_above(raw: DataFrame, limit: float = METHANE_LIMIT) -> DataFrame:
     """Each asset's unbroken periods above the limit. Two hours without a reading break one."""
-    series, points = methane_points(raw)
+    series, points = methane_points(materialize(_near_high_levels(raw, limit)))
     episodes = find_runs(
         series,
         extend(points, above=f"level > {limit}"),
@@ -29,6 +31,14 @@ def episodes_above(raw: DataFrame, limit: float = METHANE_LIMIT) -> DataFrame:
     return extend(episodes, mean_level="level_sum / n_points").drop("above", "level_sum")
 
 
+def _near_high_levels(raw: DataFrame, limit: float) -> DataFrame:
+    """The few readings worth sorting: a low one matters only within the gap after a high one."""
+    slotted = extend(measured_methane(raw), slot=period_number("timestamp", EPISODE_GAP))
+    high = slotted.where(f"methane_level > {limit}")
+    watched = high.selectExpr("asset_id", "explode(array(slot, slot + 1)) AS slot").distinct()
+    return join_summary(slotted, watched, ["asset_id", "slot"], "left_semi").drop("slot")
+
+
 def time_weighted_days(raw: DataFrame, limit: float = METHANE_LIMIT) -> DataFrame:
     """Per asset and day: monitored time, the mean level over it, and the time above the limit.
 

@@ -8,7 +8,7 @@ from plumeworks.functions.utc import month_start
 from plumeworks.operators.aggregates import Sum
 from plumeworks.operators.series import Series
 from plumeworks.plans.silver import cleaned_snapshot
-from plumeworks.plans.totals import mean_of, snapshot_totals
+from plumeworks.plans.totals import Grain, mean_of
 from plumeworks.storage.scratch import materialize
 
 HAS_LOAD = "methane_level >= 0 AND flow_rate >= 0"
@@ -92,4 +92,5 @@ def super_emitter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emissions_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly emissions for drilling down from the fleet through location and site to asset."""
-    return drill_down(snapshot_totals(spark, data_dir, month_start, through="nox_level"))
+    grain = Grain(month_start, _DRILL_DOWN, through="nox_level")
+    return drill_down(grain.of_snapshot(spark, data_dir))

@@ -22,7 +22,8 @@ def methane_points(raw: DataFrame) -> tuple[Series, DataFrame]:
 
 def hourly_methane(raw: DataFrame) -> DataFrame:
     """Each asset's mean per hour. The calendar bounds an asset's rows, however often it reports."""
-    hours = measured_methane(raw).groupBy("asset_id", *named(timestamp_hour=hour_start("timestamp")))
+    hour = named(timestamp_hour=hour_start("timestamp"))
+    hours = measured_methane(raw).groupBy("asset_id", *hour)
     return hours.agg(*named(hourly_methane_level="avg(methane_level)"))
 
 

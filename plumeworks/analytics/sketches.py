@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from plumeworks.functions.columns import named, present
 from plumeworks.functions.readings import IS_ALARMING
 from plumeworks.functions.utc import month_start, utc_date
-from plumeworks.plans.gold import WEEKLY_DAYS_BACK
+from plumeworks.plans.trends import WEEKLY_DAYS_BACK
 from plumeworks.sources.feeds import READINGS
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
-_DISTINCT_SKETCH_BITS = 14
+_SKETCH_BITS = 14
 
 # With this many counters, a count errs by less than 0.04% of all rows.
 _FREQUENT_ITEM_COUNTERS = 10_000
@@ -42,8 +42,8 @@ def reporting_assets(raw: DataFrame) -> DataFrame:
         .agg(
             *named(
                 n_readings="count(*)",
-                seen=f"hll_sketch_agg(asset_id, {_DISTINCT_SKETCH_BITS})",
-                alarmed=f"hll_sketch_agg(if({IS_ALARMING}, asset_id, NULL), {_DISTINCT_SKETCH_BITS})",
+                seen=f"hll_sketch_agg(asset_id, {_SKETCH_BITS})",
+                alarmed=f"hll_sketch_agg(if({IS_ALARMING}, asset_id, NULL), {_SKETCH_BITS})",
             )
         )
     )
@@ -63,7 +63,7 @@ def reporting_assets(raw: DataFrame) -> DataFrame:
 
 
 def frequent_alarm_assets(raw: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """Assets with about `min_share` or more of all alarming readings, by a frequent-items sketch."""
+    """Assets with about `min_share` or more of all alarms, by a frequent-items sketch."""
     partial = (
         raw.where(f"asset_id IS NOT NULL AND {IS_ALARMING}")
         .selectExpr("asset_id", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")

@@ -6,8 +6,10 @@ from plumeworks.analytics.methane import hourly_methane
 from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.trends import trend_label
 from plumeworks.functions.utc import DAY, HOUR, day_start, month_number, period_number
-from plumeworks.plans.gold import MONTHLY, MONTHLY_KEY, OVER_WEEK
-from plumeworks.plans.totals import mean_of, snapshot_totals
+from plumeworks.operators.slicing import spread_by
+from plumeworks.plans.gold import MONTHLY, MONTHLY_KEY, SITE_MONTHS
+from plumeworks.plans.totals import Grain, mean_of
+from plumeworks.plans.trends import OVER_WEEK
 from plumeworks.sources.feeds import READINGS
 
 BASELINE_HOURS = 168
@@ -21,8 +23,9 @@ def methane_spikes(raw: DataFrame, min_z_score: float = 3) -> DataFrame:
         "OVER (PARTITION BY asset_id ORDER BY hour "
         f"RANGE BETWEEN {BASELINE_HOURS} PRECEDING AND 1 PRECEDING)"
     )
+    hours = spread_by(hourly_methane(raw), "asset_id")
     baselines = extend(
-        extend(hourly_methane(raw), hour=period_number("timestamp_hour", HOUR)),
+        extend(hours, hour=period_number("timestamp_hour", HOUR)),
         n_baseline_hours=f"count(*) {week_before}",
         baseline_mean=f"avg(hourly_methane_level) {week_before}",
         baseline_stddev=f"stddev_samp(hourly_methane_level) {week_before}",
@@ -69,7 +72,7 @@ def rising_streaks(daily_totals: DataFrame, min_days: int = 3) -> DataFrame:
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Each dated row of the monthly site table beside that of the calendar month before."""
     month_before = (
-        f"OVER (PARTITION BY {', '.join(MONTHLY_KEY[1:])} ORDER BY month_number "
+        f"OVER (PARTITION BY {', '.join(SITE_MONTHS.keys)} ORDER BY month_number "
         "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     )
     rates = extend(
@@ -99,8 +102,8 @@ def hourly_methane_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find assets whose methane rose for three or more days running, the mark of a growing leak."""
-    totals = snapshot_totals(spark, data_dir, day_start, through="methane_level", status=False)
-    return rising_streaks(totals)
+    grain = Grain(day_start, ("asset_id",), through="methane_level", status=False)
+    return rising_streaks(grain.of_snapshot(spark, data_dir))
 
 
 def site_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from plumeworks.functions.columns import extend, named, quoted, union_all
+from plumeworks.functions.columns import extend, union_all
+from plumeworks.operators.versions import row_differences
 from plumeworks.plans.datasets import CHANGE_FEED
-from plumeworks.storage.tables import Table
+from plumeworks.storage.tables import Table, Version
 
 
 def read_change_feed(table: Table, starting_version: int = 1) -> DataFrame:
@@ -19,16 +20,16 @@ def read_change_feed(table: Table, starting_version: int = 1) -> DataFrame:
     history = table.history()
     if not history or history[-1].properties.get(CHANGE_FEED) != "true":
         raise ValueError(f"{table.spec.name} is not published as a change feed")
-    signed = [extend(table.read().limit(0), _commit_version="0", _gain="0")]
-    for old, new in pairwise([None, *history]):
-        if new.number >= starting_version:
-            sides = [(new.without(old), 1), *([(old.without(new), -1)] if old else [])]
-            signed += [
-                extend(table.read(version=side), _commit_version=f"{new.number}", _gain=f"{gain}")
-                for side, gain in sides
-            ]
-    rows = union_all(signed)
-    identity = [quoted(name) for name in rows.columns if name != "_gain"]
-    net = rows.groupBy(*identity).agg(*named(_gain="sum(_gain)")).where("_gain != 0")
-    change_type = "if(_gain > 0, 'insert', 'delete')"
-    return net.select(*identity, *named(_change_type=change_type, _n_rows="abs(_gain)"))
+
+    def rows_of(version: Version, commit: Version) -> DataFrame:
+        return extend(table.read(version=version), _commit_version=str(commit.number))
+
+    nothing = rows_of(history[-1], history[-1]).limit(0)
+    steps = [step for step in pairwise([None, *history]) if step[1].number >= starting_version]
+    removed = union_all([nothing, *(rows_of(old.without(new), new) for old, new in steps if old)])
+    added = union_all([nothing, *(rows_of(new.without(old), new) for old, new in steps)])
+    return extend(
+        row_differences(removed, added),
+        _change_type="if(_gain > 0, 'insert', 'delete')",
+        _n_rows="abs(_gain)",
+    ).drop("_gain")

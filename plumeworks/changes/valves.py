@@ -74,7 +74,7 @@ def noncompliance_periods(changes: DataFrame) -> DataFrame:
 
 
 def repair_deadlines(changes: DataFrame, assets: DataFrame, deadline: int = 15 * DAY) -> DataFrame:
-    """Per site and month of finding: the leaks that ended within `deadline` microseconds or did not.
+    """Per site and month of finding: how many leaks ended within `deadline` microseconds.
 
     An open leak is measured up to the feed's newest change. `max_leaked_kg` supposes that each
     leak ran at its highest recorded rate throughout.

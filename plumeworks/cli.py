@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--run-id", help="repeat an id to resume that run")
     refresh = command("refresh", _refresh, fed, stored)
     refresh.add_argument("--run", type=int, required=True, help="a number that only goes up")
-    refresh.add_argument("--rebuild-trends", action="store_true", help="after registers change")
+    refresh.add_argument("--rebuild-trends", action="store_true", help="from all readings")
     stream = command("stream", _stream, fed, stored)
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")

@@ -69,7 +69,7 @@ def midnight(date: str) -> Column:
 
 
 def later(instant: str, micros: int | str) -> str:
-    """SQL for the instant that many microseconds on. Adding an interval would follow summer time."""
+    """SQL for the instant that many microseconds on. An interval would follow summer time."""
     return f"timestamp_micros(unix_micros({instant}) + {micros})"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("plans", "changes", "quality", "analytics", "models", "streaming")
+_PARAMETERS = ("spark", "data_dir")
 
 
 def all_jobs() -> dict[str, Job]:
@@ -19,7 +20,10 @@ def all_jobs() -> dict[str, Job]:
         package = importlib.import_module(f"{__package__}.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
-                is_public = inspect.isfunction(member) and not name.startswith("_")
-                if is_public and list(inspect.signature(member).parameters) == ["spark", "data_dir"]:
+                if not name.startswith("_") and _is_job(member):
                     jobs[name] = member
     return jobs
+
+
+def _is_job(member: object) -> bool:
+    return inspect.isfunction(member) and tuple(inspect.signature(member).parameters) == _PARAMETERS

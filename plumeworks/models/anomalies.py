@@ -29,7 +29,7 @@ def fit_patterns(complete: DataFrame) -> DataFrame:
 
 
 def anomalous_readings(raw: DataFrame, min_score: float = 25) -> DataFrame:
-    """Readings whose squared Mahalanobis distance from their asset's pattern exceeds `min_score`."""
+    """Readings over `min_score` from their asset's pattern, in squared Mahalanobis distance."""
     complete = raw.where(present("asset_id", *PATTERN))
     deviations = {f"z_{name}": f"({name} - mean_{name}) * scale_{name}" for name in PATTERN}
     distance = " ".join(

@@ -65,7 +65,8 @@ def cause_signs(
         )
 
     failing = valve_changes.where(IS_FAILING)
-    drifted = calibrations.where(f"{IS_USABLE} AND measured_value > {OVER_READING} * reference_value")
+    reads_high = f"measured_value > {OVER_READING} * reference_value"
+    drifted = calibrations.where(f"{IS_USABLE} AND {reads_high}")
     calm = daily_weather(weather).where(f"wind_speed < {CALM_WIND_SPEED}")
     becalmed = extend(days.join(calm, ["site_id", "day"]), since=midnight("day"))
     return union_all(

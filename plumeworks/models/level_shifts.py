@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeworks.analytics.methane import daily_methane, hourly_methane
 from plumeworks.functions.columns import extend, named
 from plumeworks.functions.readings import TOLERANCE
+from plumeworks.operators.slicing import spread_by
 from plumeworks.sources.feeds import READINGS
 
 MIN_SEGMENT_DAYS = 2
@@ -19,7 +20,7 @@ def cusum_alarms(raw: DataFrame, allowance: float = 1.5, threshold: float = 5) -
 
     The baseline is the median hourly mean. The sum never goes below zero, and an alarm resets it.
     """
-    histories = hourly_methane(raw).groupBy("asset_id")
+    histories = spread_by(hourly_methane(raw), "asset_id").groupBy("asset_id")
     hours = "sort_array(collect_list(struct(timestamp_hour, hourly_methane_level AS level)))"
     excess = f"greatest(state.excess + (hour.level - {allowance}D * baseline), 0D)"
     alarm = f"struct(hour.timestamp_hour AS timestamp_hour, {excess} AS excess_sum)"
@@ -68,7 +69,7 @@ def level_segments(raw: DataFrame) -> DataFrame:
             c.breaks AS breaks)),
         open -> {cheapest}.breaks)"""
     histories = (
-        daily_methane(raw)
+        spread_by(daily_methane(raw), "asset_id")
         .groupBy("asset_id")
         .agg(
             *named(

@@ -18,7 +18,7 @@ _STARTS = 6
 
 
 def asset_profiles(cleaned: DataFrame) -> DataFrame:
-    """The means of each asset that has all five. NOx is left out, as some assets never report it."""
+    """The means of each asset that has all five. NOx is left out, as some never report it."""
     means = cleaned.groupBy("asset_id").agg(*named(**PROFILE))
     return means.where(present("asset_id", *PROFILE))
 

@@ -28,7 +28,8 @@ def fit_by_asset_type(cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -
         .groupBy("asset_id", "site_id")
         .agg(*named(n_rows="count(*)", **moments(variables)))
     )
-    pooled = pool(materialize(enrich_totals(parts, assets, sites)), "asset_type", variables, "n_rows")
+    typed = materialize(enrich_totals(parts, assets, sites, ["asset_type"]))
+    pooled = pool(typed, "asset_type", variables, "n_rows")
     variances = {f"variance_{name}": cell(name, name) for name in CONDITIONS}
     matrices = extend(pooled.where(f"n_rows >= {MIN_ROWS}"), **variances)
     unique = " AND ".join(
@@ -42,9 +43,8 @@ def fit_by_asset_type(cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -
         **{f"{name}_coef": slope for name, slope in slopes.items()},
         "rmse": f"sqrt(greatest({cell('methane_level', 'methane_level')}, 0))",
     }
-    return sweep(matrices, variables, CONDITIONS).selectExpr(
-        "asset_type", "n_rows", *(f"if({unique}, {sql}, NULL) AS {name}" for name, sql in fit.items())
-    )
+    figures = named(**{name: f"if({unique}, {sql}, NULL)" for name, sql in fit.items()})
+    return sweep(matrices, variables, CONDITIONS).select("asset_type", "n_rows", *figures)
 
 
 def methane_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:

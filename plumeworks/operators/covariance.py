@@ -44,7 +44,9 @@ def pool(parts: DataFrame, key: str, variables: Sequence[str], size: str) -> Dat
     centred = join_null_safe(parts, stored(parts.groupBy(key).agg(*named(**centres))), [key])
     apart = {name: f"(mean_{name} - _centre_{name})" for name in variables}
     means = {f"mean_{name}": f"max(_centre_{name})" for name in variables}
-    cells = {cell(a, b): weighted(f"{cell(a, b)} + {apart[a]} * {apart[b]}") for a, b in pairs(variables)}
+    cells = {
+        cell(a, b): weighted(f"{cell(a, b)} + {apart[a]} * {apart[b]}") for a, b in pairs(variables)
+    }
     return centred.groupBy(key).agg(*named(**{size: f"sum({size})"}, **means, **cells))
 
 

@@ -9,10 +9,13 @@ them. Nothing is subtracted, so a wild value outside an interval cannot disturb
 from pyspark.sql import DataFrame
 
 from plumeworks.functions.columns import extend, named, present
-from plumeworks.functions.utc import floor_div
+from plumeworks.functions.utc import HOUR, MINUTE, floor_div
 from plumeworks.operators.series import Aggregates, Series
+from plumeworks.storage.scratch import materialize
 
 _MAX_BLOCKS_PER_INTERVAL = 32
+# Planned intervals, such as shifts, tend to begin and end on one of these.
+_TICKS = (HOUR, 30 * MINUTE, 15 * MINUTE, 5 * MINUTE, MINUTE)
 
 
 def interval_totals(
@@ -29,19 +32,24 @@ def interval_totals(
     inclusive, never empty), which the result drops. Pass `length` if all have the same number of
     microseconds. Both inputs are read more than once: materialize one that is costly.
     """
-    widths = [length] if length else _block_widths(intervals)
+    widths, tick = ([length], None) if length else _widths_and_tick(intervals)
     all_widths = f"array({', '.join(f'{width}L' for width in widths)})"
     values = {f"_of_{name}": aggregate.of for name, aggregate in totals.items()}
     marks = events.where(present(key, time)).select(
-        key, *named(_at=f"unix_micros({time})", _width=f"explode({all_widths})", **values)
+        key, *named(_at=f"unix_micros({time})", **values)
     )
+    over_values = {name: type(aggregate)(f"_of_{name}") for name, aggregate in totals.items()}
+    if tick:
+        per_tick = named(**{aggregate.of: aggregate.sql() for aggregate in over_values.values()})
+        ticks = marks.groupBy(key, *named(_at=f"_at - pmod(_at, {tick})"))
+        marks = materialize(ticks.agg(*per_tick))
+    marks = extend(marks, _width=f"explode({all_widths})")
     marks = extend(marks, _block=floor_div("_at", "_width"), _place="0")
 
     identity = [name for name in intervals.columns if name not in ("first_micros", "last_micros")]
     probes = _probes(intervals, key, identity, all_widths)
     timeline = marks.unionByName(probes, allowMissingColumns=True)
     series = Series.of(timeline, [key, "_width", "_block"], ["_at", "_place", *values, "_interval"])
-    over_values = {name: type(aggregate)(f"_of_{name}") for name, aggregate in totals.items()}
     answered = series.running(
         timeline,
         so_far={f"_head_{name}": aggregate for name, aggregate in over_values.items()},
@@ -79,12 +87,24 @@ def _probes(intervals: DataFrame, key: str, identity: list[str], all_widths: str
     )
 
 
-def _block_widths(intervals: DataFrame) -> list[int]:
-    """The fewest block widths that suit every interval. Events are sorted once for each."""
-    lengths = intervals.selectExpr("last_micros - first_micros + 1 AS length")
-    shortest_by_magnitude = lengths.groupBy(*named(magnitude="floor(log2(length))")).min("length")
+def _widths_and_tick(intervals: DataFrame) -> tuple[list[int], int | None]:
+    """The fewest block widths that suit every interval, and the longest tick that cuts none.
+
+    Events are sorted once for each width. Those of one tick fall into the same intervals, so they
+    can be added up before they are shuffled.
+    """
+    on_ticks = ", ".join(
+        f"every(first_micros % {tick} = 0 AND (last_micros + 1) % {tick} = 0)" for tick in _TICKS
+    )
+    by_magnitude = (
+        extend(intervals, _length="last_micros - first_micros + 1")
+        .groupBy(*named(magnitude="floor(log2(_length))"))
+        .agg(*named(shortest="min(_length)", on_ticks=f"array({on_ticks})"))
+        .collect()
+    )
     widths: list[int] = []
-    for _, length in sorted(shortest_by_magnitude.collect()):
+    for length in sorted(row.shortest for row in by_magnitude):
         if not widths or 2 * length > widths[-1] * _MAX_BLOCKS_PER_INTERVAL:
             widths.append(length)
-    return widths or [1]
+    ticks = (tick for n, tick in enumerate(_TICKS) if all(row.on_ticks[n] for row in by_magnitude))
+    return widths or [1], next(ticks, None)

@@ -142,9 +142,8 @@ class Series:
         if self.cuts is not None:
             rows = self.cuts.overlap(rows, ahead)
         shift, window = "lead" if ahead else "lag", _over(self.partition, order)
-        done = rows.selectExpr(
-            "*", *(f"{shift}({value}, {by}) {window} AS {name}" for name, (value, by) in values.items())
-        )
+        shifted = {name: f"{shift}({value}, {by}) {window}" for name, (value, by) in values.items()}
+        done = extend(rows, **shifted)
         if self.cuts is not None:
             done = done.where(f"NOT {LENT}").drop(LENT, SLICE)
         return unfold_copies(done) if self._heavy_ties else done
@@ -172,4 +171,5 @@ def _over(
     partition: Sequence[str], order: Sequence[str] = (), descending: bool = False, frame: str = ""
 ) -> str:
     sort = ", ".join(f"{name} DESC" if descending else name for name in order)
-    return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {sort}' if sort else ''} {frame})"
+    ordering = f"ORDER BY {sort}" if sort else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"

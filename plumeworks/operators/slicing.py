@@ -52,7 +52,8 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice. A seam belongs to the slice before it."""
-        return extend(self._with_bounds_passed(rows), **{SLICE: "int(_passed div 2)"}).drop("_passed")
+        placed = self._with_bounds_passed(rows)
+        return extend(placed, **{SLICE: "int(_passed div 2)"}).drop("_passed")
 
     def overlap(self, rows: DataFrame, ahead: bool) -> DataFrame:
         """Like `assign`, but a seam's rows go to both its slices, marked as lent in one of them.
@@ -93,19 +94,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle few but laborious rows by key. Adaptive execution would pack them into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Cuts for the keys that are too large for one task, or None if there are no such keys.
 
-    Cutting is worth it once the fullest shuffle partition would be half again the average.
+    Cutting is worth it once the fullest shuffle partition would be half again the average, and
+    ahead of it by more rows than a task gets through in no time.
     """
     spark = rows.sparkSession
     partitions, harmless = shuffle_partitions(spark), hot_key_rows(spark)
-    sizes = rows.groupBy(*keys).count()
-    by_partition = sizes.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {partitions})"))
-    loads = by_partition.agg(*named(n_rows="sum(count)", largest_key="max(count)")).collect()
-    total = sum(load.n_rows for load in loads)
-    overfull = (load for load in loads if load.n_rows > _TOLERATED_LOAD * total / partitions)
-    if all(load.largest_key <= harmless for load in overfull):
+    by_partition = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {partitions})")).count()
+    loads = [n_rows for _, n_rows in by_partition.collect()]
+    total = sum(loads)
+    average = total / partitions
+    if max(loads, default=0) <= max(_TOLERATED_LOAD * average, average + harmless):
         return None
 
     slice_rows = max(
@@ -146,7 +152,8 @@ def _full_slices(sample: DataFrame, keys: Sequence[str], size: int) -> list[Row]
     rank = f"dense_rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY _position) - 1"
 
     def position_at(place: int) -> Column:
-        return F.to_json(F.expr(f"max(if(_rank % {size} = {place}, _position, NULL))"), _JSON_OPTIONS)
+        position = F.expr(f"max(if(_rank % {size} = {place}, _position, NULL))")
+        return F.to_json(position, _JSON_OPTIONS)
 
     return (
         extend(sample, _rank=rank)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from plumeworks.functions.columns import Expression, named
+from plumeworks.functions.columns import Expression, extend, named, quoted, union_all
 
 
 def latest_per_key(
@@ -59,3 +59,10 @@ def snapshot_changes(
 ) -> DataFrame:
     """The change-feed rows that turn one snapshot into the next."""
     return change_rows(pair_snapshots(old, new, keys, values), keys, "old", "new")
+
+
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row whose number of copies differs, with `_gain`: new copies minus old ones."""
+    signed = union_all([extend(new, _gain="1"), extend(old, _gain="-1")])
+    identity = [quoted(name) for name in signed.columns if name != "_gain"]
+    return signed.groupBy(*identity).agg(*named(_gain="sum(_gain)")).where("_gain != 0")

@@ -9,28 +9,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import extend, named
+from plumeworks.functions.columns import named
 from plumeworks.functions.readings import CONDITIONS, GASES
-from plumeworks.functions.trends import percent_change, trend_label
-from plumeworks.functions.utc import DAY, HOUR, day_start, hour_start, month_start, period_number
+from plumeworks.functions.utc import day_start, hour_start, month_start
 from plumeworks.plans.datasets import QUALITY, RESET_ALLOWED, Load
 from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES
-from plumeworks.plans.totals import Period, combine_totals, mean_of, reading_totals, snapshot_totals
+from plumeworks.plans.totals import Grain, mean_of
+from plumeworks.plans.trends import asset_trends, with_asset_labels
+from plumeworks.sources.feeds import ASSETS
 from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
 
-DAILY_KEY = ("date", "asset_id", *ASSET_ATTRIBUTES)
-MONTHLY_KEY = ("month", "site_id", *SITE_ATTRIBUTES)
+ASSET_DAYS = Grain(day_start, ("asset_id", *ASSET_ATTRIBUTES), through="nox_level")
+SITE_MONTHS = Grain(month_start, ("site_id", *SITE_ATTRIBUTES))
+ASSET_HOURS = Grain(hour_start, ("asset_id",), through="nox_level", status=False)
 
-# The rolling means cover the current hour or day and this many before it.
-INTRADAY_HOURS_BACK = 3
-WEEKLY_DAYS_BACK = 7
-
-# A window over one asset's week, for rows that have the day's number in `_day`.
-OVER_WEEK = (
-    "OVER (PARTITION BY asset_id ORDER BY _day "
-    f"RANGE BETWEEN {WEEKLY_DAYS_BACK} PRECEDING AND CURRENT ROW)"
-)
+DAILY_KEY = ("date", *ASSET_DAYS.keys)
+MONTHLY_KEY = ("month", *SITE_MONTHS.keys)
 
 
 def daily_asset_emissions(daily_totals: DataFrame, gases: Sequence[str] = GASES) -> DataFrame:
@@ -63,94 +58,28 @@ def monthly_site_emissions(monthly_totals: DataFrame) -> DataFrame:
     return by_month.groupBy(*MONTHLY_KEY).agg(*figures)
 
 
-def hourly_asset_levels(hourly_totals: DataFrame) -> DataFrame:
-    """Mean levels per hour and asset, next to the means of the asset's whole day.
-
-    From here on an asset has a row per hour, not per reading, so even the busiest fits one task.
-    """
-    by_asset = hourly_totals.repartition("asset_id")
-    hours = combine_totals(by_asset, ["asset_id", "timestamp", "asset_name", "asset_type"])
-    whole_day = "OVER (PARTITION BY asset_id, timestamp_day)"
-    identified = "asset_id IS NOT NULL AND timestamp IS NOT NULL"
-    return extend(hours, timestamp_day=day_start("timestamp"), timestamp_hour="timestamp").select(
-        "asset_id",
-        "timestamp_day",
-        "timestamp_hour",
-        "asset_name",
-        "asset_type",
-        *named(
-            **{f"hourly_{gas}": f"try_divide(sum_{gas}, n_{gas})" for gas in GASES},
-            daily_methane_level=f"if({identified}, {mean_of('methane_level', whole_day)}, NULL)",
-            daily_co2_level=f"if({identified}, {mean_of('co2_level', whole_day)}, NULL)",
-        ),
-    )
-
-
-def with_rolling_trends(levels: DataFrame) -> DataFrame:
-    """Add rolling means to hourly levels, and say how methane stands against them.
-
-    Hours weigh equally in the intraday mean, which stops at midnight, and days in the weekly one.
-    Letting one row speak for each day avoids a second aggregation and a join.
-    """
-    in_day = "PARTITION BY asset_id, _day ORDER BY _hour"
-    recent_hours = f"OVER ({in_day} RANGE BETWEEN {INTRADAY_HOURS_BACK} PRECEDING AND CURRENT ROW)"
-    numbered = extend(
-        levels,
-        _day=period_number("timestamp_day", DAY),
-        _hour=period_number("timestamp_hour", HOUR),
-    )
-    intraday = extend(
-        numbered,
-        _opens_day=f"row_number() OVER ({in_day}) = 1",
-        rolling_3hr_methane=f"avg(hourly_methane_level) {recent_hours}",
-        rolling_3hr_co2=f"avg(hourly_co2_level) {recent_hours}",
-    )
-    weekly = extend(
-        intraday,
-        weekly_avg_methane=f"avg(if(_opens_day, daily_methane_level, NULL)) {OVER_WEEK}",
-        weekly_avg_co2=f"avg(if(_opens_day, daily_co2_level, NULL)) {OVER_WEEK}",
-    )
-    hour_and_mean = ("hourly_methane_level", "rolling_3hr_methane")
-    day_and_mean = ("daily_methane_level", "weekly_avg_methane")
-    return weekly.select(
-        *levels.columns,
-        "weekly_avg_methane",
-        "weekly_avg_co2",
-        "rolling_3hr_methane",
-        "rolling_3hr_co2",
-        *named(
-            intraday_methane_trend=trend_label(*hour_and_mean),
-            weekly_methane_trend=trend_label(*day_and_mean),
-            intraday_methane_change_pct=percent_change(*hour_and_mean),
-            weekly_methane_change_pct=percent_change(*day_and_mean),
-        ),
-    )
-
-
-def asset_emissions_trends(hourly_totals: DataFrame) -> DataFrame:
-    """Hourly levels per asset with intraday and weekly means, trend labels and percent changes."""
-    return with_rolling_trends(hourly_asset_levels(hourly_totals))
-
-
 @dataclass(frozen=True)
 class GoldTable:
-    """A report: `summarize` applied to enriched totals per `period`."""
+    """A report: `summarize` applied to totals, and then perhaps labelled from the assets."""
 
     spec: TableSpec
-    period: Period
+    grain: Grain
     summarize: Callable[[DataFrame], DataFrame]
-    # The last measure that the report needs, and whether it needs the status.
-    through: str = "flow_rate"
-    status: bool = True
+    label: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, assets: rows
 
     def load(self, enriched: DataFrame) -> Load:
         """The table's contents for these enriched readings."""
-        return Load(self.spec, self.summarize(reading_totals(enriched, self.period)))
+        summary = self.summarize(self.grain.of_enriched(enriched))
+        return Load(self.spec, self.label(summary, enriched))
+
+    def from_cleaned(self, cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
+        """The table's rows for cleaned readings and the two registers."""
+        return self.label(self.summarize(self.grain.of_cleaned(cleaned, assets, sites)), assets)
 
     def from_snapshot(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows straight from raw snapshots, storing nothing on the way."""
-        totals = snapshot_totals(spark, data_dir, self.period, self.through, self.status)
-        return self.summarize(totals)
+        summary = self.summarize(self.grain.of_snapshot(spark, data_dir))
+        return self.label(summary, ASSETS.read(spark, data_dir))
 
 
 def _spec(name: str, comment: str, reset_allowed: str = "false") -> TableSpec:
@@ -159,21 +88,19 @@ def _spec(name: str, comment: str, reset_allowed: str = "false") -> TableSpec:
 
 DAILY = GoldTable(
     _spec("gold_daily_asset_emissions", "Levels, data quality and alerts per asset and day"),
-    day_start,
+    ASSET_DAYS,
     daily_asset_emissions,
-    through="nox_level",
 )
 MONTHLY = GoldTable(
     _spec("gold_monthly_site_emissions", "Levels, compliance and conditions per site and month"),
-    month_start,
+    SITE_MONTHS,
     monthly_site_emissions,
 )
 TRENDS = GoldTable(
     _spec("gold_asset_emissions_trends", "Hourly asset levels against their rolling means", "true"),
-    hour_start,
-    asset_emissions_trends,
-    through="nox_level",
-    status=False,
+    ASSET_HOURS,
+    asset_trends,
+    with_asset_labels,
 )
 GOLD_TABLES = (DAILY, MONTHLY, TRENDS)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from plumeworks.functions.columns import named
 from plumeworks.functions.readings import TOLERANCE
 from plumeworks.operators.versions import pair_snapshots
-from plumeworks.plans.gold import DAILY, DAILY_KEY, daily_asset_emissions
+from plumeworks.plans.gold import ASSET_DAYS, DAILY_KEY, daily_asset_emissions
 from plumeworks.plans.silver import clean_readings, leading_columns, reading_series
-from plumeworks.plans.totals import enrich_totals, reading_totals
 from plumeworks.sources.arrivals import RUN_DEADLINES, received_between
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 
@@ -20,7 +19,7 @@ _FIGURES = ("measurement_count", "critical_alerts", "avg_methane_level")
 def daily_restatements(
     raw: DataFrame, assets: DataFrame, sites: DataFrame, deadline: datetime
 ) -> DataFrame:
-    """Asset days before `deadline` that are new or different since it, with both sets of figures."""
+    """Asset days before `deadline` that are new or different since it, with both versions."""
     # Fills only look back, and undated readings sort first, so later days cannot matter.
     relevant = raw.where(F.col("timestamp").isNull() | (F.col("timestamp") < deadline))
     now = leading_columns(relevant, through="methane_level")
@@ -29,7 +28,7 @@ def daily_restatements(
 
     def report(readings: DataFrame) -> DataFrame:
         cleaned = clean_readings(readings, series).where("timestamp IS NOT NULL")
-        totals = enrich_totals(reading_totals(cleaned, DAILY.period), assets, sites)
+        totals = ASSET_DAYS.of_cleaned(cleaned, assets, sites)
         return daily_asset_emissions(totals, gases=["methane_level"])
 
     changed = pair_snapshots(report(then), report(now), DAILY_KEY, _FIGURES).where(

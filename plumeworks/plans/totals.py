@@ -5,7 +5,8 @@ totals add up, enriching them gives the same figures as enriching each reading,
 reaches the joins as a few rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,8 +19,8 @@ from plumeworks.functions.readings import (
     MEASURES,
 )
 from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES
-from plumeworks.plans.silver import cleaned_snapshot
-from plumeworks.sources.feeds import ASSETS, SITES
+from plumeworks.plans.silver import clean_readings, leading_columns
+from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 
 Period = Callable[[str], Column]
 
@@ -32,31 +33,34 @@ _STATUS_TOTALS = {
 }
 
 
-def reading_totals(readings: DataFrame, period: Period) -> DataFrame:
-    """Counts, sums and maxima of cleaned or enriched readings; `timestamp` is the period's start."""
+def reading_totals(
+    readings: DataFrame, period: Period, keys: Sequence[str] = ("asset_id", "site_id")
+) -> DataFrame:
+    """Counts, sums and maxima of cleaned readings; `timestamp` is the period's start."""
     columns = readings.columns
-    labels = ("asset_id", "site_id", *ASSET_ATTRIBUTES, *SITE_ATTRIBUTES)
     totals = {"n_readings": "count(*)", **(_STATUS_TOTALS if "alert_status" in columns else {})}
     for measure in (name for name in MEASURES if name in columns):
         totals[f"sum_{measure}"] = f"sum({measure})"
         totals[f"n_{measure}"] = f"count({measure})"
         if measure in GASES:
             totals[f"max_{measure}"] = f"max({measure})"
-    groups = [period("timestamp").alias("timestamp"), *(name for name in labels if name in columns)]
-    return readings.groupBy(*groups).agg(*named(**totals))
+    return readings.groupBy(period("timestamp").alias("timestamp"), *keys).agg(*named(**totals))
 
 
-def enrich_totals(totals: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add asset and site attributes to totals, with the figures that enriched readings would give.
+def enrich_totals(
+    totals: DataFrame, assets: DataFrame, sites: DataFrame, attributes: Collection[str]
+) -> DataFrame:
+    """Add some asset and site attributes to totals, with the figures that enriched readings give.
 
-    Identical register rows are joined once and multiply the `n_` and `sum_` columns instead.
+    An id's register rows that agree on those attributes are joined once, and multiply the `n_` and
+    `sum_` columns instead.
     """
 
-    def listings(register: DataFrame, kind: str, attributes: Sequence[str]) -> DataFrame:
-        rows = register.groupBy(f"{kind}_id", *attributes)
+    def listings(register: DataFrame, kind: str, offered: Sequence[str]) -> DataFrame:
+        rows = register.groupBy(f"{kind}_id", *(name for name in offered if name in attributes))
         return rows.agg(*named(**{f"_{kind}_copies": "count(*)"}))
 
-    # The registers grow with the fleet, so Spark is left to broadcast them only while they are small.
+    # The registers grow with the fleet, so Spark is left to broadcast them while they are small.
     joined = totals.join(listings(sites, "site", SITE_ATTRIBUTES), "site_id", "left").join(
         listings(assets, "asset", ASSET_ATTRIBUTES), "asset_id", "left"
     )
@@ -80,9 +84,29 @@ def mean_of(measure: str, over: str = "") -> str:
     return f"try_divide(sum(sum_{measure}) {over}, sum(n_{measure}) {over})"
 
 
-def snapshot_totals(
-    spark: SparkSession, data_dir: str, period: Period, through: str, status: bool = True
-) -> DataFrame:
-    """The enriched totals of a snapshot's cleaned readings, for the measures up to `through`."""
-    totals = reading_totals(cleaned_snapshot(spark, data_dir, through, status), period)
-    return enrich_totals(totals, ASSETS.read(spark, data_dir), SITES.read(spark, data_dir))
+@dataclass(frozen=True)
+class Grain:
+    """The enriched totals that a report starts from: per `period`, and at least by `keys`."""
+
+    period: Period
+    keys: tuple[str, ...]
+    # The last measure that the report needs, and whether it needs the status.
+    through: str = "flow_rate"
+    status: bool = True
+
+    def raw_columns(self, raw: DataFrame) -> DataFrame:
+        """The raw readings without the columns that cannot affect these totals."""
+        return leading_columns(raw, self.through, self.status)
+
+    def of_enriched(self, enriched: DataFrame) -> DataFrame:
+        """The totals of readings that have their attributes already."""
+        return reading_totals(enriched, self.period, self.keys)
+
+    def of_cleaned(self, cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
+        """The same figures, with the registers joined to totals instead of readings."""
+        return enrich_totals(reading_totals(cleaned, self.period), assets, sites, self.keys)
+
+    def of_snapshot(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The totals straight from raw snapshots, storing nothing on the way."""
+        raw, assets, sites = (feed.read(spark, data_dir) for feed in (READINGS, ASSETS, SITES))
+        return self.of_cleaned(clean_readings(self.raw_columns(raw)), assets, sites)

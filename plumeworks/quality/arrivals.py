@@ -51,7 +51,9 @@ def measure_profile(raw: DataFrame) -> DataFrame:
             percentile_approx({name}, 0.5, {_MEDIAN_ACCURACY}) AS approx_median)"""
         for name in MEASURES
     )
-    hashes = {f"_hash_of_{name}": f"if({name} IS NULL, NULL, xxhash64({name}))" for name in MEASURES}
+    hashes = {
+        f"_hash_of_{name}": f"if({name} IS NULL, NULL, xxhash64({name}))" for name in MEASURES
+    }
     return (
         extend(typed_readings(raw), **hashes)
         .groupBy(*named(received_day=utc_date("received_at")))

@@ -30,8 +30,9 @@ def with_calibration(readings: DataFrame, calibrations: DataFrame) -> DataFrame:
 def lapses(raw: DataFrame, calibrations: DataFrame) -> DataFrame:
     """Each calibration that ran out while its probe went on measuring, until the next one."""
     tests = calibrations.where(IS_USABLE).drop("inspector_id")
+    readings = measured_methane(raw)
     matched = join_as_of(
-        measured_methane(raw), tests, ["asset_id"], "timestamp", "calibrated_at", "test", "next_test"
+        readings, tests, ["asset_id"], "timestamp", "calibrated_at", "test", "next_test"
     )
     lapse = named(
         calibration_id="test.calibration_id",

@@ -1,5 +1,6 @@
 """Building and borrowing Spark sessions."""
 
+import os
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,14 +21,27 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, is slower to write and has no statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets successive runs share compiled code although their stages are numbered differently.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
-RECOMMENDED_SETTINGS = {
-    **WRITE_SETTINGS,
-    "spark.sql.session.timeZone": "UTC",
+STREAM_SETTINGS = {
+    # Without a watermark state only grows, so it must not live on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+RECOMMENDED_SETTINGS = {**WRITE_SETTINGS, **STREAM_SETTINGS, "spark.sql.session.timeZone": "UTC"}
+# These are read when Spark starts. Under `spark-submit` they are the submitter's to give.
+LAUNCH_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A scheduled run or a batch has more generated classes than the default hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8
@@ -35,7 +49,9 @@ CONCURRENT_JOBS = 8
 
 def build_session(app_name: str = "plumeworks") -> SparkSession:
     """Return a session with the recommended settings, except those the cluster sets itself."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={} if submitted else LAUNCH_SETTINGS).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

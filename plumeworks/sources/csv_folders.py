@@ -1,6 +1,7 @@
 """Feeds as folders of CSV files with headers: `BASE/FEED/*.csv`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,9 @@ from plumeworks.functions.columns import named, quoted
 from plumeworks.functions.parsing import parse
 from plumeworks.session import default_settings, run_concurrently
 from plumeworks.sources.feeds import Feed
-from plumeworks.sources.landed import header_names, read_landed_files, text_records
+from plumeworks.sources.landed import QUOTED_FIELD, header_names, read_landed_files, text_records
 from plumeworks.storage.files import Files
-from plumeworks.storage.scratch import scratch_folder
+from plumeworks.storage.scratch import temporary_folder
 
 # RFC 4180, with text left exactly as it is. A time without a zone is UTC.
 _DIALECT = {
@@ -36,6 +37,11 @@ _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 # A file whose fields may span lines cannot be split, so size is what keeps reads parallel.
 _RECORDS_PER_FILE = 500_000
+LARGE_FILE_SETTING = "spark.plumeworks.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 256 * 2**20
+
+_FIELD = f'(?:{QUOTED_FIELD}|[^",]*+)'
+_IS_WHOLE_RECORD = rf"""NOT contains(value, '"') OR value RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"""
 
 
 @dataclass(frozen=True)
@@ -103,9 +109,10 @@ class CsvFolders:
 
         Spark binds fields by position, so a file whose header differs from the others' is refused.
         """
+        dialect = {**_READ_OPTIONS, "multiLine": not self._should_split(pattern)}
 
         def read(**options: str | bool) -> DataFrame:
-            return self.spark.read.options(**_READ_OPTIONS).csv(pattern, **options)
+            return self.spark.read.options(**dialect).csv(pattern, **options)
 
         found = read().dtypes
         if any(_tidy(name) not in feed.columns for name, _ in found):
@@ -113,12 +120,20 @@ class CsvFolders:
         columns = [f"{quoted(name)} {feed.columns.get(_tidy(name), kind)}" for name, kind in found]
         return read(schema=", ".join(columns)) if columns else self.spark.range(0).select()
 
+    def _should_split(self, pattern: str) -> bool:
+        """Whether a file is too large for one task, and a scan shows that no field spans lines."""
+        large = int(self.spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
+        lines = self.spark.read.text(pattern)
+        if lines.where(f"_metadata.file_size > {large}").isEmpty():
+            return False
+        return lines.where(f"NOT ({_IS_WHOLE_RECORD})").isEmpty()
+
 
 def export_feeds(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed], base_path: str | None = None
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed], base_path: str
 ) -> CsvFolders:
     """Deliver snapshots, with all their columns, as folders of several CSV files each."""
-    folders = CsvFolders(spark, base_path or scratch_folder(spark, "feeds"))
+    folders = CsvFolders(spark, base_path)
     cores = max(spark.sparkContext.defaultParallelism, 2)
 
     def export(feed: Feed) -> None:
@@ -135,6 +150,15 @@ def export_feeds(
     return folders
 
 
+@contextmanager
+def delivered_as_csv(
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed]
+) -> Iterator[CsvFolders]:
+    """Snapshots as CSV folders that last for a block, in which they must be loaded."""
+    with temporary_folder(spark) as folder:
+        yield export_feeds(spark, data_dir, feeds, folder)
+
+
 def _tidy(name: str) -> str:
     return name.strip().lower()
 

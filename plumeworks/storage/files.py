@@ -1,10 +1,14 @@
 """Small file operations through Hadoop, so that they work wherever Spark can write."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file systems a session can reach. Nothing here deletes or overwrites."""
+    """The file systems a session can reach. No given path is ever deleted or overwritten."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -37,6 +41,17 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new, random name, and remove it again when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, location = self._locate(path)

@@ -24,7 +24,8 @@ def merge(
         return
     touched = None
     if partitioning := table.spec.partitioning:
-        changes, touched = materialize_measured(changes, F.collect_set(partition_name(partitioning)))
+        partitions = F.collect_set(partition_name(partitioning))
+        changes, touched = materialize_measured(changes, partitions)
     table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
 
 

@@ -86,8 +86,8 @@ class Version:
 
     def without(self, other: "Version | None") -> "Version":
         """This version, cut down to the folders that the other does not have."""
-        shared = {folder for folders in other.folders.values() for folder in folders} if other else ()
-        own = {name: [f for f in folders if f not in shared] for name, folders in self.folders.items()}
+        shared = set().union(*other.folders.values()) if other else set()
+        own = {name: sorted(set(folders) - shared) for name, folders in self.folders.items()}
         return replace(self, folders={name: folders for name, folders in own.items() if folders})
 
 
@@ -242,7 +242,8 @@ class Table:
             write_parquet(rows, f"{self.folder}/{folder}")
             written[partition] = [folder]
         if written:
-            self._commit(replace(latest, number=latest.number + 1, folders=latest.folders | written))
+            folders = latest.folders | written
+            self._commit(replace(latest, number=latest.number + 1, folders=folders))
         return len(written)
 
     def _commit(self, version: Version) -> Version:

@@ -71,8 +71,10 @@ class Warehouse:
         row lies. Filtering on them skips the other folders.
         """
         name = self.qualified(table.spec.name)
-        schema = StructType.fromJson(version.schema)
-        columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
+        columns = ", ".join(
+            f"{quoted(column.name)} {column.dataType.simpleString()}"
+            for column in StructType.fromJson(version.schema)
+        )
         create = f"CREATE TABLE {name} ({columns}) USING parquet"
         description = _description(version.comment, version.properties)
         self._create_schema()
@@ -85,7 +87,8 @@ class Warehouse:
             f"LOCATION {_literal(table.folder)} {description}"
         )
         folders = [
-            f"PARTITION (_partition = {_literal(partition)}, _load = {load}) LOCATION {_literal(path)}"
+            f"PARTITION (_partition = {_literal(partition)}, _load = {load}) "
+            f"LOCATION {_literal(path)}"
             for partition in version.folders
             for load, path in enumerate(table.paths(version, {partition}))
         ]

@@ -71,7 +71,8 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
     in_order = "PARTITION BY site_id ORDER BY started_at, ended_at"
     busy_until = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     paused = f"unix_micros(started_at) - unix_micros({busy_until}) > {SESSION_GAP}"
-    numbered = extend(extend(sessions, paused=paused), session=f"count_if(paused) OVER ({in_order})")
+    marked = extend(sessions, paused=paused)
+    numbered = extend(marked, session=f"count_if(paused) OVER ({in_order})")
     figures = named(
         started_at="min(started_at)",
         ended_at="max(ended_at)",

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.functions.columns import extend
 from plumeworks.plans.datasets import QUALITY
-from plumeworks.plans.gold import MONTHLY, MONTHLY_KEY
+from plumeworks.plans.gold import MONTHLY, SITE_MONTHS
 from plumeworks.plans.silver import FILL_DEPTH, clean_readings, reading_order, reading_series
-from plumeworks.plans.totals import combine_totals, enrich_totals, reading_totals
+from plumeworks.plans.totals import combine_totals
 from plumeworks.session import run_together
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from plumeworks.storage.merging import accumulate
@@ -87,10 +87,10 @@ def start_monthly_site(
 ) -> StreamingQuery:
     """Clean, enrich and add each batch to the monthly site table, however late its readings are."""
     totals, report = sink.warehouse.table(MONTHLY_TOTALS), sink.warehouse.table(LIVE_MONTHLY)
-    by_site = partial(combine_totals, keys=["timestamp", *MONTHLY_KEY[1:]])
+    by_site = partial(combine_totals, keys=["timestamp", *SITE_MONTHS.keys])
 
     def store(cleaned: DataFrame, batch: int) -> None:
-        added = enrich_totals(reading_totals(cleaned, MONTHLY.period), assets, sites)
+        added = SITE_MONTHS.of_cleaned(cleaned, assets, sites)
         accumulate(totals, by_site(added), by_site, batch)
         if batch > report.last_batch():
             months = set(totals.written_after(report.last_batch()).folders)

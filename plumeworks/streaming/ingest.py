@@ -42,10 +42,11 @@ def start_deduplication(readings: DataFrame, sink: StreamSink) -> StreamingQuery
     table = sink.warehouse.table(DISTINCT_READINGS)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        # Stored readings that no arrival resembles are dropped early, unshuffled if the batch is small.
+        # Stored readings that no arrival resembles go first, unshuffled if the batch is small.
         digest = F.xxhash64(*arrivals.columns).alias("digest")
         stored = table.read(table.partitions_of(arrivals), initially=arrivals).select("*", digest)
-        known = stored.join(arrivals.select(digest).distinct(), "digest", "left_semi").drop("digest")
+        digests = arrivals.select(digest).distinct()
+        known = stored.join(digests, "digest", "left_semi").drop("digest")
         # The marks are summed up per reading before the shuffle, which tames floods of copies.
         marked = known.selectExpr("*", "true AS known").unionByName(
             arrivals.selectExpr("*", "false AS known")

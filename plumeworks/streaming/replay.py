@@ -1,60 +1,76 @@
 """Feeding stored history to a streaming job, to backfill its tables or rehearse its restarts."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumeworks.session import run_concurrently
 from plumeworks.storage.files import Files
 from plumeworks.storage.parquet import write_parquet
-from plumeworks.storage.scratch import scratch_folder
+from plumeworks.storage.scratch import temporary_folder
 from plumeworks.storage.warehouse import Warehouse
 from plumeworks.streaming.sinks import StreamSink
 
 DELIVERIES = 3
 
 
+@dataclass(frozen=True)
 class Backlog:
-    """Rows split into deliveries by their `arrival` time; equal times stay together."""
-
-    def __init__(self, rows: DataFrame, arrival: str = "received_at", deliveries: int = DELIVERIES):
-        self.deliveries = deliveries
-        self._rows = rows
-        self._files = Files(rows.sparkSession)
-        self._folder = scratch_folder(rows.sparkSession, "backlog")
-        micros = f"unix_micros({arrival})"
+    """Stored rows, and the column that says when each arrived."""
+
+    rows: DataFrame
+    arrival: str = "received_at"
+
+
+class Inbox:
+    """A folder into which a backlog is delivered in parts. Equal arrival times stay together."""
+
+    def __init__(self, backlog: Backlog, folder: str, deliveries: int = DELIVERIES):
+        self._rows = backlog.rows
+        self._files = Files(backlog.rows.sparkSession)
+        self._folder = folder
+        micros = f"unix_micros({backlog.arrival})"
         shares = [part / deliveries for part in range(1, deliveries)]
-        (ends,) = rows.select(F.percentile_approx(F.expr(micros), shares, 100)).collect()[0]
+        (ends,) = self._rows.select(F.percentile_approx(F.expr(micros), shares, 100)).collect()[0]
         number = " + ".join(["0", *(f"if({micros} > {end}, 1, 0)" for end in ends or ())])
-        numbered = rows.withColumn("delivery", F.expr(number))
-        write_parquet(numbered, f"{self._folder}/waiting", "delivery", short_lived=True)
-        self._files.make_folder(f"{self._folder}/inbox")
+        numbered = self._rows.withColumn("delivery", F.expr(number))
+        write_parquet(numbered, f"{folder}/waiting", "delivery", short_lived=True)
+        self._files.make_folder(f"{folder}/arrived")
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.option("recursiveFileLookup", "true").parquet(f"{self._folder}/inbox")
+        return reader.option("recursiveFileLookup", "true").parquet(f"{self._folder}/arrived")
 
     def deliver(self, number: int) -> None:
         """Let one delivery, numbered from 0, arrive all at once."""
         waiting = f"{self._folder}/waiting/delivery={number}"
-        arrived = f"{self._folder}/inbox/delivery-{number}"
+        arrived = f"{self._folder}/arrived/delivery-{number}"
         if self._files.exists(waiting):
             self._files.rename(waiting, arrived)
         else:
             write_parquet(self._rows.limit(0), arrived)
 
 
-def replay(start: Callable[..., StreamingQuery], *backlogs: Backlog) -> Warehouse:
+def replay(
+    start: Callable[..., StreamingQuery], *backlogs: Backlog, deliveries: int = DELIVERIES
+) -> Warehouse:
     """Run `start(*streams, sink)` over the backlogs and return the warehouse that it filled.
 
     The job stops after each delivery and is started afresh from its saved progress for the next.
     """
-    streams = [backlog.stream() for backlog in backlogs]
-    sink = StreamSink(Warehouse.scratch(streams[0].sparkSession))
-    for number in range(max(backlog.deliveries for backlog in backlogs)):
-        for backlog in backlogs:
-            backlog.deliver(number)
-        start(*streams, sink).awaitTermination()
+    spark = backlogs[0].rows.sparkSession
+    sink = StreamSink(Warehouse.scratch(spark))
+    with temporary_folder(spark) as folder:
+        inboxes = run_concurrently(
+            spark, lambda n: Inbox(backlogs[n], f"{folder}/{n}", deliveries), range(len(backlogs))
+        )
+        streams = [inbox.stream() for inbox in inboxes]
+        for number in range(deliveries):
+            for inbox in inboxes:
+                inbox.deliver(number)
+            start(*streams, sink).awaitTermination()
     return sink.warehouse

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from plumeworks.session import STREAM_SETTINGS, default_settings
 from plumeworks.storage.merging import upsert
 from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
@@ -30,13 +31,14 @@ class StreamSink:
     ) -> StreamingQuery:
         """Start, or resume from its saved progress, a job that passes each batch to `handle`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(handle)
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(stream.sparkSession, STREAM_SETTINGS):
+            return writer.start()
 
     def upsert(self, spec: TableSpec, aggregated: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation, writing only the groups that change."""

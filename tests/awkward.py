@@ -18,7 +18,10 @@ SITE_IDS = [10] * 5 + [11, 12, 13, 77, None]
 DAYS = [-1, 0, 1, 2, 3, 4, 6, 7, 8, 13, 14, 21, 24, 28, 29, 30, 38]
 STATUSES = ["NORMAL", "NORMAL", "WARNING", "CRITICAL", "CRITICAL", "WARNING ", "normal", "", None]
 OPERATIONS = ["INSERT", "UPDATE", "UPDATE", "DELETE", "delete", None]
-TEXTS = ["plain", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf\r", "c:\\", "Süd ☃", "", None]
+LINE_BREAKS = ["two\nlines", "cr\r\nlf\r"]
+TEXTS = ["plain", " padded ", 'say "hi", twice', *LINE_BREAKS, "c:\\", "Süd ☃", "", None]
+FLOW_RATES = ["0", " 8.0 ", "1.2e+02", ".5", "7.", "-3", "12,5", "1d", "", None]
+UNREADABLE_TIMES = ["2024-02-30 10:00:00", "2024-02-01", "2024-02-01 25:00:00", ""]
 
 
 class _Maker:
@@ -63,7 +66,7 @@ class _Maker:
             "nox_level": self.measure(0, 50),
             "temperature": self.measure(-10, 60, -999.0),
             "pressure": self.measure(100, 1100, 1000.0),
-            "flow_rate": self.pick("0", " 8.0 ", "1.2e+02", ".5", "7.", "-3", "12,5", "1d", "", None),
+            "flow_rate": self.pick(*FLOW_RATES),
             "alert_status": self.pick(*STATUSES),
             "received_at": self.arrival(instant),
         }
@@ -157,7 +160,7 @@ class _Maker:
 
     def time_text(self) -> str:
         good = self.instant().strftime(self.pick("%Y-%m-%d %H:%M:%S", " %Y-%m-%dT%H:%M:%S "))
-        return self.pick(*[good] * 9, "2024-02-30 10:00:00", "2024-02-01", "2024-02-01 25:00:00", "")
+        return self.pick(*[good] * 9, *UNREADABLE_TIMES)
 
     def csv_file(self, fields: dict, ragged: bool) -> str:
         names = [*fields, *self.pick([], [], ["remark"], [next(iter(fields))], [""])]

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
+from plumeworks.session import LAUNCH_SETTINGS
+from plumeworks.sources.csv_folders import LARGE_FILE_SETTING
 from plumeworks.storage.warehouse import Warehouse
 from tests.awkward import awkward_records
 from tests.support import write_snapshot
@@ -20,8 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "8g")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LAUNCH_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -33,9 +34,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that treats small data as a cluster treats large: keys split, nothing broadcast."""
+    """A session that treats small data like large: keys and files split, nothing broadcast."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    session.conf.set(LARGE_FILE_SETTING, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

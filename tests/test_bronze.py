@@ -8,13 +8,13 @@ from hypothesis import strategies as st
 from plumeworks.operators.expectations import ExpectationError
 from plumeworks.plans import bronze
 from plumeworks.sources import feeds
-from plumeworks.sources.csv_folders import CsvFolders, export_feeds
+from plumeworks.sources.csv_folders import LARGE_FILE_SETTING, CsvFolders, export_feeds
 from tests.support import at, frame, in_order, tuples, write_snapshot
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Writes files into a new base folder. Their text, malformed or not, is made up for the test."""
+    """Writes files into a new folder. Their text, malformed or not, is made up for the test."""
 
     def write(feed, files):
         source = CsvFolders(spark, tempfile.mkdtemp(dir=tmp_path))
@@ -54,6 +54,22 @@ def test_an_export_has_several_files(spark, awkward_dir, tmp_path):
     assert len(list(Path(source.folder(feeds.READINGS)).glob("*.csv"))) > 1
 
 
+@pytest.mark.parametrize(
+    ("field", "text", "is_split"),
+    [('"a, ""b"""', 'a, "b"', True), ('"a\n7,b"', "a\n7,b", False), ('"a\rb"', "a\rb", False)],
+)
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, deliver, field, text, is_split):
+    session = spark.newSession()
+    session.conf.set(LARGE_FILE_SETTING, "1000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    lines = ["site_id,site_name", *(f"{n}, name " for n in range(500)), f"500,{field}"]
+    folder = deliver(feeds.SITES, {"a.csv": "\n".join(lines)}).base_path
+    records = CsvFolders(session, folder).records(feeds.SITES)
+    assert (records.rdd.getNumPartitions() > 1) == is_split
+    expected = [*((n, " name ") for n in range(500)), (500, text)]
+    assert tuples(records, "site_id", "site_name") == expected
+
+
 def test_only_csv_files_are_read_and_extra_columns_pass_through(warehouse, deliver):
     source = deliver(
         feeds.SITES,
@@ -70,7 +86,8 @@ def test_only_csv_files_are_read_and_extra_columns_pass_through(warehouse, deliv
 
 
 def test_unknown_columns_of_an_export_get_inferred_types(deliver):
-    files = {"a.csv": "site_id,wells,opened\n1,4,2024-02-01\n", "b.csv": "site_id,wells,opened\n2,,\n"}
+    header = "site_id,wells,opened\n"
+    files = {"a.csv": f"{header}1,4,2024-02-01\n", "b.csv": f"{header}2,,\n"}
     records = deliver(feeds.SITES, files).records(feeds.SITES)
     assert records.dtypes == [*feeds.SITES.columns.items(), ("wells", "int"), ("opened", "date")]
 

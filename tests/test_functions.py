@@ -42,7 +42,8 @@ def test_only_well_formed_text_is_parsed(spark, data_type, readable, unreadable)
 
 
 def test_calendar_is_utc_also_before_the_epoch(spark):
-    instants = [at(), at(microseconds=-1), at(38, 5, 59), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)]
+    before_epoch = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+    instants = [at(), at(microseconds=-1), at(38, 5, 59), before_epoch]
 
     def apply(function):
         return evaluate(spark, "t timestamp", [(t,) for t in instants], function("t"))

@@ -223,7 +223,8 @@ def test_soft_sensor_beats_each_assets_median_on_later_days(spark):
     assert rows.estimated_methane_level.between(0, 100).all()
     earlier, later = rows[rows.role == "TRAIN"], rows[rows.role == "TEST"]
     medians = later.asset_id.map(earlier.groupby("asset_id").methane_level.median())
-    guess_error = (medians.fillna(earlier.methane_level.median()) - later.methane_level).abs().mean()
+    guesses = medians.fillna(earlier.methane_level.median())
+    guess_error = (guesses - later.methane_level).abs().mean()
     assert (later.estimated_methane_level - later.methane_level).abs().mean() <= 0.9 * guess_error
 
 
@@ -261,8 +262,9 @@ def test_forecast_beats_the_mean_of_earlier_days(spark, folder):
 
 def test_forecast_does_not_see_its_own_day(spark, awkward_dir):
     raw = READINGS.read(spark, awkward_dir)
+    columns = ("asset_id", "day", "forecast_level")
     before, after = (
-        tuples(forecast_days(rows).where("day <= '2024-03-02'"), "asset_id", "day", "forecast_level")
+        tuples(forecast_days(rows).where("day <= '2024-03-02'"), *columns)
         for rows in (raw, altered_from(raw, at(30), methane_level="methane_level * 9"))
     )
     assert before
@@ -277,7 +279,8 @@ def test_repair_risk_ranks_coming_repairs_first(spark):
                         AND started_at::DATE - r.timestamp::DATE BETWEEN 1 AND 7)
                   FROM sensor_emissions r
                   WHERE asset_id IS NOT NULL AND day BETWEEN '2024-02-23' AND '2024-03-07'"""
-    assert [row[:3] for row in tuples(result)] == tuples(duckdb_result(data_dir("sf0.01"), examples))
+    expected = tuples(duckdb_result(data_dir("sf0.01"), examples))
+    assert [row[:3] for row in tuples(result)] == expected
     rows = result.to_pandas()
     assert rows.risk.between(0, 1).all()
     repairs = rows.needs_repair
@@ -287,7 +290,8 @@ def test_repair_risk_ranks_coming_repairs_first(spark):
 
 def test_repair_risk_does_not_see_the_future(spark, awkward_dir):
     raw, jobs = READINGS.read(spark, awkward_dir), MAINTENANCE.read(spark, awkward_dir)
-    other_future = altered_from(raw, at(25), methane_level="0"), jobs.where(jobs.started_at < at(25))
+    past_jobs = jobs.where(jobs.started_at < at(25))
+    other_future = altered_from(raw, at(25), methane_level="0"), past_jobs
     before, after = (
         tuples(repair_risk(*inputs).where("day <= '2024-02-25'"), "asset_id", "day", "risk")
         for inputs in ((raw, jobs), other_future)

@@ -7,7 +7,7 @@ import pytest
 from plumeworks.analytics.alerts import unalerted_critical_readings
 from plumeworks.analytics.fleet import top_emitters_by_site
 from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
-from plumeworks.plans.gold import DAILY
+from plumeworks.plans.gold import DAILY, TRENDS
 from plumeworks.plans.silver import cleaned_snapshot
 from plumeworks.quality.calibration import calibration_corrected_readings
 from tests.support import physical_plan
@@ -31,7 +31,14 @@ def test_a_methane_report_reads_no_other_measure(spark, hot_dir):
 
 def test_registers_meet_totals_not_readings(splitting_spark, hot_dir):
     plan = physical_plan(DAILY.from_snapshot(splitting_spark, hot_dir))
-    assert plan.rindex("SortMergeJoin") < plan.index("partial_max(methane_level") < plan.index("Window")
+    totalling = plan.index("partial_max(methane_level")
+    assert plan.rindex("SortMergeJoin") < totalling < plan.index("Window")
+
+
+def test_trend_windows_run_before_an_assets_labels_multiply_its_rows(spark, hot_dir):
+    lines = physical_plan(TRENDS.from_snapshot(spark, hot_dir)).splitlines()
+    assert not [line for line in lines if "sum_methane_level" in line and "asset_name" in line]
+    assert sum("+- Sort [" in line for line in lines) == 2
 
 
 @pytest.mark.parametrize("job", [calibration_corrected_readings, unalerted_critical_readings])

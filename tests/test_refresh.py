@@ -3,8 +3,11 @@ from datetime import date
 import pytest
 
 from plumeworks.changes import asset_config, corrections, valves
+from plumeworks.functions.readings import MEASURES
+from plumeworks.plans import bronze
 from plumeworks.plans.enriched import enrich
 from plumeworks.plans.gold import DAILY, TRENDS
+from plumeworks.plans.ledger import LEDGER
 from plumeworks.plans.refresh import ResetNotAllowedError, ScheduledRefresh
 from plumeworks.plans.silver import SILVER, clean_readings
 from plumeworks.sources.arrivals import RUN_DEADLINES
@@ -39,10 +42,11 @@ def test_late_readings_repair_later_fills_and_leave_old_weeks_alone(spark, wareh
     for spec in (SILVER, DAILY.spec, TRENDS.spec):
         assert min(refresh.table(spec).written_after(1).folders) >= "2024-01-29"
 
-    folders = [table.latest().folders for table in warehouse.tables() if table.latest().properties]
+    kept = [refresh.table(spec) for spec in (bronze.READINGS.spec, SILVER, DAILY.spec, TRENDS.spec)]
+    folders = [table.latest().folders for table in kept]
     refresh.run(2, frame(spark, READINGS, LATE))
     refresh.run(3, frame(spark, READINGS))
-    assert folders == [t.latest().folders for t in warehouse.tables() if t.latest().properties]
+    assert folders == [table.latest().folders for table in kept]
 
 
 def test_tables_catch_up_after_a_crash_or_skipped_runs(spark, warehouse, registers):
@@ -54,6 +58,46 @@ def test_tables_catch_up_after_a_crash_or_skipped_runs(spark, warehouse, registe
     assert_equal_to_rebuild(refresh, frame(spark, READINGS, HISTORY + LATE), registers)
 
 
+def test_complete_readings_are_never_rewritten(spark, warehouse, registers):
+    others = {**dict.fromkeys(MEASURES[1:], 1.0), "flow_rate": "1"}
+    first = [reading(at(), 2.0, **others), reading(at(hours=2), None, **others)]
+    late = [reading(at(hours=1), 4.0, **others)]
+    refresh = ScheduledRefresh(warehouse, *registers)
+    for run, arrivals in enumerate([first, late]):
+        refresh.run(run, frame(spark, READINGS, arrivals), reports=[])
+    silver = refresh.table(SILVER)
+    assert tuples(silver.read(), "methane_level") == [(2,), (3,), (4,)]
+    assert tuples(silver.read(version=silver.written_after(0)), "methane_level") == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("crashes", [False, True])
+def test_changed_registers_revise_only_the_days_that_they_concern(spark, warehouse, crashes):
+    raw = frame(
+        spark,
+        READINGS,
+        [
+            reading(at(-90), 1.0, asset_id=3, site_id=3),
+            reading(at(), 2.0),
+            reading(at(20), 3.0, asset_id=2),
+            reading(at(20), 9.0, asset_id=2, site_id=2),
+            reading(at(22), 5.0, asset_id=2),
+        ],
+    )
+    old = [{"asset_id": 1, "asset_name": "Hub"}, {"asset_id": 3, "asset_name": "Spare"}]
+    ScheduledRefresh(warehouse, frame(spark, ASSETS, old), frame(spark, SITES)).run(1, raw)
+
+    renamed = [{"asset_id": 1, "asset_name": "New hub"}, old[1]]
+    registers = frame(spark, ASSETS, renamed), frame(spark, SITES, [{"site_id": 2}] * 2)
+    refresh = ScheduledRefresh(warehouse, *registers)
+    if crashes:
+        with crash_before_publishing(LEDGER.name):
+            refresh.run(2, frame(spark, READINGS))
+    refresh.run(3, frame(spark, READINGS))
+    assert_equal_to_rebuild(refresh, raw, registers)
+    for gold in (DAILY, TRENDS):
+        assert min(refresh.table(gold.spec).written_after(1).folders) >= "2024-01-29"
+
+
 def test_only_a_resettable_table_can_be_fully_refreshed(spark, warehouse, registers):
     ScheduledRefresh(warehouse, *registers).run(1, frame(spark, READINGS, HISTORY))
     renamed = frame(spark, ASSETS, [{"asset_id": 1, "asset_name": "New hub"}])
@@ -70,7 +114,8 @@ def test_corrections_do_not_depend_on_the_order_of_runs(spark, warehouse):
     for run, arrivals in ((1, newer), (2, older), (2, older)):
         corrections.upsert_readings(warehouse, frame(spark, READINGS, arrivals), run)
     latest = warehouse.table(corrections.LATEST_READINGS).read()
-    assert tuples(latest, "emission_id", "methane_level", "n_deliveries") == [(1, None, 3), (2, 6, 1)]
+    winners = tuples(latest, "emission_id", "methane_level", "n_deliveries")
+    assert winners == [(1, None, 3), (2, 6, 1)]
     assert warehouse.table(corrections.UNIDENTIFIED_READINGS).read().count() == 1
 
 

@@ -101,7 +101,8 @@ def test_running(either_spark, rows):
         for row in group:
             first = group.index(row)
             so_far = group[: first + group.count(row)]
-            expected.append((*row, total(sum, so_far), total(min, group[first:]), total(sum, group)))
+            figures = total(sum, so_far), total(min, group[first:]), total(sum, group)
+            expected.append((*row, *figures))
     assert_same_rows(tuples(result, *"ktvabc"), expected)
 
 
@@ -140,7 +141,8 @@ def test_as_of_join(either_spark, rows):
     pick = random.Random(5).choice
     marks = [(pick([1, 1, 2, None]), pick([None, *range(3, 35)]), pick([None, 1, 2])) for _ in rows]
     marks = marks[:60]
-    left, right = table(either_spark, SCHEMA, rows), table(either_spark, "k int, s int, x int", marks)
+    left = table(either_spark, SCHEMA, rows)
+    right = table(either_spark, "k int, s int, x int", marks)
     joined = join_as_of(left, right, ["k"], "t", "s", "old", "new")
     expected = []
     for key, time, value in rows:
@@ -163,11 +165,28 @@ def test_interval_totals_of_very_different_lengths(either_spark, rows):
     result = interval_totals(intervals, events, "k", "t", {"total": Sum("v"), "top": Max("v")})
     expected = []
     for key, first, last in spans:
-        inside = [r for r in rows if r[0] == key and r[1] is not None and first <= r[1] - 20 <= last]
+        inside = [r for r in rows if r[0] == key and r[1] in range(first + 20, last + 21)]
         expected.append((key, first, last, total(sum, inside), total(max, inside)))
     assert_same_rows(tuples(result), expected)
 
 
+@pytest.mark.parametrize("step", [60, 5])
+def test_intervals_on_whole_minutes_keep_their_exact_ends(either_spark, step):
+    periods = [(1, start * step, end * step) for start, end in ((-3, 1), (0, 1), (1, 90), (2, 7))]
+    instants = [n * step * MINUTE + off for n in range(-4, 9) for off in (-1, 0, 1, 1)]
+    intervals = table(either_spark, "k int, a bigint, b bigint", periods).selectExpr(
+        "*", f"a * {MINUTE} AS first_micros", f"b * {MINUTE} - 1 AS last_micros"
+    )
+    events = table(either_spark, "k int, v bigint", [(1, micros) for micros in instants])
+    timed = events.withColumn("t", F.timestamp_micros("v"))
+    result = interval_totals(intervals, timed, "k", "t", {"n": Sum("1"), "last": Max("v")})
+    expected = []
+    for key, start, end in periods:
+        inside = [micros for micros in instants if start * MINUTE <= micros < end * MINUTE]
+        expected.append((key, start, end, len(inside), max(inside)))
+    assert_same_rows(tuples(result), expected)
+
+
 def test_a_wild_value_does_not_disturb_later_intervals(spark):
     events = table(spark, "k int, t int, v double", [(1, 0, 1e300), (1, 5, 0.25), (1, 11, 0.5)])
     span = table(spark, "k int, first_micros bigint, last_micros bigint", [(1, 2, 11)])

@@ -6,7 +6,6 @@ import pytest
 
 from plumeworks.plans.gold import DAILY, MONTHLY, TRENDS
 from plumeworks.plans.silver import SILVER, clean_readings, silver_load
-from plumeworks.plans.totals import enrich_totals, reading_totals
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from tests.support import at, frame, reading, tuples
 
@@ -14,9 +13,9 @@ from tests.support import at, frame, reading, tuples
 @pytest.fixture
 def report(spark):
     def build(gold, readings, assets=(), sites=()):
-        totals = reading_totals(clean_readings(frame(spark, READINGS, readings)), gold.period)
+        cleaned = clean_readings(frame(spark, READINGS, readings))
         registers = frame(spark, ASSETS, assets), frame(spark, SITES, sites)
-        return gold.summarize(enrich_totals(totals, *registers))
+        return gold.from_cleaned(cleaned, *registers)
 
     return build
 
@@ -75,7 +74,8 @@ def test_intraday_mean_spans_four_clock_hours_and_stops_at_midnight(report):
 
 
 def test_weekly_mean_spans_eight_days_that_weigh_equally(report):
-    raw = [reading(at(hours=h), 10.0) for h in range(5)] + [reading(at(7), 20.0), reading(at(8), 2.0)]
+    raw = [reading(at(hours=h), 10.0) for h in range(5)]
+    raw += [reading(at(7), 20.0), reading(at(8), 2.0)]
     trends = report(TRENDS, raw).dropDuplicates(["timestamp_day"])
     assert column(trends, "weekly_avg_methane", by="timestamp_day") == [10, 15, 11]
     labels = column(trends, "weekly_methane_trend", by="timestamp_day")

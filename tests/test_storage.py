@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from plumeworks.operators.versions import snapshot_changes
 from plumeworks.session import WRITE_SETTINGS, run_concurrently
 from plumeworks.storage.merging import upsert
-from plumeworks.storage.scratch import scratch_folder, shared_folder
+from plumeworks.storage.scratch import scratch_folder, shared_folder, temporary_folder
 from plumeworks.storage.tables import TableSpec, UnpublishedTableError, by_value
 from plumeworks.storage.warehouse import Warehouse
 from tests.support import table, tuples
@@ -72,7 +72,8 @@ def test_compacting_keeps_rows_properties_and_progress(warehouse, rows):
     assert (found.compact(), found.compact()) == (2, 0)
     latest = stored.latest()
     assert tuples(stored.read()) == before
-    assert (latest.batch, latest.properties, latest.folders["2"]) == (1, SPLIT.properties, untouched)
+    assert (latest.batch, latest.properties) == (1, SPLIT.properties)
+    assert latest.folders["2"] == untouched
     assert len(stored.paths(latest)) == 3
 
 
@@ -143,6 +144,15 @@ def test_scratch_space_lies_in_the_clusters_checkpoint_folder(spark):
     assert Path(scratch_folder(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    with temporary_folder(spark) as neighbour:
+        with pytest.raises(OSError, match="full"), temporary_folder(spark) as folder:
+            Path(folder, "rows.csv").write_text("1")
+            raise OSError("disk full")
+        assert not Path(folder).exists()
+        assert Path(neighbour).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ from plumeworks.changes.valves import VALVES
 from plumeworks.expected_sql import expected_sql
 from plumeworks.sources.feeds import ALERTS, ASSETS, READINGS, SITES, VALVE_CHANGES
 from plumeworks.streaming import alarms, cleaning, ingest, monitors
-from plumeworks.streaming.replay import Backlog
+from plumeworks.streaming.replay import Backlog, Inbox
 from plumeworks.streaming.sinks import StreamSink
 from tests.support import (
     assert_same_rows,
@@ -23,7 +23,12 @@ from tests.support import (
 # Each job's start function, streamed feeds, fixed tables, first table written and final table.
 STREAMS = {
     "stream_reading_dedup": (ingest.start_deduplication, [READINGS], {}, ingest.DISTINCT_READINGS),
-    "stream_silver_cleaning": (cleaning.start_silver_cleaning, [READINGS], {}, cleaning.LIVE_SILVER),
+    "stream_silver_cleaning": (
+        cleaning.start_silver_cleaning,
+        [READINGS],
+        {},
+        cleaning.LIVE_SILVER,
+    ),
     "stream_gold_monthly_site": (
         cleaning.start_monthly_site,
         [READINGS],
@@ -56,13 +61,14 @@ STREAMS = {
 
 def run_with_crash(start, backlogs, warehouse, crashing_table):
     """Deliver three batches; the second dies once, with one table updated and progress unsaved."""
+    inboxes = [Inbox(each, f"{warehouse.root}/inbox-{n}") for n, each in enumerate(backlogs)]
 
     def run():
-        start(*(backlog.stream() for backlog in backlogs), StreamSink(warehouse)).awaitTermination()
+        start(*(inbox.stream() for inbox in inboxes), StreamSink(warehouse)).awaitTermination()
 
     for number in range(3):
-        for backlog in backlogs:
-            backlog.deliver(number)
+        for inbox in inboxes:
+            inbox.deliver(number)
         if number == 1:
             with crash_after_publishing(crashing_table):
                 run()
@@ -92,14 +98,14 @@ def test_valve_state_and_its_quarantine_survive_a_replay(spark, warehouse, awkwa
     assert tuples(VALVES.quarantine_table(warehouse).read()) == tuples(unusable)
 
 
-def test_a_continuous_job_with_a_watermark_drops_what_is_too_late(spark, warehouse):
+def test_a_continuous_job_with_a_watermark_drops_what_is_too_late(spark, warehouse, tmp_path):
     raw = [reading(at(day), 1.0, received_at=at(50 + n)) for n, day in enumerate([20, 21, 0])]
-    backlog = Backlog(frame(spark, READINGS, raw))
+    inbox = Inbox(Backlog(frame(spark, READINGS, raw)), str(tmp_path / "inbox"))
     sink = StreamSink(warehouse, interval="100 milliseconds")
-    query = monitors.start_rolling_methane(backlog.stream(), sink, watermark="2 days")
+    query = monitors.start_rolling_methane(inbox.stream(), sink, watermark="2 days")
     try:
         for number in range(3):
-            backlog.deliver(number)
+            inbox.deliver(number)
             query.processAllAvailable()
     finally:
         query.stop()
