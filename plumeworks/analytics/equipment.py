@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import extend, named, present, union_all
+from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.readings import IS_CRITICAL
 from plumeworks.functions.utc import MINUTE, period_number
-from plumeworks.operators.graphs import connected_components, shortest_paths
+from plumeworks.operators.graphs import connected_components, upstream_sums
 from plumeworks.operators.joins import join_summary
 from plumeworks.sources.feeds import ALERTS, ASSETS, READINGS
-from plumeworks.storage.scratch import materialize
+from plumeworks.storage.scratch import materialize, stored
 
 
 def _parent_links(assets: DataFrame) -> DataFrame:
-    linked = assets.where(present("asset_id", "parent_asset_id"))
+    linked = assets.where("asset_id != parent_asset_id")
     return linked.selectExpr("asset_id AS source", "parent_asset_id AS target").distinct()
 
 
@@ -21,10 +21,8 @@ def upstream_totals(assets: DataFrame, raw: DataFrame) -> DataFrame:
 
     The register may give an asset two parents or contain loops.
     """
-    listed = assets.where("asset_id IS NOT NULL").selectExpr("asset_id AS target").distinct()
-    feeders = shortest_paths(_parent_links(assets).join(listed, "target", "left_semi"))
-    members = feeders.unionByName(listed.selectExpr("target AS source", "target", "0 AS hops"))
-    own = raw.groupBy(*named(source="asset_id")).agg(
+    listed = assets.where("asset_id IS NOT NULL").select("asset_id").distinct()
+    own = raw.groupBy("asset_id").agg(
         *named(
             n_readings="count(*)",
             n_critical=f"count_if({IS_CRITICAL})",
@@ -32,18 +30,16 @@ def upstream_totals(assets: DataFrame, raw: DataFrame) -> DataFrame:
             methane_sum="sum(methane_level)",
         )
     )
-    return (
-        members.join(own, "source", "left")
-        .groupBy(*named(asset_id="target"))
-        .agg(
-            *named(
-                n_assets="count(*)",
-                depth="max(hops)",
-                n_readings="coalesce(sum(n_readings), 0)",
-                n_critical="coalesce(sum(n_critical), 0)",
-                avg_methane_level="try_divide(sum(methane_sum), sum(n_measured))",
-            )
-        )
+    nodes = extend(listed.join(own, "asset_id", "left"), n_assets="1L")
+    links = join_summary(_parent_links(assets), listed.toDF("target"), ["target"], "left_semi")
+    sums = upstream_sums(stored(nodes.withColumnRenamed("asset_id", "node")), stored(links))
+    return sums.selectExpr(
+        "node AS asset_id",
+        "n_assets",
+        "depth",
+        "coalesce(n_readings, 0) AS n_readings",
+        "coalesce(n_critical, 0) AS n_critical",
+        "try_divide(methane_sum, n_measured) AS avg_methane_level",
     )
 
 
@@ -54,10 +50,15 @@ def group_incidents(alerts: DataFrame, assets: DataFrame, reach: int = 15 * MINU
     asset and its parent. An incident is named after its smallest alert id.
     """
     columns = ("alert_id", "asset_id", "raised_at")
-    raised = alerts.where(present(*columns)).select(*columns)
-    components = connected_components(_alert_links(raised, assets, reach))
-    matched = raised.join(components.withColumnRenamed("node", "alert_id"), "alert_id", "left")
-    labelled = materialize(extend(matched, component="coalesce(component, alert_id)"))
+    raised = alerts.where(present(*columns)).select(
+        *columns, *named(slot=period_number("raised_at", reach))
+    )
+    slots = stored(_bursts_by_slot(raised, reach))
+    placed = raised.join(slots.select("asset_id", "slot", "burst"), ["asset_id", "slot"])
+    links = _cascade_links(slots, assets, reach).unionByName(_shared_alert_links(placed))
+    components = connected_components(links).withColumnRenamed("node", "burst")
+    matched = join_summary(placed, components, ["burst"], "left")
+    labelled = materialize(matched.selectExpr(*columns, "coalesce(component, burst) AS component"))
     incidents = labelled.groupBy("component").agg(
         *named(
             incident_id="min(alert_id)",
@@ -70,38 +71,46 @@ def group_incidents(alerts: DataFrame, assets: DataFrame, reach: int = 15 * MINU
     return join_summary(memberships, incidents, ["component"]).drop("component")
 
 
-def _alert_links(raised: DataFrame, assets: DataFrame, reach: int) -> DataFrame:
-    """Just enough links to connect every incident, so that an alarm flood makes no pairs.
+def _bursts_by_slot(raised: DataFrame, reach: int) -> DataFrame:
+    """Per asset and slot of `reach`: when its alerts open and close, and the `burst` they are in.
 
-    An asset's alerts within one slot of `reach` are all linked, so one of them stands for the
-    slot. Slots can only link with the same or a neighbouring one, and their ends decide that.
+    Alerts in one slot are all linked, so an alarm flood shrinks to a row per slot and makes no
+    pairs. A burst is an asset's unbroken chain of linked slots, named after an alert in the first.
     """
-    slotted = raised.withColumn("slot", period_number("raised_at", reach))
-    slots = materialize(
-        slotted.groupBy("asset_id", "slot").agg(
-            *named(
-                target="min(alert_id)",
-                opens="unix_micros(min(raised_at))",
-                closes="unix_micros(max(raised_at))",
-            )
+    slots = raised.groupBy("asset_id", "slot").agg(
+        *named(
+            alert_id="min(alert_id)",
+            opens="unix_micros(min(raised_at))",
+            closes="unix_micros(max(raised_at))",
         )
     )
-    within = slotted.join(slots, ["asset_id", "slot"]).selectExpr("alert_id AS source", "target")
-    origins = slots.selectExpr(
-        "asset_id",
+    in_order = "OVER (PARTITION BY asset_id ORDER BY slot)"
+    opening = extend(slots, burst=f"if(opens - lag(closes) {in_order} <= {reach}, NULL, alert_id)")
+    return extend(opening, burst=f"last(burst) IGNORE NULLS {in_order}").drop("alert_id")
+
+
+def _cascade_links(slots: DataFrame, assets: DataFrame, reach: int) -> DataFrame:
+    """Links from bursts to those at a parent asset, which can only lie in a neighbouring slot."""
+    parents = _parent_links(assets).toDF("asset_id", "parent")
+    origins = slots.join(parents, "asset_id").selectExpr(
+        "parent AS asset_id",
         "explode(sequence(slot - 1, slot + 1)) AS slot",
-        "target AS source",
+        "burst AS source",
         f"opens - {reach} AS reach_from",
         f"closes + {reach} AS reach_to",
     )
-    parents = _parent_links(assets).toDF("asset_id", "parent")
-    at_parent = origins.join(parents, "asset_id").drop("asset_id")
-    between = (
-        union_all([origins, at_parent.withColumnRenamed("parent", "asset_id")])
-        .join(slots, ["asset_id", "slot"])
+    return (
+        origins.join(slots, ["asset_id", "slot"])
         .where("opens <= reach_to AND closes >= reach_from")
+        .selectExpr("source", "burst AS target")
     )
-    return within.unionByName(between.select("source", "target"))
+
+
+def _shared_alert_links(placed: DataFrame) -> DataFrame:
+    """Links between the bursts that hold rows of one and the same alert."""
+    ends = placed.groupBy("alert_id").agg(*named(target="min(burst)", other="max(burst)"))
+    shared = join_summary(placed, ends.where("target != other"), ["alert_id"])
+    return shared.selectExpr("burst AS source", "target")
 
 
 def asset_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plumeworks.changes.table_feed import read_change_feed
 from plumeworks.functions.units import register_sql_functions
 from plumeworks.jobs import all_jobs
+from plumeworks.plans import bronze
 from plumeworks.plans.enriched import ENRICHED_INPUTS, create_enriched_view
-from plumeworks.plans.gold import TRENDS
+from plumeworks.plans.gold import DAILY, MONTHLY, TRENDS
 from plumeworks.plans.medallion import BRONZE_TABLES, DATASETS, MedallionRun
 from plumeworks.plans.refresh import ScheduledRefresh
+from plumeworks.quality.reports import reconcile
 from plumeworks.session import build_session
 from plumeworks.sources.csv_folders import CsvFolders, export_feeds
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
@@ -25,7 +27,7 @@ from plumeworks.streaming.sinks import StreamSink
 
 Options = argparse.Namespace
 
-REFUSED_EXIT_STATUS = 3
+BAD_DATA_EXIT_STATUS = 3
 
 
 def _list_jobs(_: Options) -> None:
@@ -52,11 +54,11 @@ def _build(options: Options) -> int:
     print(f"run {run.run_id}, attempt {run.attempt}")
     report = run.build(options.dataset or DATASETS)
     report.show(len(DATASETS), truncate=False)
-    return 0 if report.where("status = 'FAILED'").isEmpty() else REFUSED_EXIT_STATUS
+    return 0 if report.where("status = 'FAILED'").isEmpty() else BAD_DATA_EXIT_STATUS
 
 
 def _refresh(options: Options) -> None:
-    """Merge one scheduled run's new readings into silver and the daily and trend tables."""
+    """Merge one scheduled run's new readings into silver and gold, following register changes."""
     spark = build_session()
     source = CsvFolders(spark, options.feeds)
     registers = source.records(ASSETS), source.records(SITES)
@@ -84,6 +86,24 @@ def _sql(options: Options) -> None:
     _deliver(spark.sql(options.query), options)
 
 
+def _status(options: Options) -> None:
+    """Show each table's version, the run that wrote it, and the counts of its last audit."""
+    for table in _warehouse(build_session(), options).tables():
+        version = table.latest()
+        facts = {"version": version.number, "run": version.notes.get("run_id", version.batch)}
+        facts |= version.notes.get("counts", {})
+        print(f"{table.spec.name:32}", *(f"{name}={value}" for name, value in facts.items()))
+
+
+def _reconcile(options: Options) -> int:
+    """Check that the stored daily and monthly tables account for every bronze reading."""
+    warehouse = _warehouse(build_session(), options)
+    tables = (*bronze.UNCHECKED, DAILY, MONTHLY)
+    months = reconcile(*(warehouse.table(table.spec).read() for table in tables)).cache()
+    _deliver(months.orderBy("reconciles", "month"), options)
+    return 0 if months.where("NOT reconciles").isEmpty() else BAD_DATA_EXIT_STATUS
+
+
 def _changes(options: Options) -> None:
     """Show the rows that a change-feed table gained and lost with each version."""
     table = _warehouse(build_session(), options).table(TableSpec(options.table, comment=""))
@@ -138,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=LIVE_JOBS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     command("sql", _sql, stored, shown).add_argument("query")
+    command("status", _status, stored)
+    command("reconcile", _reconcile, stored, shown)
     changes = command("changes", _changes, stored, shown)
     changes.add_argument("table")
     changes.add_argument("--starting-version", type=int, default=1)

@@ -12,7 +12,7 @@ from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import TOLERANCE
 from plumeworks.operators.salting import LargeKeys, split_by_size
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.scratch import materialize_measured, stored
+from plumeworks.storage.scratch import stored, stored_measured
 
 CLIP_SIGMAS = 3
 MAX_CLIPS = 20
@@ -81,7 +81,7 @@ def _clip_by_aggregation(values: DataFrame) -> list[DataFrame]:
     state = extend(values.groupBy("asset_id").agg(*spread), n_values="n_kept", n_rounds="0")
     finished = []
     while True:
-        state, n_unsettled = materialize_measured(state, F.expr(f"count_if(NOT ({settled}))"))
+        state, n_unsettled = stored_measured(state, F.expr(f"count_if(NOT ({settled}))"))
         finished.append(state.where(settled))
         if not n_unsettled:
             return finished

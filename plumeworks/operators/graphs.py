@@ -6,8 +6,8 @@ A graph is a frame of links with non-null `source` and `target` ids.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeworks.functions.columns import named
-from plumeworks.storage.scratch import materialize, materialize_counted, materialize_measured
+from plumeworks.functions.columns import extend, named, union_all
+from plumeworks.storage.scratch import stored, stored_counted, stored_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.selectExpr(both_ways)
     steps: list[DataFrame] = []
     while True:
-        edges, n_edges = materialize_counted(edges.where("source != target").distinct())
+        edges, n_edges = stored_counted(edges.where("source != target").distinct())
         if not n_edges:
             break
         own, other = (
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             for node in ("source", "target")
         )
         chosen = edges.groupBy(*named(node="source"))
-        leaders = materialize(chosen.agg(*named(component=f"min(least({own}, {other})).id")))
+        leaders = stored(chosen.agg(*named(component=f"min(least({own}, {other})).id")))
         steps.append(leaders)
         for end, far_end in (("source", "target"), ("target", "source")):
             merged = edges.join(leaders.withColumnRenamed("node", end), end)
@@ -48,14 +48,14 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """The fewest `hops` from each `source` to every other `target` that links lead to.
 
     Each step doubles the length covered, by extending only the longest paths known. Loops end by
-    themselves, since going round one is never shortest. In a hierarchy the result has a row per
-    node and level above it, however many nodes hang below any one parent.
+    themselves, since going round one is never shortest. The result has a row per connected pair,
+    so this is for the small part of a graph that `upstream_sums` cannot do without.
     """
     direct = links.where("source != target").selectExpr("source", "target", "1 AS hops")
     candidates, covered = direct, 1
     while True:
         shortest = candidates.groupBy("source", "target").agg(*named(hops="min(hops)"))
-        paths, longest = materialize_measured(shortest, F.max("hops"))
+        paths, longest = stored_measured(shortest, F.max("hops"))
         if longest != covered:
             return paths
         extended = (
@@ -66,3 +66,77 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             .where("source != target")
         )
         candidates, covered = paths.unionByName(extended), 2 * covered
+
+
+def upstream_sums(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per `node`, its other columns summed over itself and all nodes that lead to it, each once.
+
+    `depth` is the fewest links from the farthest of them. Links are distinct and join two different
+    nodes. Trees, however deep or wide, are summed with one row per node. Only beyond a fork or on a
+    loop can a node be reached twice; paths are listed just there, a whole tree being one stop.
+    """
+    sums = [name for name in nodes.columns if name != "node"]
+    merged = {**{name: f"sum({name})" for name in sums}, "depth": "max(depth)"}
+    alone = extend(nodes, depth="0")
+    trees = _tree_sums(alone, links, merged)
+
+    def stops(condition: str, name: str) -> DataFrame:
+        return trees.where(condition).selectExpr(f"node AS {name}")
+
+    settled = trees.where("NOT tangled")
+    attached = settled.selectExpr("parent AS node", *sums, "depth + 1 AS depth").unionByName(alone)
+    gathered = attached.groupBy("node").agg(*named(**merged))
+    tangled = gathered.join(stops("tangled", "node"), "node", "left_semi")
+    forks = settled.where("forks").select("node", *merged)
+
+    paths = shortest_paths(links.join(stops("tangled OR forks", "source"), "source", "left_semi"))
+    sources = tangled.unionByName(forks).withColumnRenamed("node", "source")
+    arrived = paths.join(sources, "source").selectExpr(
+        "target AS node", *sums, "depth + hops AS depth"
+    )
+    untangled = tangled.unionByName(arrived).groupBy("node").agg(*named(**merged))
+    return settled.select("node", *merged).unionByName(untangled)
+
+
+def _tree_sums(alone: DataFrame, links: DataFrame, merged: dict[str, str]) -> DataFrame:
+    """Sums along the links of nodes with one `parent`; they are whole unless a node is `tangled`.
+
+    By pointer doubling: a node holds the sums of all within `covered` links below it, and hands
+    them to the node that far `above`.
+    """
+    outlets = links.groupBy(*named(node="source")).agg(
+        *named(forks="count(*) > 1", parent="if(count(*) = 1, min(target), NULL)")
+    )
+    forked = links.join(outlets.where("forks").selectExpr("node AS source"), "source", "left_semi")
+    parts = [
+        alone,
+        extend(outlets, above="parent"),
+        forked.selectExpr("target AS node", "true AS tangled"),
+    ]
+    state = named(
+        **merged,
+        parent="max(parent)",
+        above="max(above)",
+        forks="count_if(forks) > 0",
+        tangled="count_if(tangled) > 0",
+    )
+    covered = 1
+    while True:
+        # Depths in a tree have no gaps, so whatever lies beyond a gap is going round a loop.
+        unfinished = F.expr(
+            f"any(depth = {covered - 1}) AND ({covered} = 1 OR any(depth = {covered - 2}))"
+        )
+        trees, goes_on = stored_measured(
+            union_all(parts).groupBy("node").agg(*state), unfinished
+        )
+        if not goes_on:
+            return extend(trees, tangled=f"tangled OR depth = {covered - 1}")
+        rising = trees.where("above IS NOT NULL")
+        handed = extend(rising, node="above", depth=f"depth + {covered}")
+        onward = rising.selectExpr("node AS via", "above")
+        parts = [
+            trees.drop("above"),
+            handed.select("node", *merged, "tangled"),
+            rising.selectExpr("node", "above AS via").join(onward, "via").drop("via"),
+        ]
+        covered *= 2

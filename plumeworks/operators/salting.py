@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend
 from plumeworks.operators.slicing import hot_key_rows, shuffle_partitions
-from plumeworks.storage.scratch import materialize_counted
+from plumeworks.storage.scratch import stored_counted
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def split_by_size(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | Non
     """
     limit = hot_key_rows(rows.sparkSession)
     sizes = rows.groupBy(key).count()
-    large = LargeKeys(*materialize_counted(sizes.where(f"count > {limit}").select(key)))
+    large = LargeKeys(*stored_counted(sizes.where(f"count > {limit}").select(key)))
     if not large.size:
         return rows, None
     return large.join_to(rows, key, "left_anti"), large.join_to(rows, key, "left_semi")

@@ -6,7 +6,7 @@ from plumeworks.functions.columns import named
 from plumeworks.functions.utc import later
 from plumeworks.operators.asof import join_as_of
 from plumeworks.operators.salting import split_by_size
-from plumeworks.storage.scratch import materialize
+from plumeworks.storage.scratch import stored
 
 
 def throttle(rows: DataFrame, key: str, time: str, wait: int) -> DataFrame:
@@ -32,14 +32,14 @@ def _walk(rows: DataFrame, key: str, time: str, wait: int) -> DataFrame:
 
 def _leap(rows: DataFrame, key: str, time: str, wait: int) -> DataFrame:
     """Point each row at the one that would pass next, then double the pointers' reach in turn."""
-    instants = materialize(rows.select(key, time))
+    instants = stored(rows.select(key, time))
     waiting = instants.selectExpr("*", f"{later(time, wait - 1)} AS _blocked_until")
     pointed = join_as_of(waiting, instants, [key], "_blocked_until", time, upcoming="_next")
     leaps = pointed.where("_next IS NOT NULL").selectExpr(key, time, f"_next.{time} AS _lands_at")
-    passed = materialize(instants.groupBy(key).agg(*named(**{time: f"min({time})"})))
-    while not (leaps := materialize(leaps)).isEmpty():
+    passed = stored(instants.groupBy(key).agg(*named(**{time: f"min({time})"})))
+    while not (leaps := stored(leaps)).isEmpty():
         reached = passed.join(leaps, [key, time]).selectExpr(key, f"_lands_at AS {time}")
-        passed = materialize(passed.unionByName(reached))
+        passed = stored(passed.unionByName(reached))
         onward = leaps.selectExpr(key, f"{time} AS _lands_at", "_lands_at AS _beyond")
         leaps = leaps.join(onward, [key, "_lands_at"]).selectExpr(key, time, "_beyond AS _lands_at")
     return rows.join(passed, [key, time], "left_semi")

@@ -14,7 +14,7 @@ from plumeworks.functions.readings import CONDITIONS, GASES
 from plumeworks.functions.utc import day_start, hour_start, month_start
 from plumeworks.plans.datasets import QUALITY, RESET_ALLOWED, Load
 from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES
-from plumeworks.plans.totals import Grain, mean_of
+from plumeworks.plans.totals import Grain, enrich_totals, mean_of
 from plumeworks.plans.trends import asset_trends, with_asset_labels
 from plumeworks.sources.feeds import ASSETS
 from plumeworks.storage.tables import TableSpec
@@ -76,6 +76,12 @@ class GoldTable:
         """The table's rows for cleaned readings and the two registers."""
         return self.label(self.summarize(self.grain.of_cleaned(cleaned, assets, sites)), assets)
 
+    def from_totals(self, totals: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
+        """The table's rows for `reading_totals` over its own period or a shorter one."""
+        regrouped = totals.withColumn("timestamp", self.grain.period("timestamp"))
+        enriched = enrich_totals(regrouped, assets, sites, self.grain.keys)
+        return self.label(self.summarize(enriched), assets)
+
     def from_snapshot(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's rows straight from raw snapshots, storing nothing on the way."""
         summary = self.summarize(self.grain.of_snapshot(spark, data_dir))

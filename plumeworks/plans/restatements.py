@@ -9,9 +9,11 @@ from plumeworks.functions.columns import named
 from plumeworks.functions.readings import TOLERANCE
 from plumeworks.operators.versions import pair_snapshots
 from plumeworks.plans.gold import ASSET_DAYS, DAILY_KEY, daily_asset_emissions
-from plumeworks.plans.silver import clean_readings, leading_columns, reading_series
-from plumeworks.sources.arrivals import RUN_DEADLINES, received_between
+from plumeworks.plans.ledger import Touched, arrival_entries, post
+from plumeworks.plans.silver import clean_readings, leading_columns
+from plumeworks.sources.arrivals import RUN_DEADLINES
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
+from plumeworks.storage.scratch import materialize, stored
 
 _FIGURES = ("measurement_count", "critical_alerts", "avg_methane_level")
 
@@ -22,12 +24,16 @@ def daily_restatements(
     """Asset days before `deadline` that are new or different since it, with both versions."""
     # Fills only look back, and undated readings sort first, so later days cannot matter.
     relevant = raw.where(F.col("timestamp").isNull() | (F.col("timestamp") < deadline))
-    now = leading_columns(relevant, through="methane_level")
-    then = leading_columns(received_between(relevant, end=deadline), through="methane_level")
-    series = reading_series(then)
+    numbered = relevant.withColumn("arrival_run", (F.col("received_at") >= deadline).cast("int"))
+    # Only the asset days within reach of a late reading are cleaned, with it and without.
+    ledger = post([arrival_entries(numbered)])
+    touched = Touched(since=0, ledger=stored(ledger.where("needed_in > 0")))
+    columns = leading_columns(numbered, through="methane_level").columns
+    now = materialize(touched.needed(numbered.select(*columns, "arrival_run")))
+    then = now.where("arrival_run = 0")
 
     def report(readings: DataFrame) -> DataFrame:
-        cleaned = clean_readings(readings, series).where("timestamp IS NOT NULL")
+        cleaned = clean_readings(readings).where("is_revised AND timestamp IS NOT NULL")
         totals = ASSET_DAYS.of_cleaned(cleaned, assets, sites)
         return daily_asset_emissions(totals, gases=["methane_level"])
 

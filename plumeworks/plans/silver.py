@@ -1,6 +1,7 @@
 """Silver: readings that are typed, gap-filled, labelled and scored."""
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +106,21 @@ def clean_readings(raw: DataFrame, series: Series | None = None) -> DataFrame:
     return fill_and_score(with_estimates(raw, series))
 
 
-def stamped(cleaned: DataFrame) -> DataFrame:
-    """Add the time of processing, as the stored silver table keeps it."""
-    return cleaned.withColumn("processed_timestamp", F.current_timestamp())
+def stamped(cleaned: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """Add the time of processing ahead of the score, as the stored silver table keeps it."""
+    stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at)
+    columns = cleaned.columns
+    columns.insert(columns.index("data_quality_score"), stamp.alias("processed_timestamp"))
+    return cleaned.select(*columns)
 
 
-def silver_load(raw: DataFrame) -> Load:
-    """The silver table for these raw readings, with its warning rules counted after filling."""
-    return Load(SILVER, clean_readings(leading_columns(raw)), tuple(RULES.values()), stamped)
+def silver_load(raw: DataFrame, processed_at: datetime | None = None) -> Load:
+    """The silver table for these raw readings, with its warning rules counted after filling.
+
+    Give `processed_at` to make a run reproducible; it defaults to the time of the write.
+    """
+    cleaned = clean_readings(READINGS.conform(leading_columns(raw)))
+    return Load(SILVER, cleaned, tuple(RULES.values()), lambda rows: stamped(rows, processed_at))
 
 
 def cleaned_snapshot(

@@ -64,9 +64,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check month by month that the daily and monthly tables account for every raw reading."""
     raw, assets, sites = (feed.read(spark, data_dir) for feed in (READINGS, ASSETS, SITES))
     days = materialize(reading_totals(cleaned_snapshot(spark, data_dir), day_start))
-    months = extend(days, timestamp=month_start("timestamp"))
-    daily = DAILY.summarize(enrich_totals(days, assets, sites, DAILY.grain.keys))
-    monthly = MONTHLY.summarize(enrich_totals(months, assets, sites, MONTHLY.grain.keys))
+    daily, monthly = (table.from_totals(days, assets, sites) for table in (DAILY, MONTHLY))
     return reconcile(raw, assets, sites, daily, monthly)
 
 

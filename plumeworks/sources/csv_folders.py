@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named, quoted
-from plumeworks.functions.parsing import parse
 from plumeworks.session import default_settings, run_concurrently
 from plumeworks.sources.feeds import Feed
 from plumeworks.sources.landed import QUOTED_FIELD, header_names, read_landed_files, text_records
@@ -90,12 +89,6 @@ class CsvFolders:
             "value AS content",
         )
 
-    def typed(self, records: DataFrame, feed: Feed) -> DataFrame:
-        """Give the known columns their types. A value that does not fit becomes null."""
-        if not feed.hand_kept:
-            return records
-        return records.withColumns({name: parse(name, to) for name, to in feed.columns.items()})
-
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Create a feed's folder. Reading it back changes nothing but empty text, to null."""
         rows.write.options(

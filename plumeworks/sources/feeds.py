@@ -6,6 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumeworks.functions.parsing import parse
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,6 +34,18 @@ class Feed:
         """The known columns of the feed's snapshot in `data_dir`."""
         return spark.read.schema(self.schema).parquet(self.snapshot_path(data_dir))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give known columns their declared types, such as after a load that inferred others.
+
+        A value that does not fit becomes null.
+        """
+        columns = {}
+        for name, found in rows.dtypes:
+            if (wanted := self.columns.get(name, found)) != found:
+                is_text = found == "string"
+                columns[name] = parse(name, wanted) if is_text else rows[name].try_cast(wanted)
+        return rows.withColumns(columns)
+
 
 class FeedSource(Protocol):
     """Where bronze tables come from. Rules are checked on the records before they are typed."""
@@ -39,9 +53,6 @@ class FeedSource(Protocol):
     def records(self, feed: Feed) -> DataFrame:
         """The feed's records as delivered."""
 
-    def typed(self, records: DataFrame, feed: Feed) -> DataFrame:
-        """The records with the feed's column types."""
-
 
 @dataclass(frozen=True)
 class Snapshots:
@@ -53,9 +64,6 @@ class Snapshots:
     def records(self, feed: Feed) -> DataFrame:
         return feed.read(self.spark, self.data_dir)
 
-    def typed(self, records: DataFrame, feed: Feed) -> DataFrame:
-        return records
-
 
 _READING_COLUMNS = {
     "emission_id": "bigint",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.operators.joins import join_null_safe
-from plumeworks.storage.scratch import materialize_measured
+from plumeworks.storage.scratch import stored_measured
 from plumeworks.storage.tables import Table, partition_name
 
 
@@ -25,7 +25,7 @@ def merge(
     touched = None
     if partitioning := table.spec.partitioning:
         partitions = F.collect_set(partition_name(partitioning))
-        changes, touched = materialize_measured(changes, partitions)
+        changes, touched = stored_measured(changes, partitions)
     table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
 
 

@@ -43,20 +43,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like `materialize`, also giving a small aggregate of the rows at no extra pass."""
-    observation = Observation()
-    kept = materialize(rows.observe(observation, measure.alias("value")))
-    return kept, observation.get["value"]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, also giving the number of rows."""
-    return materialize_measured(rows, F.count("*"))
-
-
 def stored(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet: slower to write, yet Spark then knows the true size."""
+    """Like `materialize`, but as Parquet: slower to write, yet Spark then knows the true size.
+
+    Loops must use this. A checkpoint inherits its plan's size estimate, which each join multiplies,
+    and after a dozen steps the number has so many digits that planning takes minutes.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
     write_parquet(rows, folder, short_lived=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `stored`, also giving a small aggregate of the rows at no extra pass."""
+    observation = Observation()
+    kept = stored(rows.observe(observation, measure.alias("value")))
+    return kept, observation.get["value"]
+
+
+def stored_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `stored`, also giving the number of rows."""
+    return stored_measured(rows, F.count("*"))

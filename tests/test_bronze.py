@@ -44,7 +44,7 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path, values):
     jobs = [{"travel_miles": miles, "notes": notes} for miles, notes in values]
     source = CsvFolders(spark, tempfile.mkdtemp(dir=tmp_path))
     source.write(frame(spark, feeds.MAINTENANCE, jobs), feeds.MAINTENANCE)
-    loaded = source.typed(source.records(feeds.MAINTENANCE), feeds.MAINTENANCE)
+    loaded = source.records(feeds.MAINTENANCE)
     expected = in_order((miles, notes or None) for miles, notes in values)
     assert sorted(tuples(loaded, "travel_miles", "notes"), key=repr) == sorted(expected, key=repr)
 

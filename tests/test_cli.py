@@ -8,6 +8,8 @@ import pytest
 from plumeworks import cli
 from plumeworks.expected_sql import expected_sql
 from plumeworks.jobs import all_jobs
+from plumeworks.plans import bronze
+from plumeworks.plans.gold import DAILY, MONTHLY
 from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import ASSETS, CONFIG_CHANGES, READINGS, SITES
 from plumeworks.streaming.live import LIVE_JOBS
@@ -61,7 +63,7 @@ def deliver(spark, tmp_path):
 def test_a_build_reports_refused_feeds_and_can_be_queried(
     run, result_of, warehouse, feeds_dir, awkward_dir
 ):
-    assert run("build", "--feeds", feeds_dir) == cli.REFUSED_EXIT_STATUS
+    assert run("build", "--feeds", feeds_dir) == cli.BAD_DATA_EXIT_STATUS
     for name in ("gold_monthly_site_emissions", "enriched_sensor_emissions"):
         expected = duckdb_result(awkward_dir, expected_sql(name))
         result = result_of("sql", f"SELECT * FROM {warehouse.qualified(name)}")
@@ -83,6 +85,20 @@ def test_scheduled_runs_repair_fills_and_survive_compaction(run, result_of, ware
     assert figures == [(at(day), level, 1) for day, level in enumerate([2, 6, 4, 4])]
 
 
+def test_reconciling_finds_stale_reports_and_status_shows_the_audit(run, deliver, capsys):
+    def build(readings, *datasets):
+        folder = deliver([(READINGS, readings), (ASSETS, [{"asset_id": 1}] * 2), (SITES, [])])
+        assert run("build", "--feeds", folder, *(f"--dataset={name}" for name in datasets)) == 0
+
+    needed = [table.spec.name for table in (*bronze.UNCHECKED, DAILY, MONTHLY)]
+    build([reading(at(), 150.0)], "silver_sensor_emissions", *needed)
+    assert run("reconcile") == 0
+    assert run("status") == 0
+    assert "n_rows=1 valid_methane_level=1" in capsys.readouterr().out
+    build([reading(at(), 150.0), reading(at(40), 1.0)], "bronze_sensor_emissions")
+    assert run("reconcile") == cli.BAD_DATA_EXIT_STATUS
+
+
 def test_a_change_feed_shows_what_each_load_altered(run, result_of, deliver):
     name = "bronze_asset_config_changes"
     for ids in ([1, 2, 2, 2], [1, 2, 3]):

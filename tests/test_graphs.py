@@ -3,15 +3,18 @@ from collections import defaultdict
 
 import pytest
 
-from plumeworks.operators.graphs import connected_components, shortest_paths
+from plumeworks.operators.graphs import connected_components, shortest_paths, upstream_sums
 from tests.support import table, tuples
 
 _pick = random.Random(4).randrange
+DIAMOND = [(0, 1), (0, 2), (1, 3), (2, 3)]
 GRAPHS = {
     "empty": [],
     "long_chain": [(n, n + 1) for n in range(150)],
     "star": [(n, 0) for n in range(200)],
     "loops": [(1, 1), (2, 3), (3, 2), *((10 + n, 10 + (n + 1) % 9) for n in range(9))],
+    "diamonds": [(3 * n + a, 3 * n + b) for n in range(5) for a, b in DIAMOND],
+    "trees_into_a_loop": [*((n, n // 2) for n in range(2, 40)), (1, 9), (50, 9), (50, 7), (51, 50)],
     "random": [(_pick(120), _pick(120)) for _ in range(110)],
 }
 
@@ -46,3 +49,28 @@ def test_connected_components(spark, links):
     for node, component in tuples(result):
         found[component].append(node)
     assert set(map(tuple, found.values())) == {tuple(sorted(nodes)) for nodes in expected.values()}
+
+
+@pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
+def test_upstream_sums(spark, links):
+    groups = {node: {node: 0} for link in [*links, (999,)] for node in link}
+    for (source, target), hops in distances(links).items():
+        groups[target][source] = hops
+    nodes = table(spark, "node bigint, weight bigint", [(node, node) for node in groups])
+    proper = table(spark, "source bigint, target bigint", {(a, b) for a, b in links if a != b})
+    expected = [(node, sum(group), max(group.values())) for node, group in groups.items()]
+    assert tuples(upstream_sums(nodes, proper)) == sorted(expected)
+
+
+def test_a_chain_too_long_to_list_its_paths_is_summed(spark):
+    length = 50_000
+    nodes = spark.range(length).selectExpr("id AS node", "1L AS size")
+    links = spark.range(1, length).selectExpr("id - 1 AS source", "id AS target")
+    assert upstream_sums(nodes, links).where("size = node + 1 AND depth = node").count() == length
+
+
+def test_the_many_steps_of_a_long_chain_stay_cheap_to_plan(spark):
+    length = 200_000
+    links = spark.range(1, length).selectExpr("id - 1 AS source", "id AS target")
+    sizes = connected_components(links).groupBy("component").count()
+    assert tuples(sizes, "count") == [(length,)]

@@ -6,7 +6,7 @@ from plumeworks.changes import asset_config, corrections, valves
 from plumeworks.functions.readings import MEASURES
 from plumeworks.plans import bronze
 from plumeworks.plans.enriched import enrich
-from plumeworks.plans.gold import DAILY, TRENDS
+from plumeworks.plans.gold import DAILY, GOLD_TABLES, TRENDS
 from plumeworks.plans.ledger import LEDGER
 from plumeworks.plans.refresh import ResetNotAllowedError, ScheduledRefresh
 from plumeworks.plans.silver import SILVER, clean_readings
@@ -29,7 +29,7 @@ def registers(spark):
 def assert_equal_to_rebuild(refresh, raw, registers):
     cleaned = clean_readings(raw).drop("received_at")
     assert_same_rows(tuples(refresh.table(SILVER).read(), *cleaned.columns), tuples(cleaned))
-    for gold in (DAILY, TRENDS):
+    for gold in GOLD_TABLES:
         rebuilt = gold.load(enrich(cleaned, *registers)).rows
         assert_same_rows(tuples(refresh.table(gold.spec).read()), tuples(rebuilt))
 

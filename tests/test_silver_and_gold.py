@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from plumeworks.functions.columns import extend
 from plumeworks.plans.gold import DAILY, MONTHLY, TRENDS
 from plumeworks.plans.silver import SILVER, clean_readings, silver_load
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
@@ -54,6 +55,22 @@ def test_silver_counts_violations_after_filling_and_keeps_the_rows(spark, wareho
     assert warehouse.table(SILVER).read().where("processed_timestamp IS NOT NULL").count() == 2
 
 
+def test_silver_types_a_bronze_table_whose_types_were_inferred(spark, warehouse):
+    raw = frame(spark, READINGS, [reading(at(), 2.5, flow_rate="4"), reading(at(1))])
+    inferred = extend(
+        raw,
+        asset_id="int(asset_id)",
+        site_id="'12.7'",
+        methane_level="coalesce(string(methane_level), 'ERR')",
+        flow_rate="double(flow_rate)",
+    )
+    silver = silver_load(inferred, processed_at=at(9)).save(warehouse)
+    assert silver.dtypes == silver_load(raw).save(warehouse).dtypes
+    assert silver.columns[-2:] == ["processed_timestamp", "data_quality_score"]
+    values = tuples(silver, "site_id", "methane_level", "flow_rate", "processed_timestamp")
+    assert values == [(None, 2.5, 4, at(9))] * 2
+
+
 def test_repeated_register_ids_multiply_readings(report):
     raw = [reading(at(), 1.0), reading(at(hours=1), 4.0, site_id=2)]
     daily = report(DAILY, raw, [{"asset_id": 1}] * 2, [{"site_id": 1}] * 2)
