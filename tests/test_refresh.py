@@ -58,6 +58,20 @@ def test_tables_catch_up_after_a_crash_or_skipped_runs(spark, warehouse, registe
     assert_equal_to_rebuild(refresh, frame(spark, READINGS, HISTORY + LATE), registers)
 
 
+def test_a_late_reading_reaches_the_weekly_means_of_seven_more_days(spark, warehouse, registers):
+    history = [reading(at(day, hour), float(day)) for day in range(-9, 19) for hour in range(1, 5)]
+    late = [reading(at(3), 900.0)]
+    refresh = ScheduledRefresh(warehouse, *registers, keep_silver=False)
+    for run, arrivals in enumerate([history, late]):
+        refresh.run(run, frame(spark, READINGS, arrivals), reports=[TRENDS])
+    trends = refresh.table(TRENDS.spec)
+    cleaned = clean_readings(frame(spark, READINGS, history + late))
+    assert_same_rows(tuples(trends.read()), tuples(TRENDS.from_cleaned(cleaned, *registers)))
+    # The reading may also have changed the next day's fills, whose week ends on 12 February.
+    untouched = trends.partitions() - set(trends.written_after(0).folders)
+    assert untouched == {"2024-01-22", "2024-02-19"}
+
+
 def test_complete_readings_are_never_rewritten(spark, warehouse, registers):
     others = {**dict.fromkeys(MEASURES[1:], 1.0), "flow_rate": "1"}
     first = [reading(at(), 2.0, **others), reading(at(hours=2), None, **others)]
