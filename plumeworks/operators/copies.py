@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.operators.slicing import hot_key_rows, shuffle_partitions
+from plumeworks.operators.slicing import hot_key_rows, spread_by
 
 COPIES = "_copies"
-COPY_NUMBER = "_copy_number"
 
 
-def fold_copies(rows: DataFrame, keep: int = 1) -> DataFrame:
-    """Keep `keep` numbered copies of each row; the last stands for itself and all the rest."""
-    counted = rows.groupBy(*rows.columns).agg(*named(_total="count(*)"))
-    numbered = extend(counted, **{COPY_NUMBER: f"explode(sequence(1, least(_total, {keep})))"})
-    copies = f"if({COPY_NUMBER} = {keep}, _total - {keep} + 1, 1)"
-    return extend(numbered, **{COPIES: copies}).drop("_total")
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of `COPIES`."""
+    return rows.groupBy(*rows.columns).agg(*named(**{COPIES: "count(*)"}))
 
 
-def unfold_copies(rows: DataFrame) -> DataFrame:
-    """Bring the copies back, in lots that are spread over the cluster."""
-    lot_rows = hot_key_rows(rows.sparkSession)
-    lots = extend(rows, _done=f"explode(sequence(0L, {COPIES} - 1, {lot_rows}L))")
-    spread = lots.repartition(shuffle_partitions(rows.sparkSession), *lots.columns)
-    size = f"int(least({COPIES} - _done, {lot_rows}))"
-    repeated = extend(spread, _copy=f"explode(array_repeat(true, {size}))")
-    return repeated.drop(COPIES, COPY_NUMBER, "_done", "_copy")
+def first_copies(folded: DataFrame, limit: int) -> DataFrame:
+    """Bring back up to `limit` copies of each row, in the task that holds it."""
+    repeat = f"explode(array_repeat(true, int(least({COPIES}, {limit}))))"
+    return extend(folded, _copy=repeat).drop(COPIES, "_copy")
+
+
+def further_copies(folded: DataFrame, after: int) -> DataFrame:
+    """Bring back all copies but the first `after`, in lots that are spread over the cluster."""
+    lot_rows = hot_key_rows(folded.sparkSession)
+    remaining = f"explode(sequence({COPIES} - {after}, 1L, -{lot_rows}L))"
+    lots = extend(folded.where(f"{COPIES} > {after}"), **{COPIES: remaining})
+    return first_copies(spread_by(lots, *lots.columns), lot_rows)

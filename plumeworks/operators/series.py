@@ -2,18 +2,19 @@
 
 Without hot keys every method is a plain Spark window. With them, the window runs on each slice of
 a key, which is given the little that it needs to know about its neighbours: the rows of the seam
-between them, or their totals. Each row is still shuffled only once.
+between them, or their totals. Each row is still shuffled only once. Only a key that is flooded with
+identical rows takes a further shuffle, in which they are counted.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import Expression, extend, named, union_all
 from plumeworks.operators.aggregates import Aggregate
-from plumeworks.operators.copies import COPIES, COPY_NUMBER, fold_copies, unfold_copies
+from plumeworks.operators.copies import COPIES, first_copies, fold_copies, further_copies
 from plumeworks.operators.joins import join_null_safe
 from plumeworks.operators.slicing import LENT, SEAM_ROWS, SLICE, Cuts, find_cuts
 from plumeworks.storage.scratch import materialize
@@ -59,8 +60,8 @@ class Series:
         return (*self.keys, SLICE) if self.cuts else self.keys
 
     @property
-    def _heavy_ties(self) -> bool:
-        return self.cuts is not None and self.cuts.heavy_ties
+    def _is_flooded(self) -> Column | None:
+        return self.cuts.is_flooded if self.cuts else None
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """The rows with all the columns of `partition`."""
@@ -69,7 +70,7 @@ class Series:
     def points(self, rows: DataFrame, **aggregates: Expression) -> DataFrame:
         """Reduce rows to one per key and position, partitioned as the next window needs them."""
         rows = self.sliced(rows)
-        if not self._heavy_ties:
+        if self._is_flooded is None:
             rows = rows.repartition(*self.partition)
         return rows.groupBy(*self.partition, *self.order).agg(*named(**aggregates))
 
@@ -93,8 +94,11 @@ class Series:
         The first two include the row itself and the rows that tie with it.
         """
         so_far, from_here, overall = so_far or {}, from_here or {}, overall or {}
-        copies = COPIES if self._heavy_ties else None
-        rows = self.sliced(materialize(fold_copies(rows)) if copies else rows)
+        copies = None if self._is_flooded is None else COPIES
+        if copies:
+            folded = materialize(fold_copies(rows.where(self._is_flooded)))
+            rows = extend(rows.where(~self._is_flooded), **{COPIES: "1L"}).unionByName(folded)
+        rows = self.sliced(rows)
         frames = (
             (so_far, _over(self.partition, self.order)),
             (overall, _over(self.partition)),
@@ -126,7 +130,7 @@ class Series:
                     whole[name] = aggregate.combine(whole[name], part)
         joined = join_null_safe(within, neighbours, self.partition, "left")
         done = extend(joined, **whole).drop(SLICE, *carried)
-        return unfold_copies(done) if copies else done
+        return done.drop(COPIES).unionByName(further_copies(done, after=1)) if copies else done
 
     def _neighbours(
         self, rows: DataFrame, values: Mapping[str, tuple[str, int]], ahead: bool
@@ -134,19 +138,24 @@ class Series:
         reach = max(distance for _, distance in values.values())
         if reach > SEAM_ROWS:
             raise ValueError(f"a series cannot look further than {SEAM_ROWS} rows")
-        order = self.order
-        if self._heavy_ties:
-            # Every copy beyond the first few sees only copies, so one can stand for them all.
-            rows = fold_copies(rows, reach + 1)
-            order = (*order, f"-{COPY_NUMBER}" if ahead else COPY_NUMBER)
-        if self.cuts is not None:
-            rows = self.cuts.overlap(rows, ahead)
-        shift, window = "lead" if ahead else "lag", _over(self.partition, order)
+        if self._is_flooded is None:
+            return self._shifted(rows, values, ahead)
+        # A copy beyond the first few has only copies for neighbours, so it can skip the window.
+        folded = fold_copies(rows.where(self._is_flooded))
+        thinned = rows.where(~self._is_flooded).unionByName(first_copies(folded, reach))
+        own = {name: value for name, (value, _) in values.items()}
+        surplus = extend(further_copies(folded, after=reach), **own)
+        return self._shifted(thinned, values, ahead).unionByName(surplus)
+
+    def _shifted(
+        self, rows: DataFrame, values: Mapping[str, tuple[str, int]], ahead: bool
+    ) -> DataFrame:
+        shift, window = "lead" if ahead else "lag", _over(self.partition, self.order)
         shifted = {name: f"{shift}({value}, {by}) {window}" for name, (value, by) in values.items()}
-        done = extend(rows, **shifted)
-        if self.cuts is not None:
-            done = done.where(f"NOT {LENT}").drop(LENT, SLICE)
-        return unfold_copies(done) if self._heavy_ties else done
+        if self.cuts is None:
+            return extend(rows, **shifted)
+        overlapping = extend(self.cuts.overlap(rows, ahead), **shifted)
+        return overlapping.where(f"NOT {LENT}").drop(LENT, SLICE)
 
     def _slice_totals(self, rows: DataFrame, every: Aggregates, copies: str | None) -> DataFrame:
         """One row for each slice of a key that is cut, even if it has nothing to add."""

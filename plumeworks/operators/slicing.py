@@ -47,8 +47,8 @@ class Cuts:
     bounds: Column
     n_bounds: int
     is_hot: Column
-    # Whole slices' worth of rows are equal in key and order, so no cut can fall between them.
-    heavy_ties: bool
+    # The keys, if any, with whole slices' worth of equal rows, between which no cut can fall.
+    is_flooded: Column | None
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice. A seam belongs to the slice before it."""
@@ -125,12 +125,12 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         position = F.struct(*keys, *columns)
         positions = rows.select(*keys, *named(_position=position, _key_hash=key_hash))
         slices = _full_slices(positions.sample(samples / slice_rows, seed=0), keys, samples)
-        heavy_ties = any(found.n_samples > 2 * samples for found in slices)
-        if not heavy_ties:
+        flooded = {found.key_hash for found in slices if found.n_samples > 2 * samples}
+        if not flooded:
             break
 
     seams = [found for found in slices if found.seam_end is not None]
-    if not seams and not heavy_ties:
+    if not seams and not flooded:
         return None
     bounds = [bound for found in seams for bound in (found.seam_start, found.seam_end)]
     list_type = ArrayType(positions.schema["_position"].dataType)
@@ -140,7 +140,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         bounds=F.from_json(F.lit(f"[{','.join(bounds)}]"), list_type, _JSON_OPTIONS),
         n_bounds=len(bounds),
         is_hot=key_hash.isin(sorted({found.key_hash for found in seams})),
-        heavy_ties=heavy_ties,
+        is_flooded=key_hash.isin(sorted(flooded)) if flooded else None,
     )
 
 
