@@ -55,11 +55,21 @@ def archive_pages(
     records.write.format("warc").mode("append").save(folder)
 
 
-def read_archives(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The records of an archive or a folder of them, in tasks as large as the session's others."""
+def read_archives(
+    spark: SparkSession, path: str, schema: str | None = None, where: Column | str | None = None
+) -> DataFrame:
+    """The records of an archive or a folder of them, in tasks as large as the session's others.
+
+    Whatever `where` says about headers is tested before a record's payload is decoded.
+    """
     register(spark)
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return spark.read.load(path, "warc", schema, partitionBytes=task_bytes)
+    reader = spark.read.options(partitionBytes=task_bytes, pushDown=where is not None)
+    records = reader.load(path, "warc", schema)
+    if where is None:
+        return records
+    # No later condition is moved past this one, so every query on the result pushes the same.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def restore_pages(spark: SparkSession, folder: str, **derived: Column | str) -> DataFrame:
@@ -74,7 +84,7 @@ def restore_pages(spark: SparkSession, folder: str, **derived: Column | str) ->
 
     def records(record_type: str, columns: str) -> DataFrame:
         schema = f"record_type string, page_id string, target_uri string, {columns}"
-        return read_archives(spark, folder, schema).where(F.col("record_type") == record_type)
+        return read_archives(spark, folder, schema, F.col("record_type") == record_type)
 
     responses = records("response", "record_id string, payload binary")
     responses = stored(responses.select(*page, "record_id", *named(**derived)))

@@ -3,7 +3,7 @@
 A row is a record. `file` and `offset` locate it, `headers` has all its headers, and its block is
 split into `http_headers`, if it holds an HTTP message, and `payload`. Any other column stands for
 one header: `target_uri` for `WARC-Target-URI`, or `page_id` for `Page-Id`. Conditions on such
-columns are tested before a block is touched, and a schema without the block's columns reads none.
+columns can be tested before a block is touched, and a schema without its columns reads no block.
 
 Files are opened through `pyarrow.fs`, so a path may be local, HDFS, S3 or GCS.
 """
@@ -80,6 +80,10 @@ class WarcDataSource(datasource.DataSource):
 
     Options: `partitionBytes` for reading, 128 MB by default, and `gzipLevel` for writing, where 0
     gives plain files. A damaged record fails the read with its file and offset.
+
+    With `pushDown` set to true, conditions on headers are tested by the reader. Such a load must
+    serve one query only: Spark 4.1 keeps the conditions last pushed into a Python source, and
+    applies them to every other query on the same load. `pages.read_archives` guards against that.
     """
 
     @classmethod
@@ -91,7 +95,8 @@ class WarcDataSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", 2**27))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        push_down = self.options.get("pushDown", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, partition_bytes, push_down)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -109,11 +114,14 @@ class Ranges(datasource.InputPartition):
 class WarcReader(datasource.DataSourceReader):
     """Plans partitions from file sizes and indexes, and streams them in batches of bounded size."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, push_down: bool):
         self._path, self._schema, self._partition_bytes = _absolute(path), schema, partition_bytes
+        self._push_down = push_down
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        if not self._push_down:
+            return filters
         self._filters = [each for each in filters if self._is_on_header(each)]
         return [each for each in filters if not self._is_on_header(each)]
 
