@@ -116,8 +116,8 @@ def _gap(before: Element, after: Element, window: int) -> int:
         return 0
     if any(element.is_article for element in crossed):
         return window
-    out, into = ([(e.tag, e.classes) for e in way if e.is_container] for way in (left, entered))
+    out, into = ([(e.tag, e.classes) for e in way if e.is_block] for way in (left, entered))
     if out == into and shared.parent is not None:
         # Like wrappers side by side hold the paragraphs or cells of one text.
         return 0
-    return min(window, _LINES_PER_CONTAINER * (len(out) + len(into)))
+    return min(window, _LINES_PER_CONTAINER * sum(element.is_container for element in crossed))

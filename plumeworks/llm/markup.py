@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+(?![a-z])|[0-9][a-z0-9]*")
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,6 +64,7 @@ class Element:
     classes: str = ""
     parent: "Element | None" = None
     depth: int = 0
+    is_block: bool = False
     is_container: bool = False
     is_article: bool = False
     in_article: bool = False
@@ -116,7 +118,7 @@ class _Page:
             return
         if not self._pieces:
             self._line_start = element
-        self._pieces.append(unescape(text))
+        self._pieces.append(_decoded(text))
         if element.in_link:
             self._n_linked += len(self._pieces[-1].strip())
 
@@ -149,6 +151,11 @@ class _Page:
                 break
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. A number too long for `int` to read is cut down first."""
+    return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     given, words = _describe(attributes) if attributes else ({}, frozenset())
     is_block = tag in _BLOCKS
@@ -166,6 +173,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         given.get("class") or given.get("id", ""),
         parent,
         parent.depth + 1,
+        is_block=is_block,
         is_container=tag in _CONTAINERS,
         is_article=is_article,
         in_article=is_article or parent.in_article,
