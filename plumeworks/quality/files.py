@@ -1,12 +1,11 @@
 """Looking into landed CSV files before they are loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.functions.parsing import parse
 from plumeworks.operators.joins import join_summary
 from plumeworks.sources.feeds import FIELD_READINGS
+from plumeworks.sources.inference import inferred_type
 from plumeworks.sources.landed import (
     IS_FEED_FILE,
     read_landed_files,
@@ -16,15 +15,6 @@ from plumeworks.sources.landed import (
 )
 from plumeworks.storage.scratch import materialize
 
-# From narrowest to widest, each with the forms of text that it can hold.
-_CANDIDATE_TYPES = {
-    "int": ("int",),
-    "bigint": ("bigint",),
-    "double": ("double",),
-    "date": ("date",),
-    "timestamp": ("date", "timestamp"),
-}
-
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per feed and column, the narrowest type that every value in every file fits."""
@@ -41,16 +31,10 @@ def infer_column_types(files: DataFrame) -> DataFrame:
             "nullif(get(fields, int(array_position(names, column_name)) - 1), '') AS value",
         )
     )
-    fitting = {f"n_{form}": F.count(parse("value", form)) for form in _CANDIDATE_TYPES}
-    counts = cells.groupBy("feed", "column_name").agg(
-        *named(n_files="count_if(is_header)", n_values="count(value)", **fitting)
-    )
-    choices = " ".join(
-        f"WHEN {' + '.join(f'n_{form}' for form in forms)} THEN '{name}'"
-        for name, forms in _CANDIDATE_TYPES.items()
+    figures = named(
+        inferred_type=inferred_type("value"), n_files="count_if(is_header)", n_values="count(value)"
     )
-    inferred = f"CASE n_values WHEN 0 THEN 'string' {choices} ELSE 'string' END AS inferred_type"
-    return counts.selectExpr("feed", "column_name", inferred, "n_files", "n_values")
+    return cells.groupBy("feed", "column_name").agg(*figures)
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -1,18 +1,30 @@
-"""Feeds as folders of CSV files with headers: `BASE/FEED/*.csv`."""
+"""Feeds as folders of CSV files with headers: `BASE/FEED/*.csv`.
 
+An exported feed is loaded exactly or not at all. Line ends may be mixed and blank lines are
+skipped, but a ragged line, a value that does not fit its column or a drifting header is an error.
+Neither the size of a file nor the way it is split has any bearing on the rows.
+"""
+
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named, quoted
 from plumeworks.session import default_settings, run_concurrently
-from plumeworks.sources.feeds import Feed
-from plumeworks.sources.landed import QUOTED_FIELD, header_names, read_landed_files, text_records
+from plumeworks.sources.arrivals import received_between
+from plumeworks.sources.feeds import Feed, UnreadableFeedError
+from plumeworks.sources.inference import as_inferred, inferred_type
+from plumeworks.sources.landed import header_names, read_landed_files, split_fields, text_records
+from plumeworks.sources.multiline import IS_WELL_QUOTED, record_texts
 from plumeworks.storage.files import Files
-from plumeworks.storage.scratch import temporary_folder
+from plumeworks.storage.scratch import materialize, temporary_folder
 
 # RFC 4180, with text left exactly as it is. A time without a zone is UTC.
 _DIALECT = {
@@ -25,7 +37,10 @@ _DIALECT = {
 }
 _READ_OPTIONS = {
     **_DIALECT,
-    "multiLine": "true",
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    # Otherwise a query for a few columns would not notice that a line's fields are shifted.
+    "columnPruning": "false",
     "enforceSchema": "false",
     # Left to itself, Spark would also accept a bare year, or a time of day as one of today.
     "timestampFormat": "yyyy-MM-dd['T'][ ][HH:mm[:ss[.SSSSSSSSS]]][XXX][X]",
@@ -34,13 +49,23 @@ _READ_OPTIONS = {
 # Spark otherwise takes the pattern for a folder that a stream wrote, and logs a long warning.
 _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
-# A file whose fields may span lines cannot be split, so size is what keeps reads parallel.
-_RECORDS_PER_FILE = 500_000
-LARGE_FILE_SETTING = "spark.plumeworks.largeFileBytes"
-DEFAULT_LARGE_FILE_BYTES = 256 * 2**20
+# How Spark reports a file or a record that it cannot parse.
+_READ_FAILURE = re.compile(r"\[(?:FAILED_READ_FILE|MALFORMED_(?:CSV_)?RECORD).*|TextParsingE.*")
+
+Period = tuple[datetime | None, datetime | None]
 
-_FIELD = f'(?:{QUOTED_FIELD}|[^",]*+)'
-_IS_WHOLE_RECORD = rf"""NOT contains(value, '"') OR value RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'"""
+
+@contextmanager
+def reading(feed: Feed) -> Iterator[None]:
+    """Turn a failure to read the feed, which shows only once Spark runs, into one kind of error."""
+    try:
+        yield
+    except FileNotFoundError as error:
+        raise UnreadableFeedError(str(error)) from error
+    except (PySparkException, Py4JJavaError) as error:
+        if not (reasons := dict.fromkeys(_READ_FAILURE.findall(str(error)))):
+            raise
+        raise UnreadableFeedError(f"feed {feed.name}: {' '.join(reasons)[:2000]}") from error
 
 
 @dataclass(frozen=True)
@@ -54,21 +79,25 @@ class CsvFolders:
         """The folder that holds a feed's files."""
         return f"{self.base_path.rstrip('/')}/{feed.name}"
 
+    def has_files(self, feed: Feed) -> bool:
+        """Whether anything has been delivered for a feed."""
+        return Files(self.spark).matches(self._pattern(feed))
+
     def records(self, feed: Feed) -> DataFrame:
         """A feed's `*.csv` files: its known columns, then any others that they have.
 
         Empty fields and absent columns are null, and a missing folder is an error. Hand-kept files
         come as text, to be typed once their ids have been checked; exported ones come typed.
         """
-        files = Files(self.spark)
-        if not files.exists(self.folder(feed)):
+        if not Files(self.spark).exists(self.folder(feed)):
             raise FileNotFoundError(f"feed {feed.name} has no folder at {self.folder(feed)}")
-        pattern = f"{self.folder(feed)}/*.csv"
-        if not files.matches(pattern):
+        if not self.has_files(feed):
             return _known_columns_first(self.spark.range(0).select(), feed)
+        pattern = self._pattern(feed)
         with default_settings(self.spark, _PLAIN_FILES):
             if not feed.hand_kept:
-                return _known_columns_first(self._read_export(pattern, feed), feed)
+                read = self._read_free_text if feed.free_text else self._read_lines
+                return _infer_unknown_columns(_known_columns_first(read(feed), feed), feed)
             whole = self.spark.read.text(pattern, wholetext=True)
         return _text_by_header(whole.selectExpr("_metadata.file_path", "value AS content"), feed)
 
@@ -78,7 +107,9 @@ class CsvFolders:
         An exported feed gives typed rows and must have exactly its known columns. A hand-kept one
         gives a row per file, as `sources.landed` takes them.
         """
-        pattern = f"{self.folder(feed)}/*.csv"
+        if feed.free_text:
+            raise ValueError(f"feed {feed.name} cannot be streamed: its records may span lines")
+        pattern = self._pattern(feed)
         with default_settings(self.spark, _PLAIN_FILES):
             if not feed.hand_kept:
                 return self.spark.readStream.options(**_READ_OPTIONS).csv(pattern, feed.schema)
@@ -91,53 +122,66 @@ class CsvFolders:
 
     def write(self, rows: DataFrame, feed: Feed) -> None:
         """Create a feed's folder. Reading it back changes nothing but empty text, to null."""
-        rows.write.options(
-            **_DIALECT,
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-            maxRecordsPerFile=_RECORDS_PER_FILE,
-        ).csv(self.folder(feed))
-
-    def _read_export(self, pattern: str, feed: Feed) -> DataFrame:
-        """Known columns get their declared types; only unknown ones cost a pass to infer theirs.
+        writer = rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        writer.csv(self.folder(feed))
 
-        Spark binds fields by position, so a file whose header differs from the others' is refused.
-        """
-        dialect = {**_READ_OPTIONS, "multiLine": not self._should_split(pattern)}
+    def _pattern(self, feed: Feed) -> str:
+        return f"{self.folder(feed)}/*.csv"
 
-        def read(**options: str | bool) -> DataFrame:
-            return self.spark.read.options(**dialect).csv(pattern, **options)
+    def _read_lines(self, feed: Feed) -> DataFrame:
+        def read(schema: str | None = None) -> DataFrame:
+            return self.spark.read.options(**_READ_OPTIONS).csv(self._pattern(feed), schema)
 
-        found = read().dtypes
-        if any(_tidy(name) not in feed.columns for name, _ in found):
-            found = read(inferSchema=True).dtypes
-        columns = [f"{quoted(name)} {feed.columns.get(_tidy(name), kind)}" for name, kind in found]
-        return read(schema=", ".join(columns)) if columns else self.spark.range(0).select()
+        names = read().columns
+        return read(_schema(names, feed)) if names else self.spark.range(0).select()
 
-    def _should_split(self, pattern: str) -> bool:
-        """Whether a file is too large for one task, and a scan shows that no field spans lines."""
-        large = int(self.spark.conf.get(LARGE_FILE_SETTING, str(DEFAULT_LARGE_FILE_BYTES)))
-        lines = self.spark.read.text(pattern)
-        if lines.where(f"_metadata.file_size > {large}").isEmpty():
-            return False
-        return lines.where(f"NOT ({_IS_WHOLE_RECORD})").isEmpty()
+    def _read_free_text(self, feed: Feed) -> DataFrame:
+        records = materialize(record_texts(self.spark, self._pattern(feed)))
+        files = records.groupBy("file").agg(
+            *named(header="min(struct(place, text))", is_sound=f"every({IS_WELL_QUOTED})")
+        )
+        header = f"transform({split_fields('header.text')}, name -> lower(trim(name)))"
+        kinds = files.groupBy("is_sound", *named(names=header)).agg(*named(file="min(file)"))
+        kinds = kinds.orderBy("is_sound", "file").take(2)
+        if not kinds:
+            return self.spark.range(0).select()
+        if not kinds[0].is_sound:
+            raise UnreadableFeedError(f"{kinds[0].file} has a stray quote or line end")
+        if len(kinds) > 1:
+            raise UnreadableFeedError(f"{kinds[1].file} does not conform to {kinds[0].file}")
+        given = kinds[0].names
+        names = [f"_c{n}" if name in ("", *given[:n]) else name for n, name in enumerate(given)]
+        body = records.join(files.select("file", "header.place"), ["file", "place"], "left_anti")
+        fields = F.from_csv("text", _schema(names, feed), _READ_OPTIONS)
+        return body.select(F.inline(F.array(fields)))
 
 
 def export_feeds(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed], base_path: str
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Iterable[Feed],
+    base_path: str,
+    received: Period = (None, None),
 ) -> CsvFolders:
-    """Deliver snapshots, with all their columns, as folders of several CSV files each."""
+    """Deliver snapshots, with all their columns, as folders of several CSV files each.
+
+    Only what was `received` in a period is delivered. A feed that does not say when its rows came
+    was there from the start.
+    """
     folders = CsvFolders(spark, base_path)
     cores = max(spark.sparkContext.defaultParallelism, 2)
 
     def export(feed: Feed) -> None:
         if feed.hand_kept:
-            rows = _text_by_header(read_landed_files(spark, data_dir, feed), feed)
-        else:
+            files = received_between(read_landed_files(spark, data_dir, feed), *received)
+            folders.write(_text_by_header(files, feed), feed)
+        elif "received_at" in feed.columns or received[0] is None:
             rows = spark.read.parquet(feed.snapshot_path(data_dir))
             # CSV is much larger than Parquet, so a snapshot with few splits is spread out first.
             if (splits := rows.rdd.getNumPartitions()) < cores:
                 rows = rows.repartition(cores if splits > 1 else 2)
-        folders.write(rows, feed)
+            is_dated = "received_at" in feed.columns
+            folders.write(received_between(rows, *received) if is_dated else rows, feed)
 
     run_concurrently(spark, export, {feed.name: feed for feed in feeds}.values())
     return folders
@@ -145,17 +189,30 @@ def export_feeds(
 
 @contextmanager
 def delivered_as_csv(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed]
+    spark: SparkSession, data_dir: str, feeds: Iterable[Feed], received: Period = (None, None)
 ) -> Iterator[CsvFolders]:
     """Snapshots as CSV folders that last for a block, in which they must be loaded."""
     with temporary_folder(spark) as folder:
-        yield export_feeds(spark, data_dir, feeds, folder)
+        yield export_feeds(spark, data_dir, feeds, folder, received)
 
 
 def _tidy(name: str) -> str:
     return name.strip().lower()
 
 
+def _schema(names: Iterable[str], feed: Feed) -> str:
+    return ", ".join(f"{quoted(name)} {feed.columns.get(_tidy(name), 'string')}" for name in names)
+
+
+def _infer_unknown_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Only a feed that has such columns pays for the pass."""
+    if not (unknown := [name for name in rows.columns if name not in feed.columns]):
+        return rows
+    [types] = rows.agg(*(inferred_type(quoted(name)) for name in unknown)).collect()
+    typed = zip(unknown, types, strict=True)
+    return rows.withColumns({name: as_inferred(quoted(name), kind) for name, kind in typed})
+
+
 def _text_by_header(files: DataFrame, feed: Feed) -> DataFrame:
     extra = [name for name in header_names(files) if name not in feed.columns]
     return text_records(files, [*feed.columns, *extra]).select("text.*")

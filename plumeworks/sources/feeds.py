@@ -14,12 +14,15 @@ class Feed:
     """A source of raw records, with the SQL type of each known column in table order.
 
     A `hand_kept` feed exists only as small files that people edit, so headers differ from file to
-    file. The others are exported by programs.
+    file. The others are exported by programs. Only in a feed with `free_text` may a field span
+    lines. A register is delivered whole each time; any other feed delivers what is new.
     """
 
     name: str
     columns: Mapping[str, str]
     hand_kept: bool = False
+    free_text: bool = False
+    is_register: bool = False
 
     @property
     def schema(self) -> str:
@@ -47,6 +50,10 @@ class Feed:
         return rows.withColumns(columns)
 
 
+class UnreadableFeedError(ValueError):
+    """A feed's files are missing, or hold something that is not a record of the feed."""
+
+
 class FeedSource(Protocol):
     """Where bronze tables come from. Rules are checked on the records before they are typed."""
 
@@ -92,11 +99,18 @@ ASSETS = Feed(
         "site_id": "bigint",
         "parent_asset_id": "bigint",
     },
+    free_text=True,
+    is_register=True,
 )
 SITES = Feed(
     "site_info",
     {"site_id": "bigint", "site_name": "string", "site_type": "string", "location": "string"},
+    free_text=True,
+    is_register=True,
 )
+_STATEMENT_COLUMNS = {"operation": "string", "received_at": "timestamp"}
+ASSET_RESTATEMENTS = Feed("asset_restatements", ASSETS.columns | _STATEMENT_COLUMNS, free_text=True)
+SITE_RESTATEMENTS = Feed("site_restatements", SITES.columns | _STATEMENT_COLUMNS, free_text=True)
 WEATHER = Feed(
     "daily_weather",
     {
@@ -128,6 +142,7 @@ MAINTENANCE = Feed(
         "travel_miles": "double",
         "notes": "string",
     },
+    free_text=True,
 )
 CONFIG_CHANGES = Feed(
     "asset_config_changes",
@@ -188,10 +203,12 @@ REGULATIONS = Feed(
         "effective_from": "date",
         "effective_to": "date",
     },
+    free_text=True,
 )
 LANDED_FILES = Feed(
     "landing_files", {"file_path": "string", "received_at": "timestamp", "content": "string"}
 )
+FILE_DELIVERIES = Feed("change_feed_files", {"delivery_id": "bigint", **LANDED_FILES.columns})
 
 FIELD_READINGS = Feed("field_readings", _READING_COLUMNS, hand_kept=True)
 SHIFTS = Feed(

@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from plumeworks.sources.feeds import ASSETS, SITES
+from plumeworks.sources.feeds import ASSETS, SITES, Feed
 from tests.support import at
 
 BIG_ID = 5_000_000_000
@@ -210,6 +210,29 @@ class _Maker:
             for path, content in contents.items()
         ]
 
+    def statement(self, feed: Feed, entries: list[tuple], ids: list[int | None]) -> dict:
+        entry = dict(zip(feed.columns, (self.pick(*ids), *self.pick(*entries)[1:]), strict=True))
+        return entry | {"operation": self.pick(*OPERATIONS), "received_at": at(self.pick(*DAYS))}
+
+    def file_delivery(self, number: int) -> dict:
+        """A write or removal of a change-feed file. One in ten may lack an id."""
+        fields = {
+            "config_id": lambda: self.pick("1", " 1", "x"),
+            "valve_id": lambda: self.pick("1", str(BIG_ID)),
+            "asset_id": lambda: self.pick("1", "2", "2" if number % 10 else ""),
+            "changed_at": lambda: self.pick("2024-02-01 10:00:00", "2024-02-01T10:00:00", ""),
+            "operation": lambda: self.pick("UPDATE", "update "),
+            "methane_limit": lambda: self.pick("1e2", "100"),
+            "leak_rate": lambda: self.pick("0.5", "<0.1"),
+        }
+        feed = self.pick("asset_config_changes", "valve_compliance_changes")
+        return {
+            "delivery_id": number,
+            "file_path": f"{feed}/{self.pick('a.csv', 'b.csv', 'c.csv', 'd.csv.tmp')}",
+            "received_at": at(self.pick(*DAYS)),
+            "content": self.pick(None, *[self.csv_file(fields, ragged=False)] * 4),
+        }
+
 
 def awkward_records(seed: int, flood: bool = True) -> dict[str, list[dict]]:
     """The records of every feed, with or without the repeated rows."""
@@ -250,4 +273,7 @@ def awkward_records(seed: int, flood: bool = True) -> dict[str, list[dict]]:
         "gas_production": make.rows(120, make.production),
         "compliance_regulations": make.rows(30, make.regulation),
         "landing_files": make.landed_files(),
+        "asset_restatements": make.rows(20, lambda _: make.statement(ASSETS, assets, ASSET_IDS)),
+        "site_restatements": make.rows(12, lambda _: make.statement(SITES, sites, SITE_IDS)),
+        "change_feed_files": [make.file_delivery(number) for number in range(40)],
     }

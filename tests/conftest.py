@@ -5,11 +5,12 @@ from pyspark.sql import SparkSession
 
 from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
 from plumeworks.session import LAUNCH_SETTINGS
-from plumeworks.sources.csv_folders import LARGE_FILE_SETTING
 from plumeworks.storage.warehouse import Warehouse
 from tests.awkward import awkward_records
 from tests.support import write_snapshot
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "8g")
+        # On such small data the optimising compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config(map=LAUNCH_SETTINGS)
@@ -34,10 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that treats small data like large: keys and files split, nothing broadcast."""
+    """A session that treats small data like large: keys split, nothing broadcast."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "3")
-    session.conf.set(LARGE_FILE_SETTING, "100")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

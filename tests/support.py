@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,10 +100,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert all(same), f"got {got}\nnot {wanted}"
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """The plan that Spark would start with, as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 
@@ -124,6 +124,19 @@ def assert_matches_sql(spark: SparkSession, job, folder: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+@contextmanager
+def rows_written() -> Iterator[list[int]]:
+    """The number of rows in each Parquet write of a block, scratch copies included."""
+    write, sizes = DataFrameWriter.parquet, []
+
+    def counting(self, path, *arguments, **options):
+        write(self, path, *arguments, **options)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")))
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        yield sizes
+
+
 @contextmanager
 def _crash(table_name: str, published: bool) -> Iterator[None]:
     """The block must die at the moment when it publishes the named table."""

@@ -6,9 +6,11 @@ from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from plumeworks.operators.expectations import ExpectationError
+from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
 from plumeworks.plans import bronze
 from plumeworks.sources import feeds
-from plumeworks.sources.csv_folders import LARGE_FILE_SETTING, CsvFolders, export_feeds
+from plumeworks.sources.csv_folders import CsvFolders, export_feeds, reading
+from plumeworks.sources.feeds import UnreadableFeedError
 from tests.support import at, frame, in_order, tuples, write_snapshot
 
 
@@ -54,20 +56,44 @@ def test_an_export_has_several_files(spark, awkward_dir, tmp_path):
     assert len(list(Path(source.folder(feeds.READINGS)).glob("*.csv"))) > 1
 
 
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
 @pytest.mark.parametrize(
-    ("field", "text", "is_split"),
-    [('"a, ""b"""', 'a, "b"', True), ('"a\n7,b"', "a\n7,b", False), ('"a\rb"', "a\rb", False)],
+    ("feed", "columns", "fields"),
+    [
+        (feeds.ALERTS, ("alert_id", "severity"), ['"a, ""b"""']),
+        (feeds.SITES, ("site_id", "location"), ['"a, ""b"""', '"a\n7,b\r\n\n"', '"a\rb\r"']),
+    ],
+    ids=["one line each", "free text"],
 )
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, deliver, field, text, is_split):
-    session = spark.newSession()
-    session.conf.set(LARGE_FILE_SETTING, "1000")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    lines = ["site_id,site_name", *(f"{n}, name " for n in range(500)), f"500,{field}"]
-    folder = deliver(feeds.SITES, {"a.csv": "\n".join(lines)}).base_path
-    records = CsvFolders(session, folder).records(feeds.SITES)
-    assert (records.rdd.getNumPartitions() > 1) == is_split
-    expected = [*((n, " name ") for n in range(500)), (500, text)]
-    assert tuples(records, "site_id", "site_name") == expected
+def test_line_ends_blank_lines_and_splits_change_no_row(
+    splitting_spark, deliver, feed, columns, fields, split_bytes
+):
+    session = splitting_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set(HOT_KEY_ROWS_SETTING, split_bytes // 100)
+    values = [" North ", *fields] * 150
+    endings = ["\n", "\r\n", "\n   \n", "\r\n\r\n", "\n"]
+    body = "".join(f"{n},{value}{endings[n % 5]}" for n, value in enumerate(values))
+    header = ",".join(columns)
+    files = {"a.csv": f"{header}\r\n{body}", "b.csv": f"\ufeff{header}\n{body.rstrip()}"}
+    records = CsvFolders(session, deliver(feed, files).base_path).records(feed)
+    texts = [value[1:-1].replace('""', '"') if '"' in value else value for value in values]
+    assert tuples(records, *columns) == sorted([*enumerate(texts)] * 2)
+
+
+@pytest.mark.parametrize(
+    "line", ["A-7,x", "1.5,x", "1,x,surplus", "1", '1,"a"b"', '1,5" pipe\n6" pipe']
+)
+@pytest.mark.parametrize(
+    ("table", "header"),
+    [(bronze.READINGS, "asset_id,alert_status"), (bronze.SITE_INFO, "site_id,location")],
+    ids=["one line each", "free text"],
+)
+def test_an_unfit_record_is_reported_not_altered(warehouse, deliver, table, header, line):
+    source = deliver(table.feed, {"a.csv": f"{header}\n2,fine\n{line}\n3,fine\n"})
+    with pytest.raises(UnreadableFeedError, match=table.feed.name), reading(table.feed):
+        table.load(source).publish(warehouse)
+    assert warehouse.table(table.spec).latest() is None
 
 
 def test_only_csv_files_are_read_and_extra_columns_pass_through(warehouse, deliver):
@@ -98,8 +124,6 @@ def test_exported_times_may_have_fractions_and_zones(deliver):
         "2024-02-01T06:00:00+02:00": at(hours=4),
         "2024-02-01 06:00:00.5": at(hours=6, milliseconds=500),
         "2024-02-01": at(),
-        "2024-02-30 06:00:00": None,
-        "06:00:00": None,
     }
     lines = [f"{number},{text}" for number, text in enumerate(cases)]
     source = deliver(feeds.ALERTS, {"a.csv": "\n".join(["alert_id,raised_at", *lines])})
@@ -107,6 +131,13 @@ def test_exported_times_may_have_fractions_and_zones(deliver):
     assert loaded == list(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("text", ["2024-02-30 06:00:00", "06:00:00", "01/02/2024 10:00", "2024"])
+def test_other_times_are_reported(deliver, text):
+    source = deliver(feeds.ALERTS, {"a.csv": f"alert_id,raised_at\n1,{text}"})
+    with pytest.raises(UnreadableFeedError, match="a.csv"), reading(feeds.ALERTS):
+        source.records(feeds.ALERTS).collect()
+
+
 def test_an_export_of_empty_files_has_no_rows(warehouse, deliver):
     stored = bronze.SITE_INFO.load(deliver(feeds.SITES, {"a.csv": ""})).save(warehouse)
     assert (stored.dtypes, stored.count()) == (list(feeds.SITES.columns.items()), 0)
