@@ -54,13 +54,6 @@ def pair_snapshots(
     return sides.groupBy(*keys).agg(*named(old="max(old)", new="max(new)"))
 
 
-def snapshot_changes(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """The change-feed rows that turn one snapshot into the next."""
-    return change_rows(pair_snapshots(old, new, keys, values), keys, "old", "new")
-
-
 def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row whose number of copies differs, with `_gain`: new copies minus old ones."""
     signed = union_all([extend(new, _gain="1"), extend(old, _gain="-1")])

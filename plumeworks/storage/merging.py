@@ -3,14 +3,17 @@
 Each function does nothing for a batch that the table has already taken in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.operators.joins import join_null_safe
-from plumeworks.storage.scratch import stored_measured
 from plumeworks.storage.tables import Table, partition_name
+from plumeworks.storage.workspace import open_workspace
+
+_FOLDERS_BETWEEN_FOLDS = 16
 
 
 def merge(
@@ -22,11 +25,12 @@ def merge(
     """Replace the partitions that `changes` fall into by `combine(their rows, changes)`."""
     if batch <= table.last_batch():
         return
-    touched = None
-    if partitioning := table.spec.partitioning:
-        partitions = F.collect_set(partition_name(partitioning))
-        changes, touched = stored_measured(changes, partitions)
-    table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
+    with open_workspace(table.spark) as workspace:
+        touched = None
+        if partitioning := table.spec.partitioning:
+            partitions = F.collect_set(partition_name(partitioning))
+            changes, touched = workspace.store_measured(changes, partitions)
+        table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
 
 
 def accumulate(
@@ -36,6 +40,23 @@ def accumulate(
     merge(table, changes, lambda stored, new: reduce(stored.unionByName(new)), batch)
 
 
+def append_partials(
+    table: Table, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: int
+) -> None:
+    """Like `accumulate`, for keys that no partitioning keeps together. Readers apply `reduce`.
+
+    A batch only adds its own results. The table is folded once these outnumber the rows of the last
+    fold, so on average a batch costs in proportion to its own size.
+    """
+    table.append(reduce(changes), batch)
+    latest = table.latest()
+    [(partition, folders)] = latest.folders.items()
+    if len(folders) % _FOLDERS_BETWEEN_FOLDS == 0:
+        last_fold = table.read(version=replace(latest, folders={partition: folders[:1]}))
+        if table.read().count() >= 2 * last_fold.count():
+            table.replace(reduce(table.read()))
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
     """Insert rows, replacing the stored ones with the same keys. Null matches null."""
 
@@ -48,17 +69,18 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: int) -> No
 def absorb(
     table: Table,
     changes: DataFrame,
+    within_reach: Collection[str],
     affected: Callable[[DataFrame], DataFrame],
     reduce: Callable[[DataFrame], DataFrame],
     batch: int,
 ) -> None:
     """Like `accumulate`, for tables in which a change can move a row to another partition.
 
-    `affected` picks from the stored rows those that the changes may merge with. That takes a scan
-    of a few columns; only the partitions it finds are rewritten, and others are just added to.
+    From the partitions `within_reach`, `affected` picks the rows that the changes may merge with.
+    Only the partitions that it finds are rewritten, and others are just added to.
     """
     if batch <= table.last_batch():
         return
-    touched = table.partitions_of(affected(table.read())) if table.partitions() else set()
+    touched = table.partitions_of(affected(table.read(within_reach))) if within_reach else set()
     merged = reduce(table.read(touched, initially=changes).unionByName(changes))
     table.replace(merged, touched, batch)

@@ -29,6 +29,11 @@ _FEW_PARTITIONS = 16
 Partitioning = Callable[[], Column]
 
 
+def by_day(instant: str) -> Partitioning:
+    """Daily partitions, named like `2024-02-01`."""
+    return lambda: utc_date(instant)
+
+
 def by_week(instant: str) -> Partitioning:
     """Weekly partitions: late data reaches back a few of them, however long the history is."""
     return lambda: F.trunc(utc_date(instant), "week")
@@ -39,9 +44,9 @@ def by_month(instant: str) -> Partitioning:
     return lambda: F.trunc(utc_date(instant), "month")
 
 
-def by_hash(key: str, buckets: int = 8) -> Partitioning:
-    """A fixed number of partitions, for current-state tables that have no time axis."""
-    return lambda: F.expr(f"pmod(xxhash64({key}), {buckets})")
+def by_range(key: str, width: int, n_partitions: int = 4096) -> Partitioning:
+    """Ranges of `width` ids, for ids that follow time. They wrap, so sparse ids do no harm."""
+    return lambda: F.expr(f"pmod({key} div {width}, {n_partitions})")
 
 
 def by_value(expression: str) -> Partitioning:
@@ -54,14 +59,23 @@ def partition_name(partitioning: Partitioning) -> Column:
     return F.coalesce(partitioning().cast("string"), F.lit(_NULL_PARTITION))
 
 
+def month_of_day(partition: str) -> str:
+    """The name of the monthly partition that holds a daily one."""
+    return partition if partition == _NULL_PARTITION else f"{partition[:-2]}01"
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """How a table is named, described and split. A partition is the unit that gets rewritten."""
+    """How a table is named, described and split. A partition is the unit that gets rewritten.
+
+    A job's own bookkeeping need not be `listed` in the SQL catalog.
+    """
 
     name: str
     comment: str
     properties: Mapping[str, str] = field(default_factory=dict)
     partitioning: Partitioning | None = None
+    listed: bool = True
 
 
 @dataclass(frozen=True)
@@ -84,6 +98,11 @@ class Version:
     folders: dict[str, list[str]]
     notes: dict
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether the table is split into partitions."""
+        return _UNPARTITIONED not in self.folders
+
     def without(self, other: "Version | None") -> "Version":
         """This version, cut down to the folders that the other does not have."""
         shared = set().union(*other.folders.values()) if other else set()
@@ -108,16 +127,27 @@ def _new_folder() -> str:
 class Table:
     """A table stored under `folder`. The object holds no state: storage is the only record."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec,
+        announce: Callable[["Table", Version], None],
+    ):
         self.spark = spark
         self.folder = folder
         self.spec = spec
+        self._announce = announce
         self._files = Files(spark)
 
     def latest(self) -> Version | None:
         """The current version, if anything has been published."""
         return next(self._newest_first(), None)
 
+    def version(self, number: int) -> Version:
+        """The published version of that number."""
+        return Version(**json.loads(self._files.read_text(self._version_path(number))))
+
     def history(self) -> list[Version]:
         """Every version, oldest first."""
         return list(self._newest_first())[::-1]
@@ -136,10 +166,6 @@ class Table:
             for folder in folders
         ]
 
-    def is_one_folder(self, version: Version) -> bool:
-        """Whether a version is unpartitioned and was written in one go."""
-        return len(version.folders.get(_UNPARTITIONED, ())) == 1
-
     def read(
         self,
         partitions: Collection[str] | None = None,
@@ -201,8 +227,12 @@ class Table:
         batch: int | None = None,
         notes: Mapping | None = None,
     ) -> Version:
-        """Show staged rows in place of the partitions in `replacing`; None means all of them."""
+        """Show staged rows in place of the partitions in `replacing`; None means all of them.
+
+        Earlier notes stay too, unless everything is replaced.
+        """
         latest = self.latest()
+        earlier_notes = latest.notes if latest and replacing is not None else {}
         earlier = latest.folders if latest and replacing is not None else {}
         if earlier and (_UNPARTITIONED in earlier) != (self.spec.partitioning is None):
             raise ValueError(f"{self.spec.name} is stored with other partitions; replace it whole")
@@ -216,7 +246,7 @@ class Table:
             properties=dict(self.spec.properties),
             schema=staged.schema.jsonValue(),
             folders=folders,
-            notes=dict(notes or {}),
+            notes=earlier_notes | dict(notes or {}),
         )
         return self._commit(version)
 
@@ -227,9 +257,9 @@ class Table:
         return self.publish(self.stage(rows, partitions), partitions, batch)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of rows, which should span a short time, unless the table has it already."""
+        """Add a batch of rows, unless the table has it already."""
         if batch > self.last_batch():
-            self.publish(self.stage(rows, expected=()), replacing=(), batch=batch)
+            self.publish(self.stage(rows), replacing=(), batch=batch)
 
     def compact(self) -> int:
         """Rewrite each partition that appends have scattered over folders; returns how many."""
@@ -251,6 +281,8 @@ class Table:
         self._files.write_text(draft, json.dumps(asdict(version)))
         self._files.make_folder(f"{self.folder}/versions")
         self._files.rename(draft, self._version_path(version.number))
+        if self.spec.listed:
+            self._announce(self, version)
         return version
 
     def _scan(self, version: Version, paths: list[str]) -> DataFrame:
@@ -269,4 +301,4 @@ class Table:
         # A stream publishes too many versions to list, but they are numbered without gaps.
         limit = next(2**power for power in count() if is_free(2**power))
         for number in range(bisect_left(range(1, limit), True, key=is_free), 0, -1):
-            yield Version(**json.loads(self._files.read_text(self._version_path(number))))
+            yield self.version(number)

@@ -1,6 +1,13 @@
-"""A folder of tables, and the catalog schema under which SQL users find them."""
+"""A folder of tables, and the catalog schema under which SQL users find them.
 
+A table's SQL name is a view of an external table that lists its current folders. Publishing sets up
+the next such listing aside and then repoints the view, which is one catalog update. A reader so
+finds the old rows or the new ones, and never a missing or half-listed table.
+"""
+
+import json
 import uuid
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +47,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` describes, whether or not it has been published."""
-        return Table(self.spark, f"{self.root}/tables/{spec.name}", spec)
+        return Table(self.spark, f"{self.root}/tables/{spec.name}", spec, self.register)
 
     def tables(self) -> list[Table]:
         """Every table that has been published here, for reading or compacting."""
@@ -55,62 +62,83 @@ class Warehouse:
     def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents, list it in the catalog and return what was stored."""
         table = self.table(spec)
-        version = table.replace(rows)
-        self.register(table, version)
-        return table.read(version=version)
+        return table.read(version=table.replace(rows))
 
     def attach(self) -> None:
-        """List every published table in this session's catalog."""
+        """List every published table in a catalog that is new, or that a crash left behind."""
         for table in self.tables():
             self.register(table, table.latest())
 
     def register(self, table: Table, version: Version) -> None:
-        """Point an external table in the catalog at a version's folders.
+        """Make a table's SQL name show a version.
 
-        A table of several folders gets two more columns, `_partition` and `_load`, that say where a
-        row lies. Filtering on them skips the other folders.
+        A partitioned table has one more column, `_partition`. A filter on it skips other folders.
         """
-        name = self.qualified(table.spec.name)
+        schema = StructType.fromJson(version.schema)
+        shown = [*schema.names, *(["_partition"] if version.is_partitioned else [])]
+        listing = self._list_folders(table, version)
+        described = TableSpec(table.spec.name, version.comment, version.properties)
+        self._point_view(described, f"SELECT {', '.join(map(quoted, shown))} FROM {listing}")
+        if version.number > 2:
+            self._forget_listings(table, before=version.number - 1)
+
+    def create_view(self, spec: TableSpec, query: str) -> DataFrame:
+        """Give a query a name in the catalog, storing no rows."""
+        self._point_view(spec, query)
+        return self.spark.table(self.qualified(spec.name))
+
+    @property
+    def _listings(self) -> str:
+        return quoted(f"{self.schema}_files")
+
+    def _create_schema(self, name: str) -> None:
+        location = _literal(f"{self.root}/tables")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
+
+    def _list_folders(self, table: Table, version: Version) -> str:
+        """Create the external table of a version's folders, or complete it; return its name."""
+        checksum = zlib.crc32(json.dumps([table.paths(version), version.schema]).encode())
+        name = f"{self._listings}.{quoted(f'{table.spec.name}_{version.number}_{checksum:08x}')}"
         columns = ", ".join(
             f"{quoted(column.name)} {column.dataType.simpleString()}"
             for column in StructType.fromJson(version.schema)
         )
-        create = f"CREATE TABLE {name} ({columns}) USING parquet"
-        description = _description(version.comment, version.properties)
-        self._create_schema()
-        self._unregister(name)
-        if table.is_one_folder(version):
-            self.spark.sql(f"{create} LOCATION {_literal(table.paths(version)[0])} {description}")
-            return
+        self._create_schema(self._listings)
         self.spark.sql(
-            f"{create} PARTITIONED BY (_partition string, _load int) "
-            f"LOCATION {_literal(table.folder)} {description}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"PARTITIONED BY (_partition string, _load int) LOCATION {_literal(table.folder)}"
         )
         folders = [
             f"PARTITION (_partition = {_literal(partition)}, _load = {load}) "
-            f"LOCATION {_literal(path)}"
-            for partition in version.folders
-            for load, path in enumerate(table.paths(version, {partition}))
+            f"LOCATION {_literal(f'{table.folder}/{folder}')}"
+            for partition, loads in version.folders.items()
+            for load, folder in enumerate(loads)
         ]
         if folders:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(folders)}")
-
-    def create_view(self, spec: TableSpec, query: str) -> DataFrame:
-        """Give a query a name in the catalog, storing no rows."""
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(folders)}")
+        return name
+
+    def _forget_listings(self, table: Table, before: int) -> None:
+        """Drop the external tables of older versions, which leaves their files alone."""
+        pattern = _literal(f"{table.spec.name}_*")
+        for found in self.spark.sql(f"SHOW TABLES IN {self._listings} LIKE {pattern}").collect():
+            name, number, _ = found.tableName.rsplit("_", 2)
+            if name == table.spec.name and int(number) < before:
+                self.spark.sql(f"DROP TABLE {self._listings}.{quoted(found.tableName)}")
+
+    def _point_view(self, spec: TableSpec, query: str) -> None:
         name = self.qualified(spec.name)
-        description = _description(spec.comment, spec.properties)
-        self._create_schema()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} {description} AS {query}")
-        return self.spark.table(name)
-
-    def _create_schema(self) -> None:
-        location = _literal(f"{self.root}/tables")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)} LOCATION {location}")
-
-    def _unregister(self, name: str) -> None:
-        if not self.spark.catalog.tableExists(name):
-            return
-        kind = self.spark.catalog.getTable(name).tableType
-        if kind == "MANAGED":
-            raise ValueError(f"{name} is a managed table; replacing it would delete its files")
-        self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        self._create_schema(quoted(self.schema))
+        if not self._has("TABLES", spec.name):
+            description = _description(spec.comment, spec.properties)
+            self.spark.sql(f"CREATE VIEW {name} {description} AS {query}")
+        elif self._has("VIEWS", spec.name):
+            self.spark.sql(f"ALTER VIEW {name} AS {query}")
+            if spec.properties:
+                self.spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({_pairs(spec.properties)})")
+        else:
+            raise ValueError(f"{name} is a table that is managed elsewhere")
+
+    def _has(self, kind: str, name: str) -> bool:
+        listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.schema)} LIKE {_literal(name)}")
+        return any(not row.isTemporary for row in listed.collect())

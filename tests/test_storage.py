@@ -1,11 +1,13 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from plumeworks.operators.versions import snapshot_changes
+from plumeworks.operators.versions import latest_per_key
 from plumeworks.session import WRITE_SETTINGS, run_concurrently
+from plumeworks.storage import merging
 from plumeworks.storage.merging import upsert
 from plumeworks.storage.scratch import scratch_folder, shared_folder, temporary_folder
 from plumeworks.storage.tables import TableSpec, UnpublishedTableError, by_value
@@ -159,14 +161,28 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_changes_between_two_versions_of_a_table(warehouse, rows):
-    stored = warehouse.table(WHOLE)
-    stored.replace(rows((0, 1, "x"), (0, 2, "y"), (0, None, None)))
-    stored.replace(rows((0, 2, "z"), (0, None, None), (0, 4, None)))
-    old, new = (stored.read(version=version) for version in stored.history())
-    assert tuples(snapshot_changes(old, new, ["k"], ["v"])) == [
-        (1, "delete", "x"),
-        (2, "update_postimage", "z"),
-        (2, "update_preimage", "y"),
-        (4, "insert", None),
-    ]
+def test_sql_always_finds_a_whole_version_with_no_step_by_the_reader(spark, warehouse, rows):
+    stored, reader = warehouse.table(SPLIT), spark.newSession()
+    stored.append(rows((1, 0, "a"), (2, 0, "a")), batch=0)
+    with ThreadPoolExecutor(1) as pool:
+        batches = {n: rows((1, n, "a"), (n, n, "a")) for n in range(1, 6)}
+        writes = [pool.submit(stored.append, batch, n) for n, batch in batches.items()]
+        sizes = []
+        while not writes[-1].done():
+            sizes.append(reader.table(warehouse.qualified("split")).count())
+    assert sizes == sorted(sizes) and set(sizes) <= {2, 4, 6, 8, 10, 12}
+    assert reader.table(warehouse.qualified("split")).count() == 12
+    listings = spark.sql(f"SHOW TABLES IN {warehouse.schema}_files").where("NOT isTemporary")
+    assert listings.count() == 2
+
+
+def test_appended_partial_results_are_folded_now_and_then(warehouse, rows, monkeypatch):
+    def newest(some):
+        return latest_per_key(some, ["p"], ["k"])
+
+    monkeypatch.setattr(merging, "_FOLDERS_BETWEEN_FOLDS", 3)
+    stored, sizes = warehouse.table(WHOLE), []
+    for batch in range(4):
+        merging.append_partials(stored, rows((1, batch, "a"), (1, -1, "b")), newest, batch)
+        sizes.append(stored.read().count())
+    assert (sizes, tuples(newest(stored.read()))) == ([1, 2, 1, 2], [(1, 3, "a")])
