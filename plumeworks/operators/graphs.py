@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named, union_all
+from plumeworks.operators.aggregates import Max, Sum
+from plumeworks.operators.joins import join_summary
+from plumeworks.operators.series import Series
 from plumeworks.storage.scratch import stored, stored_counted, stored_measured
 
 
@@ -45,26 +48,27 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """The fewest `hops` from each `source` to every other `target` that links lead to.
+    """The least total `hops` from each `source` to every `target` that links lead to, itself too.
 
-    Each step doubles the length covered, by extending only the longest paths known. Loops end by
-    themselves, since going round one is never shortest. The result has a row per connected pair,
-    so this is for the small part of a graph that `upstream_sums` cannot do without.
+    Each link has its own number of `hops`. A step doubles the number of links covered, by extending
+    only the paths that have that many. The result has a row per connected pair, so this is for the
+    small part of a graph that `upstream_sums` cannot do without.
     """
-    direct = links.where("source != target").selectExpr("source", "target", "1 AS hops")
-    candidates, covered = direct, 1
+    candidates, covered = extend(links, n_links="1"), 1
     while True:
-        shortest = candidates.groupBy("source", "target").agg(*named(hops="min(hops)"))
-        paths, longest = stored_measured(shortest, F.max("hops"))
-        if longest != covered:
-            return paths
+        best = candidates.groupBy("source", "target").agg(*named(path="min(struct(hops, n_links))"))
+        paths, goes_on = stored_measured(
+            best.select("source", "target", "path.*"), F.expr(f"any(n_links = {covered})")
+        )
+        if not goes_on:
+            return paths.drop("n_links")
         extended = (
-            paths.where(f"hops = {covered}")
-            .selectExpr("source AS origin", "target AS source")
+            paths.where(f"n_links = {covered}")
+            .selectExpr("source AS origin", "target AS source", "hops AS so_far")
             .join(paths, "source")
-            .selectExpr("origin AS source", "target", f"hops + {covered} AS hops")
-            .where("source != target")
         )
+        totals = {"hops": "hops + so_far", "n_links": f"n_links + {covered}"}
+        extended = extend(extended, source="origin", **totals).select(*paths.columns)
         candidates, covered = paths.unionByName(extended), 2 * covered
 
 
@@ -73,29 +77,95 @@ def upstream_sums(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `depth` is the fewest links from the farthest of them. Links are distinct and join two different
     nodes. Trees, however deep or wide, are summed with one row per node. Only beyond a fork or on a
-    loop can a node be reached twice; paths are listed just there, a whole tree being one stop.
+    loop can a node be reached twice. There every unbranched chain, however long, counts as one
+    stop, and paths are listed only between stops.
     """
     sums = [name for name in nodes.columns if name != "node"]
     merged = {**{name: f"sum({name})" for name in sums}, "depth": "max(depth)"}
     alone = extend(nodes, depth="0")
     trees = _tree_sums(alone, links, merged)
-
-    def stops(condition: str, name: str) -> DataFrame:
-        return trees.where(condition).selectExpr(f"node AS {name}")
-
     settled = trees.where("NOT tangled")
+    if trees.where("tangled").isEmpty():
+        return settled.select("node", *merged)
+
     attached = settled.selectExpr("parent AS node", *sums, "depth + 1 AS depth").unionByName(alone)
     gathered = attached.groupBy("node").agg(*named(**merged))
-    tangled = gathered.join(stops("tangled", "node"), "node", "left_semi")
-    forks = settled.where("forks").select("node", *merged)
+    tangled = gathered.join(trees.where("tangled").select("node"), "node", "left_semi")
+    knotted = stored(tangled.unionByName(settled.where("forks").select("node", *merged)))
+    onward = stored(links.join(knotted.selectExpr("node AS source"), "source", "left_semi"))
+    plain = settled.where("NOT forks").select("node", *merged)
+    return plain.unionByName(_sums_over_chains(knotted, onward, sums))
+
+
+def _sums_over_chains(nodes: DataFrame, links: DataFrame, sums: list[str]) -> DataFrame:
+    """`upstream_sums` for any graph, of nodes that each stand for a tree of some `depth`.
+
+    Links enter a chain only at its start and leave it only at its end. So a node is reached by the
+    nodes before it, by the whole chains that lead to its own, and on a loop by the rest of its own.
+    """
+    # `lag` is how far the farthest node of a tree lies from its chain's start, in effect.
+    placed = stored(extend(nodes.join(_chains(nodes, links), "node"), lag="depth - place"))
+    totals = named(**{name: f"sum({name})" for name in sums}, lag="max(lag)")
+    chains = placed.groupBy(*named(source="chain")).agg(*totals)
+    exits = placed.selectExpr("node AS source", "chain", "place + 1 AS hops")
+    starts = placed.where("place = 0").selectExpr("node AS target")
+    between = links.join(starts, "target").join(exits, "source")
+    paths = shortest_paths(between.selectExpr("chain AS source", "target", "hops"))
+
+    elsewhere = "FILTER (WHERE source != target)"
+    inflows = paths.join(chains, "source").groupBy(*named(chain="target"))
+    inflows = inflows.agg(
+        *named(
+            **{f"{name}_in": f"sum({name}) {elsewhere}" for name in sums},
+            lag_in=f"max(lag + hops) {elsewhere}",
+            loop="min(hops) FILTER (WHERE source = target)",
+        )
+    )
+    series = Series.of(placed, ["chain"], ["place"])
+    along = series.running(
+        series.following(placed, next_lag=("lag", 1)),
+        so_far={**{f"{name}_so_far": Sum(name) for name in sums}, "lag_so_far": Max("lag")},
+        from_here={"lag_ahead": Max("next_lag")},
+        overall={f"{name}_all": Sum(name) for name in sums},
+    )
+    own = {name: f"if(loop IS NULL, {name}_so_far, {name}_all)" for name in sums}
+    return join_summary(along, inflows, ["chain"], "left").select(
+        "node",
+        *named(
+            **{name: Sum(name).combine(own[name], f"{name}_in") for name in sums},
+            depth="place + greatest(lag_so_far, lag_in, lag_ahead + loop)",
+        ),
+    )
+
 
-    paths = shortest_paths(links.join(stops("tangled OR forks", "source"), "source", "left_semi"))
-    sources = tangled.unionByName(forks).withColumnRenamed("node", "source")
-    arrived = paths.join(sources, "source").selectExpr(
-        "target AS node", *sums, "depth + hops AS depth"
+def _chains(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each `node`'s `chain`, named after its first node, and its `place` there, from 0.
+
+    A chain's links are the only ones to leave their source and to reach their target. By pointer
+    doubling each node looks ever further `back` for the start; on a ring that is the smallest id.
+    """
+    sole_exits = links.groupBy("source").count().where("count = 1").select("source")
+    entries = links.groupBy("target").agg(*named(source="if(count(*) = 1, min(source), NULL)"))
+    inner = entries.join(sole_exits, "source").selectExpr("target AS node", "source AS back")
+    state = extend(
+        nodes.select("node").join(inner, "node", "left"),
+        start="struct(back IS NOT NULL AS is_inner, node AS chain, 0 AS place)",
+        moved="back IS NOT NULL",
     )
-    untangled = tangled.unionByName(arrived).groupBy("node").agg(*named(**merged))
-    return settled.select("node", *merged).unionByName(untangled)
+    covered = 1
+    while True:
+        state, goes_on = stored_measured(state, F.expr("any(moved)"))
+        if not goes_on:
+            return state.select("node", "start.chain", "start.place")
+        behind = state.selectExpr(
+            "node AS back",
+            "back AS further",
+            f"struct(start.is_inner, start.chain, start.place + {covered} AS place) AS offer",
+        )
+        state = state.join(behind, "back", "left").selectExpr(
+            "node", "further AS back", "least(start, offer) AS start", "offer < start AS moved"
+        )
+        covered *= 2
 
 
 def _tree_sums(alone: DataFrame, links: DataFrame, merged: dict[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from plumeworks.operators.graphs import connected_components, shortest_paths, upstream_sums
-from tests.support import table, tuples
+from tests.support import rows_written, table, tuples
 
 _pick = random.Random(4).randrange
 DIAMOND = [(0, 1), (0, 2), (1, 3), (2, 3)]
@@ -15,6 +15,7 @@ GRAPHS = {
     "loops": [(1, 1), (2, 3), (3, 2), *((10 + n, 10 + (n + 1) % 9) for n in range(9))],
     "diamonds": [(3 * n + a, 3 * n + b) for n in range(5) for a, b in DIAMOND],
     "trees_into_a_loop": [*((n, n // 2) for n in range(2, 40)), (1, 9), (50, 9), (50, 7), (51, 50)],
+    "tangle": [(_pick(60), _pick(60)) for _ in range(85)],
     "random": [(_pick(120), _pick(120)) for _ in range(110)],
 }
 
@@ -36,7 +37,8 @@ def distances(links):
 
 @pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
 def test_shortest_paths(spark, links):
-    result = shortest_paths(table(spark, "source bigint, target bigint", links))
+    hops = table(spark, "source bigint, target bigint, hops int", [(*link, 1) for link in links])
+    result = shortest_paths(hops).where("source != target")
     assert tuples(result) == sorted((*ends, hops) for ends, hops in distances(links).items())
 
 
@@ -69,6 +71,19 @@ def test_a_chain_too_long_to_list_its_paths_is_summed(spark):
     assert upstream_sums(nodes, links).where("size = node + 1 AND depth = node").count() == length
 
 
+def test_a_long_chain_above_a_fork_and_a_long_loop_list_no_pairs(spark):
+    length = 20_000
+    nodes = spark.range(-2, 2 * length).selectExpr("id AS node", "1L AS size")
+    chain = spark.range(-1, length - 1).selectExpr("id AS source", "id + 1 AS target")
+    ring = spark.range(length, 2 * length).selectExpr("id", f"{length} + (id + 1) % {length}")
+    fork = table(spark, "source bigint, target bigint", [(-1, -2)])
+    with rows_written() as writes:
+        sums = upstream_sums(nodes, chain.union(ring).union(fork))
+    size = f"CASE WHEN node = -2 THEN 2 WHEN node < {length} THEN node + 2 ELSE {length} END"
+    assert sums.where(f"size = {size} AND depth = size - 1").count() == 2 * length + 2
+    assert max(writes) <= 2 * length + 2
+
+
 def test_the_many_steps_of_a_long_chain_stay_cheap_to_plan(spark):
     length = 200_000
     links = spark.range(1, length).selectExpr("id - 1 AS source", "id AS target")
