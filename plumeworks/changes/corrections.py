@@ -7,14 +7,15 @@ from plumeworks.operators.versions import latest_per_key
 from plumeworks.session import run_together
 from plumeworks.sources.arrivals import runs_with_retry
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.merging import absorb
-from plumeworks.storage.tables import TableSpec, by_week
+from plumeworks.storage.merging import accumulate
+from plumeworks.storage.tables import TableSpec, by_range
 from plumeworks.storage.warehouse import Warehouse
 
+IDS_PER_PARTITION = 2**20
 LATEST_READINGS = TableSpec(
     "latest_sensor_emissions",
     "The last delivery of each reading, and how many there were",
-    partitioning=by_week("received_at"),
+    partitioning=by_range("emission_id", IDS_PER_PARTITION),
 )
 UNIDENTIFIED_READINGS = TableSpec("sensor_emissions_quarantine", "Readings without an emission_id")
 
@@ -28,17 +29,13 @@ def _latest_deliveries(counted: DataFrame) -> DataFrame:
 def upsert_readings(warehouse: Warehouse, arrivals: DataFrame, run: int) -> None:
     """Merge one run's deliveries into the stored table; a repeated run has no effect.
 
-    Only the weeks that hold a reading which was sent again are rewritten.
+    Only the ranges of ids that the run falls into are read and rewritten.
     """
     identified = extend(arrivals.where("emission_id IS NOT NULL"), n_deliveries="1L")
-
-    def sent_again(stored: DataFrame) -> DataFrame:
-        return stored.join(identified.select("emission_id").distinct(), "emission_id", "left_semi")
-
     latest, quarantine = warehouse.table(LATEST_READINGS), warehouse.table(UNIDENTIFIED_READINGS)
     run_together(
         warehouse.spark,
-        lambda: absorb(latest, identified, sent_again, _latest_deliveries, run),
+        lambda: accumulate(latest, identified, _latest_deliveries, run),
         lambda: quarantine.append(arrivals.where("emission_id IS NULL"), run),
     )
 

@@ -1,6 +1,6 @@
 """Applying an out-of-order change feed to a table of current state."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +9,8 @@ from plumeworks.operators.series import Series
 from plumeworks.operators.versions import latest_per_key
 from plumeworks.session import run_together
 from plumeworks.sources.feeds import Feed
-from plumeworks.storage.merging import accumulate
-from plumeworks.storage.tables import Table, TableSpec, by_hash
+from plumeworks.storage.merging import append_partials
+from plumeworks.storage.tables import Table, TableSpec
 from plumeworks.storage.warehouse import Warehouse
 
 IS_DELETE = "operation <=> 'DELETE'"
@@ -55,25 +55,39 @@ class ChangeFeed:
         points = series.points(usable, change=f"max(struct({', '.join(self.order[1:])}))")
         return series, points.select(*series.partition, "changed_at", "change.*")
 
+    def kept_as(self, state_name: str) -> "ChangeFeed":
+        """The same feed with tables of its own."""
+        return replace(self, state_name=state_name)
+
     def state_table(self, warehouse: Warehouse) -> Table:
-        """The stored last changes. Deletes stay, so that a late older change revives nothing."""
-        comment = f"The last change to each {self.key}, deletes included"
-        return warehouse.table(TableSpec(self.state_name, comment, partitioning=by_hash(self.key)))
+        """Each batch's last changes. Deletes stay, so that a late older change revives nothing."""
+        comment = f"The last change to each {self.key} in each batch, deletes included"
+        return warehouse.table(TableSpec(f"{self.state_name}_log", comment, listed=False))
 
     def quarantine_table(self, warehouse: Warehouse) -> Table:
         """The changes that were set aside."""
         comment = f"Changes without {self.key} or changed_at"
-        return warehouse.table(TableSpec(f"{self.feed.name}_quarantine", comment))
+        return warehouse.table(TableSpec(f"{self.state_name}_quarantine", comment))
 
     def apply(self, warehouse: Warehouse, changes: DataFrame, batch: int) -> None:
-        """Merge one batch of changes into the stored state; a repeated batch has no effect."""
+        """Merge one batch of changes into the stored state; a repeated batch has no effect.
+
+        Only the batch's own winning changes are written. SQL finds the outcome as `state_name`.
+        """
         state, quarantine = self.state_table(warehouse), self.quarantine_table(warehouse)
         run_together(
             warehouse.spark,
-            lambda: accumulate(state, self.last_changes(changes), self.last_changes, batch),
+            lambda: append_partials(state, changes, self.last_changes, batch),
             lambda: quarantine.append(changes.where(f"NOT ({self.usable})"), batch),
         )
+        warehouse.register(state, state.latest())
+        latest = f"""SELECT {self.key}, max(struct({", ".join(self.order)})) AS change
+                     FROM {warehouse.qualified(state.spec.name)} GROUP BY {self.key}"""
+        warehouse.create_view(
+            TableSpec(self.state_name, f"The current state of each {self.key}"),
+            f"SELECT {self.key}, change.* FROM ({latest}) WHERE NOT change.{IS_DELETE}",
+        )
 
     def stored_state(self, warehouse: Warehouse) -> DataFrame:
         """The stored last change of each key that still exists."""
-        return self.state_table(warehouse).read().where(f"NOT {IS_DELETE}")
+        return self.current(self.state_table(warehouse).read())

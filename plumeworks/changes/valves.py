@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from plumeworks.changes.current_state import IS_DELETE, ChangeFeed
 from plumeworks.changes.net_changes import net_changes
 from plumeworks.functions.columns import extend, named
-from plumeworks.functions.utc import DAY, HOUR, elapsed, later, month_start, utc_date
+from plumeworks.functions.utc import (
+    DAY,
+    HOUR,
+    elapsed,
+    later,
+    midnight,
+    month_number,
+    month_start,
+    utc_date,
+)
 from plumeworks.operators.aggregates import Max, Min, Sum
+from plumeworks.operators.joins import join_summary
 from plumeworks.operators.runs import find_runs
 from plumeworks.plans.datasets import CHANGE_FEED
 from plumeworks.plans.enriched import home_sites
@@ -101,6 +111,35 @@ def repair_deadlines(changes: DataFrame, assets: DataFrame, deadline: int = 15 *
     )
 
 
+def fugitive_emissions(changes: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per month and site, the hours that its valves were in place and the gas that they leaked.
+
+    A finding's leak rate holds until the valve's next change, the last until the feed's newest.
+    """
+    series, points = VALVES.timeline(changes)
+    newest = changes.where(VALVES.usable).selectExpr("max(changed_at)").scalar()
+    series, points = series.derived(points)
+    held = series.following(points, until=("changed_at", 1))
+    held = extend(held, until=F.coalesce("until", newest))
+    held = held.where(f"changed_at < until AND NOT {IS_DELETE}")
+    months = F.sequence(month_number("changed_at"), month_number(later("until", -1)))
+    first_day = "add_months(DATE '0001-01-01', number - 13)"
+    monthly = extend(
+        extend(held, number=F.explode(months)),
+        month=midnight(first_day),
+        month_end=midnight(f"add_months({first_day}, 1)"),
+    )
+    hours = elapsed("greatest(changed_at, month)", "least(until, month_end)", HOUR)
+    figures = named(
+        n_valves="count(DISTINCT valve_id)",
+        valve_hours="sum(hours)",
+        unmeasured_hours="sum(if(leak_rate >= 0, 0, hours))",
+        leaked_kg="sum(if(leak_rate >= 0, leak_rate * hours, NULL)) / 1000",
+    )
+    placed = join_summary(extend(monthly, hours=hours), home_sites(assets), ["asset_id"], "left")
+    return placed.groupBy("month", "site_id").agg(*figures)
+
+
 def valve_compliance_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's net valve changes, with before and after images."""
     table = Warehouse.scratch(spark).table(FEED)
@@ -116,3 +155,8 @@ def valve_noncompliance_periods(spark: SparkSession, data_dir: str) -> DataFrame
 def valve_repair_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how each site keeps the fifteen-day deadline for repairing a leaking valve."""
     return repair_deadlines(VALVE_CHANGES.read(spark, data_dir), ASSETS.read(spark, data_dir))
+
+
+def valve_fugitive_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the kilograms that each site's valves leaked per month, and the time unmeasured."""
+    return fugitive_emissions(VALVE_CHANGES.read(spark, data_dir), ASSETS.read(spark, data_dir))

@@ -3,18 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import IS_ALARMING, IS_CRITICAL
-from plumeworks.functions.utc import HOUR, MINUTE, later, period_number
+from plumeworks.functions.utc import HOUR, MINUTE, later, period_number, utc_date
 from plumeworks.operators.aggregates import Max, Sum
 from plumeworks.operators.intervals import interval_totals
 from plumeworks.operators.throttle import throttle
 from plumeworks.sources.feeds import ALERTS, ASSETS, READINGS
 from plumeworks.storage.merging import absorb, accumulate, upsert
 from plumeworks.storage.scratch import materialize
-from plumeworks.storage.tables import TableSpec, by_week
+from plumeworks.storage.tables import TableSpec, by_day, by_week
 from plumeworks.streaming.replay import Backlog, replay
 from plumeworks.streaming.sinks import StreamSink
 
@@ -27,7 +28,7 @@ ALERT_KEY = ("alert_id", "asset_id", "raised_at")
 NOTIFICATIONS = TableSpec("critical_notifications", "Notifications sent for critical readings")
 LAST_NOTIFIED = TableSpec("last_notified", "When each asset last sent a notification")
 SESSIONS = TableSpec(
-    "site_alarm_sessions", "Bursts of alarming readings by site", partitioning=by_week("started_at")
+    "site_alarm_sessions", "Bursts of alarming readings by site", partitioning=by_day("ended_at")
 )
 EVIDENCE = TableSpec(
     "alert_evidence", "Alarming readings per asset and time", partitioning=by_week("timestamp")
@@ -100,19 +101,21 @@ def start_alarm_sessions(readings: DataFrame, sink: StreamSink) -> StreamingQuer
             peak_methane_level="max(methane_level)",
         )
         slots = alarms.groupBy("site_id", *named(slot=period_number("timestamp", SESSION_GAP)))
-        reach = alarms.groupBy("site_id").agg(
-            *named(
-                reach_from=f"unix_micros(min(timestamp)) - {SESSION_GAP}",
-                reach_to=f"unix_micros(max(timestamp)) + {SESSION_GAP}",
-            )
+        span = named(
+            reach_from=later("min(timestamp)", -SESSION_GAP),
+            reach_to=later("max(timestamp)", SESSION_GAP),
         )
 
-        def within_reach(stored: DataFrame) -> DataFrame:
-            return stored.join(reach, "site_id").where(
-                "unix_micros(ended_at) >= reach_from AND unix_micros(started_at) <= reach_to"
-            )
+        def affected(stored: DataFrame) -> DataFrame:
+            near = stored.join(alarms.groupBy("site_id").agg(*span), "site_id")
+            return near.where("ended_at >= reach_from AND started_at <= reach_to")
 
-        absorb(table, slots.agg(*figures).drop("slot"), within_reach, merge_sessions, batch)
+        # Sessions lie in the partition of their last day, so older partitions are never opened.
+        first_day = utc_date("reach_from")
+        stored_days = F.lit(sorted(table.partitions())).cast("array<string>")
+        recent = F.filter(stored_days, lambda day: day.cast("date") >= first_day)
+        [(days,)] = alarms.agg(*span).select(recent).collect()
+        absorb(table, slots.agg(*figures).drop("slot"), days, affected, merge_sessions, batch)
 
     alarms = readings.where(f"{present('site_id', 'timestamp')} AND {IS_ALARMING}")
     return sink.start(SESSIONS.name, alarms, handle)

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.changes.valves import VALVES
@@ -12,7 +11,7 @@ from plumeworks.plans.datasets import QUALITY
 from plumeworks.quality.files import field_readings
 from plumeworks.sources.feeds import FIELD_READINGS, LANDED_FILES, READINGS, VALVE_CHANGES
 from plumeworks.sources.landed import feed_files
-from plumeworks.storage.tables import TableSpec, by_week
+from plumeworks.storage.tables import TableSpec, by_day
 from plumeworks.streaming.replay import Backlog, replay
 from plumeworks.streaming.sinks import StreamSink
 
@@ -23,7 +22,7 @@ DISTINCT_READINGS = TableSpec(
     "distinct_sensor_emissions",
     "Each raw reading once, however often it was delivered",
     {QUALITY: "bronze"},
-    by_week("timestamp"),
+    by_day("timestamp"),
 )
 
 
@@ -37,16 +36,19 @@ def start_deduplication(readings: DataFrame, sink: StreamSink) -> StreamingQuery
     """Append each reading the first time it is seen. A correction is a reading of its own.
 
     A copy may come any time later, so no watermark could ever clear streaming state. The table
-    serves as the memory instead: a copy has its original's time, so only that week is searched.
+    serves as the memory instead: a copy has its original's time, so only that day is searched.
     """
     table = sink.warehouse.table(DISTINCT_READINGS)
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        # Stored readings that no arrival resembles go first, unshuffled if the batch is small.
-        digest = F.xxhash64(*arrivals.columns).alias("digest")
-        stored = table.read(table.partitions_of(arrivals), initially=arrivals).select("*", digest)
-        digests = arrivals.select(digest).distinct()
-        known = stored.join(digests, "digest", "left_semi").drop("digest")
+        # Only digests are scanned. Whole rows are read on just the days on which one matches.
+        digests = arrivals.select("digest").distinct()
+
+        def resembling(days: set[str]) -> DataFrame:
+            stored = table.read(days, initially=arrivals)
+            return stored.join(digests, "digest", "left_semi")
+
+        known = resembling(table.partitions_of(resembling(table.partitions_of(arrivals))))
         # The marks are summed up per reading before the shuffle, which tames floods of copies.
         marked = known.selectExpr("*", "true AS known").unionByName(
             arrivals.selectExpr("*", "false AS known")
@@ -54,7 +56,8 @@ def start_deduplication(readings: DataFrame, sink: StreamSink) -> StreamingQuery
         seen = marked.groupBy(*arrivals.columns).agg(*named(known="bool_or(known)"))
         table.append(seen.where("NOT known").drop("known"), batch)
 
-    return sink.start(DISTINCT_READINGS.name, readings.drop("received_at"), handle)
+    digested = readings.drop("received_at").selectExpr("*", "xxhash64(*) AS digest")
+    return sink.start(DISTINCT_READINGS.name, digested, handle)
 
 
 def start_valve_state(changes: DataFrame, sink: StreamSink) -> StreamingQuery:
@@ -78,7 +81,7 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings and pass each on once, although loggers deliver some again."""
     warehouse = replay(start_deduplication, Backlog(READINGS.read(spark, data_dir)))
-    return warehouse.table(DISTINCT_READINGS).read()
+    return warehouse.table(DISTINCT_READINGS).read().drop("digest")
 
 
 def stream_valve_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import (
     ALERTS,
     ASSETS,
+    CONFIG_CHANGES,
     FIELD_READINGS,
     READINGS,
     SITES,
     VALVE_CHANGES,
     Feed,
 )
-from plumeworks.streaming import alarms, cleaning, ingest, monitors
+from plumeworks.streaming import alarms, board, cleaning, ingest, monitors
 from plumeworks.streaming.sinks import StreamSink
 
 
@@ -44,4 +45,5 @@ LIVE_JOBS = {
     "notifications": LiveJob(alarms.start_notifications, registers=(ASSETS,)),
     "alarm-sessions": LiveJob(alarms.start_alarm_sessions),
     "alert-confirmation": LiveJob(alarms.start_alert_confirmation, (ALERTS, READINGS)),
+    "status-board": LiveJob(board.start_status_board, (READINGS, CONFIG_CHANGES, VALVE_CHANGES)),
 }

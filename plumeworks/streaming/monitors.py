@@ -1,8 +1,6 @@
-"""Live dashboards: streaming aggregations kept in tables.
+"""Live dashboards: streaming aggregations kept in tables."""
 
-By default no reading is ever too late, so Spark keeps one small state row per group. Give a
-`watermark` (such as "30 days") to let it forget older groups and drop what arrives for them.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +8,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.readings import IS_ALARMING
+from plumeworks.functions.utc import HOUR, hour_start, later
 from plumeworks.plans.silver import RULES
+from plumeworks.plans.totals import combine_totals
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.tables import TableSpec, by_month, by_week
+from plumeworks.storage.merging import accumulate, upsert
+from plumeworks.storage.tables import TableSpec, by_day, by_month
+from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.replay import Backlog, replay
 from plumeworks.streaming.sinks import StreamSink
 
+WINDOW_HOURS = 3
+
 ROLLING_METHANE = TableSpec(
     "rolling_site_methane",
     "Methane per site over three hours, moving every hour",
-    partitioning=by_week("window_start"),
+    partitioning=by_day("window_start"),
+)
+SITE_HOURS = TableSpec(
+    "site_hour_totals",
+    "Sums and counts behind the rolling methane table",
+    partitioning=by_day("hour"),
+    listed=False,
 )
 RULE_METRICS = TableSpec(
     "expectation_metrics",
@@ -28,31 +38,57 @@ RULE_METRICS = TableSpec(
 )
 
 
-def start_rolling_methane(
-    readings: DataFrame, sink: StreamSink, watermark: str | None = None
-) -> StreamingQuery:
-    """Keep each site's figures for every three-hour window that starts on the hour."""
-    placed = readings.where(present("site_id", "timestamp"))
-    if watermark:
-        placed = placed.withWatermark("timestamp", watermark)
-    figures = {
-        "n_readings": "count(*)",
-        "avg_methane_level": "avg(methane_level)",
-        "max_methane_level": "max(methane_level)",
-        "n_alerts": f"count_if({IS_ALARMING})",
-    }
-    windows = (
-        placed.groupBy("site_id", F.window("timestamp", "3 hours", "1 hour"))
-        .agg(*named(**figures))
-        .selectExpr("site_id", "window.start AS window_start", "window.end AS window_end", *figures)
-    )
-    return sink.upsert(ROLLING_METHANE, windows, ["site_id", "window_start"])
+def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQuery:
+    """Keep each site's figures for every three-hour window that starts on the hour.
+
+    No reading is ever too late, so streaming state could only grow. Sums per site and hour are kept
+    in a table instead, and a batch derives anew only the windows around the hours that it adds to.
+    """
+    hours, windows = sink.warehouse.table(SITE_HOURS), sink.warehouse.table(ROLLING_METHANE)
+    key = ["site_id", "window_start"]
+
+    def shifted(instant: str, steps: range) -> str:
+        return f"explode(array({', '.join(later(instant, step * HOUR) for step in steps)}))"
+
+    def in_their_windows(totals: DataFrame) -> DataFrame:
+        return extend(totals, window_start=shifted("hour", range(1 - WINDOW_HOURS, 1)))
+
+    def handle(arrivals: DataFrame, batch: int) -> None:
+        totals = named(
+            n_readings="count(*)",
+            n_alerts=f"count_if({IS_ALARMING})",
+            n_methane_level="count(methane_level)",
+            sum_methane_level="sum(methane_level)",
+            max_methane_level="max(methane_level)",
+        )
+        by_hour = arrivals.groupBy("site_id", *named(hour=hour_start("timestamp"))).agg(*totals)
+        with open_workspace(sink.warehouse.spark) as workspace:
+            added = workspace.store(by_hour)
+            accumulate(hours, added, partial(combine_totals, keys=["site_id", "hour"]), batch)
+            due = in_their_windows(added).select(*key).distinct()
+            covered = extend(due, hour=shifted("window_start", range(WINDOW_HOURS)))
+            nearby = in_their_windows(hours.read(hours.partitions_of(covered)))
+            fresh = combine_totals(nearby.join(due, key, "left_semi"), key).selectExpr(
+                *key,
+                f"{later('window_start', WINDOW_HOURS * HOUR)} AS window_end",
+                "n_readings",
+                "try_divide(sum_methane_level, n_methane_level) AS avg_methane_level",
+                "max_methane_level",
+                "n_alerts",
+            )
+            upsert(windows, fresh, key, batch)
+
+    return sink.start(ROLLING_METHANE.name, readings.where(present("site_id", "timestamp")), handle)
 
 
 def start_rule_monitor(
     readings: DataFrame, sink: StreamSink, watermark: str | None = None
 ) -> StreamingQuery:
-    """Keep, per hour of arrival and warning rule, how many raw values were missing or broke it."""
+    """Keep, per hour of arrival and warning rule, how many raw values were missing or broke it.
+
+    Spark keeps one state row per hour. Give a `watermark` (such as "30 days") to let it forget
+    older hours and drop what arrives for them.
+    """
     if watermark:
         readings = readings.withWatermark("received_at", watermark)
     outcomes = ", ".join(

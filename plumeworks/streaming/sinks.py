@@ -30,6 +30,7 @@ class StreamSink:
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Start, or resume from its saved progress, a job that passes each batch to `handle`."""
+        self.warehouse.attach()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")

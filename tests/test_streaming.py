@@ -87,27 +87,31 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, warehouse, awkward_di
     run_with_crash(partial(start, **tables), backlogs, warehouse, specs[0].name)
     result = warehouse.table(specs[-1])
     assert [version.batch for version in result.history()] == [0, 1, 2]
-    assert_same_rows(tuples(result.read()), tuples(duckdb_result(awkward_dir, expected_sql(name))))
+    expected = duckdb_result(awkward_dir, expected_sql(name))
+    assert_same_rows(tuples(result.read().drop("digest")), tuples(expected))
 
 
 def test_valve_state_and_its_quarantine_survive_a_replay(spark, warehouse, awkward_dir):
     changes = VALVE_CHANGES.read(spark, awkward_dir)
-    run_with_crash(ingest.start_valve_state, [Backlog(changes)], warehouse, VALVES.state_name)
+    state = VALVES.state_table(warehouse).spec.name
+    run_with_crash(ingest.start_valve_state, [Backlog(changes)], warehouse, state)
+    in_sql = spark.table(warehouse.qualified(VALVES.state_name)).select(*changes.columns)
+    assert tuples(in_sql) == tuples(VALVES.current(changes))
     assert tuples(VALVES.stored_state(warehouse)) == tuples(VALVES.current(changes))
     unusable = changes.where("valve_id IS NULL OR changed_at IS NULL")
     assert tuples(VALVES.quarantine_table(warehouse).read()) == tuples(unusable)
 
 
 def test_a_continuous_job_with_a_watermark_drops_what_is_too_late(spark, warehouse, tmp_path):
-    raw = [reading(at(day), 1.0, received_at=at(50 + n)) for n, day in enumerate([20, 21, 0])]
-    inbox = Inbox(Backlog(frame(spark, READINGS, raw)), str(tmp_path / "inbox"))
+    raw = [reading(at(n), 1.0, received_at=at(day)) for n, day in enumerate([20, 21, 0])]
+    inbox = Inbox(Backlog(frame(spark, READINGS, raw), "timestamp"), str(tmp_path / "inbox"))
     sink = StreamSink(warehouse, interval="100 milliseconds")
-    query = monitors.start_rolling_methane(inbox.stream(), sink, watermark="2 days")
+    query = monitors.start_rule_monitor(inbox.stream(), sink, watermark="2 days")
     try:
         for number in range(3):
             inbox.deliver(number)
             query.processAllAvailable()
     finally:
         query.stop()
-    starts = tuples(warehouse.table(monitors.ROLLING_METHANE).read(), "window_start")
-    assert starts == [(at(day, hour),) for day in (20, 21) for hour in (-2, -1, 0)]
+    hours = tuples(warehouse.table(monitors.RULE_METRICS).read(), "received_hour")
+    assert set(hours) == {(at(20),), (at(21),)}
