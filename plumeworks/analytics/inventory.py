@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import named, present
+from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.readings import METHANE_ERROR_CODE, typed_readings
 from plumeworks.functions.utc import hour_start, month_start
+from plumeworks.operators.aggregates import Sum
 from plumeworks.sources.feeds import READINGS
 
 # Grams per mole. NOx is reported as nitrogen dioxide.
@@ -18,35 +19,48 @@ METHANE_WARMING_POTENTIAL = 29.8
 def monthly_masses(raw: DataFrame) -> DataFrame:
     """Kilograms of each gas per site and month, and their greenhouse total as CO2.
 
-    An asset counts as operating in each hour in which it sent a reading. Hours weigh equally,
-    however densely they were sampled. One without a usable level and flow is given the asset's mean
-    of that month; `methane_measured_share` says how many hours needed no such stand-in.
+    An asset counts as operating in each hour in which it sent a reading; if these name several
+    sites, they share the hour by their number of readings. Hours weigh equally, however densely
+    they were sampled. One without a usable level and flow is given the asset's mean at that site
+    and month; `methane_measured_share` says how many hours needed no such stand-in. A gas that was
+    never measured is null, not zero.
+
+    Readings without an asset may stem from one that is already counted. They are therefore treated
+    as one more asset of their site, but reported beside the totals, as unattributed.
     """
     usable = {gas: f"{gas}_level >= 0 AND flow_rate >= 0" for gas in MOLAR_MASSES}
     usable["methane"] += f" AND methane_level != {METHANE_ERROR_CODE}D"
     rates = {gas: f"avg({gas}_level * flow_rate) FILTER (WHERE {usable[gas]})" for gas in usable}
-    volumes = {gas: f"avg({gas}) * count(*) / 1e6" for gas in MOLAR_MASSES}
+    hours = (
+        typed_readings(raw.where(present("site_id", "timestamp")))
+        .groupBy("site_id", "asset_id", *named(hour=hour_start("timestamp")))
+        .agg(*named(n_readings="count(*)", **rates))
+    )
+    asset_hour = "PARTITION BY asset_id, hour, if(asset_id IS NULL, site_id, NULL)"
     masses = {
-        f"{gas}_kg": f"sum({gas}) * {molar_mass / MOLAR_VOLUME}D"
+        gas: f"""(sum({gas} * share) + avg({gas}) * sum(if({gas} IS NULL, share, 0)))
+                 * {molar_mass / MOLAR_VOLUME / 1e6}D"""
         for gas, molar_mass in MOLAR_MASSES.items()
     }
-    warming = f"coalesce(co2_kg, 0) + {METHANE_WARMING_POTENTIAL}D * coalesce(methane_kg, 0)"
-    return (
-        typed_readings(raw.where(present("site_id", "asset_id", "timestamp")))
-        .groupBy("site_id", "asset_id", *named(hour=hour_start("timestamp")))
-        .agg(*named(**rates))
+    assets = (
+        extend(hours, share=f"n_readings / sum(n_readings) OVER ({asset_hour})")
         .groupBy(*named(month=month_start("hour")), "site_id", "asset_id")
-        .agg(*named(n_hours="count(*)", n_measured="count(methane)", **volumes))
-        .groupBy("month", "site_id")
-        .agg(
-            *named(
-                n_asset_hours="sum(n_hours)",
-                methane_measured_share="sum(n_measured) / sum(n_hours)",
-                **masses,
-            )
-        )
-        .selectExpr("*", f"{warming} AS co2e_kg")
+        .agg(*named(hours="sum(share)", measured="sum(if(methane IS NULL, 0, share))", **masses))
+    )
+    warming = Sum("co2").combine("co2", f"{METHANE_WARMING_POTENTIAL}D * methane")
+
+    def total(column: str, among: str = "asset_id IS NOT NULL") -> str:
+        return f"sum({column}) FILTER (WHERE {among})"
+
+    figures = named(
+        asset_hours=f"coalesce({total('hours')}, 0)",
+        methane_measured_share=f"{total('measured')} / {total('hours')}",
+        **{f"{gas}_kg": total(gas) for gas in MOLAR_MASSES},
+        co2e_kg=total(warming),
+        unattributed_hours=f"coalesce({total('hours', 'asset_id IS NULL')}, 0)",
+        unattributed_co2e_kg=total(warming, "asset_id IS NULL"),
     )
+    return assets.groupBy("month", "site_id").agg(*figures)
 
 
 def site_greenhouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.functions.columns import extend, named
+from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import IS_CRITICAL
-from plumeworks.functions.utc import HOUR, elapsed
+from plumeworks.functions.utc import HOUR, elapsed, later
 from plumeworks.operators.aggregates import Max, Sum
 from plumeworks.operators.intervals import interval_totals
 from plumeworks.operators.series import Series
 from plumeworks.sources.feeds import READINGS, SHIFTS
 from plumeworks.sources.landed import read_landed_files, typed_records
-from plumeworks.storage.scratch import materialize
+from plumeworks.storage.scratch import materialize, stored
 
 SHIFT_KEY = ("shift_id", "site_id", "starts_at", "ends_at", "crew")
 _IS_VALID = "site_id IS NOT NULL AND starts_at < ends_at"
@@ -23,17 +23,26 @@ def shift_emissions(raw: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def unstaffed_periods(raw: DataFrame, roster: DataFrame) -> DataFrame:
-    """The gaps between a site's shifts, and the readings taken in them."""
-    shifts = materialize(
-        roster.where(_IS_VALID).groupBy("site_id", "starts_at").agg(*named(ends_at="max(ends_at)"))
-    )
+    """The stretches of a site's operation that no shift covers, and the readings taken in them.
+
+    A site operates from its first reading until just after its last, so every dated reading lies
+    in a shift or in one of these, also at a site without a roster.
+    """
+    spans = raw.where(present("site_id", "timestamp")).groupBy("site_id")
+    spans = stored(spans.agg(*named(opens="min(timestamp)", closes=later("max(timestamp)", 1))))
+    # Shifts of no length at both ends turn the time before and after the roster into gaps too.
+    ends = spans.selectExpr("site_id", "explode(array(opens, closes)) AS starts_at")
+    shifts = union_all([roster.where(_IS_VALID), extend(ends, ends_at="starts_at")])
+    shifts = materialize(shifts.groupBy("site_id", "starts_at").agg(*named(ends_at="max(ends_at)")))
     series = Series.of(shifts, ["site_id"], ["starts_at"])
     # A long shift may outlast several that start after it.
     staffed = series.running(shifts, so_far={"staffed_until": Max("ends_at")})
+    within = named(starts_at="greatest(staffed_until, opens)", ends_at="least(next_start, closes)")
     gaps = (
         series.following(staffed, next_start=("starts_at", 1))
-        .where("staffed_until < next_start")
-        .selectExpr("site_id", "staffed_until AS starts_at", "next_start AS ends_at")
+        .join(spans, "site_id")
+        .select("site_id", *within)
+        .where(_IS_VALID)
     )
     hours = elapsed("starts_at", "ends_at", HOUR)
     return extend(_with_readings(materialize(gaps), raw), unstaffed_hours=hours)

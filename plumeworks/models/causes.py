@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.analytics.exposure import episodes_above
 from plumeworks.analytics.sites import daily_weather
-from plumeworks.changes.valves import IS_FAILING
+from plumeworks.changes.asset_config import config_versions
+from plumeworks.changes.valves import noncompliance_periods
 from plumeworks.functions.columns import extend, named, present, union_all
 from plumeworks.functions.readings import METHANE_LIMIT
 from plumeworks.functions.utc import DAY, elapsed, midnight, utc_date
+from plumeworks.operators.aggregates import Max
 from plumeworks.operators.asof import join_as_of
+from plumeworks.operators.series import Series
 from plumeworks.quality.calibration import IS_USABLE
 from plumeworks.sources import feeds
 from plumeworks.storage.scratch import materialize
 
-# For how many days a sign of each cause stays relevant. In the first third it counts as fresh.
+# For how many days a sign of each cause stays relevant. In the first third it counts as fresh. A
+# valve fault lingers beyond that for as long as it is not cleared.
 REACH_DAYS = {
     "VALVE_FAULT": 9,
     "SETTING_CHANGE": 3,
@@ -56,23 +60,25 @@ def cause_signs(
     calibrations: DataFrame,
     weather: DataFrame,
 ) -> DataFrame:
-    """Everything that could explain high methane at an asset, with its time and a description."""
+    """Everything that could explain high methane at an asset, with its time and a description.
+
+    A sign is to be cited from `since` on, and a valve fault only `until` the valve is cleared.
+    """
 
     def signs(rows: DataFrame, cause: str, time: str, *words: str) -> DataFrame:
         evidence = f"concat_ws(' ', {', '.join(words)})"
-        return rows.select(
-            "asset_id", *named(cause=f"'{cause}'", evidence_at=time, evidence=evidence)
-        )
+        described = named(cause=f"'{cause}'", since=time, evidence_at=time, evidence=evidence)
+        return rows.select("asset_id", *described)
 
-    failing = valve_changes.where(IS_FAILING)
+    settings = config_versions(config_changes)
     reads_high = f"measured_value > {OVER_READING} * reference_value"
     drifted = calibrations.where(f"{IS_USABLE} AND {reads_high}")
     calm = daily_weather(weather).where(f"wind_speed < {CALM_WIND_SPEED}")
     becalmed = extend(days.join(calm, ["site_id", "day"]), since=midnight("day"))
     return union_all(
         [
-            signs(failing, "VALVE_FAULT", "changed_at", "'valve'", "valve_id", "'non-compliant'"),
-            signs(config_changes, "SETTING_CHANGE", "changed_at", "'change'", "config_id"),
+            _valve_faults(valve_changes),
+            signs(settings, "SETTING_CHANGE", "valid_from", "'change'", "config_id"),
             signs(jobs, "MAINTENANCE", "started_at", "maintenance_type", "'job'", "maintenance_id"),
             signs(drifted, "PROBE_DRIFT", "calibrated_at", "'read high in test'", "calibration_id"),
             signs(becalmed, "WEATHER", "since", "'wind'", "round(wind_speed, 1)", "'m/s'"),
@@ -80,6 +86,22 @@ def cause_signs(
     )
 
 
+def _valve_faults(changes: DataFrame) -> DataFrame:
+    """From the start of each fault on, the longest lasting of the asset's faults so far."""
+    faults = materialize(noncompliance_periods(changes).where(present("asset_id")))
+    lasting = {"fault": Max("struct(ended_at IS NULL, ended_at, started_at, valve_id)")}
+    series = Series.of(faults, ["asset_id"], ["started_at", "valve_id"])
+    described = named(
+        cause="'VALVE_FAULT'",
+        since="started_at",
+        is_open="fault.ended_at IS NULL",
+        until="fault.ended_at",
+        evidence_at="fault.started_at",
+        evidence="concat_ws(' ', 'valve', fault.valve_id, 'non-compliant')",
+    )
+    return series.running(faults, so_far=lasting).select("asset_id", *described)
+
+
 def rank_causes(episodes: DataFrame, days: DataFrame, signs: DataFrame) -> DataFrame:
     """Per episode, each cause with a recent sign, by falling odds ratio.
 
@@ -94,19 +116,21 @@ def rank_causes(episodes: DataFrame, days: DataFrame, signs: DataFrame) -> DataF
     )
     keys = ["asset_id", "cause"]
     matched = join_as_of(
-        materialize(moments), materialize(signs), keys, "started_at", "evidence_at", latest="sign"
+        materialize(moments), materialize(signs), keys, "started_at", "since", latest="sign"
     )
     reach = " ".join(f"WHEN '{cause}' THEN {limit}" for cause, limit in REACH_DAYS.items())
     aged = extend(
         matched, age=elapsed("sign.evidence_at", "started_at", DAY), reach=f"CASE cause {reach} END"
     )
-    recency = "CASE WHEN age < reach / 3 THEN 'fresh' WHEN age < reach THEN 'older' END"
+    recency = """CASE WHEN sign.until <= started_at THEN NULL
+                      WHEN age < reach / 3 THEN 'fresh'
+                      WHEN age < reach THEN 'older'
+                      WHEN sign.is_open OR sign.until IS NOT NULL THEN 'lingering' END"""
     exposed = materialize(extend(aged, recency=recency))
 
     cases = exposed.where("is_episode")
-    explained = cases.where("recency IS NOT NULL").selectExpr(
-        *_EPISODE, "cause", "sign.*", f"{_odds_ratios(exposed)} AS odds_ratio"
-    )
+    explained = extend(cases.where("recency IS NOT NULL"), odds_ratio=_odds_ratios(exposed))
+    explained = explained.select(*_EPISODE, "cause", "sign.*", "odds_ratio")
     unexplained = cases.select(*_EPISODE, *named(cause="'UNEXPLAINED'", odds_ratio="1D")).distinct()
     episode = "PARTITION BY asset_id, started_at"
     return union_all([explained, unexplained]).selectExpr(

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.functions.columns import extend, named, union_all
 from plumeworks.functions.readings import ERROR_CODE, METHANE_ERROR_CODE
-from plumeworks.functions.utc import day_start, month_start
+from plumeworks.functions.utc import month_start
+from plumeworks.plans import bronze
 from plumeworks.plans.gold import DAILY, MONTHLY
-from plumeworks.plans.silver import cleaned_snapshot, leading_columns, with_estimates
+from plumeworks.plans.medallion import MedallionRun
+from plumeworks.plans.silver import SILVER, leading_columns, with_estimates
 from plumeworks.plans.totals import enrich_totals, reading_totals
-from plumeworks.sources.feeds import ASSETS, READINGS, SITES
-from plumeworks.storage.scratch import materialize
+from plumeworks.sources.feeds import READINGS, Snapshots
+from plumeworks.storage.warehouse import Warehouse
+
+_RECONCILED = (*bronze.UNCHECKED, DAILY, MONTHLY)
 
 
 def reconcile(
@@ -60,12 +64,17 @@ def methane_bias(raw: DataFrame) -> DataFrame:
     ).drop("sent_level")
 
 
+def reconcile_stored(warehouse: Warehouse) -> DataFrame:
+    """`reconcile` for the bronze and gold tables as they are published in a warehouse."""
+    return reconcile(*(warehouse.table(table.spec).read() for table in _RECONCILED))
+
+
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check month by month that the daily and monthly tables account for every raw reading."""
-    raw, assets, sites = (feed.read(spark, data_dir) for feed in (READINGS, ASSETS, SITES))
-    days = materialize(reading_totals(cleaned_snapshot(spark, data_dir), day_start))
-    daily, monthly = (table.from_totals(days, assets, sites) for table in (DAILY, MONTHLY))
-    return reconcile(raw, assets, sites, daily, monthly)
+    """Publish the daily and monthly tables, then check that they account for every raw reading."""
+    warehouse = Warehouse.scratch(spark)
+    datasets = [SILVER.name, *(table.spec.name for table in _RECONCILED)]
+    MedallionRun(warehouse, Snapshots(spark, data_dir)).build(datasets)
+    return reconcile_stored(warehouse)
 
 
 def reported_methane_bias(spark: SparkSession, data_dir: str) -> DataFrame:

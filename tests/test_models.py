@@ -323,3 +323,47 @@ def test_a_telling_sign_outranks_one_that_is_always_there(spark, tmp_path):
     ranking = causes.emission_cause_ranking(spark, write_snapshot(tmp_path, snapshot))
     leading = tuples(ranking.where("position = 1"), "asset_id", "cause", "evidence")
     assert leading == [(n, "VALVE_FAULT", f"valve {n} non-compliant") for n in leaking]
+
+
+def test_each_planted_cause_ranks_first_and_stale_signs_are_never_cited(spark, tmp_path):
+    planted = [*causes.REACH_DAYS, "UNEXPLAINED"]
+    valve, setting, job, drift, calm, stale = (range(4 * n, 4 * n + 4) for n in range(6))
+
+    def finding(asset_id, valve_id, hours, status):
+        ids = {"valve_id": valve_id, "asset_id": asset_id}
+        return ids | {"changed_at": at(hours=hours), "compliance_status": status}
+
+    def limit(asset_id, days, level):
+        return {"asset_id": asset_id, "changed_at": at(days), "methane_limit": level}
+
+    snapshot = {
+        "sensor_emissions": [
+            reading(at(hours=6), 150.0 if n < 24 else 20.0, asset_id=n, site_id=n)
+            for n in range(80)
+        ],
+        # A newer fault that was cleared must not hide an older one that is still open.
+        "valve_compliance_changes": [
+            *(finding(n, n, -9, "NON_COMPLIANT") for n in valve),
+            *(finding(n, 100 + n, -5, "NON_COMPLIANT") for n in (*valve, *stale)),
+            *(finding(n, 100 + n, -2, "COMPLIANT") for n in (*valve, *stale)),
+        ],
+        "asset_config_changes": [
+            *(limit(n, -40, 100.0) for n in range(80)),
+            *(limit(n, -1, 50.0) for n in setting),
+            *(limit(n, -1, 100.0) for n in stale),
+        ],
+        "maintenance_record": [{"asset_id": n, "started_at": at()} for n in job],
+        "calibration_records": [
+            {"asset_id": n, "calibrated_at": at(), "reference_value": 50.0, "measured_value": 60.0}
+            for n in drift
+        ],
+        "daily_weather": [
+            {"site_id": n, "weather_date": at().date(), "wind_speed": 1.0} for n in calm
+        ],
+    }
+    ranking = causes.emission_cause_ranking(spark, write_snapshot(tmp_path, snapshot)).toArrow()
+    rows = tuples(ranking, "asset_id", "position", "cause", "evidence")
+    leading = [cause for _, position, cause, _ in rows if position == 1]
+    assert leading == [planted[n // 4] for n in range(24)]
+    assert {cause for asset_id, _, cause, _ in rows if asset_id in stale} == {"UNEXPLAINED"}
+    assert rows[0] == (0, 1, "VALVE_FAULT", "valve 0 non-compliant")
