@@ -7,20 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumeworks.changes.table_feed import read_change_feed
 from plumeworks.functions.units import register_sql_functions
 from plumeworks.jobs import all_jobs
-from plumeworks.plans import bronze
 from plumeworks.plans.enriched import ENRICHED_INPUTS, create_enriched_view
-from plumeworks.plans.gold import DAILY, MONTHLY, TRENDS
+from plumeworks.plans.gold import TRENDS
 from plumeworks.plans.medallion import BRONZE_TABLES, DATASETS, MedallionRun
 from plumeworks.plans.refresh import ScheduledRefresh
-from plumeworks.quality.reports import reconcile
+from plumeworks.plans.schedule import Schedule
+from plumeworks.quality.reports import reconcile_stored
 from plumeworks.session import build_session
 from plumeworks.sources.csv_folders import CsvFolders, export_feeds
-from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from plumeworks.storage.parquet import write_parquet
-from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
 from plumeworks.streaming.live import LIVE_JOBS
 from plumeworks.streaming.sinks import StreamSink
@@ -53,19 +50,23 @@ def _build(options: Options) -> int:
     run = MedallionRun(_warehouse(spark, options), CsvFolders(spark, options.feeds), options.run_id)
     print(f"run {run.run_id}, attempt {run.attempt}")
     report = run.build(options.dataset or DATASETS)
-    report.show(len(DATASETS), truncate=False)
-    return 0 if report.where("status = 'FAILED'").isEmpty() else BAD_DATA_EXIT_STATUS
+    Schedule(run.warehouse).record_build(run)
+    return _show_statuses(report)
 
 
-def _refresh(options: Options) -> None:
-    """Merge one scheduled run's new readings into silver and gold, following register changes."""
+def _refresh(options: Options) -> int:
+    """Take in one scheduled run's new files under the same rules, and update silver and gold."""
     spark = build_session()
-    source = CsvFolders(spark, options.feeds)
-    registers = source.records(ASSETS), source.records(SITES)
-    refresh = ScheduledRefresh(_warehouse(spark, options), *registers)
-    refresh.run(options.run, source.records(READINGS).select(*READINGS.columns))
+    warehouse = _warehouse(spark, options)
+    report = Schedule(warehouse).run(options.run, CsvFolders(spark, options.feeds))
     if options.rebuild_trends:
-        refresh.full_refresh(TRENDS)
+        ScheduledRefresh(warehouse).full_refresh(TRENDS)
+    return _show_statuses(report.orderBy("dataset"))
+
+
+def _show_statuses(report: DataFrame) -> int:
+    report.show(len(DATASETS), truncate=False)
+    return 0 if report.where("status = 'FAILED'").isEmpty() else BAD_DATA_EXIT_STATUS
 
 
 def _stream(options: Options) -> None:
@@ -90,26 +91,18 @@ def _status(options: Options) -> None:
     """Show each table's version, the run that wrote it, and the counts of its last audit."""
     for table in _warehouse(build_session(), options).tables():
         version = table.latest()
-        facts = {"version": version.number, "run": version.notes.get("run_id", version.batch)}
+        facts = {"version": version.number, "run": version.batch}
         facts |= version.notes.get("counts", {})
         print(f"{table.spec.name:32}", *(f"{name}={value}" for name, value in facts.items()))
 
 
 def _reconcile(options: Options) -> int:
     """Check that the stored daily and monthly tables account for every bronze reading."""
-    warehouse = _warehouse(build_session(), options)
-    tables = (*bronze.UNCHECKED, DAILY, MONTHLY)
-    months = reconcile(*(warehouse.table(table.spec).read() for table in tables)).cache()
+    months = reconcile_stored(_warehouse(build_session(), options)).cache()
     _deliver(months.orderBy("reconciles", "month"), options)
     return 0 if months.where("NOT reconciles").isEmpty() else BAD_DATA_EXIT_STATUS
 
 
-def _changes(options: Options) -> None:
-    """Show the rows that a change-feed table gained and lost with each version."""
-    table = _warehouse(build_session(), options).table(TableSpec(options.table, comment=""))
-    _deliver(read_change_feed(table, options.starting_version), options)
-
-
 def _compact(options: Options) -> None:
     """Rewrite the partitions that appends have scattered. No other job may write meanwhile."""
     for table in _warehouse(build_session(), options).tables():
@@ -160,9 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, stored, shown).add_argument("query")
     command("status", _status, stored)
     command("reconcile", _reconcile, stored, shown)
-    changes = command("changes", _changes, stored, shown)
-    changes.add_argument("table")
-    changes.add_argument("--starting-version", type=int, default=1)
     command("compact", _compact, stored)
     command("jobs", _list_jobs)
     command("job", _run_job, kept, shown).add_argument("name", choices=all_jobs(), metavar="NAME")

@@ -46,11 +46,16 @@ class Audit:
         self._dataset = dataset
         self._expectations = expectations
         self._observation = Observation()
+        violations = {rule.name: f"count_if({rule.violated})" for rule in expectations}
+        self._figures = named(n_rows="count(*)", **violations)
 
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows, counted when they are first computed."""
-        violations = {rule.name: f"count_if({rule.violated})" for rule in self._expectations}
-        return rows.observe(self._observation, *named(n_rows="count(*)", **violations))
+        return rows.observe(self._observation, *self._figures)
+
+    def count(self, rows: DataFrame) -> Mapping[str, int]:
+        """The same counts, by a pass of their own, for rows that are not being written."""
+        return rows.agg(*self._figures).collect()[0].asDict()
 
     def verdict(self) -> Mapping[str, int]:
         """After the write: `n_rows` and each rule's violations. Raises if a `fail` rule broke."""

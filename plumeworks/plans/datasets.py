@@ -1,11 +1,12 @@
 """What all bronze, silver and gold tables share: their properties and how they are published."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from plumeworks.operators.expectations import Audit, Expectation
+from plumeworks.operators.expectations import Audit, Expectation, ExpectationError
 from plumeworks.storage.tables import TableSpec, Version
 from plumeworks.storage.warehouse import Warehouse
 
@@ -16,6 +17,30 @@ RESET_ALLOWED = "pipelines.reset.allowed"
 CHANGE_FEED = "pipelines.changeFeed"
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a run made of a dataset: the counts of its audit, or none if it failed."""
+
+    counts: Mapping[str, int] | None = None
+    # The records that broke an id rule.
+    n_violations: int = 0
+
+    @classmethod
+    def refused(cls, error: Exception) -> "Outcome":
+        """The outcome of a load that ended in this error."""
+        return cls(None, error.n_violations if isinstance(error, ExpectationError) else 0)
+
+    @property
+    def is_published(self) -> bool:
+        """Whether the dataset is up to date."""
+        return self.counts is not None
+
+    @property
+    def status(self) -> str:
+        """PUBLISHED or FAILED."""
+        return "PUBLISHED" if self.is_published else "FAILED"
+
+
 @dataclass(frozen=True)
 class Load:
     """New contents for a table. `expectations` see `rows`; `finish(rows)` is what gets stored."""
@@ -30,19 +55,24 @@ class Load:
         warehouse: Warehouse,
         notes: Mapping | None = None,
         before_publish: Callable[[], None] = lambda: None,
+        batch: int | None = None,
+        replacing: Collection[str] | None = None,
     ) -> Version:
-        """Write, audit and publish, keeping the audit's counts in the version's notes.
+        """Write, audit and publish, as the whole table or in place of some partitions.
 
-        If a `fail` rule breaks, or `before_publish` raises, readers keep the earlier version.
+        The version's notes keep the audit's counts for the whole table. If a `fail` rule breaks, or
+        `before_publish` raises, readers keep the earlier version.
         """
         table = warehouse.table(self.spec)
         audit = Audit(self.spec.name, self.expectations)
-        staged = table.stage(self.finish(audit.watch(self.rows)))
-        counts = audit.verdict()
+        staged = table.stage(self.finish(audit.watch(self.rows)), replacing or None)
+        counts = Counter(audit.verdict())
+        if replacing is not None and (latest := table.latest()):
+            counts.update(latest.notes["counts"])
+            if replacing:
+                counts.subtract(audit.count(table.read(replacing)))
         before_publish()
-        version = table.publish(staged, notes={**(notes or {}), "counts": counts})
-        warehouse.register(table, version)
-        return version
+        return table.publish(staged, replacing, batch, {**(notes or {}), "counts": dict(counts)})
 
     def save(self, warehouse: Warehouse) -> DataFrame:
         """Publish, and return the rows as stored."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumeworks.functions.columns import named
 from plumeworks.plans import bronze
-from plumeworks.plans.silver import SILVER, silver_load
+from plumeworks.plans.silver import SILVER, SILVER_COLUMNS, silver_load
 from plumeworks.session import run_together
 from plumeworks.sources.feeds import READINGS, Snapshots
 from plumeworks.storage.tables import TableSpec
@@ -39,7 +39,7 @@ def create_enriched_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.create_view(
         ENRICHED,
         f"""SELECT *
-            FROM {silver}
+            FROM (SELECT {", ".join(SILVER_COLUMNS)} FROM {silver})
             LEFT JOIN (SELECT asset_id, {", ".join(ASSET_ATTRIBUTES)} FROM {assets})
                 USING (asset_id)
             LEFT JOIN (SELECT site_id, {", ".join(SITE_ATTRIBUTES)} FROM {sites})

@@ -17,7 +17,7 @@ from plumeworks.plans.enriched import ASSET_ATTRIBUTES, SITE_ATTRIBUTES
 from plumeworks.plans.totals import Grain, enrich_totals, mean_of
 from plumeworks.plans.trends import asset_trends, with_asset_labels
 from plumeworks.sources.feeds import ASSETS
-from plumeworks.storage.tables import TableSpec
+from plumeworks.storage.tables import Partitioning, TableSpec, by_day, by_month
 from plumeworks.storage.warehouse import Warehouse
 
 ASSET_DAYS = Grain(day_start, ("asset_id", *ASSET_ATTRIBUTES), through="nox_level")
@@ -67,10 +67,10 @@ class GoldTable:
     summarize: Callable[[DataFrame], DataFrame]
     label: Callable[[DataFrame, DataFrame], DataFrame] = lambda rows, assets: rows
 
-    def load(self, enriched: DataFrame) -> Load:
-        """The table's contents for these enriched readings."""
+    def load(self, enriched: DataFrame, assets: DataFrame) -> Load:
+        """The table's contents for these enriched readings, which are read once."""
         summary = self.summarize(self.grain.of_enriched(enriched))
-        return Load(self.spec, self.label(summary, enriched))
+        return Load(self.spec, self.label(summary, assets))
 
     def from_cleaned(self, cleaned: DataFrame, assets: DataFrame, sites: DataFrame) -> DataFrame:
         """The table's rows for cleaned readings and the two registers."""
@@ -88,22 +88,37 @@ class GoldTable:
         return self.label(summary, ASSETS.read(spark, data_dir))
 
 
-def _spec(name: str, comment: str, reset_allowed: str = "false") -> TableSpec:
-    return TableSpec(name, comment, {QUALITY: "gold", RESET_ALLOWED: reset_allowed})
+def _spec(
+    name: str, comment: str, partitioning: Partitioning, reset_allowed: str = "false"
+) -> TableSpec:
+    return TableSpec(name, comment, {QUALITY: "gold", RESET_ALLOWED: reset_allowed}, partitioning)
 
 
 DAILY = GoldTable(
-    _spec("gold_daily_asset_emissions", "Levels, data quality and alerts per asset and day"),
+    _spec(
+        "gold_daily_asset_emissions",
+        "Levels, data quality and alerts per asset and day",
+        by_day("date"),
+    ),
     ASSET_DAYS,
     daily_asset_emissions,
 )
 MONTHLY = GoldTable(
-    _spec("gold_monthly_site_emissions", "Levels, compliance and conditions per site and month"),
+    _spec(
+        "gold_monthly_site_emissions",
+        "Levels, compliance and conditions per site and month",
+        by_month("month"),
+    ),
     SITE_MONTHS,
     monthly_site_emissions,
 )
 TRENDS = GoldTable(
-    _spec("gold_asset_emissions_trends", "Hourly asset levels against their rolling means", "true"),
+    _spec(
+        "gold_asset_emissions_trends",
+        "Hourly asset levels against their rolling means",
+        by_day("timestamp_day"),
+        reset_allowed="true",
+    ),
     ASSET_HOURS,
     asset_trends,
     with_asset_labels,
@@ -130,4 +145,4 @@ def gold_sql_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly site table and query it by its qualified name, as an analyst would."""
     warehouse = Warehouse.scratch(spark)
     warehouse.save(MONTHLY.spec, MONTHLY.from_snapshot(spark, data_dir))
-    return spark.sql(f"SELECT * FROM {warehouse.qualified(MONTHLY.spec.name)}")
+    return spark.sql(f"SELECT * EXCEPT (_partition) FROM {warehouse.qualified(MONTHLY.spec.name)}")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named
 from plumeworks.functions.readings import TOLERANCE
+from plumeworks.functions.utc import day_start
 from plumeworks.operators.versions import pair_snapshots
 from plumeworks.plans.gold import ASSET_DAYS, DAILY_KEY, daily_asset_emissions
-from plumeworks.plans.ledger import Touched, arrival_entries, post
+from plumeworks.plans.ledger import Touched
 from plumeworks.plans.silver import clean_readings, leading_columns
 from plumeworks.sources.arrivals import RUN_DEADLINES
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
-from plumeworks.storage.scratch import materialize, stored
+from plumeworks.storage.scratch import materialize
+from plumeworks.storage.workspace import open_workspace
 
 _FIGURES = ("measurement_count", "critical_alerts", "avg_methane_level")
 
@@ -26,10 +28,13 @@ def daily_restatements(
     relevant = raw.where(F.col("timestamp").isNull() | (F.col("timestamp") < deadline))
     numbered = relevant.withColumn("arrival_run", (F.col("received_at") >= deadline).cast("int"))
     # Only the asset days within reach of a late reading are cleaned, with it and without.
-    ledger = post([arrival_entries(numbered)])
-    touched = Touched(since=0, ledger=stored(ledger.where("needed_in > 0")))
+    # Late readings may hide how far a fill used to reach, so every day is taken to open with a gap.
+    days = numbered.groupBy("asset_id", *named(day=day_start("timestamp")))
+    ledger = days.agg(*named(arrived_in="max(arrival_run)", n_readings="count(*)", first_gap="1"))
     columns = leading_columns(numbered, through="methane_level").columns
-    now = materialize(touched.needed(numbered.select(*columns, "arrival_run")))
+    with open_workspace(raw.sparkSession) as workspace:
+        touched = Touched.find(workspace.store(ledger), 0, (), workspace)
+        now = materialize(touched.needed(numbered.select(*columns, "arrival_run")))
     then = now.where("arrival_run = 0")
 
     def report(readings: DataFrame) -> DataFrame:

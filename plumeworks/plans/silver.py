@@ -3,10 +3,10 @@
 from collections.abc import Collection, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeworks.functions.columns import extend
+from plumeworks.functions.columns import extend, present
 from plumeworks.functions.parsing import parse
 from plumeworks.functions.readings import (
     MEASURES,
@@ -19,13 +19,29 @@ from plumeworks.operators.expectations import Expectation
 from plumeworks.operators.series import Series
 from plumeworks.plans.datasets import QUALITY, RESET_ALLOWED, Load
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.tables import TableSpec
+from plumeworks.storage.tables import TableSpec, by_day, partition_name
 from plumeworks.storage.warehouse import Warehouse
 
+# Ends the name of the partition that holds a day's readings with gaps.
+GAPS = "-gaps"
+
+
+def _by_day_and_gap() -> Column:
+    """Only a filled value can change, so complete readings lie apart and are never rewritten."""
+    return F.concat(partition_name(by_day("timestamp")), F.expr(f"if(had_gap, '{GAPS}', '')"))
+
+
 SILVER = TableSpec(
     "silver_sensor_emissions",
     "Typed sensor readings with gaps filled and quality scored",
     {QUALITY: "silver", RESET_ALLOWED: "false"},
+    _by_day_and_gap,
+)
+# What readers see of a cleaned reading; the table also has columns for keeping it current.
+SILVER_COLUMNS = (
+    *(name for name in READINGS.columns if name != "received_at"),
+    "processed_timestamp",
+    "data_quality_score",
 )
 
 FILL_DEPTH = 3
@@ -106,21 +122,27 @@ def clean_readings(raw: DataFrame, series: Series | None = None) -> DataFrame:
     return fill_and_score(with_estimates(raw, series))
 
 
+def silver_rows(raw: DataFrame) -> DataFrame:
+    """Like `clean_readings`, also saying whether a reading `had_gap` in any measure."""
+    return fill_and_score(extend(with_estimates(raw), had_gap=f"NOT ({present(*MEASURES)})"))
+
+
+def load_silver_rows(rows: DataFrame) -> Load:
+    """Rows for the silver table, with its warning rules counted after filling."""
+    upkeep = [name for name in ("had_gap", "arrival_run") if name in rows.columns]
+    return Load(SILVER, rows.select(*SILVER_COLUMNS, *upkeep), tuple(RULES.values()))
+
+
 def stamped(cleaned: DataFrame, processed_at: datetime | None = None) -> DataFrame:
-    """Add the time of processing ahead of the score, as the stored silver table keeps it."""
+    """Add the time of processing. It defaults to that of the write."""
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at)
-    columns = cleaned.columns
-    columns.insert(columns.index("data_quality_score"), stamp.alias("processed_timestamp"))
-    return cleaned.select(*columns)
+    return cleaned.withColumn("processed_timestamp", stamp)
 
 
 def silver_load(raw: DataFrame, processed_at: datetime | None = None) -> Load:
-    """The silver table for these raw readings, with its warning rules counted after filling.
-
-    Give `processed_at` to make a run reproducible; it defaults to the time of the write.
-    """
-    cleaned = clean_readings(READINGS.conform(leading_columns(raw)))
-    return Load(SILVER, cleaned, tuple(RULES.values()), lambda rows: stamped(rows, processed_at))
+    """The silver table for these raw readings. Give `processed_at` to make it reproducible."""
+    used = [name for name in raw.columns if name in (*SILVER_COLUMNS, "arrival_run")]
+    return load_silver_rows(stamped(silver_rows(READINGS.conform(raw.select(*used))), processed_at))
 
 
 def cleaned_snapshot(
@@ -133,4 +155,4 @@ def cleaned_snapshot(
 def silver_sensor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all readings and publish them as the silver table."""
     stored = silver_load(READINGS.read(spark, data_dir)).save(Warehouse.scratch(spark))
-    return stored.drop("processed_timestamp")
+    return stored.drop("processed_timestamp", "had_gap")

@@ -7,10 +7,14 @@ import pytest
 from plumeworks.analytics.alerts import unalerted_critical_readings
 from plumeworks.analytics.fleet import top_emitters_by_site
 from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING
+from plumeworks.plans import bronze
+from plumeworks.plans.enriched import ENRICHED
 from plumeworks.plans.gold import DAILY, TRENDS
-from plumeworks.plans.silver import cleaned_snapshot
+from plumeworks.plans.medallion import MedallionRun
+from plumeworks.plans.silver import SILVER, cleaned_snapshot
 from plumeworks.quality.calibration import calibration_corrected_readings
-from tests.support import physical_plan
+from plumeworks.sources.feeds import ASSETS, Snapshots
+from tests.support import physical_plan, tuples
 
 
 def count(plan: str, operator: str) -> int:
@@ -44,3 +48,19 @@ def test_trend_windows_run_before_an_assets_labels_multiply_its_rows(spark, hot_
 @pytest.mark.parametrize("job", [calibration_corrected_readings, unalerted_critical_readings])
 def test_as_of_matching_forms_no_pairs(spark, hot_dir, job):
     assert "Join" not in physical_plan(job(spark, hot_dir))
+
+
+def test_a_full_build_reads_silver_once_for_trends_and_a_day_opens_only_its_files(
+    spark, warehouse, hot_dir
+):
+    built = [SILVER, DAILY.spec, TRENDS.spec]
+    names = [spec.name for spec in (*(table.spec for table in bronze.UNCHECKED), *built)]
+    MedallionRun(warehouse, Snapshots(spark, hot_dir)).build(names)
+    view, assets = spark.table(warehouse.qualified(ENRICHED.name)), ASSETS.read(spark, hot_dir)
+    trends = physical_plan(TRENDS.load(view, assets).rows)
+    assert len(re.findall("FileScan [^[]*silver", trends)) == 1
+    for spec in built:
+        day = spark.table(warehouse.qualified(spec.name)).where("_partition LIKE '2024-02-03%'")
+        assert re.search(r"PartitionFilters: \[[^]]*2024-02-03", physical_plan(day))
+        files = tuples(day.selectExpr("input_file_name()"))
+        assert files and all("part=2024-02-03" in file for (file,) in files)

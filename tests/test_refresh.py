@@ -14,11 +14,12 @@ from plumeworks.sources.arrivals import RUN_DEADLINES
 from plumeworks.sources.feeds import ASSETS, CONFIG_CHANGES, READINGS, SITES, VALVE_CHANGES
 from tests.support import assert_same_rows, at, crash_before_publishing, frame, reading, tuples
 
-# One reading every ten days, so that a fill reaches over several weekly partitions.
+# One reading every ten days, so that a fill reaches over many partitions.
 HISTORY = [reading(at(day), level) for day, level in enumerate([1.0, 2.0], start=-90)] + [
     reading(at(10 * step), level) for step, level in enumerate([3.0, 9.0, None, None, None, 5.0])
 ]
 LATE = [reading(at(15), 100.0), reading(at(-3), 7.0, asset_id=None)]
+OTHER_MEASURES = {**dict.fromkeys(MEASURES[1:], 1.0), "flow_rate": "1"}
 
 
 @pytest.fixture
@@ -30,11 +31,11 @@ def assert_equal_to_rebuild(refresh, raw, registers):
     cleaned = clean_readings(raw).drop("received_at")
     assert_same_rows(tuples(refresh.table(SILVER).read(), *cleaned.columns), tuples(cleaned))
     for gold in GOLD_TABLES:
-        rebuilt = gold.load(enrich(cleaned, *registers)).rows
+        rebuilt = gold.load(enrich(cleaned, *registers), registers[0]).rows
         assert_same_rows(tuples(refresh.table(gold.spec).read()), tuples(rebuilt))
 
 
-def test_late_readings_repair_later_fills_and_leave_old_weeks_alone(spark, warehouse, registers):
+def test_late_readings_repair_later_fills_and_leave_old_days_alone(spark, warehouse, registers):
     refresh = ScheduledRefresh(warehouse, *registers)
     refresh.run(1, frame(spark, READINGS, HISTORY))
     refresh.run(2, frame(spark, READINGS, LATE))
@@ -67,15 +68,29 @@ def test_a_late_reading_reaches_the_weekly_means_of_seven_more_days(spark, wareh
     trends = refresh.table(TRENDS.spec)
     cleaned = clean_readings(frame(spark, READINGS, history + late))
     assert_same_rows(tuples(trends.read()), tuples(TRENDS.from_cleaned(cleaned, *registers)))
-    # The reading may also have changed the next day's fills, whose week ends on 12 February.
-    untouched = trends.partitions() - set(trends.written_after(0).folders)
-    assert untouched == {"2024-01-22", "2024-02-19"}
+    # The reading has also changed the next day's fills, whose week ends on 12 February.
+    assert set(trends.written_after(0).folders) == {f"2024-02-{day:02}" for day in range(4, 13)}
+
+
+@pytest.mark.parametrize(("gap_hour", "is_revised"), [(2, True), (3, False)])
+def test_a_later_day_is_revised_only_if_a_fill_can_change(
+    spark, warehouse, registers, gap_hour, is_revised
+):
+    levels = [None if hour == gap_hour else 2.0 for hour in range(5)]
+    history = [reading(at(1, hour), level, **OTHER_MEASURES) for hour, level in enumerate(levels)]
+    undated = [reading(None, 8.0, **OTHER_MEASURES)]
+    refresh = ScheduledRefresh(warehouse, *registers, keep_silver=False)
+    for run, arrivals in enumerate([history, undated]):
+        refresh.run(run, frame(spark, READINGS, arrivals), reports=[DAILY])
+    daily = refresh.table(DAILY.spec)
+    assert ("2024-02-02" in daily.written_after(0).folders) == is_revised
+    peaks = tuples(daily.read(), "date", "max_methane_level")
+    assert peaks == [(None, 8), (at(1), 2 + 2 * is_revised)]
 
 
 def test_complete_readings_are_never_rewritten(spark, warehouse, registers):
-    others = {**dict.fromkeys(MEASURES[1:], 1.0), "flow_rate": "1"}
-    first = [reading(at(), 2.0, **others), reading(at(hours=2), None, **others)]
-    late = [reading(at(hours=1), 4.0, **others)]
+    first = [reading(at(), 2.0, **OTHER_MEASURES), reading(at(hours=2), None, **OTHER_MEASURES)]
+    late = [reading(at(hours=1), 4.0, **OTHER_MEASURES)]
     refresh = ScheduledRefresh(warehouse, *registers)
     for run, arrivals in enumerate([first, late]):
         refresh.run(run, frame(spark, READINGS, arrivals), reports=[])
