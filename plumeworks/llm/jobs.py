@@ -27,7 +27,7 @@ HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary that sequences are packed in. Its folder defaults to `TOKENIZER_DIR`."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=2, drops_white_space=True)
+    return Vocabulary(path, end_id=2, by_word=True)
 
 
 def trained_quality_model(docs: DataFrame, data_dir: str) -> QualityModel:

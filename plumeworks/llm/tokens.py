@@ -1,99 +1,155 @@
 """Turning a task's texts into token ids with a `tokenizers` file."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 TOKEN_ID = np.dtype("<u4")
 
 _MAX_KNOWN_WORDS = 2_000_000
 _WORDS_PER_CALL = 256
-_TEXTS_PER_GATHER = 64
-# Written after each new word, so that one call can encode many and still show where each ends.
-_WORD_END = "~"
+_TEXTS_PER_STEP = 64
+# By byte. The bar is left out of the punctuation, since special tokens are spelled with it.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_lowercase.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.replace("|", "").encode()))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file that every executor can open, and the id that closes a document.
 
-    Say `drops_white_space` if the tokenizer splits at white space and discards it. A text's ids are
-    then those of its words in turn, and each distinct word is only encoded once per task.
+    Say `by_word` for a BPE model with word ends whose tokenizer lower-cases, discards white space
+    and parts letters from punctuation. A text's ids are then those of its words in turn, and each
+    distinct word is only encoded once per task.
     """
 
     path: str
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
 class Encoder:
-    """A loaded vocabulary, with the ids of the words that it has met."""
+    """A loaded vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_file(vocabulary.path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = vocabulary.drops_white_space
+        self._lexicon = _Lexicon(self._tokenizer) if vocabulary.by_word else None
         self._end = np.array([vocabulary.end_id], TOKEN_ID)
-        self._word_end = self._encode(_WORD_END)
-        self._words = pa.array([], pa.string())
-        # Word number w has the ids from bounds[w] up to bounds[w + 1].
-        self._ids = np.empty(0, TOKEN_ID)
-        self._bounds = np.zeros(1, np.int64)
 
     def documents(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, then the closing id. A null text is an empty one."""
         texts = pc.fill_null(texts, "")
-        whole = (self._encode(text.as_py()) for text in texts)
-        for ids in self._word_by_word(texts) if self._by_word else whole:
+        whole = (_encode(self._tokenizer, text.as_py()) for text in texts)
+        for ids in self._lexicon.encode(texts) if self._lexicon else whole:
             yield np.concatenate([ids, self._end])
 
-    def _encode(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
-
-    def _word_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers, offsets = self._number_words(split.values), split.offsets.to_numpy()
-        for first in range(0, len(texts), _TEXTS_PER_GATHER):
-            bounds = offsets[first : first + _TEXTS_PER_GATHER + 1]
-            words = numbers[bounds[0] : bounds[-1]]
-            sources = self._bounds[words]
-            lengths = self._bounds[words + 1] - sources
+
+class _Lexicon:
+    """The ids of the words that a task has met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        # No word is encoded twice, so the model's own cache would only cost time.
+        tokenizer.model._resize_cache(0)
+        # Words of the letters a to z need no normalising, and go straight to the model.
+        self._bare_tokenizer = Tokenizer(tokenizer.model)
+        self._bare_tokenizer.pre_tokenizer = WhitespaceSplit()
+        tokens, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._is_word_end = np.zeros(max(tokens.values()) + 1, bool)
+        self._is_word_end[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
+        self._forget_words()
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.string())
+        # Word number w has `lengths[w]` ids, from `starts[w]` on.
+        self._ids = np.empty(0, TOKEN_ID)
+        self._starts = self._lengths = np.empty(0, np.int32)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text: those of its words in turn."""
+        steps = range(0, len(texts), _TEXTS_PER_STEP)
+        splits = [_split_words(texts.slice(first, _TEXTS_PER_STEP)) for first in steps]
+        numbers = self._number_words([split.values for split in splits])
+        for split in splits:
+            words, numbers = np.split(numbers, [len(split.values)])
+            lengths = self._lengths.take(words)
             targets = np.concatenate([[0], np.cumsum(lengths)])
-            ids = self._ids[np.repeat(sources - targets[:-1], lengths) + np.arange(targets[-1])]
-            yield from (ids[start:end] for start, end in pairwise(targets[bounds - bounds[0]]))
+            shifts = np.repeat(self._starts.take(words) - targets[:-1], lengths)
+            ids = self._ids.take(shifts + np.arange(len(shifts)))
+            yield from (ids[start:end] for start, end in pairwise(targets[split.offsets]))
 
-    def _number_words(self, words: pa.Array) -> np.ndarray:
+    def _number_words(self, words: list[pa.Array]) -> np.ndarray:
         """Each word's place among the known ones, after learning those that are new."""
         if len(self._words) > _MAX_KNOWN_WORDS:
-            # The frequent words are among those met first.
-            self._words = self._words[: _MAX_KNOWN_WORDS // 2]
-            self._bounds = self._bounds[: len(self._words) + 1]
-            self._ids = self._ids[: self._bounds[-1]]
+            self._forget_words()
         n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, *words]).dictionary_encode()
         self._words = numbered.dictionary
-        ids, bounds = [self._ids], [self._bounds]
-        for first in range(n_known, len(self._words), _WORDS_PER_CALL):
-            new_ids, ends = self._encode_words(self._words.slice(first, _WORDS_PER_CALL))
-            ids.append(new_ids)
-            bounds.append(bounds[-1][-1] + ends)
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
+        self._learn(self._words[n_known:])
         return numbered.indices[n_known:].to_numpy()
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _learn(self, words: pa.Array) -> None:
+        is_bare, is_letters = (
+            test(words).to_numpy(zero_copy_only=False)
+            for test in (pc.ascii_is_alpha, pc.utf8_is_alpha)
+        )
+        ways = [
+            (is_bare, partial(self._encode_together, self._bare_tokenizer)),
+            (is_letters & ~is_bare, partial(self._encode_together, self._tokenizer)),
+            (~is_letters, self._encode_apart),
+        ]
+        starts, lengths = np.empty((2, len(words)), np.int32)
+        ids, n_ids = [self._ids], len(self._ids)
+        for chosen, encode in ways:
+            places = np.flatnonzero(chosen)
+            for first in range(0, len(places), _WORDS_PER_CALL):
+                some = places[first : first + _WORDS_PER_CALL]
+                new_ids, ends = encode(words.take(some).to_numpy(zero_copy_only=False).tolist())
+                lengths[some] = np.diff(ends, prepend=0)
+                starts[some] = n_ids + ends - lengths[some]
+                ids.append(new_ids)
+                n_ids += len(new_ids)
+        self._ids = np.concatenate(ids)
+        self._starts = np.concatenate([self._starts, starts])
+        self._lengths = np.concatenate([self._lengths, lengths])
+
+    def _encode_together(
+        self, tokenizer: Tokenizer, words: list[str]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_apart`, but as one text, for words that have a single word end each."""
+        ids = _encode(tokenizer, " ".join(words))
+        ends = np.flatnonzero(self._is_word_end[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and where each word's ids end."""
-        spelled = words.to_numpy(zero_copy_only=False)
-        marked = self._encode(f" {_WORD_END} ".join([*spelled, ""]))
-        if len(self._word_end) == 1:
-            is_mark = marked == self._word_end[0]
-            if np.count_nonzero(is_mark) == len(words):
-                return marked[~is_mark], np.flatnonzero(is_mark) - np.arange(len(words))
-        apart = [self._encode(word) for word in spelled]
-        return np.concatenate(apart), np.cumsum([len(ids) for ids in apart])
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), TOKEN_ID)
+        return ids, np.cumsum([len(each) for each in encodings])
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN_ID)
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, with A to Z in lower case and apart from the punctuation after them."""
+    _, offsets, data = pc.ascii_lower(texts.cast(pa.string())).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(data, np.uint8, offsets[-1])
+    marks = np.flatnonzero(_IS_PUNCTUATION.take(data[1:])) + 1
+    cuts = marks[_IS_LETTER[data[marks - 1]]]
+    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    buffers = [None, pa.py_buffer(moved), pa.py_buffer(np.insert(data, cuts, ord(" ")))]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), buffers))
