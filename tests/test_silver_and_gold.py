@@ -66,7 +66,7 @@ def test_silver_types_a_bronze_table_whose_types_were_inferred(spark, warehouse)
     )
     silver = silver_load(inferred, processed_at=at(9)).save(warehouse)
     assert silver.dtypes == silver_load(raw).save(warehouse).dtypes
-    assert silver.columns[-2:] == ["processed_timestamp", "data_quality_score"]
+    assert silver.columns[-3:] == ["processed_timestamp", "data_quality_score", "had_gap"]
     values = tuples(silver, "site_id", "methane_level", "flow_rate", "processed_timestamp")
     assert values == [(None, 2.5, 4, at(9))] * 2
 
