@@ -1,4 +1,4 @@
-"""Reading a corpus's tables, and carrying findings back to the rows that they are about."""
+"""Reading a corpus's tables, and adding columns to them without clashing with the caller's."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +23,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, findings: DataFrame, how: str = "left", **keys: Column) -> DataFrame:
-    """Join `findings` by its key columns, which `keys` computes from the rows.
-
-    The other columns of `findings` replace any of the same name. A null key matches nothing.
-    """
-    added = [name for name in findings.columns if name not in keys]
-    helpers = {name: unused_name(rows, name) for name in keys}
-    keyed = rows.withColumns({helpers[name]: key for name, key in keys.items()}).drop(*added)
-    joined = keyed.join(findings.withColumnsRenamed(helpers), list(helpers.values()), how)
-    return joined.drop(*helpers.values())
-
-
 def unpack(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once. They replace their namesakes."""
     helper = unused_name(rows, "fields")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.llm.corpus import attach, document_key
+from plumeworks.llm.corpus import document_key
+from plumeworks.llm.findings import attach, attach_to_few
 from plumeworks.llm.sieve import sieve
 from plumeworks.llm.templates import NAME, UNIT, with_templates
 from plumeworks.storage.scratch import stored, stored_measured
@@ -91,7 +92,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
     leaks = find_leaks(docs, benchmark, overlap).select(*named(key="xxhash64(doc_id, text_hash)"))
-    return attach(docs, stored(leaks), "left_anti", key=F.xxhash64(*document_key().values()))
+    return attach_to_few(docs, stored(leaks), "left_anti", key=F.xxhash64(*document_key().values()))
 
 
 def _windows(templates: DataFrame, overlap: Overlap) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.llm.corpus import attach, document_key, unpack, unused_name
+from plumeworks.llm.corpus import document_key, unpack, unused_name
+from plumeworks.llm.findings import attach_to_few
 from plumeworks.llm.sieve import sieve
 from plumeworks.llm.suffix_array import longest_earlier_matches
 from plumeworks.llm.workspace import Workspace, open_workspace
@@ -65,7 +66,7 @@ def _with_edits(docs: DataFrame, edit: str, min_chars: int, min_lines: int) -> D
         found = _later_copies(docs, min_chars, min_lines, workspace).groupBy(*_DOCUMENT)
         runs = stored(found.agg(*named(**{edit: "sort_array(collect_list(array(start, stop)))"})))
     touched_text = F.when(F.col(edit).isNotNull(), F.col("text"))
-    marked = attach(docs, runs, **document_key())
+    marked = attach_to_few(docs, runs, "left", **document_key())
     return marked.withColumn(edit, _without_runs(touched_text, F.col(edit)))
 
 

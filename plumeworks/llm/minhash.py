@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
-from plumeworks.llm.corpus import attach, document_key, unused_name
+from plumeworks.llm.corpus import document_key, unused_name
+from plumeworks.llm.findings import attach_to_few
 from plumeworks.llm.sieve import sieve
 from plumeworks.llm.tiles import (
     compare_in_tiles,
@@ -120,7 +121,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = near_duplicate_groups(docs, similarity)
     key = document_key()
-    kept = attach(docs, groups.where("NOT kept").select(*key), "left_anti", **key)
+    kept = attach_to_few(docs, groups.where("NOT kept").select(*key), "left_anti", **key)
     if groups.where("kept").groupBy(*key).count().where("count > 1").isEmpty():
         return kept
     text_hash = unused_name(docs, "text_hash")

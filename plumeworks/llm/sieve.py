@@ -11,17 +11,18 @@ _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: str, passing: bool = True) -> DataFrame:
     """All rows whose keys are among those of `wanted`, and some others; an exact join must follow.
 
     This is a blocked Bloom filter kept as a table, so it is built and probed in generated code. It
-    is selective up to some ten million keys and lets ever more strangers pass beyond that.
+    is selective up to some ten million keys and lets ever more strangers pass beyond that. Without
+    `passing` the result is the other rows, none of which is wanted.
     """
     word, bits = _place(F.xxhash64(*keys))
     number, mask = unused_name(rows, "word"), unused_name(rows, "mask")
     words = wanted.groupBy(*named(**{number: word})).agg(*named(**{mask: F.bit_or(bits)}))
     all_set = (F.col(number) == word) & (F.col(mask).bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    return rows.join(F.broadcast(words), all_set, "left_semi" if passing else "left_anti")
 
 
 def _place(key_hash: Column) -> tuple[Column, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named, present
 from plumeworks.functions.utc import day_start
-from plumeworks.llm.corpus import attach
+from plumeworks.llm.findings import attach
 from plumeworks.llm.sieve import sieve
 from plumeworks.llm.workspace import Workspace, open_workspace
 from plumeworks.operators.asof import join_as_of
