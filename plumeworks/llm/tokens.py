@@ -81,22 +81,23 @@ class _Lexicon:
         splits = [_split_words(texts.slice(first, _TEXTS_PER_STEP)) for first in steps]
         numbers = self._number_words([split.values for split in splits])
         for split in splits:
-            words, numbers = np.split(numbers, [len(split.values)])
+            words, numbers = numbers[: len(split.values)].to_numpy(), numbers[len(split.values) :]
             lengths = self._lengths.take(words)
             targets = np.concatenate([[0], np.cumsum(lengths)])
             shifts = np.repeat(self._starts.take(words) - targets[:-1], lengths)
             ids = self._ids.take(shifts + np.arange(len(shifts)))
             yield from (ids[start:end] for start, end in pairwise(targets[split.offsets]))
 
-    def _number_words(self, words: list[pa.Array]) -> np.ndarray:
+    def _number_words(self, words: list[pa.Array]) -> pa.ChunkedArray:
         """Each word's place among the known ones, after learning those that are new."""
         if len(self._words) > _MAX_KNOWN_WORDS:
             self._forget_words()
         n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, *words]).dictionary_encode()
-        self._words = numbered.dictionary
+        numbered = pa.chunked_array([self._words, *words]).dictionary_encode().chunks
+        self._words = numbered[-1].dictionary if numbered else self._words
         self._learn(self._words[n_known:])
-        return numbered.indices[n_known:].to_numpy()
+        indices = pa.chunked_array([chunk.indices for chunk in numbered], pa.int32())
+        return indices[n_known:]
 
     def _learn(self, words: pa.Array) -> None:
         is_bare, is_letters = (
