@@ -12,9 +12,9 @@ from plumeworks.llm.corpus import unused_name
 def number_stored_rows(scan: DataFrame, column: str) -> tuple[DataFrame, int]:
     """Number the rows of an unfiltered Parquet scan from 0, by file and place in it; count them.
 
-    The numbers depend on the files alone, not on how a cluster splits them or retries a task. The
-    driver handles one offset per file, and it already holds a larger entry for each to plan the
-    scan.
+    The numbers depend on the files alone, not on how a cluster splits them or retries a task. One
+    offset per file is collected and broadcast, which is less than the listing that Spark already
+    holds to plan the scan.
     """
     file, place, first = (unused_name(scan, name) for name in ("file", "place", "first"))
     metadata = scan.metadataColumn("_metadata")

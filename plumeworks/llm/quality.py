@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
 from plumeworks.llm.words import GOLDEN, Bags, Words, mix, portions
-from plumeworks.llm.workspace import open_workspace
+from plumeworks.storage.workspace import open_workspace
 
 _FEATURE_BITS = 20
 _N_FEATURES = 2**_FEATURE_BITS
@@ -70,7 +70,7 @@ def fit_quality_model(
 
     The model is fitted to a sample, chosen by a hash of the id: at most `max_examples` documents
     with at most `max_features` n-grams between them. Only ids are shuffled to choose it, and only
-    its n-grams reach the driver. `cost` weighs the hinge loss against the weights' length.
+    its n-grams are collected. `cost` weighs the hinge loss against the weights' length.
 
     Null ids, labels other than 0 and 1, and ids with both labels teach nothing. A repeated id
     counts once. Without examples of both classes every text scores the smoothed share of good ones.
