@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeworks.llm.markup import Element, Line, text_lines
+from plumeworks.llm.markup import Element, Line, Zone, text_lines
 
 _LINES_PER_CONTAINER = 2
-# Where a page marks its article, text elsewhere counts for this little.
-_OUTSIDE_WEIGHT = 0.05
+# What a character counts for. A page that marks its article may keep it very short.
+_WEIGHTS = {Zone.UNMARKED: 1, Zone.MAIN: 20, Zone.ARTICLE: 60}
 # A line with more of its characters in links than this is navigation, and counts as empty.
 _MAX_LINK_SHARE = 0.7
 
@@ -73,12 +73,9 @@ def _stretches(sums: list[int], threshold: float) -> Iterator[tuple[int, int]]:
 
 def _lengths(lines: list[Line | None]) -> list[int]:
     """How much each line adds to the distribution."""
-    prose = [line if line and not _is_navigation(line) else None for line in lines]
-    marked = any(line.element.in_article for line in prose if line)
-    outside = _OUTSIDE_WEIGHT if marked else 1
     return [
-        round(len(line.text) * (1 if line.element.in_article else outside)) if line else 0
-        for line in prose
+        len(line.text) * _WEIGHTS[line.element.zone] if line and not _is_navigation(line) else 0
+        for line in lines
     ]
 
 
@@ -87,7 +84,7 @@ def _is_navigation(line: Line) -> bool:
     if line.n_linked <= _MAX_LINK_SHARE * len(line.text):
         return False
     block = line.element.parent if line.element.tag == "a" else line.element
-    return not (block.in_article and block.tag in ("p", "h1", "h2", "h3"))
+    return not (block.zone and block.tag in ("p", "h1", "h2", "h3"))
 
 
 def _laid_out(blocks: list[Line], window: int) -> list[Line | None]:
@@ -112,12 +109,16 @@ def _gap(before: Element, after: Element, window: int) -> int:
     shared, crossed = before, left + entered
     if any(element.tag == "article" for element in crossed):
         return window
-    if shared.in_article:
+    if shared.zone == Zone.ARTICLE:
         return 0
-    if any(element.is_article for element in crossed):
+    if any(element.zone != shared.zone and element.is_container for element in crossed):
         return window
+    n_left, n_entered = (sum(element.is_container for element in way) for way in (left, entered))
+    if shared.zone and not (n_left and n_entered):
+        # A figure or a box among the paragraphs.
+        return 0
     out, into = ([(e.tag, e.classes) for e in way if e.is_block] for way in (left, entered))
     if out == into and shared.parent is not None:
         # Like wrappers side by side hold the paragraphs or cells of one text.
         return 0
-    return min(window, _LINES_PER_CONTAINER * sum(element.is_container for element in crossed))
+    return min(window, _LINES_PER_CONTAINER * (n_left + n_entered))

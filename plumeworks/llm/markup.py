@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -38,9 +39,11 @@ _FURNITURE_WORDS = frozenset(
     notice pager pagination popup promo recommended related replies reply respond search share
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# The same for the article, and the words that make a class a remark on layout: `has-sidebar`.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_REMARK_WORDS = frozenset("category has no tag with without".split())
+# The same for the article, and for the main part of a page, which may hold more than the article.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_WORDS = frozenset("content main".split())
+# The words that make a class a mere remark, as in `has-sidebar`.
+_REMARK_WORDS = frozenset("category has layout no tag with without".split())
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -56,6 +59,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Zone(IntEnum):
+    """What a page says of one of its parts."""
+
+    UNMARKED = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An open element, with what it inherits from those around it."""
@@ -66,8 +77,7 @@ class Element:
     depth: int = 0
     is_block: bool = False
     is_container: bool = False
-    is_article: bool = False
-    in_article: bool = False
+    zone: Zone = Zone.UNMARKED
     in_furniture: bool = False
     in_form: bool = False
     in_link: bool = False
@@ -165,9 +175,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         or "hidden" in given
         or ("style" in given and _INVISIBLE.search(given["style"]) is not None)
         or ((is_block or parent.is_container) and not words.isdisjoint(_FURNITURE_WORDS))
-        or ((tag == "header" or "header" in words) and not parent.in_article)
+        or ((tag == "header" or "header" in words) and not parent.zone)
     )
-    is_article = is_block and (tag in _ARTICLE_WORDS or not words.isdisjoint(_ARTICLE_WORDS))
+    claimed = _claimed_zone({tag, *words}) if is_block else Zone.UNMARKED
     return Element(
         tag,
         given.get("class") or given.get("id", ""),
@@ -175,15 +185,20 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         parent.depth + 1,
         is_block=is_block,
         is_container=tag in _CONTAINERS,
-        is_article=is_article,
-        in_article=is_article or parent.in_article,
+        zone=max(claimed, parent.zone),
         in_furniture=is_furniture or (parent.in_furniture and not is_main),
         # Some sites wrap the whole page in a form.
-        in_form=tag == "form" or (parent.in_form and not is_article),
+        in_form=tag == "form" or (parent.in_form and not claimed),
         in_link=(tag == "a" and "href" in given) or parent.in_link,
     )
 
 
+def _claimed_zone(words: set[str]) -> Zone:
+    if not words.isdisjoint(_ARTICLE_WORDS):
+        return Zone.ARTICLE
+    return Zone.UNMARKED if words.isdisjoint(_MAIN_WORDS) else Zone.MAIN
+
+
 def _describe(attributes: str) -> tuple[dict[str, str], frozenset[str]]:
     """A tag's attributes, and the words in those that name its purpose."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

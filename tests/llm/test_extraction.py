@@ -39,6 +39,11 @@ LAYOUTS = {
     "a div per paragraph": f"<div>{BODY.replace('p>', 'div>')}</div>{LINKS}<div>{NOTICE}</div>",
     "heading apart": f"""<div class="x1"><h1>{BLOCKS[0]}</h1></div>
         <div class="x2">{BODY.partition("</h1>")[2]}</div><div class="x3">{NOTICE}</div>""",
+    "unnamed inside main": f"<main><div class=a>{BODY}</div><div class=b>{REMARK}</div></main>",
+    "long remark": f"<main><article>{BODY}</article><div><p>{prose(6, 150)}</p></div></main>",
+    "boxed paragraph": '<div id="content">'
+    + BODY.replace("<p>Short.</p>", "<div><div>Short.</div></div>")
+    + f"</div><div>{NOTICE}</div>",
     "unclosed": f"<NAV>{LINKS}</NAV><ARTICLE>{BODY.replace('</p>', '').replace('<p>', '<P><b>')}",
 }
 
