@@ -65,7 +65,9 @@ class Load:
         """
         table = warehouse.table(self.spec)
         audit = Audit(self.spec.name, self.expectations)
-        staged = table.stage(self.finish(audit.watch(self.rows)), replacing or None)
+        staged = table.stage(
+            self.rows, replacing or None, lambda rows: self.finish(audit.watch(rows))
+        )
         counts = Counter(audit.verdict())
         if replacing is not None and (latest := table.latest()):
             counts.update(latest.notes["counts"])

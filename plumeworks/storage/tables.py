@@ -201,24 +201,36 @@ class Table:
         names = rows.select(partition_name(self.spec.partitioning)).distinct()
         return {name for (name,) in names.collect()}
 
-    def stage(self, rows: DataFrame, expected: Collection[str] | None = None) -> Staged:
+    def stage(
+        self,
+        rows: DataFrame,
+        expected: Collection[str] | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Staged:
         """Write rows to a fresh folder that readers do not know about.
 
         Each task writes a file per partition that it has rows of. Unless the rows are `expected`
         to fall into only a few, they are shuffled first, which still splits a large partition.
+        `finish` runs in the writing tasks, so what it counts is counted once despite retries.
         """
         folder = _new_folder()
         path = f"{self.folder}/{folder}"
         if self.spec.partitioning is None:
-            write_parquet(rows, path)
-            return Staged(rows.schema, {_UNPARTITIONED: folder})
-        placed = rows.withColumn(_PARTITION, self.spec.partitioning())
+            finished = finish(rows)
+            write_parquet(finished, path)
+            return Staged(finished.schema, {_UNPARTITIONED: folder})
+        column = _PARTITION
+        while column in rows.columns:
+            column += "_"
+        placed = rows.withColumn(column, self.spec.partitioning())
         if expected is None or len(expected) > _FEW_PARTITIONS:
-            placed = placed.hint("rebalance", _PARTITION)
-        write_parquet(placed, path, _PARTITION)
-        prefix = f"{_PARTITION}="
+            placed = placed.hint("rebalance", column)
+        finished = finish(placed)
+        write_parquet(finished, path, column)
+        prefix = f"{column}="
         written = [name for name in self._files.names(path) if name.startswith(prefix)]
-        return Staged(rows.schema, {n.removeprefix(prefix): f"{folder}/{n}" for n in written})
+        folders = {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
+        return Staged(finished.drop(column).schema, folders)
 
     def publish(
         self,
