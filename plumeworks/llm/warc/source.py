@@ -252,7 +252,8 @@ def _absolute(path: str) -> str:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    """The file system and the path within it. Hadoop's `s3a` is Arrow's `s3`."""
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def _header_name(column: str) -> str:
