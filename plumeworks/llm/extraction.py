@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeworks.llm.batches import use_small_batches
 from plumeworks.llm.markup import Element, Line, Zone, text_lines
 
 _LINES_PER_CONTAINER = 2
@@ -36,6 +37,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: float = 0.5) ->
         texts = (main_text(html.as_py() or "", window, surge) for html in htmls)
         return pa.array(texts, pa.string(), size=len(htmls))
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", extracted("html"))
 
 

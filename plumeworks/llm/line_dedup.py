@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from plumeworks.functions.columns import extend, named
+from plumeworks.llm.batches import use_small_batches
 from plumeworks.llm.corpus import document_key, unpack, unused_name
 from plumeworks.llm.findings import attach_to_few
 from plumeworks.llm.sieve import sieve
@@ -65,6 +66,7 @@ def _with_edits(docs: DataFrame, edit: str, min_chars: int, min_lines: int) -> D
     with open_workspace(docs.sparkSession) as workspace:
         found = _later_copies(docs, min_chars, min_lines, workspace).groupBy(*_DOCUMENT)
         runs = stored(found.agg(*named(**{edit: "sort_array(collect_list(array(start, stop)))"})))
+    use_small_batches(docs.sparkSession)
     touched_text = F.when(F.col(edit).isNotNull(), F.col("text"))
     marked = attach_to_few(docs, runs, "left", **document_key())
     return marked.withColumn(edit, _without_runs(touched_text, F.col(edit)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
+from plumeworks.llm.batches import use_small_batches
 from plumeworks.llm.corpus import document_key, unused_name
 from plumeworks.llm.findings import attach_to_few
 from plumeworks.llm.sieve import sieve
@@ -152,6 +153,7 @@ def _sketch(keyed: DataFrame, similarity: Similarity) -> DataFrame:
                 )
 
     schema = "doc_id long, text_hash long, n_shingles long, set_digest binary, buckets array<long>"
+    use_small_batches(keyed.sparkSession)
     return keyed.mapInArrow(sketch, schema)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from plumeworks.llm.batches import use_small_batches
 from plumeworks.llm.numbering import number_stored_rows
 from plumeworks.llm.tokens import TOKEN_ID, Encoder, Vocabulary
 from plumeworks.storage.parquet import write_parquet
@@ -46,6 +47,7 @@ def decompose(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 4096) -
                 doc_ids = batch["doc_id"].slice(first, _DOCUMENTS_PER_BATCH)
                 yield _pieces(doc_ids, list(islice(encoded, len(doc_ids))), max_length)
 
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, _PIECES)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import extend, named
+from plumeworks.llm.batches import use_small_batches
 from plumeworks.llm.words import GOLDEN, Bags, Words, mix, portions
 from plumeworks.storage.workspace import open_workspace
 
@@ -81,6 +82,7 @@ def fit_quality_model(
         found = [each for portion in portions(texts) for each in ngram_features(portion).each()]
         return pa.array(found, pa.list_(pa.int32()))
 
+    use_small_batches(docs.sparkSession)
     votes = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(good="avg(quality)"))
     known = votes.where("good IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = extend(known, lot="xxhash64(doc_id)").orderBy("lot", "doc_id").limit(max_examples)
@@ -92,7 +94,12 @@ def fit_quality_model(
         n_fitting = np.searchsorted(np.cumsum(sizes["n"].to_numpy()), max_features, side="right")
         if n_fitting < len(sizes):
             examples = examples.where(F.col("lot") < sizes["lot"][n_fitting].as_py())
-        sample = examples.toArrow()
+        model = _fit_sample(examples.toArrow(), cost)
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit_sample(sample: pa.Table, cost: float) -> QualityModel:
     order = np.argsort(sample["lot"].to_numpy())
     features = [sample["features"][row].values.to_numpy() for row in order]
     return fit_examples(features, sample["good"].to_numpy().astype(bool)[order], cost)
@@ -113,6 +120,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) ->
 
 
 def _score(spark: SparkSession, model: QualityModel) -> Column:
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 2_000_000
+_MAX_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 _TEXTS_PER_STEP = 64
 # By byte. The bar is left out of the punctuation, since special tokens are spelled with it.
