@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -77,5 +77,6 @@ class Load:
         return table.publish(staged, replacing, batch, {**(notes or {}), "counts": dict(counts)})
 
     def save(self, warehouse: Warehouse) -> DataFrame:
-        """Publish, and return the rows as stored."""
-        return warehouse.table(self.spec).read(version=self.publish(warehouse))
+        """Publish a one-off result as a table in one piece, and return what was stored."""
+        version = replace(self, spec=self.spec.in_one_piece()).publish(warehouse)
+        return warehouse.table(self.spec).read(version=version)

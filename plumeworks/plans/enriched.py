@@ -52,8 +52,8 @@ def enriched_sensor_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, source = Warehouse.scratch(spark), Snapshots(spark, data_dir)
     run_together(
         spark,
-        lambda: silver_load(source.records(READINGS)).publish(warehouse),
-        lambda: bronze.ASSET_INFO.load(source).publish(warehouse),
-        lambda: bronze.SITE_INFO.load(source).publish(warehouse),
+        lambda: silver_load(source.records(READINGS)).save(warehouse),
+        lambda: bronze.ASSET_INFO.load(source).save(warehouse),
+        lambda: bronze.SITE_INFO.load(source).save(warehouse),
     )
     return create_enriched_view(warehouse).drop("processed_timestamp")

@@ -12,12 +12,14 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumeworks.functions.utc import utc_date
+from plumeworks.session import default_settings
 from plumeworks.storage.files import Files
 from plumeworks.storage.parquet import write_parquet
 
@@ -25,6 +27,10 @@ _PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNPARTITIONED = "all"
 _FEW_PARTITIONS = 16
+# A file costs about the same however few rows it has, so even a small load is shared among tasks.
+_SHARED_WRITING = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Outside object stores, listing this many folders in turn is quicker than starting a job for it.
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 Partitioning = Callable[[], Column]
 
@@ -77,6 +83,10 @@ class TableSpec:
     partitioning: Partitioning | None = None
     listed: bool = True
 
+    def in_one_piece(self) -> "TableSpec":
+        """The same table without partitions, for a copy that is written once and read whole."""
+        return replace(self, partitioning=None)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -226,7 +236,8 @@ class Table:
         if expected is None or len(expected) > _FEW_PARTITIONS:
             placed = placed.hint("rebalance", column)
         finished = finish(placed)
-        write_parquet(finished, path, column)
+        with default_settings(rows.sparkSession, _SHARED_WRITING):
+            write_parquet(finished, path, column)
         prefix = f"{column}="
         written = [name for name in self._files.names(path) if name.startswith(prefix)]
         folders = {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
@@ -301,7 +312,9 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        lists_quickly = urlsplit(self.folder).scheme in ("", "file", "hdfs")
+        with default_settings(self.spark, _DIRECT_LISTING if lists_quickly else {}):
+            return self.spark.read.schema(schema).parquet(*paths)
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"

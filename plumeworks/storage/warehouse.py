@@ -60,8 +60,8 @@ class Warehouse:
         return f"{quoted(self.schema)}.{quoted(name)}"
 
     def save(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Replace a table's contents, list it in the catalog and return what was stored."""
-        table = self.table(spec)
+        """Publish a one-off result as a table in one piece, and return what was stored."""
+        table = self.table(spec.in_one_piece())
         return table.read(version=table.replace(rows))
 
     def attach(self) -> None:

@@ -1,8 +1,6 @@
 """Live dashboards: streaming aggregations kept in tables."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +10,7 @@ from plumeworks.functions.utc import HOUR, hour_start, later
 from plumeworks.plans.silver import RULES
 from plumeworks.plans.totals import combine_totals
 from plumeworks.sources.feeds import READINGS
-from plumeworks.storage.merging import accumulate, upsert
-from plumeworks.storage.tables import TableSpec, by_day, by_month
+from plumeworks.storage.tables import TableSpec, by_day, by_month, partition_name
 from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.replay import Backlog, replay
 from plumeworks.streaming.sinks import StreamSink
@@ -47,13 +44,16 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
     hours, windows = sink.warehouse.table(SITE_HOURS), sink.warehouse.table(ROLLING_METHANE)
     key = ["site_id", "window_start"]
 
-    def shifted(instant: str, steps: range) -> str:
-        return f"explode(array({', '.join(later(instant, step * HOUR) for step in steps)}))"
-
     def in_their_windows(totals: DataFrame) -> DataFrame:
-        return extend(totals, window_start=shifted("hour", range(1 - WINDOW_HOURS, 1)))
+        starts = ", ".join(later("hour", -back * HOUR) for back in range(WINDOW_HOURS))
+        return extend(totals, window_start=f"explode(array({starts}))")
+
+    def days_at(shift: int) -> Column:
+        return F.collect_set(partition_name(by_day(later("hour", shift * HOUR))))
 
     def handle(arrivals: DataFrame, batch: int) -> None:
+        if batch <= windows.last_batch():
+            return
         totals = named(
             n_readings="count(*)",
             n_alerts=f"count_if({IS_ALARMING})",
@@ -63,11 +63,13 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
         )
         by_hour = arrivals.groupBy("site_id", *named(hour=hour_start("timestamp"))).agg(*totals)
         with open_workspace(sink.warehouse.spark) as workspace:
-            added = workspace.store(by_hour)
-            accumulate(hours, added, partial(combine_totals, keys=["site_id", "hour"]), batch)
-            due = in_their_windows(added).select(*key).distinct()
-            covered = extend(due, hour=shifted("window_start", range(WINDOW_HOURS)))
-            nearby = in_their_windows(hours.read(hours.partitions_of(covered)))
+            reach = F.array(*map(days_at, (1 - WINDOW_HOURS, 0, WINDOW_HOURS - 1)))
+            added, (before, days, after) = workspace.store_measured(by_hour, reach)
+            if batch > hours.last_batch():
+                both = hours.read(days, initially=added).unionByName(added)
+                hours.replace(combine_totals(both, ["site_id", "hour"]), days, batch)
+            due = in_their_windows(added).select(*key)
+            nearby = in_their_windows(hours.read({*before, *days, *after}))
             fresh = combine_totals(nearby.join(due, key, "left_semi"), key).selectExpr(
                 *key,
                 f"{later('window_start', WINDOW_HOURS * HOUR)} AS window_end",
@@ -76,7 +78,8 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
                 "max_methane_level",
                 "n_alerts",
             )
-            upsert(windows, fresh, key, batch)
+            kept = windows.read({*before, *days}, initially=fresh).join(due, key, "left_anti")
+            windows.replace(kept.unionByName(fresh), {*before, *days}, batch)
 
     return sink.start(ROLLING_METHANE.name, readings.where(present("site_id", "timestamp")), handle)
 
