@@ -11,7 +11,7 @@ from tests.support import table
 _SYLLABLES = "ba de ki lo mu na pe ri so tu ve wa xi yo zu ñé".split()
 # Names that the operators use for their own columns.
 _CLASHING = """text_hash _text_hash _doc_id node bucket key _key _edit _fields _file _place _first
-    _word _mask line start length rank sequence pattern_ day _url kept copies words""".split()
+    _row _words line start length rank sequence day _url kept copies words""".split()
 
 
 def prose(seed: Hashable, n_words: int) -> str:
