@@ -1,34 +1,42 @@
 """Dropping rows that cannot have a join partner before they are shuffled."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.functions.columns import named
 from plumeworks.llm.corpus import unused_name
 
-# The filter has at most this many rows of two longs, however many keys are wanted.
-_FILTER_WORDS = 2**20
+# The filter is this many rows of this many 64-bit words, 8 MB, however many keys are wanted.
+_N_ROWS, _N_WORDS = 1024, 1000
 _BITS_PER_KEY = 3
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, *keys: str, passing: bool = True) -> DataFrame:
     """All rows whose keys are among those of `wanted`, and some others; an exact join must follow.
 
-    This is a blocked Bloom filter kept as a table, so it is built and probed in generated code. It
-    is selective up to some ten million keys and lets ever more strangers pass beyond that. Without
-    `passing` the result is the other rows, none of which is wanted.
+    This is a blocked Bloom filter kept as a table, so it is built and probed by built-in functions.
+    It is selective up to some ten million keys and lets ever more strangers pass beyond that.
+    Without `passing` the result is the other rows, none of which is wanted.
     """
-    word, bits = _place(F.xxhash64(*keys))
-    number, mask = unused_name(rows, "word"), unused_name(rows, "mask")
-    words = wanted.groupBy(*named(**{number: word})).agg(*named(**{mask: F.bit_or(bits)}))
-    all_set = (F.col(number) == word) & (F.col(mask).bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi" if passing else "left_anti")
-
-
-def _place(key_hash: Column) -> tuple[Column, Column]:
-    """The filter word that a key falls in, and the key's bits there."""
-    bits = F.lit(0).cast("long")
-    for bit in range(_BITS_PER_KEY):
-        position = F.shiftright(key_hash, 32 + 6 * bit).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
-    return key_hash.bitwiseAND(_FILTER_WORDS - 1), bits
+    row, word, bits = _place(F.xxhash64(*keys))
+    used = wanted.groupBy(*named(row=row, word=word)).agg(*named(bits=F.bit_or(bits)))
+    listed = used.groupBy("row").agg(*named(used="sort_array(collect_list(struct(word, bits)))"))
+    unused = "array_repeat(0L, each.word - coalesce(get(used, i - 1).word, -1) - 1)"
+    filled = f"flatten(transform(used, (each, i) -> concat({unused}, array(each.bits))))"
+    number, words = unused_name(rows, "row"), unused_name(rows, "words")
+    table = listed.select(*named(**{number: "row", words: filled}))
+    all_set = (F.col(number) == row) & (F.get(words, word).bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(table), all_set, "left_semi" if passing else "left_anti")
+
+
+def _place(key_hash: Column) -> tuple[Column, Column, Column]:
+    """The row and word of the filter that a key falls in, and the key's bits there."""
+
+    def part(shift: int, size: int) -> Column:
+        return F.pmod(F.shiftright(key_hash, shift), size).cast("int")
+
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, part(6 * n, 64)) for n in range(_BITS_PER_KEY))
+    return part(32, _N_ROWS), part(48, _N_WORDS), reduce(lambda a, b: a.bitwiseOR(b), bits)
