@@ -1,6 +1,7 @@
 """Stripping the markup of one page, which leaves a line of text for each block."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
@@ -17,6 +18,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     p pre section summary table th tr ul""".split()
 )
 _BREAKS = frozenset(["br", "hr"])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that have no end tag, or whose end tag means nothing.
 _UNPAIRED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -31,7 +33,9 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 # Tags, and words of a class, id or role, by which an element says that it is not the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
@@ -69,7 +73,10 @@ class Zone(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    `suspect` is the innermost block around it, or itself, that only its name marks as furniture.
+    """
 
     tag: str = ""
     classes: str = ""
@@ -81,6 +88,7 @@ class Element:
     in_furniture: bool = False
     in_form: bool = False
     in_link: bool = False
+    suspect: "Element | None" = None
 
 
 class Line(NamedTuple):
@@ -109,7 +117,24 @@ def text_lines(html: str) -> list[Line]:
             page.open(tag.lower(), attributes)
     page.add_text(html[position:])
     page.end_line()
-    return page.lines
+    wrapper = _article_wrapper(page.lines)
+    return [line for line in page.lines if line.element.suspect in (None, wrapper)]
+
+
+def _article_wrapper(lines: list[Line]) -> Element | None:
+    """The block, if any, that is named like furniture but holds the article: `page right-sidebar`.
+
+    It has a marked headline and more text than the page around it, which marks no article itself.
+    """
+    n_chars: Counter[Element | None] = Counter()
+    headlined = []
+    for text, n_linked, element in lines:
+        if element.suspect is None and element.zone == Zone.ARTICLE:
+            return None
+        n_chars[element.suspect] += len(text) - n_linked
+        if element.zone and "h1" in (element.tag, element.parent.tag):
+            headlined.append(element.suspect)
+    return max([None, *headlined], key=n_chars.__getitem__)
 
 
 class _Page:
@@ -126,6 +151,8 @@ class _Page:
         element = self._current
         if element.in_furniture or element.in_form:
             return
+        if element.suspect is not self._line_start.suspect:
+            self.end_line()
         if not self._pieces:
             self._line_start = element
         self._pieces.append(_decoded(text))
@@ -167,18 +194,21 @@ def _decoded(text: str) -> str:
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    given, words = _describe(attributes) if attributes else ({}, frozenset())
+    # In an article a heading's id repeats its wording, as in `related-work`.
+    id_is_anchor = tag in _HEADINGS and parent.zone == Zone.ARTICLE
+    given, words = _describe(attributes, id_is_anchor) if attributes else ({}, frozenset())
     is_block = tag in _BLOCKS
     is_main = tag == "main" or given.get("role") == "main"
+    named_as_furniture = not words.isdisjoint(_FURNITURE_WORDS)
     is_furniture = not is_main and (
         tag in _FURNITURE_TAGS
         or "hidden" in given
         or ("style" in given and _INVISIBLE.search(given["style"]) is not None)
-        or ((is_block or parent.is_container) and not words.isdisjoint(_FURNITURE_WORDS))
+        or (named_as_furniture and parent.is_container and not is_block)
         or ((tag == "header" or "header" in words) and not parent.zone)
     )
     claimed = _claimed_zone({tag, *words}) if is_block else Zone.UNMARKED
-    return Element(
+    element = Element(
         tag,
         given.get("class") or given.get("id", ""),
         parent,
@@ -191,6 +221,9 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         in_form=tag == "form" or (parent.in_form and not claimed),
         in_link=(tag == "a" and "href" in given) or parent.in_link,
     )
+    if not is_main:
+        element.suspect = element if named_as_furniture and is_block else parent.suspect
+    return element
 
 
 def _claimed_zone(words: set[str]) -> Zone:
@@ -199,9 +232,11 @@ def _claimed_zone(words: set[str]) -> Zone:
     return Zone.UNMARKED if words.isdisjoint(_MAIN_WORDS) else Zone.MAIN
 
 
-def _describe(attributes: str) -> tuple[dict[str, str], frozenset[str]]:
+def _describe(attributes: str, id_is_anchor: bool) -> tuple[dict[str, str], frozenset[str]]:
     """A tag's attributes, and the words in those that name its purpose."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    if id_is_anchor:
+        given.pop("id", None)
     words: set[str] = set()
     for attribute in ("class", "id", "role", "itemprop"):
         for name in given.get(attribute, "").split():

@@ -44,6 +44,16 @@ LAYOUTS = {
     "boxed paragraph": '<div id="content">'
     + BODY.replace("<p>Short.</p>", "<div><div>Short.</div></div>")
     + f"</div><div>{NOTICE}</div>",
+    "wrapper named for its sidebar": f"""<div>{NOTICE}</div><div class="page right-sidebar">
+        <article>{BODY}</article><div class="sidebar">{prose(7, 300)}</div></div>""",
+    "article named for its comments": f"""<article class="post comments-open">{BODY}
+        <div id="comments"><article><p>{prose(8, 300)}</p></article></div></article>""",
+    "wrapper named for both parts": f"""<div class="content-sidebar-wrap">
+        <div class="content">{BODY}</div><div class="sidebar">{NOTICE}</div></div>""",
+    "long teaser with a headline": f"""<article>{BODY}</article>
+        <div class="related"><article><h1>Next</h1><p>{prose(9, 300)}</p></article></div>""",
+    "notice with a headline": f"""<div class="modal-content"><h1>Cookies</h1><p>{NOTICE}</p></div>
+        <div>{BODY}</div>""",
     "unclosed": f"<NAV>{LINKS}</NAV><ARTICLE>{BODY.replace('</p>', '').replace('<p>', '<P><b>')}",
 }
 
@@ -69,6 +79,9 @@ def test_two_surges_are_both_kept_and_what_lies_between_their_dives_is_not():
         ("<p>1 < 2 &lt;b&gt;<!-- <p>no</p> --> yes<br>next</p>", "1 < 2 <b> yes\nnext"),
         ('<p>seen<span style="display: none">no</span></p><p hidden>no</p>', "seen"),
         ("<article><header><h1>T</h1></header><ul><li>a<li>b</ul></article>", "T\na\nb"),
+        ('<article><p>a</p><h2 id="related-work">b</h2><h2 class="ad">no</h2></article>', "a\nb"),
+        ("<p>seen<video src=a>Cannot be played.</video></p><canvas>no</canvas>", "seen"),
+        ('<b><div class="ad">no</b>seen', "seen"),
         ("no markup", "no markup"),
         ("</div></p>kept<script>never closed <p>no", "kept"),
         ('<p>cut off</p><a href="', "cut off"),
@@ -76,7 +89,7 @@ def test_two_surges_are_both_kept_and_what_lies_between_their_dives_is_not():
         (LINKS, ""),
         ("", ""),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_references_and_white_space(page, text):
     assert main_text(page) == text
