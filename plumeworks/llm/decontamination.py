@@ -28,7 +28,8 @@ _MIN_LITERALS = 3
 class Overlap:
     """How much a document must share with an item: `min_words` of it, in runs of `window` words.
 
-    A shorter item must appear whole. One of under `min_item_words` words identifies nothing.
+    A shorter item must appear whole. One of under `min_item_words` words identifies nothing. The
+    words are counted on both sides, so one use of a phrase that an item repeats is not enough.
     """
 
     min_words: int = 13
@@ -44,6 +45,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Null ids match like any other, and repeated rows count once. Either table may be empty, and
     other columns are ignored.
     """
+    alignments = _alignments(window_hits(docs, benchmark, overlap))
+    needed = f"least({overlap.min_words}, item_words)"
+    same = "array_join(transform(pairs, pair -> if(pair.expected = pair.found, '=', 'x')), '')"
+    believed = extend(alignments, same=same).where(
+        _slots_are_consistent() | F.expr(f"contains(same, repeat('=', {needed}))")
+    )
+    # To tell whether alignments cover enough of a document, that many places of each suffice.
+    places = f"transform(slice(pairs.position, 1, {overlap.min_words}), at -> at + shift)"
+    shared = believed.groupBy(*_DOCUMENT, *_ITEM).agg(
+        *named(
+            matched_words="size(array_distinct(flatten(collect_set(pairs.position))))",
+            n_places=f"size(array_distinct(flatten(collect_set({places}))))",
+            reparameterised="NOT max(struct(size(pairs), NOT contains(same, 'x') AS exact)).exact",
+        )
+    )
+    return shared.where(f"least(matched_words, n_places) >= {needed}").drop("item_hash", "n_places")
+
+
+def window_hits(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Each window `found` at a `place` of a document, beside each item's window with its template.
+
+    A document only meets the items if the benchmark as a whole covers enough of its words for a
+    leak. A stock phrase therefore does not pair all the documents with all the items that use it.
+    """
     item_windows = _item_windows(benchmark, overlap)
     item_windows, widths = stored_measured(item_windows, F.collect_set("width"))
     texts = docs.select(*named(**document_key()), "text")
@@ -54,20 +79,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     candidates = sieve(_windows(sized, overlap), item_windows, "window_hash").select(
         *_DOCUMENT, "window_hash", *named(place="start", found="slice(words, start, width)")
     )
-    hits = candidates.join(item_windows, "window_hash")
-    alignments = _alignments(hits)
-    needed = f"least({overlap.min_words}, item_words)"
-    same = "array_join(transform(pairs, pair -> if(pair.expected = pair.found, '=', 'x')), '')"
-    believed = extend(alignments, same=same).where(
-        _slots_are_consistent() | F.expr(f"contains(same, repeat('=', {needed}))")
-    )
-    shared = believed.groupBy(*_DOCUMENT, *_ITEM).agg(
+    known = item_windows.groupBy("window_hash").agg(*named(item_words="min(item_words)"))
+    by_document = candidates.join(known, "window_hash").groupBy(*_DOCUMENT)
+    gathered = by_document.agg(
         *named(
-            matched_words="size(array_distinct(flatten(collect_set(pairs.position))))",
-            reparameterised="NOT max(struct(size(pairs), NOT contains(same, 'x') AS exact)).exact",
+            needed=f"least({overlap.min_words}, min(item_words))",
+            windows="collect_set(struct(window_hash, place, found))",
         )
     )
-    return shared.where(f"matched_words >= {needed}").drop("item_hash")
+    spans = "transform(windows, hit -> sequence(hit.place, hit.place + size(hit.found) - 1))"
+    covered = gathered.where(f"size(array_distinct(flatten({spans}))) >= needed")
+    return covered.selectExpr(*_DOCUMENT, "inline(windows)").join(item_windows, "window_hash")
 
 
 def flag_contaminated(

@@ -3,7 +3,12 @@
 import pytest
 
 from plumeworks.llm.corpus import read_table
-from plumeworks.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from plumeworks.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    window_hits,
+)
 from plumeworks.llm.jobs import contaminated_documents
 from plumeworks.llm.templates import NAME, NUMBER, UNIT, with_templates
 from tests.llm.support import (
@@ -23,6 +28,8 @@ FIGURES = " ".join(str(3 * n) for n in range(20))
 STORY = prose("story", 40)
 ITEMS = [(1, QUESTION), (1, QUESTION), (2, "name the largest moon of saturn"), (3, FIGURES)]
 ITEMS += [(None, STORY), (5, "yes it is"), (6, None), (7, "")]
+REFRAIN = prose("refrain", 8)
+ITEMS += [(8, f"{REFRAIN} {prose('verse', 10)} {REFRAIN}")]
 
 VERBATIM, REFILLED, CLEAN = False, True, None
 CASES = {
@@ -42,6 +49,8 @@ CASES = {
     "other figures": (" ".join(str(7 * n + 1) for n in range(20)), CLEAN),
     "thirteen words": (" ".join(STORY.split()[9:22]), VERBATIM),
     "twelve words": (" ".join(STORY.split()[9:21]), CLEAN),
+    "a phrase that an item repeats": (REFRAIN, CLEAN),
+    "an item that repeats a phrase": (ITEMS[-1][1], VERBATIM),
     "interrupted": (" ".join([*STORY.split()[:10], "um", *STORY.split()[10:20]]), VERBATIM),
 }
 
@@ -92,6 +101,15 @@ def test_odd_rows(spark):
     assert tuples(kept, "doc_id", "text") == [(None, "clean"), (1, None), (2, ""), (3, "clean")]
 
 
+def test_a_stock_phrase_does_not_pair_its_documents_with_its_items(spark):
+    phrase = prose("stock phrase", 10)
+    items = benchmark(spark, [(n, f"{phrase} {prose(n, 20)}") for n in range(100)])
+    users = [(n, f"{phrase} {prose(-n, 20)}") for n in range(1, 200)]
+    docs = documents(spark, [(0, f"{phrase} {prose(7, 20)}"), *users])
+    assert set(tuples(window_hits(docs, items), "doc_id")) == {(0,)}
+    assert tuples(find_leaks(docs, items), "doc_id", "item_id", "matched_words") == [(0, 7, 30)]
+
+
 def test_either_table_may_be_empty(spark):
     assert drop_contaminated(documents(spark, [(1, STORY)]), benchmark(spark, [])).count() == 1
     assert flag_contaminated(documents(spark, []), benchmark(spark)).count() == 0
