@@ -5,11 +5,13 @@ Each function does nothing for a batch that the table has already taken in.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeworks.operators.joins import join_null_safe
+from plumeworks.session import run_together
 from plumeworks.storage.tables import Table, partition_name
 from plumeworks.storage.workspace import open_workspace
 
@@ -33,6 +35,15 @@ def merge(
         table.replace(combine(table.read(touched, initially=changes), changes), touched, batch)
 
 
+def replace_in_order(loads: Sequence[tuple[Table, DataFrame, Collection[str]]], batch: int) -> None:
+    """Put rows in place of partitions of several tables: written at once, published in turn."""
+    due = [(table, rows, names) for table, rows, names in loads if batch > table.last_batch()]
+    writes = [partial(table.stage, rows, names) for table, rows, names in due]
+    written = run_together(loads[0][0].spark, *writes)
+    for (table, _, names), staged in zip(due, written, strict=True):
+        table.publish(staged, names, batch)
+
+
 def accumulate(
     table: Table, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: int
 ) -> None:

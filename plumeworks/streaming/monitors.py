@@ -10,6 +10,7 @@ from plumeworks.functions.utc import HOUR, hour_start, later
 from plumeworks.plans.silver import RULES
 from plumeworks.plans.totals import combine_totals
 from plumeworks.sources.feeds import READINGS
+from plumeworks.storage.merging import replace_in_order
 from plumeworks.storage.tables import TableSpec, by_day, by_month, partition_name
 from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.replay import Backlog, replay
@@ -40,6 +41,7 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
 
     No reading is ever too late, so streaming state could only grow. Sums per site and hour are kept
     in a table instead, and a batch derives anew only the windows around the hours that it adds to.
+    Both tables are written side by side. The sums are published first, and never added to twice.
     """
     hours, windows = sink.warehouse.table(SITE_HOURS), sink.warehouse.table(ROLLING_METHANE)
     key = ["site_id", "window_start"]
@@ -65,12 +67,14 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
         with open_workspace(sink.warehouse.spark) as workspace:
             reach = F.array(*map(days_at, (1 - WINDOW_HOURS, 0, WINDOW_HOURS - 1)))
             added, (before, days, after) = workspace.store_measured(by_hour, reach)
+            nearby, loads = hours.read({*before, *days, *after}, initially=added), []
             if batch > hours.last_batch():
                 both = hours.read(days, initially=added).unionByName(added)
-                hours.replace(combine_totals(both, ["site_id", "hour"]), days, batch)
+                loads.append((hours, combine_totals(both, ["site_id", "hour"]), days))
+                nearby = nearby.unionByName(added)
             due = in_their_windows(added).select(*key)
-            nearby = in_their_windows(hours.read({*before, *days, *after}))
-            fresh = combine_totals(nearby.join(due, key, "left_semi"), key).selectExpr(
+            parts = in_their_windows(nearby).join(due, key, "left_semi")
+            fresh = combine_totals(parts, key).selectExpr(
                 *key,
                 f"{later('window_start', WINDOW_HOURS * HOUR)} AS window_end",
                 "n_readings",
@@ -79,7 +83,8 @@ def start_rolling_methane(readings: DataFrame, sink: StreamSink) -> StreamingQue
                 "n_alerts",
             )
             kept = windows.read({*before, *days}, initially=fresh).join(due, key, "left_anti")
-            windows.replace(kept.unionByName(fresh), {*before, *days}, batch)
+            loads.append((windows, kept.unionByName(fresh), {*before, *days}))
+            replace_in_order(loads, batch)
 
     return sink.start(ROLLING_METHANE.name, readings.where(present("site_id", "timestamp")), handle)
 

@@ -91,6 +91,13 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, warehouse, awkward_di
     assert_same_rows(tuples(result.read().drop("digest")), tuples(expected))
 
 
+def test_rolling_windows_catch_up_with_sums_published_before_a_crash(spark, warehouse, awkward_dir):
+    backlog = Backlog(READINGS.read(spark, awkward_dir))
+    run_with_crash(monitors.start_rolling_methane, [backlog], warehouse, monitors.SITE_HOURS.name)
+    expected = duckdb_result(awkward_dir, expected_sql("stream_rolling_site_methane"))
+    assert_same_rows(tuples(warehouse.table(monitors.ROLLING_METHANE).read()), tuples(expected))
+
+
 def test_valve_state_and_its_quarantine_survive_a_replay(spark, warehouse, awkward_dir):
     changes = VALVE_CHANGES.read(spark, awkward_dir)
     state = VALVES.state_table(warehouse).spec.name
