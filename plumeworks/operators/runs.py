@@ -31,7 +31,7 @@ def find_runs(
     (time,) = series.order
     measured = {name: aggregate.of for name, aggregate in totals.items()}
     merged = {name: aggregate.merge(name) for name, aggregate in totals.items()}
-    spans = series.sliced(points).select(
+    spans = series.spread(series.sliced(points)).select(
         *series.partition, *state, *named(started_at=time, ended_at=time, **measured)
     )
     runs = join_spans(spans, series.partition, state, max_gap, merged)

@@ -16,7 +16,16 @@ from plumeworks.functions.columns import Expression, extend, named, union_all
 from plumeworks.operators.aggregates import Aggregate
 from plumeworks.operators.copies import COPIES, first_copies, fold_copies, further_copies
 from plumeworks.operators.joins import join_null_safe
-from plumeworks.operators.slicing import LENT, SEAM_ROWS, SLICE, Cuts, find_cuts
+from plumeworks.operators.slicing import (
+    LENT,
+    SEAM_ROWS,
+    SLICE,
+    Cuts,
+    find_cuts,
+    partition_loads,
+    shuffle_partitions,
+    task_rows,
+)
 from plumeworks.storage.scratch import materialize
 
 Aggregates = Mapping[str, Aggregate]
@@ -34,11 +43,13 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: Cuts | None = None
+    n_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Measure the keys of `rows` and prepare to split the hot ones."""
-        return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order))
+        loads = partition_loads(rows, keys)
+        return cls(tuple(keys), tuple(order), find_cuts(rows, keys, order, loads), sum(loads))
 
     def derived(
         self, rows: DataFrame, order: Sequence[str] | None = None
@@ -50,7 +61,7 @@ class Series:
         """
         order = tuple(order or self.order)
         if self.cuts is None:
-            return Series(self.keys, order), rows
+            return Series(self.keys, order, n_rows=self.n_rows), rows
         rows = materialize(rows.drop(SLICE))
         return Series.of(rows, self.keys, order), rows
 
@@ -67,11 +78,23 @@ class Series:
         """The rows with all the columns of `partition`."""
         return self.cuts.assign(rows) if self.cuts and SLICE not in rows.columns else rows
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal the `sliced` rows of a long series to as many tasks as their number calls for.
+
+        Adaptive execution sizes tasks by compressed bytes, which lets one sort millions of narrow
+        rows. It is left only the series that are short enough for one task on each core.
+        """
+        spark = rows.sparkSession
+        tasks = -(-self.n_rows // task_rows(spark))
+        if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+            return rows
+        return rows.repartition(tasks, *self.partition)
+
     def points(self, rows: DataFrame, **aggregates: Expression) -> DataFrame:
         """Reduce rows to one per key and position, partitioned as the next window needs them."""
         rows = self.sliced(rows)
         if self._is_flooded is None:
-            rows = rows.repartition(*self.partition)
+            rows = self.spread(rows.repartition(*self.partition))
         return rows.groupBy(*self.partition, *self.order).agg(*named(**aggregates))
 
     def preceding(self, rows: DataFrame, **values: tuple[str, int]) -> DataFrame:
@@ -153,8 +176,8 @@ class Series:
         shift, window = "lead" if ahead else "lag", _over(self.partition, self.order)
         shifted = {name: f"{shift}({value}, {by}) {window}" for name, (value, by) in values.items()}
         if self.cuts is None:
-            return extend(rows, **shifted)
-        overlapping = extend(self.cuts.overlap(rows, ahead), **shifted)
+            return extend(self.spread(rows), **shifted)
+        overlapping = extend(self.spread(self.cuts.overlap(rows, ahead)), **shifted)
         return overlapping.where(f"NOT {LENT}").drop(LENT, SLICE)
 
     def _slice_totals(self, rows: DataFrame, every: Aggregates, copies: str | None) -> DataFrame:

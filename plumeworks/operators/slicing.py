@@ -25,10 +25,13 @@ SEAM_ROWS = 3
 
 HOT_KEY_ROWS_SETTING = "spark.plumeworks.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.plumeworks.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 _TOLERATED_LOAD = 1.5
 _SLICES_PER_PARTITION = 16
 _SLICES_PER_HOT_KEY = 4
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 64
 # Time and id usually tell rows apart, so the sample first tries to leave other columns unread.
@@ -88,6 +91,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows of a series one task should sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -99,23 +107,33 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+def partition_loads(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The number of rows in each partition that a shuffle by these keys would fill."""
+    partition = F.expr(f"pmod(hash({', '.join(keys)}), {shuffle_partitions(rows.sparkSession)})")
+    return [n_rows for _, n_rows in rows.groupBy(partition).count().collect()]
+
+
+def find_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], loads: Sequence[int] | None = None
+) -> Cuts | None:
     """Cuts for the keys that are too large for one task, or None if there are no such keys.
 
-    Cutting is worth it once the fullest shuffle partition would be half again the average, and
-    ahead of it by more rows than a task gets through in no time.
+    Cutting is worth it once the fullest shuffle partition would exceed the average by half, or by
+    a whole task's rows, and by more rows than a task gets through in no time. Pass the rows'
+    `partition_loads` if they are known.
     """
     spark = rows.sparkSession
     partitions, harmless = shuffle_partitions(spark), hot_key_rows(spark)
-    by_partition = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {partitions})")).count()
-    loads = [n_rows for _, n_rows in by_partition.collect()]
-    total = sum(loads)
+    loads = partition_loads(rows, keys) if loads is None else loads
+    total, per_task = sum(loads), task_rows(spark)
     average = total / partitions
-    if max(loads, default=0) <= max(_TOLERATED_LOAD * average, average + harmless):
+    tolerated = min(_TOLERATED_LOAD * average, average + per_task)
+    if max(loads, default=0) <= max(tolerated, average + harmless):
         return None
 
     slice_rows = max(
-        total // min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES),
+        min(total // (partitions * _SLICES_PER_PARTITION), per_task // _SLICES_PER_TASK),
+        total // _MAX_SLICES,
         harmless // _SLICES_PER_HOT_KEY,
         SEAM_ROWS + 1,
     )
