@@ -137,6 +137,20 @@ def rows_written() -> Iterator[list[int]]:
         yield sizes
 
 
+@contextmanager
+def plans_writing(table_name: str) -> Iterator[list[str]]:
+    """The plan of each write to the named table in a block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(self, path, *arguments, **options):
+        if f"/{table_name}/" in path:
+            plans.append(physical_plan(self._df))
+        write(self, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 @contextmanager
 def _crash(table_name: str, published: bool) -> Iterator[None]:
     """The block must die at the moment when it publishes the named table."""
