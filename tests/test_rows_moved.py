@@ -3,8 +3,10 @@
 import pytest
 
 from plumeworks.plans import bronze
+from plumeworks.plans.ledger import Touched, ledger_entries
 from plumeworks.sources.feeds import READINGS
 from plumeworks.storage.tables import TableSpec, by_value
+from plumeworks.storage.workspace import open_workspace
 from tests.support import (
     at,
     frame,
@@ -36,3 +38,21 @@ def test_settled_rows_pass_by_the_shuffle_of_fresh_ones(spark, warehouse):
     assert plan.count("Exchange") == 1
     assert plan.index("Union") < plan.index("Exchange") < plan.index("Range")
     assert tuples(numbers.read()) == [(n,) for n in range(6010)]
+
+
+def test_relisted_days_take_a_row_per_block_and_are_picked_exactly(spark):
+    # Three blocks of days, the two that meet at the start of 1970, and that of undated readings.
+    times = [*map(at, range(130)), at(-19755), at(-19754), None]
+    records = [
+        reading(time, emission_id=n, asset_id=asset)
+        for asset in (1, None)
+        for n, time in enumerate(times)
+    ]
+    raw = frame(spark, READINGS, records)
+    ledger = ledger_entries(raw.selectExpr("*", "1 AS arrival_run"))
+    chosen = "emission_id % 3 = nvl2(asset_id, 0, 1) OR emission_id >= 130"
+    with open_workspace(spark) as workspace:
+        touched = Touched.find(ledger, 1, [raw.where(chosen)], workspace)
+        assert touched.masks.count() == 2 * 6
+        assert tuples(touched.revised(raw, "timestamp")) == tuples(raw.where(chosen))
+        assert tuples(touched.unrevised(raw, "timestamp")) == tuples(raw.where(f"NOT ({chosen})"))
