@@ -1,15 +1,20 @@
 """Loads shuffle only the rows that have to move, and write them compactly."""
 
+from pathlib import Path
+
 import pytest
 
 from plumeworks.plans import bronze
+from plumeworks.plans.enriched import enriched_sensor_emissions
 from plumeworks.plans.ledger import Touched, ledger_entries
+from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import READINGS
 from plumeworks.storage.tables import TableSpec, by_value
 from plumeworks.storage.workspace import open_workspace
 from tests.support import (
     at,
     frame,
+    physical_plan,
     plans_writing,
     reading,
     tuples,
@@ -56,3 +61,20 @@ def test_relisted_days_take_a_row_per_block_and_are_picked_exactly(spark):
         assert touched.masks.count() == 2 * 6
         assert tuples(touched.revised(raw, "timestamp")) == tuples(raw.where(chosen))
         assert tuples(touched.unrevised(raw, "timestamp")) == tuples(raw.where(f"NOT ({chosen})"))
+
+
+def test_the_enriched_view_shuffles_no_readings_for_small_registers(spark, hot_dir):
+    plan = physical_plan(enriched_sensor_emissions(spark, hot_dir))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "hashpartitioning" not in plan
+
+
+def test_exported_instants_are_exact_without_idle_zeros(spark, tmp_path):
+    times = [at(), at(microseconds=120), at(38, 5, 45), at(-19755, milliseconds=500), None]
+    raw = frame(spark, READINGS, map(reading, times))
+    folders = CsvFolders(spark, str(tmp_path))
+    folders.write(raw, READINGS)
+    text = "".join(file.read_text() for file in Path(folders.folder(READINGS)).glob("*.csv"))
+    assert ",2024-02-01T00:00:00Z," in text
+    assert ",2024-02-01T00:00:00.00012Z," in text
+    assert tuples(folders.records(READINGS)) == tuples(raw)
