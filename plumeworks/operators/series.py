@@ -128,7 +128,7 @@ class Series:
             (from_here, _over(self.partition, self.order, descending=True)),
         )
         within = extend(
-            rows,
+            self.spread(rows),
             **{
                 name: f"{aggregate.sql(copies)} {frame}"
                 for aggregates, frame in frames

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from plumeworks.analytics.maintenance import maintenance_effect
+from plumeworks.operators.aggregates import Sum
 from plumeworks.operators.runs import find_runs
 from plumeworks.operators.series import Series
 from plumeworks.operators.slicing import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
@@ -40,3 +42,15 @@ def test_more_points_make_more_tasks_in_the_same_one_shuffle(small_tasks, n_rows
 def test_stuck_runs_are_the_same_in_small_tasks(small_tasks, hot_dir):
     small_tasks.conf.set(HOT_KEY_ROWS_SETTING, "3")
     assert_matches_sql(small_tasks, stuck_sensor_runs, hot_dir)
+
+
+@pytest.mark.parametrize("n_rows", [800, 2400])
+def test_running_totals_of_more_rows_take_more_tasks(small_tasks, n_rows):
+    series, rows = short_keys(small_tasks, n_rows)
+    result = series.running(rows, so_far={"head": Sum("v")}, from_here={"tail": Sum("v")})
+    assert physical_plan(result).count("Exchange") == 1
+    assert fullest_task(result) <= 2 * TASK_ROWS
+
+
+def test_the_effect_of_maintenance_is_the_same_in_small_tasks(small_tasks, hot_dir):
+    assert_matches_sql(small_tasks, maintenance_effect, hot_dir)
