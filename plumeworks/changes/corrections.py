@@ -35,7 +35,7 @@ def upsert_readings(warehouse: Warehouse, arrivals: DataFrame, run: int) -> None
     latest, quarantine = warehouse.table(LATEST_READINGS), warehouse.table(UNIDENTIFIED_READINGS)
     run_together(
         warehouse.spark,
-        lambda: accumulate(latest, identified, _latest_deliveries, run),
+        lambda: accumulate(latest, identified, _latest_deliveries, run, keys=["emission_id"]),
         lambda: quarantine.append(arrivals.where("emission_id IS NULL"), run),
     )
 

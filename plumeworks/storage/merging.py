@@ -45,10 +45,28 @@ def replace_in_order(loads: Sequence[tuple[Table, DataFrame, Collection[str]]],
 
 
 def accumulate(
-    table: Table, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch: int
+    table: Table,
+    changes: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    batch: int,
+    keys: Sequence[str] = (),
 ) -> None:
-    """Fold partial results into stored ones; `reduce` turns both together into one row per key."""
-    merge(table, changes, lambda stored, new: reduce(stored.unionByName(new)), batch)
+    """Fold partial results into stored ones; `reduce` turns both together into one row per key.
+
+    Given the `keys`, only the stored rows that a change meets are reduced, and the others are
+    copied as they lie. The changes are then read more than once, so store any that are costly.
+    """
+    if not keys:
+        merge(table, changes, lambda stored, new: reduce(stored.unionByName(new)), batch)
+    elif batch > table.last_batch():
+        touched = table.partitions_of(changes)
+        stored = table.read(touched, initially=changes)
+        changed = changes.select(*keys).distinct()
+        with open_workspace(table.spark) as workspace:
+            met = workspace.store(join_null_safe(stored.select(*keys), changed, keys, "left_semi"))
+            fresh = reduce(join_null_safe(stored, met, keys, "left_semi").unionByName(changes))
+            kept = join_null_safe(stored, met, keys, "left_anti")
+            table.publish(table.stage(fresh, settled=kept), touched, batch)
 
 
 def append_partials(

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from plumeworks.changes import corrections
 from plumeworks.plans import bronze
 from plumeworks.plans.enriched import enriched_sensor_emissions
 from plumeworks.plans.ledger import Touched, ledger_entries
@@ -78,3 +79,18 @@ def test_exported_instants_are_exact_without_idle_zeros(spark, tmp_path):
     assert ",2024-02-01T00:00:00Z," in text
     assert ",2024-02-01T00:00:00.00012Z," in text
     assert tuples(folders.records(READINGS)) == tuples(raw)
+
+
+def test_only_corrected_readings_are_compared_again(spark, warehouse, monkeypatch):
+    first = [reading(at(), 1.0, emission_id=n) for n in range(50)]
+    corrections.upsert_readings(warehouse, frame(spark, READINGS, first), 1)
+    latest, compared = corrections._latest_deliveries, []
+    monkeypatch.setattr(
+        corrections, "_latest_deliveries", lambda new: compared.append(new.count()) or latest(new)
+    )
+    second = [reading(at(1), 2.0, emission_id=n) for n in (49, 50)]
+    corrections.upsert_readings(warehouse, frame(spark, READINGS, second), 2)
+    assert compared == [3]
+    stored = warehouse.table(corrections.LATEST_READINGS).read()
+    expected = [*((n, 1.0, 1) for n in range(49)), (49, 2.0, 2), (50, 2.0, 1)]
+    assert tuples(stored, "emission_id", "methane_level", "n_deliveries") == expected
