@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeworks.storage.scratch import stored
+from plumeworks.operators.slicing import shuffle_partitions
+from plumeworks.session import byte_setting
+from plumeworks.storage.scratch import stored_sized
+
+# A hash table cannot spill, so a shuffle partition's share of a stored summary must be this small.
+_HASHED_BYTES = 4 * 2**20
 
 
 def join_null_safe(
@@ -25,6 +30,12 @@ def join_summary(
 
     Spark splits a hot key only if both sides come straight out of a shuffle, which an aggregate on
     the join keys does not. The aggregate is therefore stored first. That also gives Spark its true
-    size, so it is broadcast exactly when it is small.
+    size, so it is broadcast exactly when it is small. A larger one is looked up by hash while its
+    parts fit in memory, so that tasks pass the rows through instead of sorting them.
     """
-    return rows.join(stored(summary), list(keys), how)
+    spark = rows.sparkSession
+    summary, n_bytes = stored_sized(summary)
+    broadcast_bytes = byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    if broadcast_bytes < n_bytes <= _HASHED_BYTES * shuffle_partitions(spark):
+        summary = summary.hint("shuffle_hash")
+    return rows.join(summary, list(keys), how)

@@ -1,6 +1,7 @@
 """Building and borrowing Spark sessions."""
 
 import os
+import re
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -64,6 +65,13 @@ def build_session(app_name: str = "plumeworks") -> SparkSession:
     return spark
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A setting that is a size, such as `10MB` or `256k`, in bytes."""
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowers_lock = threading.Lock()
 

@@ -36,6 +36,11 @@ class Files:
         entries = system.listStatus(location)
         return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         system, location = self._locate(folder)

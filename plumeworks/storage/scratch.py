@@ -49,7 +49,16 @@ def stored(rows: DataFrame) -> DataFrame:
     Loops must use this. A checkpoint inherits its plan's size estimate, which each join multiplies,
     and after a dozen steps the number has so many digits that planning takes minutes.
     """
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+def stored_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `stored`, also giving the bytes that the rows take there."""
     folder = scratch_folder(rows.sparkSession, "rows")
+    return _stored_in(folder, rows), Files(rows.sparkSession).size(folder)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     write_parquet(rows, folder, short_lived=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

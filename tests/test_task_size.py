@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumeworks.analytics.maintenance import maintenance_effect
+from plumeworks.models.soft_sensor import methane_soft_sensor
 from plumeworks.operators.aggregates import Sum
 from plumeworks.operators.runs import find_runs
 from plumeworks.operators.series import Series
@@ -54,3 +55,13 @@ def test_running_totals_of_more_rows_take_more_tasks(small_tasks, n_rows):
 
 def test_the_effect_of_maintenance_is_the_same_in_small_tasks(small_tasks, hot_dir):
     assert_matches_sql(small_tasks, maintenance_effect, hot_dir)
+
+
+@pytest.mark.parametrize(
+    ("threshold", "join"), [("10MB", "BroadcastHashJoin"), ("1k", "ShuffledHashJoin")]
+)
+def test_readings_meet_their_assets_model_unsorted(small_tasks, hot_dir, threshold, join):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = physical_plan(methane_soft_sensor(small_tasks, hot_dir))
+    assert join in plan
+    assert "Sort" not in plan
