@@ -8,11 +8,13 @@ from plumeworks.changes import corrections
 from plumeworks.plans import bronze
 from plumeworks.plans.enriched import enriched_sensor_emissions
 from plumeworks.plans.ledger import Touched, ledger_entries
+from plumeworks.plans.silver import silver_load
 from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import READINGS
 from plumeworks.storage.tables import TableSpec, by_value
 from plumeworks.storage.workspace import open_workspace
 from tests.support import (
+    assert_same_rows,
     at,
     frame,
     physical_plan,
@@ -94,3 +96,12 @@ def test_only_corrected_readings_are_compared_again(spark, warehouse, monkeypatc
     stored = warehouse.table(corrections.LATEST_READINGS).read()
     expected = [*((n, 1.0, 1) for n in range(49)), (49, 2.0, 2), (50, 2.0, 1)]
     assert tuples(stored, "emission_id", "methane_level", "n_deliveries") == expected
+
+
+def test_complete_readings_reach_silver_without_a_shuffle(spark, awkward_dir):
+    raw = READINGS.read(spark, awkward_dir)
+    load = silver_load(raw, at(), stored_by_day=True)
+    assert "Exchange" not in physical_plan(load.settled)
+    filled, complete = tuples(load.rows), tuples(load.settled)
+    assert filled and complete
+    assert_same_rows(filled + complete, tuples(silver_load(raw, at()).rows))
