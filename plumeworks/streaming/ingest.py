@@ -3,15 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumeworks.changes.valves import VALVES
 from plumeworks.functions.columns import named
+from plumeworks.functions.utc import day_start
 from plumeworks.plans.datasets import QUALITY
 from plumeworks.quality.files import field_readings
 from plumeworks.sources.feeds import FIELD_READINGS, LANDED_FILES, READINGS, VALVE_CHANGES
 from plumeworks.sources.landed import feed_files
 from plumeworks.storage.tables import TableSpec, by_day
+from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.replay import Backlog, replay
 from plumeworks.streaming.sinks import StreamSink
 
@@ -39,25 +42,35 @@ def start_deduplication(readings: DataFrame, sink: StreamSink) -> StreamingQuery
     serves as the memory instead: a copy has its original's time, so only that day is searched.
     """
     table = sink.warehouse.table(DISTINCT_READINGS)
+    values = readings.drop("received_at")
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("digest", F.xxhash64(*values.columns))
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        # Only digests are scanned. Whole rows are read on just the days on which one matches.
-        digests = arrivals.select("digest").distinct()
-
-        def resembling(days: set[str]) -> DataFrame:
-            stored = table.read(days, initially=arrivals)
-            return stored.join(digests, "digest", "left_semi")
-
-        known = resembling(table.partitions_of(resembling(table.partitions_of(arrivals))))
-        # The marks are summed up per reading before the shuffle, which tames floods of copies.
-        marked = known.selectExpr("*", "true AS known").unionByName(
-            arrivals.selectExpr("*", "false AS known")
-        )
-        seen = marked.groupBy(*arrivals.columns).agg(*named(known="bool_or(known)"))
-        table.append(seen.where("NOT known").drop("known"), batch)
-
-    digested = readings.drop("received_at").selectExpr("*", "xxhash64(*) AS digest")
-    return sink.start(DISTINCT_READINGS.name, digested, handle)
+        if batch <= table.last_batch():
+            return
+
+        def resembling(days: set[str], others: DataFrame) -> DataFrame:
+            stored = table.read(days, initially=digested(arrivals))
+            return stored.join(others.select("digest").distinct(), "digest", "left_semi")
+
+        with open_workspace(table.spark) as workspace:
+            # Only digests are compared. The few that match then pick out whole rows where they lie.
+            matches = resembling(table.partitions_of(arrivals), digested(arrivals))
+            matches = workspace.store(matches.select("digest", day_start("timestamp").alias("day")))
+            days = table.partitions_of(matches.selectExpr("day AS timestamp"))
+            known = resembling(days, matches).drop("digest")
+            # The marks are summed up per reading before the shuffle, which tames floods of copies.
+            marked = known.selectExpr("*", "true AS known").unionByName(
+                arrivals.selectExpr("*", "false AS known")
+            )
+            seen = marked.groupBy(*arrivals.columns).agg(*named(known="bool_or(known)"))
+            # Digests do not compress, so they are added after the last shuffle.
+            staged = table.stage(seen.where("NOT known").drop("known"), finish=digested)
+        table.publish(staged, replacing=(), batch=batch)
+
+    return sink.start(DISTINCT_READINGS.name, values, handle)
 
 
 def start_valve_state(changes: DataFrame, sink: StreamSink) -> StreamingQuery:

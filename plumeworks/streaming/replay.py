@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeworks.session import run_concurrently
+from plumeworks.session import TABLE_SETTINGS, default_settings, run_concurrently
 from plumeworks.storage.files import Files
 from plumeworks.storage.parquet import write_parquet
 from plumeworks.storage.scratch import temporary_folder
@@ -37,7 +37,8 @@ class Inbox:
         (ends,) = self._rows.select(F.percentile_approx(F.expr(micros), shares, 100)).collect()[0]
         number = " + ".join(["0", *(f"if({micros} > {end}, 1, 0)" for end in ends or ())])
         numbered = self._rows.withColumn("delivery", F.expr(number))
-        write_parquet(numbered, f"{folder}/waiting", "delivery", short_lived=True)
+        with default_settings(numbered.sparkSession, TABLE_SETTINGS):
+            write_parquet(numbered, f"{folder}/waiting", "delivery", short_lived=True)
         self._files.make_folder(f"{folder}/arrived")
 
     def stream(self) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plumeworks.session import STREAM_SETTINGS, default_settings
+from plumeworks.session import STREAM_SETTINGS, TABLE_SETTINGS, default_settings
 from plumeworks.storage.merging import upsert
 from plumeworks.storage.tables import TableSpec
 from plumeworks.storage.warehouse import Warehouse
@@ -38,7 +38,7 @@ class StreamSink:
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
             .trigger(**trigger)
         )
-        with default_settings(stream.sparkSession, STREAM_SETTINGS):
+        with default_settings(stream.sparkSession, STREAM_SETTINGS | TABLE_SETTINGS):
             return writer.start()
 
     def upsert(self, spec: TableSpec, aggregated: DataFrame, keys: Sequence[str]) -> StreamingQuery:

@@ -13,6 +13,8 @@ from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import READINGS
 from plumeworks.storage.tables import TableSpec, by_value
 from plumeworks.storage.workspace import open_workspace
+from plumeworks.streaming.ingest import DISTINCT_READINGS, start_deduplication
+from plumeworks.streaming.replay import Backlog, replay
 from tests.support import (
     assert_same_rows,
     at,
@@ -105,3 +107,14 @@ def test_complete_readings_reach_silver_without_a_shuffle(spark, awkward_dir):
     filled, complete = tuples(load.rows), tuples(load.settled)
     assert filled and complete
     assert_same_rows(filled + complete, tuples(silver_load(raw, at()).rows))
+
+
+def test_deduplication_shuffles_readings_without_their_digests(spark):
+    sent = [reading(at(), float(n % 7), received_at=at(n)) for n in range(10)]
+    with plans_writing(DISTINCT_READINGS.name) as plans:
+        filled = replay(start_deduplication, Backlog(frame(spark, READINGS, sent)), deliveries=2)
+    shuffles = [line for line in plans[-1].splitlines() if "hashpartitioning(emission_id" in line]
+    assert ["digest" in line for line in shuffles] == [False]
+    assert plans[-1].count("Scan ExistingRDD") == 1
+    stored = filled.table(DISTINCT_READINGS).read()
+    assert tuples(stored, "methane_level") == [(float(n),) for n in range(7)]
