@@ -7,10 +7,12 @@ import pytest
 from plumeworks.changes import corrections
 from plumeworks.plans import bronze
 from plumeworks.plans.enriched import enriched_sensor_emissions
+from plumeworks.plans.gold import TRENDS
 from plumeworks.plans.ledger import Touched, ledger_entries
+from plumeworks.plans.refresh import ScheduledRefresh
 from plumeworks.plans.silver import silver_load
 from plumeworks.sources.csv_folders import CsvFolders
-from plumeworks.sources.feeds import READINGS
+from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from plumeworks.storage.tables import TableSpec, by_value
 from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.ingest import DISTINCT_READINGS, start_deduplication
@@ -118,3 +120,15 @@ def test_deduplication_shuffles_readings_without_their_digests(spark):
     assert plans[-1].count("Scan ExistingRDD") == 1
     stored = filled.table(DISTINCT_READINGS).read()
     assert tuples(stored, "methane_level") == [(float(n),) for n in range(7)]
+
+
+def test_revised_levels_are_not_shuffled_again_for_their_rolling_means(spark, warehouse):
+    refresh = ScheduledRefresh(warehouse, frame(spark, ASSETS), frame(spark, SITES), False)
+    refresh.run(1, frame(spark, READINGS, [reading(at(0), 1.0), reading(at(2), 5.0)]), [TRENDS])
+    with plans_writing(TRENDS.spec.name) as plans:
+        refresh.run(2, frame(spark, READINGS, [reading(at(1), 3.0)]), [TRENDS])
+    [plan] = plans
+    window = plan.index("AS rolling_3hr_methane")
+    assert "Exchange" not in plan[window : plan.index("Union", window)]
+    trends = refresh.table(TRENDS.spec).read()
+    assert tuples(trends, "weekly_avg_methane") == [(1.0,), (2.0,), (3.0,)]
