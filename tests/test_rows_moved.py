@@ -10,10 +10,11 @@ from plumeworks.plans.enriched import enriched_sensor_emissions
 from plumeworks.plans.gold import TRENDS
 from plumeworks.plans.ledger import Touched, ledger_entries
 from plumeworks.plans.refresh import ScheduledRefresh
-from plumeworks.plans.silver import silver_load
+from plumeworks.plans.silver import clean_readings, silver_load
 from plumeworks.sources.csv_folders import CsvFolders
 from plumeworks.sources.feeds import ASSETS, READINGS, SITES
 from plumeworks.storage.tables import TableSpec, by_value
+from plumeworks.storage.warehouse import Warehouse
 from plumeworks.storage.workspace import open_workspace
 from plumeworks.streaming.ingest import DISTINCT_READINGS, start_deduplication
 from plumeworks.streaming.replay import Backlog, replay
@@ -132,3 +133,41 @@ def test_revised_levels_are_not_shuffled_again_for_their_rolling_means(spark, wa
     assert "Exchange" not in plan[window : plan.index("Union", window)]
     trends = refresh.table(TRENDS.spec).read()
     assert tuples(trends, "weekly_avg_methane") == [(1.0,), (2.0,), (3.0,)]
+
+
+@pytest.mark.parametrize("masks_fit", [True, False])
+def test_days_are_picked_in_place_while_their_masks_fit_in_memory(
+    splitting_spark, monkeypatch, masks_fit
+):
+    if not masks_fit:
+        monkeypatch.setattr("plumeworks.plans.ledger._BROADCAST_BYTES", 1000)
+    records = [
+        reading(time, emission_id=n, asset_id=asset)
+        for asset in (*range(-50, 50), None)
+        for n, time in enumerate([at(0), at(1), at(70), None])
+    ]
+    raw = frame(splitting_spark, READINGS, records)
+    ledger = ledger_entries(raw.selectExpr("*", "1 AS arrival_run"))
+    # Neighbouring assets differ in their days, as do 0 and null, and every fifth has none.
+    chosen = "emission_id = pmod(coalesce(asset_id, 1), 5)"
+    with open_workspace(splitting_spark) as workspace:
+        touched = Touched.find(ledger, 1, [raw.where(chosen)], workspace)
+        for pick, wanted in ((touched.revised, chosen), (touched.unrevised, f"NOT ({chosen})")):
+            picked = pick(raw, "timestamp")
+            assert ("hashpartitioning" not in physical_plan(picked)) == masks_fit
+            assert tuples(picked) == tuples(raw.where(wanted))
+        assert touched.masks.count() < 20
+
+
+def test_a_busy_asset_costs_the_hourly_totals_no_shuffle_of_their_own(splitting_spark, hot_dir):
+    raw, *registers = (feed.read(splitting_spark, hot_dir) for feed in (READINGS, ASSETS, SITES))
+    refresh = ScheduledRefresh(Warehouse.scratch(splitting_spark), *registers, keep_silver=False)
+    with plans_writing(TRENDS.spec.name) as plans:
+        refresh.run(1, raw, [TRENDS])
+    [refreshing] = plans
+    for plan in (refreshing, physical_plan(TRENDS.from_snapshot(splitting_spark, hot_dir))):
+        totalling = plan[plan.index("functions=[sum(methane_level") :]
+        assert "_slice" in totalling
+        assert "Exchange" not in totalling[: totalling.index("Window")]
+    rebuilt = TRENDS.from_cleaned(clean_readings(raw), *registers)
+    assert_same_rows(tuples(refresh.table(TRENDS.spec).read()), tuples(rebuilt))
